@@ -14,22 +14,17 @@ from pyspark.sql import functions as F
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 
 
-def _cell(separator: str) -> str:
-    return rf'(?:"{_INSIDE_QUOTES}"?+)?+[^{separator}\r\n]*+'
-
-
 def split_records(text: Column, separator: str) -> Column:
     """The records of the text, in order. An empty line is an empty record."""
-    cell = _cell(separator)
-    pattern = rf"(?!\z)({cell}(?:{separator}{cell})*+)(?:\r\n|[\r\n]|\z)"
-    return F.regexp_extract_all(text, F.lit(pattern), 1)
+    # A quote opens a quoted cell only at the start of a cell; elsewhere it is a plain character.
+    piece = rf'[^"\r\n]++|(?<![^{separator}\r\n])"{_INSIDE_QUOTES}"?+|"'
+    return F.regexp_extract_all(text, F.lit(rf"(?!\z)((?:{piece})*+)(?:\r\n?+|\n|\z)"), 1)
 
 
 def split_cells(line: Column, separator: str) -> Column:
     """The cells of one record, with their quoting undone."""
-    quoted_cells = F.regexp_extract_all(
-        F.concat(F.lit(separator), line), F.lit(f"{separator}({_cell(separator)})"), 1
-    )
+    cell = rf'{separator}((?:"{_INSIDE_QUOTES}"?+)?+[^{separator}]*+)'
+    quoted_cells = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(cell), 1)
     return F.when(line.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(
         F.split(line, separator)
     )

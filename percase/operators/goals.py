@@ -16,60 +16,54 @@ from percase.config import GoalPolicy, ReportConfig
 from percase.functions.fiscal import fiscal_year, week_number
 from percase.functions.numbers import ratio
 from percase.functions.text import as_column, recode
-from percase.operators.joins import validated_join
 from percase.operators.rollup import is_total
 
 
 def apply_goal_policies(kpis: DataFrame, schedule: DataFrame, config: ReportConfig) -> DataFrame:
     """Add the three goals by each year's policy. A year without a policy gets null goals."""
-    planned = config.years_with(GoalPolicy.PLANNED)
-    copied = config.years_with(GoalPolicy.PRIOR_YEAR)
-    return (
-        with_planned_goals(kpis, schedule, planned, config)
-        .unionByName(with_prior_year_goals(kpis, copied, config).drop("week_number"))
-        .unionByName(kpis.where(~F.col(YEAR).isin(planned + copied)), allowMissingColumns=True)
-    )
+    return with_prior_year_goals(with_planned_goals(kpis, schedule, config), config)
 
 
-def with_planned_goals(
-    kpis: DataFrame, schedule: DataFrame, years: Sequence[int], config: ReportConfig
-) -> DataFrame:
-    """The KPI rows of ``years`` with the goals that the weekly schedule sets within each year.
+def follows(policy: GoalPolicy, config: ReportConfig) -> Column:
+    """Whether a row's fiscal year takes its goals by this policy."""
+    return F.col(YEAR).isin(config.years_with(policy))
+
+
+def with_planned_goals(kpis: DataFrame, schedule: DataFrame, config: ReportConfig) -> DataFrame:
+    """Add the goals that the weekly schedule sets within each planned year; null in other years.
 
     Goals are planned per case sold, so totals are weighted by ``cases`` and all are then rebased.
     """
-    site_goals = schedule.where(F.col(SITE).isin(*config.sites)).select(
-        fiscal_year(WEEK, config.year_starts).alias(YEAR),
-        WEEK,
-        recode(SITE, config.site_aliases).alias(SITE),
-        *GOALS,
+    site_goals = (
+        schedule.where(F.col(SITE).isin(*config.sites))
+        .withColumn(YEAR, fiscal_year(WEEK, config.year_starts))
+        .where(follows(GoalPolicy.PLANNED, config))
+        .select(YEAR, WEEK, recode(SITE, config.site_aliases).alias(SITE), *GOALS)
     )
-    joined = kpis.where(F.col(YEAR).isin(list(years))).join(site_goals, [YEAR, *SITE_WEEK], "left")
+    joined = kpis.join(site_goals, [YEAR, *SITE_WEEK], "left")
     return rebase_goals(weight_total_goals(joined, "cases"))
 
 
-def with_prior_year_goals(kpis: DataFrame, years: Sequence[int], config: ReportConfig) -> DataFrame:
-    """The KPI rows of ``years``, with the site's actuals of a year earlier as goals.
+def with_prior_year_goals(kpis: DataFrame, config: ReportConfig) -> DataFrame:
+    """In the years with that policy, make the site's actuals of a year earlier its goals.
 
-    Weeks are matched by their added ``week_number``, so gaps and 53-week years shift nothing. A
-    week before its year's start or off the seven-day boundary fails the job.
+    Weeks are matched by their added ``week_number``, so gaps and 53-week years shift nothing. In
+    those years and the ones before them, a week before its year's start or off the seven-day
+    boundary fails the job. Other years keep any goals that they have.
     """
-    year = F.col(YEAR)
-    needs_goals, sets_goals = year.isin(list(years)), (year + 1).isin(list(years))
-    # Numbering is strict, so it must not touch other years wherever Spark places the filters.
-    is_numbered = (needs_goals | sets_goals) & year.isin(list(config.year_starts))
-    numbered = kpis.withColumn(
-        "week_number", F.when(is_numbered, week_number(YEAR, WEEK, config.year_starts))
-    )
-    actuals = numbered.where(sets_goals).select(
-        (year + 1).alias(YEAR),
-        "week_number",
-        SITE,
-        *[F.col(actual).alias(goal) for actual, goal in zip(COSTS_PER_CASE, GOALS, strict=True)],
-    )
-    keys = [YEAR, "week_number", SITE]
-    joined = validated_join(numbered.where(needs_goals), actuals, keys, "the KPI table")
-    return weight_total_goals(joined, "all_cases")
+    years = config.years_with(GoalPolicy.PRIOR_YEAR)
+    compared = [year for year in config.year_starts if year in years or year + 1 in years]
+    number = F.when(F.col(YEAR).isin(compared), week_number(YEAR, WEEK, config.year_starts))
+    year_before = Window.partitionBy(SITE, "week_number").orderBy(YEAR).rangeBetween(-1, -1)
+    actuals = {f"prior_{actual}": F.first(actual).over(year_before) for actual in COSTS_PER_CASE}
+    rows = kpis.withColumn("week_number", number).withColumns(actuals)
+
+    def chosen(goal: str, actual: str) -> Column:
+        kept = F.col(goal) if goal in kpis.columns else None
+        return F.when(follows(GoalPolicy.PRIOR_YEAR, config), F.col(actual)).otherwise(kept)
+
+    goals = {goal: chosen(goal, actual) for goal, actual in zip(GOALS, actuals, strict=True)}
+    return weight_total_goals(rows, "all_cases", list(actuals)).withColumns(goals).drop(*actuals)
 
 
 def weight_total_goals(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from percase.functions.numbers import sums
+from percase.session import fits_broadcast
 
 # A key counts as hot from this share of the rows on, so there are at most 1,000 hot keys.
 HOT_SHARE = 0.001
@@ -64,13 +65,6 @@ def star_join(
     return joined
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
-
-
 def hot_keys(rows: DataFrame, key: str) -> list:
     """A bounded list of keys that includes those with a large share of the rows."""
     sample = rows.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0)

@@ -3,7 +3,7 @@
 Lanes are rows of ``from_warehouse``, ``to_warehouse`` and ``transfer_cases``. A hop along them is
 one join and one aggregate, and a *pass* chains several hops in one plan. Every site also gets a
 lane to itself, which carries its state through a hop, so the plan stays a straight line. After each
-pass the state is written to the shared folder: that cuts the lineage, and tells Spark its true size.
+pass the state is written to the shared folder: that cuts the lineage and tells Spark its true size.
 """
 
 from __future__ import annotations

@@ -37,6 +37,6 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
     candidates = distinct.withColumn("identity", identity).withColumn("time", F.explode(times))
     drawn = top_per_group(candidates, keys, ["time"], size, "sample_no")
 
-    count = F.sum(copies)
-    weights = distinct.groupBy(*keys).agg((count / F.least(count, F.lit(size))).alias("line_weight"))
+    weight = F.sum(copies) / F.least(F.sum(copies), F.lit(size))
+    weights = distinct.groupBy(*keys).agg(weight.alias("line_weight"))
     return drawn.join(weights, list(keys)).select(*content, "sample_no", "line_weight")

@@ -112,7 +112,7 @@ def planned_goals(
     spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The goals of the years that follow the plan, with total goals weighted by cases."""
-    rows = _planned_years(Tables.of(spark, source), config)
+    rows = _planned_years(Tables.of(spark, source), config, with_transfers=False)
     return rows.select(*SITE_WEEK, "cases", "all_cases", *GOALS)
 
 
@@ -120,8 +120,7 @@ def rebased_goals(
     spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Planned goals restated per case handled, to compare with KPIs that count transfers."""
-    tables = Tables.of(spark, source)
-    rows = _planned_years(tables, config, weekly_transfers(tables, config))
+    rows = _planned_years(Tables.of(spark, source), config, with_transfers=True)
     share = goal_rules.sale_share().alias("sale_share")
     return rows.select(*SITE_WEEK, "cases", "all_cases", share, *GOALS)
 
@@ -130,9 +129,11 @@ def prior_year_goals(
     spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The goals of the years that must match the same fiscal week of the year before."""
-    kpis = checkpoint(main_site_kpis(Tables.of(spark, source), config))
-    rows = goal_rules.with_prior_year_goals(kpis, config.years_with(GoalPolicy.PRIOR_YEAR), config)
-    return rows.select(*SITE_WEEK, "week_number", "all_cases", *GOALS)
+    return (
+        goal_rules.with_prior_year_goals(main_site_kpis(Tables.of(spark, source), config), config)
+        .where(goal_rules.follows(GoalPolicy.PRIOR_YEAR, config))
+        .select(*SITE_WEEK, "week_number", "all_cases", *GOALS)
+    )
 
 
 def publish_report(folder: Location, goals: DataFrame, config: ReportConfig) -> DataFrame:
@@ -152,7 +153,7 @@ def read_kpi_file(source: Location) -> DataFrame:
 
 
 def build_report(kpis: DataFrame, goals: DataFrame, config: ReportConfig) -> DataFrame:
-    """Add goals, year-to-date rows and statuses to stored weekly KPIs that have a fiscal year."""
+    """Add goals, year-to-date rows and statuses to the weekly KPIs that have a fiscal year."""
     dated = kpis.dropna(subset=[YEAR])
     weeks = checkpoint(goal_rules.apply_goal_policies(dated, goal_schedule(goals), config))
     summed = ["all_cases", "cases", "sales", "raw_labor_hours", *COSTS]
@@ -188,27 +189,23 @@ def _write_report(report: DataFrame, folder: Location) -> None:
     write_parts(report, folder / REPORT_FOLDER, PART, ["row_type", F.asc_nulls_last(WEEK)])
 
 
-def _kpis_and_goals(
-    tables: Tables, config: ReportConfig, transfers: DataFrame | None = None
-) -> list[DataFrame]:
-    return side_by_side(
+def _report_from_sources(tables: Tables, config: ReportConfig) -> DataFrame:
+    kpis, goals = side_by_side(
         tables.spark,
-        lambda: checkpoint(main_site_kpis(tables, config, transfers)),
+        lambda: checkpoint(main_site_kpis(tables, config)),
         lambda: period_goals(tables),
     )
-
-
-def _report_from_sources(tables: Tables, config: ReportConfig) -> DataFrame:
-    kpis, goals = _kpis_and_goals(tables, config)
     return build_report(kpis, goals, config)
 
 
-def _planned_years(
-    tables: Tables, config: ReportConfig, transfers: DataFrame | None = None
-) -> DataFrame:
-    kpis, goals = _kpis_and_goals(tables, config, transfers)
-    years = config.years_with(GoalPolicy.PLANNED)
-    return goal_rules.with_planned_goals(kpis, goal_schedule(goals), years, config)
+def _planned_years(tables: Tables, config: ReportConfig, *, with_transfers: bool) -> DataFrame:
+    def plan_kpis() -> DataFrame:
+        transfers = weekly_transfers(tables, config) if with_transfers else None
+        return main_site_kpis(tables, config, transfers)
+
+    kpis, goals = side_by_side(tables.spark, plan_kpis, lambda: period_goals(tables))
+    planned = kpis.where(goal_rules.follows(GoalPolicy.PLANNED, config))
+    return goal_rules.with_planned_goals(planned, goal_schedule(goals), config)
 
 
 def _read_display_cells(source: Location) -> DataFrame:

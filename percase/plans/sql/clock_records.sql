@@ -2,7 +2,8 @@
 WITH decoded AS (
     -- In ISO-8859-1 a byte is its own code point.
     SELECT file_id, file_kind,
-           nullif(upper(regexp_replace(warehouse, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), '') AS warehouse,
+           nullif(upper(regexp_replace(warehouse, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), '')
+               AS warehouse,
            array_to_string(
                [chr(('0x' || byte)::INTEGER) FOR byte IN regexp_extract_all(hex(file_bytes), '..')],
                ''
@@ -14,7 +15,8 @@ WITH decoded AS (
                 THEN regexp_extract_all(chr(9) || line, '\t((?:"[^"]*")*[^\t]*)', 1)
                 ELSE regexp_extract_all(',' || line, ',((?:"[^"]*")*[^,]*)', 1) END AS raw_cells
     FROM decoded,
-         unnest(regexp_extract_all(text, '(?:"[^"]*"|[^"\r\n])+')) WITH ORDINALITY l(line, record_no)
+         unnest(regexp_extract_all(text, '(?:"[^"]*"|[^"\r\n])+'))
+             WITH ORDINALITY l(line, record_no)
 )
 SELECT file_id, file_kind, warehouse, record_no,
        [if(cell ^@ '"', replace(cell[2:-2], '""', '"'), cell) FOR cell IN raw_cells] AS cells,

@@ -3,7 +3,9 @@
 WITH places AS (
     SELECT file_id,
            if(file_kind = 'timecard', [2, 3, 4], [
-               list_position(cells, 'Date'), list_position(cells, 'Hours'), list_position(cells, 'Pay')
+               list_position(cells, 'Date'),
+               list_position(cells, 'Hours'),
+               list_position(cells, 'Pay')
            ]) AS place
     FROM clock_records
     WHERE record_no = 1

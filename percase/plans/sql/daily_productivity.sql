@@ -11,6 +11,8 @@ WITH shipped AS (
     WHERE work_date IS NOT NULL AND warehouse IS NOT NULL
     GROUP BY work_date, warehouse
 )
-SELECT *, cases / nullif(total_hours, 0) AS cases_per_hr, total_pay / nullif(cases, 0) AS pay_per_case
+SELECT *,
+       cases / nullif(total_hours, 0) AS cases_per_hr,
+       total_pay / nullif(cases, 0) AS pay_per_case
 FROM shipped
 FULL JOIN worked USING (work_date, warehouse)

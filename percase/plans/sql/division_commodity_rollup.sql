@@ -21,6 +21,7 @@ WITH lines AS (
     FROM lines
     GROUP BY acc_year, CUBE (division, commodity)
 )
-SELECT * REPLACE (coalesce(division, 'TOTAL') AS division, coalesce(commodity, 'TOTAL') AS commodity),
+SELECT * REPLACE (coalesce(division, 'TOTAL') AS division,
+                  coalesce(commodity, 'TOTAL') AS commodity),
        sales / nullif(cases, 0) AS sales_per_case
 FROM cubed

@@ -13,6 +13,6 @@ WITH rates AS (
     FROM rates
 )
 SELECT *,
-       abs(hourly_cost - usual_hourly_cost) > greatest(6 * usual_deviation, 0.01 * usual_hourly_cost)
-           AS is_outlier
+       abs(hourly_cost - usual_hourly_cost)
+           > greatest(6 * usual_deviation, 0.01 * usual_hourly_cost) AS is_outlier
 FROM spreads

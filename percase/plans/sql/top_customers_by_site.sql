@@ -1,6 +1,7 @@
 -- uses: network_lines, fiscal_weeks_extract
 WITH volumes AS (
-    SELECT acc_year, warehouse, customer_key, customer_name, coalesce(sum(shipped_cases), 0) AS cases
+    SELECT acc_year, warehouse, customer_key, customer_name,
+           coalesce(sum(shipped_cases), 0) AS cases
     FROM network_lines
     JOIN fiscal_weeks_extract USING (week_start)
     JOIN dim_customers USING (customer_key)

@@ -1,8 +1,11 @@
 -- uses: goals_load
 WITH dated AS (
-    SELECT *, try_cast(period_label AS DATE) AS valid_from FROM goals_load WHERE period_kind = 'date'
+    SELECT *, try_cast(period_label AS DATE) AS valid_from
+    FROM goals_load
+    WHERE period_kind = 'date'
 ), anchors AS (
-    SELECT DISTINCT valid_from, (date_trunc('month', valid_from) + INTERVAL 2 MONTH)::DATE AS limit_day
+    SELECT DISTINCT valid_from,
+           (date_trunc('month', valid_from) + INTERVAL 2 MONTH)::DATE AS limit_day
     FROM dated
 ), periods AS (
     SELECT valid_from,

@@ -17,7 +17,7 @@ from percase.functions.dates import parse_date
 from percase.functions.numbers import parse_decimal
 from percase.functions.text import normalize_code, strip
 from percase.operators.ordering import top_per_group
-from percase.sources.parsed_files import spread, with_verdict
+from percase.sources.parsed_files import built_once, parse_each, verdict
 
 TIMECARD = "timecard"
 DAILY_PAY = "daily_pay"
@@ -33,24 +33,8 @@ def parse_clock_files(exports: DataFrame, encoding: str = CLOCK_ENCODING) -> Dat
     Gives parsed files (see :mod:`percase.sources.parsed_files`) with their normalized site. Entries
     stand in file order. A daily pay file that lacks a required column is rejected.
     """
-    is_timecard = F.col("file_kind") == TIMECARD
-    text, rows = F.col("text"), F.col("rows")
-    tab_separated = ~is_timecard & text.rlike(r"^[^\t\r\n]*+\t")
-    header = F.coalesce(F.get(rows, 0), F.array().cast("array<string>"))
-    body = F.slice(rows, 2, F.size(rows))
-    missing = F.array_except(F.lit(DAILY_PAY_HEADERS), header)
-
-    files = (
-        spread(exports.where(F.col("file_kind").isin(TIMECARD, DAILY_PAY)))
-        .withColumn("text", F.coalesce(F.decode("file_bytes", encoding), F.lit("")))
-        .withColumn("rows", F.when(tab_separated, _rows(text, "\t")).otherwise(_rows(text, ",")))
-    )
-    reason = F.when(
-        ~is_timecard & (F.size(missing) > 0),
-        F.concat(F.lit("missing columns: "), F.array_join(missing, ", ")),
-    )
-    entries = F.when(is_timecard, _timecard_entries(body)).otherwise(_pay_entries(header, body))
-    return with_verdict(files, "file_bytes", reason, entries, warehouse=normalize_code(SITE))
+    files = exports.where(F.col("file_kind").isin(TIMECARD, DAILY_PAY))
+    return parse_each(files, _verdict(encoding))
 
 
 def clock_entries(parsed: DataFrame) -> DataFrame:
@@ -74,6 +58,25 @@ def without_resent(exports: DataFrame) -> DataFrame:
     return top_per_group(copies, ["fingerprint"], ["file_id"], 1, "copy_no").drop("copy_no")
 
 
+@built_once
+def _verdict(encoding: str) -> Column:
+    is_timecard = F.col("file_kind") == TIMECARD
+
+    def cut(text: Column) -> Column:
+        tab_separated = ~is_timecard & text.rlike(r"^[^\t\r\n]*+\t")
+        return F.when(tab_separated, _rows(text, "\t")).otherwise(_rows(text, ","))
+
+    def of_rows(rows: Column) -> Column:
+        header = F.coalesce(F.get(rows, 0), F.array().cast("array<string>"))
+        body = F.slice(rows, 2, F.size(rows))
+        missing = F.array_join(F.array_except(F.lit(DAILY_PAY_HEADERS), header), ", ")
+        reason = F.when(~is_timecard & (missing != ""), F.concat(F.lit("lacks columns: "), missing))
+        entries = F.when(is_timecard, _timecard_entries(body)).otherwise(_pay_entries(header, body))
+        return verdict("file_bytes", reason, entries, warehouse=normalize_code(SITE))
+
+    return bind(bind(F.coalesce(F.decode("file_bytes", encoding), F.lit("")), cut), of_rows)
+
+
 def _rows(text: Column, separator: str) -> Column:
     """The cells of the first record and of every later one that is not an empty line."""
     lines = F.filter(split_records(text, separator), lambda line, i: (i == 0) | (line != ""))

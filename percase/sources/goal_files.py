@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from percase.columns import GOALS, SITE
 from percase.functions import json_text
-from percase.functions.arrays import first_value, keep_last, record
+from percase.functions.arrays import bind, first_value, keep_last, record
 from percase.functions.dates import parse_date
 from percase.functions.numbers import parse_decimal
 from percase.functions.text import normalize_code, strip
-from percase.sources.parsed_files import spread, with_verdict
+from percase.sources.parsed_files import built_once, parse_each, verdict
 
 # How the files name the three cost-per-case goals.
 GOAL_METRICS = [
@@ -45,7 +45,7 @@ def strict_period_kind(label: Column) -> Column:
 
 def period_keys(documents: DataFrame) -> DataFrame:
     """The distinct top-level keys (``raw_label``) of each goal file that is a JSON object."""
-    keys = F.array_distinct(F.json_object_keys("json"))
+    keys = F.array_distinct(F.json_object_keys(json_text.document(F.col("file_text"))))
     return _goal_files(documents).select("file_id", F.explode(keys).alias("raw_label"))
 
 
@@ -56,33 +56,7 @@ def parse_goal_files(documents: DataFrame, *, strict_periods: bool = False) -> D
     and site, the last. An entry keeps all its ``metrics`` as JSON, whatever their names. With
     ``strict_periods``, a label that :func:`strict_period_kind` calls an error fails the job.
     """
-    json = F.col("json")
-    labelled = F.transform(json_text.members(json), lambda it: _period(it, strict_periods))
-    periods = F.filter(labelled, lambda it: (it["kind"] != "other") & it["sites"].isNotNull())
-    wrong_shape = F.transform(
-        "stated",
-        lambda it: F.when(
-            ~json_text.is_object(it["metrics"]),
-            F.format_string("period %s is not an object of objects", it["period_label"]),
-        ),
-    )
-    reason = (
-        F.when(json.isNull(), "not valid JSON")
-        .when(~json_text.is_object(json), "not a JSON object")
-        .otherwise(first_value(wrong_shape))
-    )
-    files = (
-        _goal_files(documents)
-        .withColumn(
-            "stated", F.when(json_text.is_object(json), F.flatten(F.transform(periods, _entries)))
-        )
-        .withColumn("reason", reason)
-    )
-    entries = keep_last(
-        F.filter("stated", lambda it: it[SITE].isNotNull()),
-        lambda it: record(period=it["period_label"], site=it[SITE]),
-    )
-    return with_verdict(files, "file_text", F.col("reason"), entries, layout=F.lit("goals"))
+    return parse_each(_goal_files(documents), _verdict(strict_periods))
 
 
 def with_goal_columns(entries: DataFrame) -> DataFrame:
@@ -103,8 +77,32 @@ def metrics_as_rows(entries: DataFrame, *kept: str) -> DataFrame:
 
 
 def _goal_files(documents: DataFrame) -> DataFrame:
-    files = spread(documents.where(F.col("file_kind") == "goals"))
-    return files.withColumn("json", json_text.document(F.col("file_text")))
+    return documents.where(F.col("file_kind") == "goals")
+
+
+@built_once
+def _verdict(strict_periods: bool) -> Column:
+    def of_document(json: Column) -> Column:
+        labelled = F.transform(json_text.members(json), lambda it: _period(it, strict_periods))
+        periods = F.filter(labelled, lambda it: (it["kind"] != "other") & it["sites"].isNotNull())
+        stated = F.when(json_text.is_object(json), F.flatten(F.transform(periods, _entries)))
+        return bind(stated, lambda bound: of_entries(bound, json))
+
+    def of_entries(stated: Column, json: Column) -> Column:
+        reason = (
+            F.when(json.isNull(), "not valid JSON")
+            .when(~json_text.is_object(json), "not a JSON object")
+            .otherwise(first_value(F.transform(stated, wrong_shape)))
+        )
+        named = F.filter(stated, lambda it: it[SITE].isNotNull())
+        entries = keep_last(named, lambda it: record(period=it["period_label"], site=it[SITE]))
+        return verdict("file_text", reason, entries, layout=F.lit("goals"))
+
+    def wrong_shape(entry: Column) -> Column:
+        message = F.format_string("period %s is not an object of objects", entry["period_label"])
+        return F.when(~json_text.is_object(entry["metrics"]), message)
+
+    return bind(json_text.document(F.col("file_text")), of_document)
 
 
 def _period(member: Column, strict: bool) -> Column:
@@ -123,9 +121,8 @@ def _entries(period: Column) -> Column:
     """A period's entries; if it holds no object, one entry without metrics stands for it."""
 
     def entry(site: Column, metrics: Column) -> Column:
-        return record(
-            period_label=period["label"], period_kind=period["kind"], warehouse=site, metrics=metrics
-        )
+        label, kind = period["label"], period["kind"]
+        return record(period_label=label, period_kind=kind, warehouse=site, metrics=metrics)
 
     absent = F.lit(None).cast("string")
     sites = F.transform(

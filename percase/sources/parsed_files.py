@@ -7,40 +7,44 @@ and works on streams too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from percase.functions.arrays import record
+from percase.functions.arrays import bind, record
 from percase.storage.folders import Location, checkpoint
 
 # Later files restate and correct earlier ones.
 FILE_ORDER = ["saved_at", "file_id"]
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal the files out over all cores if they are stored in too few pieces to occupy them.
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep a reader's expression, which takes thousands of calls into the JVM to build.
 
-    Parsing costs far more than reading, and text compresses so well that one small Parquet file
-    can hold minutes of work. A table with at least one file per core is left where it is.
+    Jobs that work in batches would otherwise pay most of a second for it in every batch.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or len(files.inputFiles()) >= cores:
-        return files
-    return files.repartition(cores, "file_id")
+    for_gateway = cache(lambda _gateway, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: for_gateway(SparkContext._gateway, *arguments))
+
+
+def verdict(content: str, reason: Column, entries: Column, **details: Column) -> Column:
+    """What a reader says of a file: if rejected, it keeps its ``content`` and has no entries."""
+
+    def decided(why: Column) -> Column:
+        kept = {content: F.when(why.isNotNull(), F.col(content))}
+        return record(**details, reason=why, entries=F.when(why.isNull(), entries), **kept)
+
+    return bind(reason, decided)
 
 
-def with_verdict(
-    files: DataFrame, content: str, reason: Column, entries: Column, **details: Column
-) -> DataFrame:
-    """Finish a reader: a rejected file keeps its ``content`` and no entries, others the reverse."""
-    verdict = record(
-        **details,
-        reason=reason,
-        entries=F.when(reason.isNull(), entries),
-        **{content: F.when(reason.isNotNull(), F.col(content))},
-    )
+def parse_each(files: DataFrame, file_verdict: Column) -> DataFrame:
+    """The parsed files, given the :func:`verdict` on one."""
     # Filters are not pushed through a generator, so a later one cannot repeat the parsing.
-    return files.select("file_id", "saved_at", "file_kind", "file_name", F.inline(F.array(verdict)))
+    parsed = F.inline(F.array(file_verdict))
+    return _spread(files).select("file_id", "saved_at", "file_kind", "file_name", parsed)
 
 
 def entries_of(parsed: DataFrame, *file_columns: str) -> DataFrame:
@@ -57,3 +61,15 @@ def set_aside_rejected(parsed: DataFrame, quarantine: Location) -> DataFrame:
     rejected = parsed.where(F.col("reason").isNotNull()).drop("entries")
     rejected.write.mode("overwrite").parquet(quarantine.path)
     return parsed
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """Deal the files out over all cores if they are stored in too few pieces to occupy them.
+
+    Parsing costs far more than reading, and text compresses so well that one small Parquet file
+    can hold minutes of work. A table with at least one file per core is left where it is.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.isStreaming or len(files.inputFiles()) >= cores:
+        return files
+    return files.repartition(cores, "file_id")

@@ -12,16 +12,20 @@ rejecting and picking the last entry per week and site are then done once for al
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from percase.columns import PAYROLL_MEASURES, SITE, SITE_WEEK, WEEK
+from percase.columns import PAYROLL_MEASURES, SITE, WEEK
 from percase.functions import json_text
 from percase.functions.arrays import bind, first_value, keep_last, record
 from percase.functions.dates import parse_date
 from percase.functions.numbers import parse_decimal
 from percase.functions.text import SPACE_PATTERN, normalize_code, strip
-from percase.sources.parsed_files import spread, with_verdict
+from percase.sources.parsed_files import built_once, parse_each, verdict
+
+LAYOUTS = ("nested", "records", "text")
 
 # The names a field may have in a record, in order of preference.
 RECORD_FIELD_NAMES = {
@@ -46,26 +50,34 @@ def parse_payroll_files(documents: DataFrame, layout: str | None = None) -> Data
     Gives parsed files (see :mod:`percase.sources.parsed_files`) with their ``layout``. A file has
     at most one entry per week and site, its last. One bad date, number or shape rejects the file.
     """
-    text, json = F.col("file_text"), F.col("json")
-    readers = {
-        "nested": lambda: _nested_statements(json),
-        "records": lambda: _record_statements(json),
-        "text": lambda: _text_statements(text),
-    }
-    found = F.when(json.isNull(), "text").when(json.startswith("{"), "nested").otherwise("records")
-    wanted = [layout] if layout else list(readers)
-    statements = F.coalesce(*[F.when(found == name, readers[name]()) for name in wanted])
-
-    files = (
-        spread(documents.where(F.col("file_kind") == "payroll"))
-        .withColumn("json", json_text.document(text))
-        .withColumn("typed", F.transform(statements, _typed))
-        .withColumn("reason", first_value(F.transform("typed", _problem)))
-    )
-    keyed = F.filter("typed.entry", lambda it: it[WEEK].isNotNull() & it[SITE].isNotNull())
-    entries = keep_last(keyed, lambda it: record(**{name: it[name] for name in SITE_WEEK}))
-    parsed = with_verdict(files, "file_text", F.col("reason"), entries, layout=found)
-    return parsed.where(F.col("layout") == layout) if layout else parsed
+    files = documents.where(F.col("file_kind") == "payroll")
+    if layout is None:
+        return parse_each(files, _verdict(*LAYOUTS))
+    return parse_each(files, _verdict(layout)).where(F.col("layout") == layout)
+
+
+@built_once
+def _verdict(*layouts: str) -> Column:
+    text = F.col("file_text")
+
+    def of_document(json: Column) -> Column:
+        layout = F.when(json.isNull(), "text").when(json.startswith("["), "records")
+        layout = layout.otherwise("nested")
+        readers = {
+            "nested": partial(_nested_statements, json),
+            "records": partial(_record_statements, json),
+            "text": partial(_text_statements, text),
+        }
+        statements = F.coalesce(*[F.when(layout == name, readers[name]()) for name in layouts])
+        return bind(F.transform(statements, _typed), lambda typed: of_statements(typed, layout))
+
+    def of_statements(typed: Column, layout: Column) -> Column:
+        keyed = F.filter(typed["entry"], lambda it: it[WEEK].isNotNull() & it[SITE].isNotNull())
+        entries = keep_last(keyed, lambda it: record(week=it[WEEK], site=it[SITE]))
+        reason = first_value(F.transform(typed, _problem))
+        return verdict("file_text", reason, entries, layout=layout)
+
+    return bind(json_text.document(text), of_document)
 
 
 def _statement(**given: Column) -> Column:
@@ -89,9 +101,9 @@ def _nested_statements(json: Column) -> Column:
             measures = {name: metric(metrics, name) for name in PAYROLL_MEASURES}
             return _statement(week_start=week["key"], warehouse=site["key"], **measures)
 
-        return F.when(~json_text.is_object(site["value"]), _not_an_object("site", site["key"])).when(
-            strip(site["key"]) != "", bind(json_text.all_members(site["value"]), stated)
-        )
+        misshapen = F.when(~json_text.is_object(site["value"]), _not_an_object("site", site["key"]))
+        is_named = strip(site["key"]) != ""
+        return misshapen.when(is_named, bind(json_text.all_members(site["value"]), stated))
 
     def of_week(week: Column) -> Column:
         sites = F.transform(json_text.members(week["value"]), lambda site: of_site(week, site))

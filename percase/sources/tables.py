@@ -36,7 +36,8 @@ class Tables:
 
     A table is read from ``<root>/<name>.parquet``, a file or a folder, unless a DataFrame is given
     under its name. That is how a job reads from a database (:mod:`percase.sources.jdbc`) or from
-    folders of loose files (:mod:`percase.sources.file_folders`).
+    folders of loose files (:mod:`percase.sources.file_folders`). A table's files are listed once,
+    so all steps of a job see the same rows even while new files land.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, **given: DataFrame) -> None:
@@ -46,6 +47,7 @@ class Tables:
         self.spark = spark
         self.root = root
         self._given = given
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Tables:
@@ -54,7 +56,9 @@ class Tables:
 
     def replacing(self, **given: DataFrame) -> Tables:
         """The same tables with some swapped, for example for one batch of their rows."""
-        return Tables(self.spark, self.root, **(self._given | given))
+        swapped = Tables(self.spark, self.root, **(self._given | given))
+        swapped._opened = self._opened
+        return swapped
 
     def path(self, name: str) -> str | None:
         """Where the table is stored; None if it is not read from the root folder."""
@@ -67,7 +71,9 @@ class Tables:
             return self._given[name]
         if self.root is None:
             raise ValueError(f"table {name} was not given, and there is no source folder")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._opened[name]
 
 
 Source = str | Tables

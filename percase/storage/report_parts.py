@@ -27,7 +27,7 @@ def write_parts(
     no longer have rows go too, whatever the session's overwrite mode.
     """
     (
-        rows.repartition(*part_by)
+        rows.repartition(target.spark.sparkContext.defaultParallelism, *part_by)
         .sortWithinPartitions(*part_by, *order_by)
         .write.format(file_format)
         .options(partitionOverwriteMode="static", **(WRITE_OPTIONS if file_format == "csv" else {}))

@@ -11,8 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from percase.session import estimated_bytes
 from percase.storage.folders import Location
 
+# Up to this size, rewriting a whole table is quicker than finding out what a batch touches.
+REWRITE_WHOLE_BYTES = 4 * 2**20
+
 _SEGMENT = "segment"
 _COMMIT_NAME = re.compile(r"\d+-batch-(\d+)\.json")
 
@@ -32,8 +36,8 @@ class VersionedTable:
 
     A merge writes new Parquet files and then publishes one small commit file, which names the
     batch and the folder that now holds each segment. A stop before that leaves the previous
-    version in force, and a batch that has a commit is skipped. Only the segments that a batch
-    touches are read and rewritten. There must be one writer at a time.
+    version in force, and a batch that has a commit is skipped. Of a large table, only the
+    segments that a batch touches are read and rewritten. There must be one writer at a time.
 
     Args:
         folder: Where the table lives.
@@ -69,16 +73,17 @@ class VersionedTable:
     ) -> None:
         """Fold a batch into the table, unless it has been applied.
 
-        ``combine`` reduces rows to one per key. It gets the batch's rows first, and then its own
-        result together with the stored rows, so it must accept rows that it has produced.
+        ``combine`` reduces rows to one per key. It gets rows of the batch together with rows
+        that it has produced itself; a column that only one kind has is null in the other.
         """
         if batch in self.applied_batches:
             return
-        changes = combine(self._read_segments([]).unionByName(changes, allowMissingColumns=True))
-        if not self._segments:
-            self._commit(batch, self._write(changes), bookmark)
+        stored = self.read()
+        if estimated_bytes(stored) <= REWRITE_WHOLE_BYTES:
+            merged = combine(stored.unionByName(changes, allowMissingColumns=True))
+            self._commit(batch, self._write(merged), bookmark)
             return
-        changes = changes.persist()
+        changes = combine(stored.limit(0).unionByName(changes, allowMissingColumns=True)).persist()
         try:
             touched = [str(row[0]) for row in changes.select(self._segment).distinct().collect()]
             merged = combine(self._read_segments(touched).unionByName(changes))

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from percase.sources.tables import SCHEMAS, Source, Tables
 from percase.storage.folders import Location, Output, output_folder
 
-ROWS_PER_REPLAY_FILE = 250_000
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -34,6 +32,10 @@ class Feed:
     interval: str | None = None
     replay_batches: int = 3
 
+    def __post_init__(self) -> None:
+        if self.interval and not self.inbox:
+            raise ValueError("only a job with an inbox can keep running")
+
 
 REPLAY = Feed()
 
@@ -54,17 +56,18 @@ class StreamRun:
 
         A replay reads the table's own files. Only a table with too few of them is copied first.
         """
-        if self._feed.inbox:
-            return self._read(name, f"{self._feed.inbox}/{name}.parquet", self._feed.files_per_batch)
-        batches, rows, path = self._feed.replay_batches, self.tables[name], self.tables.path(name)
+        feed = self._feed
+        if feed.inbox:
+            return self._read(name, f"{feed.inbox}/{name}.parquet", feed.files_per_batch)
+        rows, path = self.tables[name], self.tables.path(name)
         files = len(rows.inputFiles()) if path else 0
-        if files < max(batches, 2):
+        if files < 2 * feed.replay_batches:
             pieces = self.folder / "replay" / name
             if not _is_complete(pieces):
-                per_batch = 1 + rows.count() // (batches * ROWS_PER_REPLAY_FILE)
-                rows.repartition(batches * per_batch).write.mode("overwrite").parquet(pieces.path)
+                size = 1 + rows.count() // (2 * feed.replay_batches)
+                rows.write.option("maxRecordsPerFile", size).parquet(pieces.path, mode="overwrite")
             path, files = pieces.path, sum(it.endswith(".parquet") for it in pieces.names())
-        return self._read(name, path, math.ceil(files / batches))
+        return self._read(name, path, math.ceil(files / feed.replay_batches))
 
     def open_in_order(self, name: str, arrived_at: str) -> Iterator[DataFrame]:
         """A source table as a stream that never goes back in ``arrived_at``.
@@ -107,8 +110,8 @@ class StreamRun:
             }
             apply_batch(self.tables.replacing(**arrived), number)
 
-        keep_running = self._feed.inbox and self._feed.interval
-        trigger = {"processingTime": self._feed.interval} if keep_running else {"availableNow": True}
+        interval = self._feed.interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
         query = (
             reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
             .writeStream.outputMode(mode)

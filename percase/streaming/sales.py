@@ -38,16 +38,16 @@ def stream_weekly_sales(
         f"week_start date, warehouse string, {_AMOUNT_FIELDS}",
         by_quarter(WEEK),
     )
+    dimensions = [
+        star.days(run.tables, WEEK, where=F.col(WEEK) >= config.first_week),
+        star.main_sites(run.tables, config),
+        star.real_customers(run.tables, config),
+    ]
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(SITE_WEEK).agg(*sums(*star.AMOUNTS))
 
     def apply_batch(tables: Tables, number: int) -> None:
-        dimensions = [
-            star.days(tables, WEEK, where=F.col(WEEK) >= config.first_week),
-            star.main_sites(tables, config),
-            star.real_customers(tables, config),
-        ]
         table.merge(number, star.sale_amounts(tables["fact_sales"], dimensions), combine)
 
     lines = run.open("fact_sales").drop("product_key", "case_ship_weight", "loaded_at")
@@ -86,7 +86,8 @@ def stream_late_line_routing(
     }
 
     def apply_batch(tables: Tables, number: int) -> None:
-        keyed = tables["fact_sales"].select("time_key", "warehouse_key", F.struct("*").alias("line"))
+        whole = F.struct("*").alias("line")
+        keyed = tables["fact_sales"].select("time_key", "warehouse_key", whole)
         lines = star_join(keyed, [star.days(tables, WEEK), star.network_sites(tables)])
         corrections = lines.where(is_late).select("line.*", *SITE_WEEK)
         changes = lines.withColumns(amounts).drop("line")

@@ -51,8 +51,9 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     rows = result.collect() if isinstance(result, DataFrame) else result
     got, wanted = (sorted(map(tuple, side), key=_order) for side in (rows, expected))
     differing = [(a, b) for a, b in zip(got, wanted, strict=False) if not _same_row(a, b)]
-    assert len(got) == len(wanted), f"{len(got)} rows, not {len(wanted)}: {differing[:2] or got[:9]}"
-    assert not differing, f"{len(differing)} rows differ, for example {differing[:2]}"
+    example = differing[:2] or got[:9]
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}: {example}"
+    assert not differing, f"{len(differing)} rows differ, for example {example}"
 
 
 def _order(row: tuple) -> list:
