@@ -37,7 +37,11 @@ def keep_last(items: Column, key: ColumnFunction) -> Column:
     """The last item for each key, in the order in which those items stand."""
 
     def ends_of_runs(by_key: Column) -> Column:
-        return F.filter(by_key, lambda it, i: ~it["key"].eqNullSafe(F.get(by_key, i + 1)["key"]))
+        def ends_run(item: Column, index: Column) -> Column:
+            following = F.get(by_key, index + 1)
+            return following.isNull() | ~item["key"].eqNullSafe(following["key"])
+
+        return F.filter(by_key, ends_run)
 
     keyed = F.transform(items, lambda item, i: record(key=key(item), position=i, item=item))
     survivors = bind(F.sort_array(keyed), ends_of_runs)

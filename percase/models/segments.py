@@ -40,7 +40,7 @@ class SegmentModel:
             F.array(*[F.zeroifnull(F.stddev_pop(it)) for it in _features()]),
         ).head()
         scaling = cls(means, spreads, centers=[[0.0] * len(means)])
-        if count == 0:
+        if max(spreads) <= MIN_SPREAD:
             return scaling
         # The seeded start depends on how rows lie in partitions, so fix that by the data alone.
         points = (

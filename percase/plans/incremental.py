@@ -169,16 +169,14 @@ def pending_batches(
     def unmerged() -> DataFrame:
         return rows if table.bookmark is None else rows.where(arrival >= instant(table.bookmark))
 
-    def until(end: str) -> Batch:
-        return Batch(len(table.applied_batches) + 1, unmerged().where(arrival < instant(end)), end)
-
-    for cutoff in sorted(cutoffs):
-        if table.bookmark is None or table.bookmark < cutoff.isoformat():
-            yield until(cutoff.isoformat())
     just_after_last = (F.max(arrival) + F.expr("INTERVAL 1 MICROSECOND")).cast("string")
-    end = unmerged().agg(just_after_last).head()[0]
-    if end is not None:
-        yield until(end)
+    last_end = unmerged().agg(just_after_last).head()[0]
+    if last_end is None:
+        return
+    # A cutoff after the last arrival must not move the bookmark past rows that are yet to come.
+    passed = {it for it in map(date.isoformat, cutoffs) if (table.bookmark or "") < it < last_end}
+    for end in [*sorted(passed), last_end]:
+        yield Batch(len(table.applied_batches) + 1, unmerged().where(arrival < instant(end)), end)
 
 
 def _in_batch(rows: DataFrame, number: int) -> DataFrame:

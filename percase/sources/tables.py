@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "fact_sales": (
@@ -31,6 +32,12 @@ SCHEMAS = {
 }
 
 
+def as_source_table(rows: DataFrame, name: str) -> DataFrame:
+    """Rows from another system with exactly the columns and types of the named source table."""
+    fields = StructType.fromDDL(SCHEMAS[name])
+    return rows.select([rows[field.name].cast(field.dataType) for field in fields])
+
+
 class Tables:
     """The source tables by name, for example ``tables["fact_sales"]``.
 

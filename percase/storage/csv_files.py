@@ -27,6 +27,8 @@ from percase.storage.folders import Location
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the writer then drops from texts with quotes.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
