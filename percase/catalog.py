@@ -87,13 +87,18 @@ TOPICS: dict[str, list[Job]] = {
         audits.transfer_exclusion_audit,
         audits.repeated_sale_lines,
         audits.payroll_coverage_gaps,
+        audits.goal_coverage_gaps,
+        audits.fiscal_calendar_audit,
+        audits.site_code_audit,
         audits.late_sales_restatement,
+        audits.kpi_restatements,
         estimates.sales_audit_sample,
     ],
     "Labor across the network": [
         kpis.site_week_sums,
         kpis.all_site_kpis,
         labor_analysis.running_ytd_labor,
+        labor_analysis.fiscal_period_kpis,
         labor_analysis.annual_goal_attainment,
         labor_analysis.goal_miss_streaks,
         labor_analysis.labor_cost_variance,

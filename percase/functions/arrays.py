@@ -43,9 +43,17 @@ def keep_last(items: Column, key: ColumnFunction) -> Column:
 
         return F.filter(by_key, ends_run)
 
-    keyed = F.transform(items, lambda item, i: record(key=key(item), position=i, item=item))
-    survivors = bind(F.sort_array(keyed), ends_of_runs)
-    return F.sort_array(F.transform(survivors, lambda it: it.dropFields("key")))["item"]
+    def by_sorting(bound: Column) -> Column:
+        keyed = F.transform(bound, lambda item, i: record(key=key(item), position=i, item=item))
+        survivors = bind(F.sort_array(keyed), ends_of_runs)
+        return F.sort_array(F.transform(survivors, lambda it: it.dropFields("key")))["item"]
+
+    def unless_distinct(bound: Column) -> Column:
+        # Most arrays repeat no key, and distinct hashes prove that far more cheaply than a sort.
+        hashes = F.array_distinct(F.transform(bound, lambda item: F.xxhash64(key(item))))
+        return F.when(F.size(hashes) == F.size(bound), bound).otherwise(by_sorting(bound))
+
+    return bind(items, unless_distinct)
 
 
 def carry_forward(values: Column) -> Column:

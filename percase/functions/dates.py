@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from percase.functions.text import SPACE_PATTERN, as_column
+from percase.functions.text import SPACE, as_column
 
 _YEAR = r"(?!0000)\d{4}"
 _TIME_OF_DAY = r"(?:[T ]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?(?: ?[AaPp][Mm])?(?:Z|[+-]\d\d:?\d\d)?)?"
@@ -20,8 +20,8 @@ def parse_date(text: Column | str, *, allow_time: bool = False) -> Column:
     The shape is checked first because a plain cast would read ``2025`` as the first of January.
     """
     text = as_column(text)
-    start = rf"^{SPACE_PATTERN}*+"
-    end = rf"{_TIME_OF_DAY if allow_time else ''}{SPACE_PATTERN}*+\z"
+    start = rf"^{SPACE}*+"
+    end = rf"{_TIME_OF_DAY if allow_time else ''}{SPACE}*+\z"
     year_first = rf"{start}({_YEAR}-\d\d-\d\d){end}"
     month_first = rf"{start}(\d\d?)/(\d\d?)/({_YEAR}){end}"
     return (

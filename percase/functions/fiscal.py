@@ -12,6 +12,9 @@ from percase.functions.text import as_column, look_up
 
 YearStarts = Mapping[int, date]
 
+# A quarter has periods of four, four and five weeks.
+WEEKS_BEFORE_PERIOD = [13 * quarter + weeks for quarter in range(4) for weeks in (0, 4, 8)]
+
 
 def year_window(year: int, starts: YearStarts) -> tuple[date, date]:
     """A year's first day and the day after its last; 366 days if the next start is unknown."""
@@ -56,5 +59,11 @@ def week_number(
     return number.otherwise(F.raise_error(message))
 
 
+def period_number(number: Column | str) -> Column:
+    """The period, from 1 to 12, that holds a fiscal week. A 53rd week joins the last one."""
+    week = as_column(number)
+    return F.size(F.filter(F.lit(WEEKS_BEFORE_PERIOD), lambda before: before < week))
+
+
 def _days_into_year(year: Column | str, day: Column | str, starts: YearStarts) -> Column:
     return F.datediff(day, look_up(year, starts))

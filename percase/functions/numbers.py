@@ -9,9 +9,11 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from percase.functions.text import SPACE_PATTERN, as_column, strip
+from percase.functions.text import SPACE, as_column, strip
 
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+# The usual case, which has no padding and cannot overflow, and so needs only the cast.
+_SHORT_DECIMAL = r"^\d{1,15}+(?:\.\d++)?+\z"
 
 
 def finite(value: Column | str) -> Column:
@@ -32,8 +34,9 @@ def parse_decimal(text: Column | str, *, thousands: bool = False) -> Column:
     ``Infinity`` and ``1d``.
     """
     text = F.replace(text, F.lit(",")) if thousands else as_column(text)
-    is_decimal = text.rlike(rf"^{SPACE_PATTERN}*+{_DECIMAL}{SPACE_PATTERN}*+\z")
-    return F.when(is_decimal, finite(strip(text).try_cast("double")))
+    is_decimal = text.rlike(rf"^{SPACE}*+{_DECIMAL}{SPACE}*+\z")
+    any_decimal = F.when(is_decimal, finite(strip(text).try_cast("double")))
+    return F.when(text.rlike(_SHORT_DECIMAL), text.try_cast("double")).otherwise(any_decimal)
 
 
 def ratio(numerator: Column | str, divisor: Column | str) -> Column:

@@ -9,8 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's trim removes only the space character; hand-kept files also hold tabs and no-break spaces.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-SPACE_PATTERN = r"[\p{IsWhite_Space}\x1c-\x1f]"
+SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def as_column(column: Column | str) -> Column:
@@ -25,13 +24,18 @@ def named(name: str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """The text without white space of any kind at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # The look-behind makes each run of white space be tried once, not once per character.
+    return F.regexp_replace(text, rf"^{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+
+
+def is_blank(text: Column | str) -> Column:
+    """Whether the text holds nothing but white space."""
+    return as_column(text).rlike(rf"^{SPACE}*+\z")
 
 
 def strip_to_null(text: Column | str) -> Column:
     """The stripped text, or null if nothing is left."""
-    stripped = strip(text)
-    return F.when(stripped != "", stripped)
+    return F.when(~is_blank(text), strip(text))
 
 
 def normalize_code(code: Column | str) -> Column:

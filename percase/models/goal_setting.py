@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from percase.columns import PAYROLL_MEASURES, SITE, WEEK
 from percase.functions.arrays import record
+from percase.functions.fiscal import WEEKS_BEFORE_PERIOD, period_number
 from percase.functions.numbers import all_positive, ratio
 from percase.functions.text import look_up
 from percase.storage.folders import checkpoint
 
-# A quarter has periods of four, four and five weeks.
-WEEKS_BEFORE_PERIOD = [13 * quarter + weeks for quarter in range(4) for weeks in (0, 4, 8)]
 HISTORY_YEARS = 2
 # A week is a keying slip if its hourly cost or productivity is this many times off its site's norm.
 SLIP_FACTOR = 3.0
@@ -91,7 +90,6 @@ def _usable_weeks(history: DataFrame, year_start: date) -> DataFrame:
     def plausible(value: Column) -> Column:
         return (value / F.median(value).over(site)).between(1 / SLIP_FACTOR, SLIP_FACTOR)
 
-    begun = F.filter(F.lit(WEEKS_BEFORE_PERIOD), lambda weeks: weeks < F.col("acc_week_number"))
     usual_hours_per_case = F.sum("raw_labor_hours").over(site) / F.sum("cases").over(site)
     return (
         history.where(all_positive("cases", *PAYROLL_MEASURES))
@@ -101,7 +99,7 @@ def _usable_weeks(history: DataFrame, year_start: date) -> DataFrame:
         .where("plausible")
         .withColumns(
             {
-                "period_no": F.size(begun),
+                "period_no": period_number("acc_week_number"),
                 "wage_deviation": F.col("log_wage") - F.avg("log_wage").over(site),
                 "time_deviation": F.col("years") - F.avg("years").over(site),
                 "hours_at_usual_pace": F.col("cases") * usual_hours_per_case,

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CUSTOMERS_PER_TASK = 250_000
+MIN_TASKS = 8
 # A feature that varies less than this is constant but for rounding.
 MIN_SPREAD = 1e-12
 
@@ -43,8 +44,9 @@ class SegmentModel:
         if max(spreads) <= MIN_SPREAD:
             return scaling
         # The seeded start depends on how rows lie in partitions, so fix that by the data alone.
+        tasks = max(MIN_TASKS, math.ceil(count / CUSTOMERS_PER_TASK))
         points = (
-            customers.repartition(math.ceil(count / CUSTOMERS_PER_TASK), "customer_key")
+            customers.repartition(tasks, "customer_key")
             .sortWithinPartitions("customer_key")
             .select(array_to_vector(F.array(*scaling._standardized())).alias("features"))
         )

@@ -28,6 +28,8 @@ class Dimension:
         how: Whether fact rows without a match drop out or stay.
         keep_key: Whether the key is still needed after the join.
         bounded: The rows cannot grow with the data, as in a calendar, so need no size check.
+        narrows_scan: The rows cover only a range of keys, as some days of a calendar do. An inner
+            join then gives that range to the fact's scan, which can skip whole files by it.
     """
 
     rows: DataFrame
@@ -35,6 +37,7 @@ class Dimension:
     how: Literal["inner", "left"] = "inner"
     keep_key: bool = False
     bounded: bool = False
+    narrows_scan: bool = False
 
 
 def star_join(
@@ -46,6 +49,10 @@ def star_join(
     one is joined through a shuffle with its hot keys salted. Name as ``additive`` the columns that
     the caller will only sum: rows that agree in all others are then summed before each shuffle.
     """
+    for dimension in dimensions:
+        if dimension.narrows_scan and dimension.how == "inner":
+            extremes = dimension.rows.agg(F.min(dimension.key), F.max(dimension.key)).head()
+            fact = fact.where(F.col(dimension.key).between(*extremes))
     joined = fact
     for dimension in dimensions:
         rows, key, how = dimension.rows, dimension.key, dimension.how
@@ -59,7 +66,7 @@ def star_join(
                 joined = joined.join(rows, key, how)
             else:
                 hot = hot_keys(fact if key in fact.columns else joined, key)
-                joined = salted_join(joined, rows, key, how, hot)
+                joined = salted_join(joined, rows, key, hot, how)
         if not dimension.keep_key:
             joined = joined.drop(key)
     return joined
@@ -71,7 +78,9 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return sample.stat.freqItems([key], HOT_SHARE).head()[0]
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: Sequence) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, hot: Sequence, how: str = "inner"
+) -> DataFrame:
     """An inner or left join that spreads the left rows of ``hot`` and null keys over all tasks.
 
     Only the right rows of hot keys are repeated. The salt is a row's input partition, not a random

@@ -9,7 +9,7 @@ pass the state is written to the shared folder: that cuts the lineage and tells
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from percase.columns import SITE
 from percase.functions.numbers import sum_or_zero
+from percase.operators.joins import hot_keys, salted_join
+from percase.session import fits_broadcast
 from percase.storage.folders import output_folder, save_table
 
 SENDER = "from_warehouse"
@@ -39,18 +41,15 @@ def hops_from_hubs(lanes: DataFrame, hubs: Sequence[str], hops_per_pass: int = 5
     pairs = [(SENDER, RECEIVER), (SENDER, SENDER), (RECEIVER, RECEIVER)]
     with_loops = [F.struct(F.col(a).alias(SENDER), F.col(b).alias(SITE)) for a, b in pairs]
     edges = save_table(lanes.select(F.inline(F.array(*with_loops))).distinct(), work / "edges")
+    send = _sender_join(edges)
 
     reached = frontier = spark.range(len(hubs), numPartitions=1).select(
         F.get(F.lit(hubs), F.col("id").cast("int")).alias(SITE), F.col("id").alias("label")
     )
     for depth in itertools.count(hops_per_pass, hops_per_pass):
         for _ in range(hops_per_pass):
-            frontier = (
-                edges.join(frontier.withColumnRenamed(SITE, SENDER), SENDER)
-                .withColumn("label", F.col("label") + step)
-                .groupBy(SITE)
-                .agg(lowest_label)
-            )
+            offers = send(frontier).withColumn("label", F.col("label") + step)
+            frontier = offers.groupBy(SITE).agg(lowest_label)
         best = reached.unionByName(frontier).groupBy(SITE).agg(lowest_label)
         reached = save_table(best, work / f"within-{depth}")
         frontier = reached.where(hop_count == depth)
@@ -84,7 +83,7 @@ def pool_along_lanes(
     work = output_folder(own.sparkSession)
     loops = own.select(F.col(SITE).alias(SENDER), F.col(SITE).alias(RECEIVER), F.lit(0.0))
     edges = save_table(shares.select(SENDER, RECEIVER, "share").union(loops), work / "edges")
-    stays = F.col(SENDER) == F.col(RECEIVER)
+    send, stays = _sender_join(edges), F.col(SENDER) == F.col(RECEIVER)
     waves = [f"wave_{hop}" for hop in range(hops_per_pass + 1)]
 
     state = own.select(SITE, F.lit(0.0).alias("pool"), F.col("amount").alias(waves[0]))
@@ -95,13 +94,21 @@ def pool_along_lanes(
         for wave, next_wave in itertools.pairwise(waves):
             carried = [F.sum(F.when(stays, F.col(it))).alias(it) for it in state.columns[1:]]
             state = (
-                edges.join(state.withColumnRenamed(SITE, SENDER), SENDER)
+                send(state)
                 .groupBy(F.col(RECEIVER).alias(SITE))
                 .agg(*carried, F.sum(F.col("share") * F.col(wave)).alias(next_wave))
             )
         state, under_way = _settle(save_table(state, work / f"pass-{pass_no}"), waves, under_way)
 
 
+def _sender_join(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """How to give each stored edge its sender's state, even if one hub has most of the edges."""
+    if fits_broadcast(edges):
+        return lambda state: state.withColumnRenamed(SITE, SENDER).join(F.broadcast(edges), SENDER)
+    hubs = hot_keys(edges, SENDER)
+    return lambda state: salted_join(edges, state.withColumnRenamed(SITE, SENDER), SENDER, hubs)
+
+
 def _settle(state: DataFrame, waves: Sequence[str], before: float) -> tuple[DataFrame, float]:
     """Add a pass's waves to the pools; also gives the amount that is then still under way.
 

@@ -27,12 +27,16 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
     # The hash skips nulls, so where they stand is hashed too.
     identity = F.xxhash64(F.lit(seed), *content, *map(F.isnull, content))
 
-    def wait_for(earlier: Column, copy: Column) -> Column:
+    def wait(copy: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("identity", copy), 11) + 1) / 2.0**53
-        return F.array_append(earlier, F.array_max(earlier) - F.log(uniform) / (copies - copy + 1))
+        return -F.log(uniform) / (copies - copy + 1)
 
-    first_copies = F.sequence(F.lit(1), F.least(copies, F.lit(size)))
-    times = F.slice(F.aggregate(first_copies, F.array(F.lit(0.0)), wait_for), 2, size)
+    def and_next(times: Column, copy: Column) -> Column:
+        return F.array_append(times, F.array_max(times) + wait(copy))
+
+    first, drawable = F.array(wait(F.lit(1))), F.least(copies, F.lit(size))
+    later = F.sequence(F.lit(2), drawable)
+    times = F.when(drawable == 1, first).otherwise(F.aggregate(later, first, and_next))
     distinct = rows.groupBy(content).agg(F.count("*").alias("copies"))
     candidates = distinct.withColumn("identity", identity).withColumn("time", F.explode(times))
     drawn = top_per_group(candidates, keys, ["time"], size, "sample_no")

@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from percase.columns import PAYROLL_MEASURES, SITE, SITE_WEEK, WEEK
+from percase.columns import PAYROLL_MEASURES, RAW_GOAL, SITE, SITE_WEEK, WEEK, YEAR
 from percase.config import DEFAULT_CONFIG, ReportConfig
+from percase.functions.fiscal import fiscal_year, week_number
 from percase.functions.numbers import sum_or_zero, sums_or_zero
+from percase.functions.text import normalize_code
+from percase.operators.comparing import measure_differences
 from percase.operators.joins import Dimension, star_join
 from percase.operators.network import RECEIVER, SENDER
+from percase.operators.reshape import validity_intervals
 from percase.plans import shipments, star
+from percase.plans.goals import dated_goals, period_goals
+from percase.plans.kpis import main_site_kpis
 from percase.plans.payroll import site_payroll
 from percase.plans.shipments import SHIPMENT, TRANSFER_AMOUNTS
 from percase.sources.goal_files import parse_goal_files
@@ -172,6 +181,134 @@ def late_sales_restatement(
     )
 
 
+def kpi_restatements(
+    spark: SparkSession,
+    source: Source,
+    config: ReportConfig = DEFAULT_CONFIG,
+    *,
+    weeks_back: int = 4,
+    tolerance: float = 0.0005,
+) -> DataFrame:
+    """Which KPIs of an earlier report have changed since, through late lines or corrected payroll.
+
+    The earlier report is rebuilt from what had been loaded and saved before its as-of date, which
+    lies ``weeks_back`` weeks before the current one. So no old output has to be kept.
+    """
+    tables = Tables.of(spark, source)
+    earlier = replace(config, as_of=config.as_of - timedelta(weeks=weeks_back))
+    published_at = F.lit(earlier.as_of).cast("timestamp_ntz")
+    known_then = tables.replacing(
+        fact_sales=tables["fact_sales"].where(F.col("loaded_at") < published_at),
+        labor_documents=tables["labor_documents"].where(F.col("saved_at") < published_at),
+    )
+    return measure_differences(
+        SITE_WEEK,
+        ["sales", "cases", *PAYROLL_MEASURES, "loaded_labor_cost_per_case"],
+        tolerance,
+        published_value=main_site_kpis(known_then, earlier),
+        restated_value=main_site_kpis(tables, earlier),
+    )
+
+
+def goal_coverage_gaps(
+    spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The closed weeks in which a site shipped without a raw labor goal, and why it had none.
+
+    Such a week gets no status, and at a main site it silently lowers the total's goal. The cause is
+    ``outside_schedule``, ``period_starts_midweek``, ``site_not_in_period`` or ``no_value``.
+    """
+    tables = Tables.of(spark, source)
+    goals = dated_goals(period_goals(tables)).select("valid_from", SITE, RAW_GOAL, "file_id")
+    covered_days = validity_intervals(goals).withColumn(
+        WEEK, F.explode(F.sequence("valid_from", F.date_sub("valid_to", 1)))
+    )
+    cause = (
+        F.when(F.col("valid_from").isNull(), "outside_schedule")
+        .when(F.datediff(WEEK, "valid_from") % 7 != 0, "period_starts_midweek")
+        .when(F.col("file_id").isNull(), "site_not_in_period")
+        .when(F.col(RAW_GOAL).isNull(), "no_value")
+    )
+    return (
+        star.network_week_sums(tables)
+        .where(star.is_closed_week(config))
+        .join(F.broadcast(covered_days), WEEK, "left")
+        .join(goals, ["valid_from", SITE], "left")
+        .select(*SITE_WEEK, cause.alias("cause"), "valid_from", "cases")
+        .withColumnRenamed("valid_from", "period_start")
+        .dropna(subset=["cause"])
+    )
+
+
+def fiscal_calendar_audit(
+    spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The weeks with sales whose accounting calendar is faulty, and the lines at stake in each.
+
+    With ``no_first_day`` a week drops out of the annual report. With ``misnumbered`` the calendar
+    contradicts the configured year starts, so goals may be matched to the wrong week.
+    ``missing_days`` and ``repeated_days`` harm no job here, but would harm a join by day.
+    """
+    tables, starts = Tables.of(spark, source), config.year_starts
+    day_counts = (
+        tables["fiscal_calendar"]
+        .groupBy(WEEK)
+        .agg(F.count_distinct("week_day_number").alias("days"), F.count("*").alias("rows"))
+    )
+    year = fiscal_year(WEEK, starts)
+    agrees = (F.col(YEAR) == year) & (
+        F.col("acc_week_number").eqNullSafe(week_number(year, WEEK, starts, strict=False))
+    )
+    problem = (
+        F.when(F.col(YEAR).isNull(), "no_first_day")
+        .when(year.isNotNull() & ~agrees, "misnumbered")
+        .when(F.col("days") < 7, "missing_days")
+        .when(F.col("rows") > F.col("days"), "repeated_days")
+    )
+    return (
+        star.sale_amounts(tables["fact_sales"], [star.days(tables, WEEK)])
+        .groupBy(WEEK)
+        .agg(*sums_or_zero("line_count", "cases"))
+        .join(F.broadcast(star.fiscal_weeks(tables)), WEEK, "left")
+        .join(F.broadcast(day_counts), WEEK, "left")
+        .select(WEEK, YEAR, "acc_week_number", problem.alias("problem"), "line_count", "cases")
+        .dropna(subset=["problem"])
+    )
+
+
+def site_code_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Every spelling of a site code in sales, transfers and time clocks, and how often it occurs.
+
+    The weekly report matches codes exactly, so rows with a ``misspelled`` code never reach it. A
+    code is ``unknown`` if no warehouse bears it in any spelling; the other findings are ``blank``
+    and ``ok``.
+    """
+    tables = Tables.of(spark, source)
+    warehouses = tables["dim_warehouses"]
+    lines_by_key = tables["fact_sales"].groupBy("warehouse_key").count()
+    counts = {
+        "sale_lines": lines_by_key.join(warehouses, "warehouse_key").groupBy(SITE).sum("count"),
+        "transfers_sent": tables["transfer_header"].groupBy(SENDER).count(),
+        "transfers_received": tables["transfer_header"].groupBy(RECEIVER).count(),
+        "clock_files": tables["time_exports"].groupBy(SITE).count(),
+    }
+    spellings = reduce(
+        DataFrame.union, [rows.select(F.lit(name), "*") for name, rows in counts.items()]
+    ).toDF("found_in", "stored_code", "row_count")
+    known = warehouses.select(normalize_code(SITE).alias(SITE), F.lit(True).alias("is_known"))
+    finding = (
+        F.when(F.col(SITE).isNull(), "blank")
+        .when(F.col("is_known").isNull(), "unknown")
+        .when(F.col("stored_code") != F.col(SITE), "misspelled")
+        .otherwise("ok")
+    )
+    return (
+        spellings.withColumn(SITE, normalize_code("stored_code"))
+        .join(known.distinct(), SITE, "left")
+        .select("found_in", "stored_code", SITE, finding.alias("finding"), "row_count")
+    )
+
+
 def _holds(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 

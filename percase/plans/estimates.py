@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from percase.columns import SITE, SITE_WEEK, TOTAL, WEEK, YEAR
@@ -37,7 +37,7 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     )
     merged = sketches.cube(*SITE_WEEK).agg(
         F.sum("line_count").alias("line_count"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+        *[_distinct_count(F.hll_union_agg(name)).alias(name) for name in counted],
     )
     week_label = F.coalesce(F.col(WEEK).cast("string"), F.lit("ALL")).alias("week_label")
     return merged.fillna(TOTAL, [SITE]).select(week_label, SITE, "line_count", *counted)
@@ -95,3 +95,11 @@ def sales_audit_sample(
     lines = star.network_lines(Tables.of(spark, source)).select(*SITE_WEEK, *shown)
     sample = sample_per_group(lines, SITE_WEEK, size, seed)
     return sample.select(*SITE_WEEK, "sample_no", *shown, "line_weight")
+
+
+def _distinct_count(sketch: Column) -> Column:
+    """A sketch's estimate, made to depend only on which values went in and not on their order.
+
+    A sketch uses the order of its updates to estimate until it has been merged, so merge it once.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -69,9 +69,14 @@ def period_goals(tables: Tables, *, strict_periods: bool = False) -> DataFrame:
 
 def goal_schedule(goals: DataFrame) -> DataFrame:
     """Spread the dated period goals over their weeks. Whole-year goals stay out."""
+    weeks = expand_periods_to_weeks(dated_goals(goals))
+    return weeks.select(*SITE_WEEK, "valid_from", "valid_to", *GOALS)
+
+
+def dated_goals(goals: DataFrame) -> DataFrame:
+    """The period goals that start on a date, which is added as ``valid_from``."""
     dated = goals.where(F.col("period_kind") == "date")
-    anchored = dated.withColumn("valid_from", F.col("period_label").try_cast("date"))
-    return expand_periods_to_weeks(anchored).select(*SITE_WEEK, "valid_from", "valid_to", *GOALS)
+    return dated.withColumn("valid_from", F.col("period_label").try_cast("date"))
 
 
 def _latest_entries(parsed: DataFrame) -> DataFrame:

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from percase.columns import RAW_GOAL, SITE, SITE_WEEK, WEEK, YEAR
-from percase.functions.numbers import all_positive, ratio, round_even, sums_or_zero, weighted_mean
+from percase.functions.fiscal import period_number
+from percase.functions.numbers import (
+    all_positive,
+    ratio,
+    round_even,
+    sum_or_zero,
+    sums_or_zero,
+    weighted_mean,
+)
 from percase.operators.goals import goal_status
 from percase.operators.kpi import KPI_PLACES
 from percase.plans.goals import goal_schedule, period_goals
@@ -47,6 +55,34 @@ def running_ytd_labor(spark: SparkSession, source: Source, *, trailing_weeks: in
     )
 
 
+def fiscal_period_kpis(spark: SparkSession, source: Source) -> DataFrame:
+    """Each site's raw cost per case against its goal by fiscal period, and by quarter.
+
+    Goals are set per period, and single weeks are too noisy to judge a small site by. Unlike the
+    year-to-date figures, these rates use only the ``costed_cases`` of weeks that have payroll. A
+    quarter's row has no ``period_no``.
+    """
+    tables, period = Tables.of(spark, source), period_number("acc_week_number")
+    quarter = [YEAR, SITE, "quarter_no"]
+    costed = F.when(F.col("raw_labor_cost").isNotNull(), F.col("cases"))
+    actual = ratio(F.sum("raw_labor_cost"), F.sum(costed))
+    return (
+        weeks_with_goal(tables)
+        .join(F.broadcast(fiscal_weeks(tables)), WEEK)
+        .withColumns({"quarter_no": F.ceil(period / 3).cast("int"), "period_no": period})
+        .groupingSets([[*quarter, "period_no"], quarter], *quarter, "period_no")
+        .agg(
+            F.count("*").alias("week_count"),
+            F.sum("cases").alias("cases"),
+            sum_or_zero(costed).alias("costed_cases"),
+            sum_or_zero("raw_labor_cost").alias("raw_labor_cost"),
+            round_even(actual, KPI_PLACES).alias("raw_labor_cost_per_case"),
+            round_even(weighted_mean(RAW_GOAL, costed), KPI_PLACES).alias(RAW_GOAL),
+        )
+        .withColumn("raw_status", goal_status("raw_labor_cost_per_case", RAW_GOAL))
+    )
+
+
 def annual_goal_attainment(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's yearly raw cost per case beside its whole-year goal and its weekly goals."""
     tables = Tables.of(spark, source)

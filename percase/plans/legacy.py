@@ -25,6 +25,7 @@ from percase.columns import (
 from percase.config import DEFAULT_CONFIG, ReportConfig
 from percase.functions.numbers import ratio, sums
 from percase.functions.text import named, normalize_code, recode, strip_to_null
+from percase.operators.comparing import measure_differences
 from percase.operators.goals import weight_total_goals, with_goal_statuses
 from percase.operators.joins import Dimension, dense_grid, require_unique, validated_join
 from percase.operators.kpi import KPI_PLACES, cost_with_pto, labor_rates, loaded_cost
@@ -49,6 +50,8 @@ LEGACY_KPI_FILE = "legacy_kpis.csv"
 LEGACY_KPI_SCHEMA = f"{GRID_SCHEMA}, {doubles([*LABOR_MEASURES, *GOALS])}"
 SUMMARY_FOLDER = "sales_summary"
 LEGACY_REPORT_FOLDER = "all_period_report"
+# Some KPI files carry transfer cases under this header, which the legacy report never shows.
+HIDDEN_COLUMN = "XFER Cases"
 
 # The columns that readers of the two legacy reports see, in order, with their headers.
 SUMMARY_HEADERS = {
@@ -147,7 +150,7 @@ def all_period_report(
     """
     folder = output_folder(spark, output)
     kpis_totals_first(spark, source, folder, config)
-    return publish_legacy_report(folder / LEGACY_KPI_FILE, folder / LEGACY_REPORT_FOLDER, config)
+    return publish_legacy_report(folder / LEGACY_KPI_FILE, folder, config)
 
 
 def generation_differences(
@@ -167,15 +170,8 @@ def generation_differences(
         SITE, recode(SITE, config.site_aliases)
     )
     compared = ["sales", "cases", *PAYROLL_MEASURES, "loaded_labor_cost"]
-    new, old = F.col("current_value"), F.col("legacy_value")
-    return (
-        current.unpivot(SITE_WEEK, compared, "measure", "current_value")
-        .join(
-            legacy.unpivot(SITE_WEEK, compared, "measure", "legacy_value"),
-            [*SITE_WEEK, "measure"],
-            "full",
-        )
-        .where((new.isNull() != old.isNull()) | (F.abs(new - old) > tolerance))
+    return measure_differences(
+        SITE_WEEK, compared, tolerance, current_value=current, legacy_value=legacy
     )
 
 
@@ -213,19 +209,19 @@ def totals_first_kpis(grid: DataFrame, payroll: DataFrame, config: ReportConfig)
     return round_measures(kpis.select(*SITE_WEEK, *GRID_MEASURES, *LABOR_MEASURES), KPI_PLACES)
 
 
-def publish_legacy_report(kpi_file: Location, target: Location, config: ReportConfig) -> DataFrame:
+def publish_legacy_report(kpi_file: Location, folder: Location, config: ReportConfig) -> DataFrame:
     """Build the legacy report from a comma- or tab-separated KPI file and write one CSV per site.
 
     Only the week and site columns are required, so a plain sales grid will do. In the parts, known
     columns come first and unknown ones follow. Returns the report under its column names.
     """
-    kpis = read_edited_csv(kpi_file, LEGACY_KPI_SCHEMA)
+    kpis = read_edited_csv(kpi_file, LEGACY_KPI_SCHEMA).drop(HIDDEN_COLUMN)
     require_columns(kpis, SITE_WEEK, kpi_file.path)
     shown_site = recode(strip_to_null(SITE), config.site_aliases)
     report = checkpoint(_with_summaries(drop_empty_rows(kpis).withColumn(SITE, shown_site)))
     labelled = report.withColumn(WEEK, week_label()).drop("row_type")
     shown = labelled.select(F.col(SITE).alias("part"), *open_layout(labelled, LEGACY_HEADERS))
-    write_parts(shown, target, ["part"], [LEGACY_HEADERS[WEEK]], "csv")
+    write_parts(shown, folder / LEGACY_REPORT_FOLDER, ["part"], [LEGACY_HEADERS[WEEK]], "csv")
     return report
 
 

@@ -103,9 +103,9 @@ def report_display_export(
 
     Writes ``annual_report_display`` and returns what was written, one row per cell.
     """
-    target = output_folder(spark, output) / DISPLAY_FOLDER
-    write_display_parts(_report_from_sources(Tables.of(spark, source), config), target)
-    return _read_display_cells(target)
+    folder = output_folder(spark, output)
+    write_display_parts(_report_from_sources(Tables.of(spark, source), config), folder)
+    return _read_display_cells(folder / DISPLAY_FOLDER)
 
 
 def planned_goals(
@@ -176,13 +176,13 @@ def week_label() -> Column:
     return F.when(F.col("row_type") == "YTD", "YTD").otherwise(F.col(WEEK).cast("string"))
 
 
-def write_display_parts(report: DataFrame, target: Location) -> None:
+def write_display_parts(report: DataFrame, folder: Location) -> None:
     """Write one CSV per year and site under the display headers; an absent column is blank."""
     labelled = report.withColumn(WEEK, week_label())
     shown = labelled.select(
         YEAR, F.col(SITE).alias("site"), *fixed_layout(labelled, DISPLAY_HEADERS)
     )
-    write_parts(shown, target, [YEAR, "site"], [DISPLAY_HEADERS[WEEK]], "csv")
+    write_parts(shown, folder / DISPLAY_FOLDER, [YEAR, "site"], [DISPLAY_HEADERS[WEEK]], "csv")
 
 
 def _write_report(report: DataFrame, folder: Location) -> None:

@@ -37,7 +37,7 @@ def sales_lines_extract(
     """Every sale line of the main sites in the closed weeks, with its date and customer.
 
     All customers stay, but a line needs a product of a known commodity. Writes ``sales_lines.csv``
-    straight from the scan, one file per task.
+    straight from the scan, without a sort.
     """
     folder = output_folder(spark, output)
     write_csv(sale_lines(Tables.of(spark, source), config), folder / LINES_FILE)

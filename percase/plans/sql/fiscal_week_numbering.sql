@@ -1,12 +1,8 @@
--- uses: payroll_load
-WITH years(acc_year, first_day, next_first_day) AS (
-    VALUES (2025, DATE '2024-12-29', DATE '2025-12-28'),
-           (2026, DATE '2025-12-28', DATE '2026-12-27'),
-           (2027, DATE '2026-12-27', DATE '2026-12-27' + 366)
-), placed AS (
+-- uses: payroll_load, fiscal_years
+WITH placed AS (
     SELECT week_start, warehouse, acc_year, week_start - first_day AS days
     FROM payroll_load
-    LEFT JOIN years ON week_start >= first_day AND week_start < next_first_day
+    LEFT JOIN fiscal_years ON week_start >= first_day AND week_start < next_first_day
 )
 SELECT week_start, warehouse, acc_year,
        CASE WHEN days % 7 = 0 THEN 1 + days // 7 END::INTEGER AS week_number,

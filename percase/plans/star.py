@@ -53,7 +53,8 @@ def fiscal_weeks(tables: Tables) -> DataFrame:
 def days(tables: Tables, *columns: str, where: Column | None = None) -> Dimension:
     """The calendar, adding ``columns`` to the lines of the days that pass ``where``."""
     calendar = tables["dim_time"] if where is None else tables["dim_time"].where(where)
-    return Dimension(calendar.select("time_key", *columns), "time_key", bounded=True)
+    rows = calendar.select("time_key", *columns)
+    return Dimension(rows, "time_key", bounded=True, narrows_scan=where is not None)
 
 
 def fiscal_days(tables: Tables, *columns: str, years: Sequence[int] | None = None) -> Dimension:
@@ -61,8 +62,8 @@ def fiscal_days(tables: Tables, *columns: str, years: Sequence[int] | None = Non
     weeks = fiscal_weeks(tables)
     if years is not None:
         weeks = weeks.where(F.col(YEAR).isin(list(years)))
-    calendar = tables["dim_time"].join(F.broadcast(weeks), WEEK)
-    return Dimension(calendar.select("time_key", *columns), "time_key", bounded=True)
+    rows = tables["dim_time"].join(F.broadcast(weeks), WEEK).select("time_key", *columns)
+    return Dimension(rows, "time_key", bounded=True, narrows_scan=years is not None)
 
 
 def is_closed_week(config: ReportConfig) -> Column:

@@ -9,6 +9,7 @@ from percase.columns import SITE, SITE_WEEK, WEEK
 from percase.config import DEFAULT_CONFIG, ReportConfig
 from percase.functions.arrays import record
 from percase.functions.numbers import sum_or_zero, sums_or_zero
+from percase.operators.joins import Dimension, star_join
 from percase.operators.network import RECEIVER, SENDER, hops_from_hubs, pool_along_lanes
 from percase.plans.kpis import all_site_kpis
 from percase.plans.shipments import lanes, network_shipments, ship_days
@@ -66,15 +67,17 @@ def transfer_cost_allocation(spark: SparkSession, source: Source) -> DataFrame:
         lambda: save_table(selling, work / "sellers"),
         lambda: save_table(_used_lanes(tables), work / "lanes"),
     )
-    for end in (SENDER, RECEIVER):
-        links = links.join(sellers.select(F.col(SITE).alias(end)), end, "left_semi")
+    both_ends_sell = [
+        Dimension(sellers.select(F.col(SITE).alias(end)), end, keep_key=True)
+        for end in (SENDER, RECEIVER)
+    ]
+    links = star_join(links, both_ends_sell)
     sent = links.groupBy(F.col(SENDER).alias(SITE)).agg(F.sum("transfer_cases").alias("sent_cases"))
-    sites = sellers.join(sent, SITE, "left").fillna(0.0, ["sent_cases"])
+    sites = save_table(sellers.join(sent, SITE, "left").fillna(0.0, ["sent_cases"]), work / "sites")
 
     handled = F.col("sold_cases") + F.col("sent_cases")
-    shares = links.join(sites.withColumnRenamed(SITE, SENDER), SENDER).withColumn(
-        "share", F.col("transfer_cases") / handled
-    )
+    senders = Dimension(sites.withColumnRenamed(SITE, SENDER), SENDER, keep_key=True)
+    shares = star_join(links, [senders]).withColumn("share", F.col("transfer_cases") / handled)
     pools = pool_along_lanes(sellers.select(SITE, F.col("own_cost").alias("amount")), shares)
     cost_per_case = F.col("pool") / handled
     return sites.join(pools, SITE).select(

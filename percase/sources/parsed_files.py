@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from percase.functions.arrays import bind, record
-from percase.storage.folders import Location, checkpoint
+from percase.storage.folders import Location, checkpoint, replace_output
 
 # Later files restate and correct earlier ones.
 FILE_ORDER = ["saved_at", "file_id"]
@@ -59,7 +59,7 @@ def set_aside_rejected(parsed: DataFrame, quarantine: Location) -> DataFrame:
     """
     parsed = checkpoint(parsed)
     rejected = parsed.where(F.col("reason").isNotNull()).drop("entries")
-    rejected.write.mode("overwrite").parquet(quarantine.path)
+    replace_output(rejected.write.format("parquet"), quarantine)
     return parsed
 
 

@@ -22,7 +22,7 @@ from percase.functions import json_text
 from percase.functions.arrays import bind, first_value, keep_last, record
 from percase.functions.dates import parse_date
 from percase.functions.numbers import parse_decimal
-from percase.functions.text import SPACE_PATTERN, normalize_code, strip
+from percase.functions.text import SPACE, is_blank, normalize_code, strip
 from percase.sources.parsed_files import built_once, parse_each, verdict
 
 LAYOUTS = ("nested", "records", "text")
@@ -102,7 +102,7 @@ def _nested_statements(json: Column) -> Column:
             return _statement(week_start=week["key"], warehouse=site["key"], **measures)
 
         misshapen = F.when(~json_text.is_object(site["value"]), _not_an_object("site", site["key"]))
-        is_named = strip(site["key"]) != ""
+        is_named = ~is_blank(site["key"])
         return misshapen.when(is_named, bind(json_text.all_members(site["value"]), stated))
 
     def of_week(week: Column) -> Column:
@@ -146,7 +146,7 @@ def _text_statements(text: Column) -> Column:
 
         return F.transform(F.regexp_extract_all(block, F.lit(_TEXT_ENTRY), 0), stated)
 
-    single_spaced = F.regexp_replace(F.coalesce(text, F.lit("")), f"{SPACE_PATTERN}++", " ")
+    single_spaced = F.regexp_replace(F.coalesce(text, F.lit("")), f"{SPACE}++", " ")
     pieces = F.split(single_spaced, f"(?={_DATE_MARKER})")
     blocks = F.filter(pieces, lambda piece: piece.rlike(f"^{_DATE_MARKER}"))
     return F.flatten(F.transform(blocks, of_block))

@@ -21,7 +21,10 @@ from pyspark.sql.types import (
 from percase.functions.dates import parse_date
 from percase.functions.numbers import parse_decimal
 from percase.functions.text import named
-from percase.storage.folders import Location
+from percase.storage.folders import Location, replace_output
+
+# A file with line breaks in its cells cannot be split, so it must stay small enough for one task.
+ROWS_PER_FILE = 1_000_000
 
 # Standard quoting, white space kept. Null is an empty cell and empty text is "".
 WRITE_OPTIONS = {
@@ -47,7 +50,8 @@ READ_OPTIONS = {
 def write_csv(rows: DataFrame, target: Location, order_by: Sequence[str] = ()) -> None:
     """Replace the CSV folder at ``target``. Taken by name, its files follow ``order_by``."""
     ordered = rows.orderBy(*order_by) if order_by else rows
-    ordered.write.mode("overwrite").options(**WRITE_OPTIONS).csv(target.path)
+    writer = ordered.write.format("csv").options(maxRecordsPerFile=ROWS_PER_FILE, **WRITE_OPTIONS)
+    replace_output(writer, target)
 
 
 def read_csv(source: Location, schema: str) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_WRITTEN_BY_SPARK = re.compile(r"part-\d{5}-")
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,10 @@ class Location:
         if target.exists() or not self._file_system.rename(draft._hadoop_path, target._hadoop_path):
             raise FileExistsError(f"{target.path} was written by another run")
 
+    def remove(self) -> None:
+        """Delete this folder. Only for one that the caller itself made in the same run."""
+        self._file_system.delete(self._hadoop_path, True)
+
 
 Output = str | Location | None
 
@@ -93,9 +99,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def replace_output(writer: DataFrameWriter, target: Location) -> None:
+    """Save to ``target`` in place of an earlier output. Anything else there is left alone."""
+    is_output = (target / "_SUCCESS").exists() or (target / "_temporary").exists()
+    if not is_output and not all(map(_WRITTEN_BY_SPARK.match, target.names())):
+        raise FileExistsError(f"{target.path} is not the output of an earlier run")
+    writer.save(target.path, mode="overwrite")
+
+
 def save_table(rows: DataFrame, target: Location) -> DataFrame:
     """Replace the Parquet table at ``target`` and return the stored copy."""
-    rows.write.mode("overwrite").parquet(target.path)
+    replace_output(rows.write.format("parquet"), target)
     return load_table(target, rows.schema)
 
 

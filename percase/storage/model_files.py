@@ -8,7 +8,7 @@ from typing import Any, TypeVar
 
 from pyspark.sql import functions as F
 
-from percase.storage.folders import Location
+from percase.storage.folders import Location, replace_output
 
 Model = TypeVar("Model")
 
@@ -16,7 +16,7 @@ Model = TypeVar("Model")
 def save_model(model: Any, target: Location) -> None:
     """Replace the model at ``target`` by this one, a dataclass of plain values."""
     document = target.spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(model))))
-    document.write.mode("overwrite").text(target.path)
+    replace_output(document.write.format("text"), target)
 
 
 def load_model(kind: type[Model], source: Location) -> Model:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from percase.storage.csv_files import READ_OPTIONS, WRITE_OPTIONS
-from percase.storage.folders import Location
+from percase.storage.folders import Location, replace_output
 
 FileFormat = Literal["parquet", "csv"]
 
@@ -26,14 +26,14 @@ def write_parts(
     A part holds one site's weeks, so the calendar bounds its size. Parts of an earlier report that
     no longer have rows go too, whatever the session's overwrite mode.
     """
-    (
+    writer = (
         rows.repartition(target.spark.sparkContext.defaultParallelism, *part_by)
         .sortWithinPartitions(*part_by, *order_by)
         .write.format(file_format)
         .options(partitionOverwriteMode="static", **(WRITE_OPTIONS if file_format == "csv" else {}))
         .partitionBy(*part_by)
-        .save(target.path, mode="overwrite")
     )
+    replace_output(writer, target)
 
 
 def read_parts(

@@ -16,8 +16,11 @@ from percase.storage.folders import Location
 
 # Up to this size, rewriting a whole table is quicker than finding out what a batch touches.
 REWRITE_WHOLE_BYTES = 4 * 2**20
+# Superseded files stay for this many commits, so that a reader who has begun can finish.
+RETAINED_COMMITS = 10
 
 _SEGMENT = "segment"
+_LOG = "_commits"
 _COMMIT_NAME = re.compile(r"\d+-batch-(\d+)\.json")
 
 
@@ -31,13 +34,22 @@ def batch_folder(table: Location, batch: int) -> Location:
     return table / f"batch={batch}"
 
 
+def read_current(folder: Location) -> DataFrame:
+    """The rows of the :class:`VersionedTable` in a folder, for those who only read it."""
+    batches, last = _read_log(folder)
+    if not batches:
+        raise FileNotFoundError(f"nothing has been committed to {folder.path}")
+    return VersionedTable(folder, last["schema"]).read()
+
+
 class VersionedTable:
     """A stored table that stays readable while a batch is merged into it.
 
     A merge writes new Parquet files and then publishes one small commit file, which names the
     batch and the folder that now holds each segment. A stop before that leaves the previous
     version in force, and a batch that has a commit is skipped. Of a large table, only the
-    segments that a batch touches are read and rewritten. There must be one writer at a time.
+    segments that a batch touches are read and rewritten. There must be one writer at a time. It
+    removes the superseded versions that it wrote itself, but not those of earlier runs.
 
     Args:
         folder: Where the table lives.
@@ -53,12 +65,11 @@ class VersionedTable:
         self.folder = folder
         self._schema = StructType.fromDDL(schema)
         self._segment = F.lit(0) if segment is None else segment
-        self._log = folder / "_commits"
-        commits = [match for match in map(_COMMIT_NAME.fullmatch, self._log.names()) if match]
-        self.applied_batches = {int(commit[1]) for commit in commits}
-        last = json.loads((self._log / commits[-1].string).read_text()) if commits else {}
+        self.applied_batches, last = _read_log(folder)
         self.bookmark: str | None = last.get("bookmark")
         self._segments: dict[str, str] = last.get("segments", {})
+        # For each version written by this object, the number of the last commit that used it.
+        self._own_versions: dict[str, int] = {}
 
     def read(self) -> DataFrame:
         """The table as of its last commit; empty before the first."""
@@ -107,6 +118,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         version = f"version-{len(self.applied_batches):08d}-{uuid.uuid4().hex[:8]}"
+        self._own_versions[version] = len(self.applied_batches)
         target = self.folder / version
         segmented = rows.select(*self._schema.names, self._segment.alias(_SEGMENT))
         segmented.write.partitionBy(_SEGMENT).parquet(target.path)
@@ -117,7 +129,24 @@ class VersionedTable:
         }
 
     def _commit(self, batch: int, segments: dict[str, str], bookmark: str | None) -> None:
-        name = f"{len(self.applied_batches):08d}-batch-{batch}.json"
-        self._log.publish(name, json.dumps({"bookmark": bookmark, "segments": segments}, indent=1))
+        number = len(self.applied_batches)
+        commit = {"schema": self._schema.toDDL(), "bookmark": bookmark, "segments": segments}
+        (self.folder / _LOG).publish(f"{number:08d}-batch-{batch}.json", json.dumps(commit))
         self.applied_batches.add(batch)
         self.bookmark, self._segments = bookmark, segments
+
+        in_use = {path.partition("/")[0] for path in segments.values()}
+        for version, last_used in list(self._own_versions.items()):
+            if version in in_use:
+                self._own_versions[version] = number
+            elif number - last_used > RETAINED_COMMITS:
+                (self.folder / version).remove()
+                del self._own_versions[version]
+
+
+def _read_log(folder: Location) -> tuple[set[int], dict]:
+    """The committed batches, and what the last commit says."""
+    log = folder / _LOG
+    commits = [match for match in map(_COMMIT_NAME.fullmatch, log.names()) if match]
+    last = json.loads((log / commits[-1].string).read_text()) if commits else {}
+    return {int(commit[1]) for commit in commits}, last

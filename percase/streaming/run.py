@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from percase.sources.tables import SCHEMAS, Source, Tables
-from percase.storage.folders import Location, Output, output_folder
+from percase.storage.folders import Location, Output, output_folder, replace_output, save_table
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class StreamRun:
             pieces = self.folder / "replay" / name
             if not _is_complete(pieces):
                 size = 1 + rows.count() // (2 * feed.replay_batches)
-                rows.write.option("maxRecordsPerFile", size).parquet(pieces.path, mode="overwrite")
+                replace_output(rows.write.format("parquet").options(maxRecordsPerFile=size), pieces)
             path, files = pieces.path, sum(it.endswith(".parquet") for it in pieces.names())
         return self._read(name, path, math.ceil(files / feed.replay_batches))
 
@@ -87,7 +87,7 @@ class StreamRun:
         for number, (too_early, early_enough) in enumerate(stretches):
             delivery = deliveries / f"delivery-{number}"
             if not _is_complete(delivery):
-                rows.where(early_enough & ~too_early).write.mode("overwrite").parquet(delivery.path)
+                save_table(rows.where(early_enough & ~too_early), delivery)
             elif number < len(cuts):
                 continue
             yield self._read(name, (deliveries / "delivery-*").path, None)
@@ -126,8 +126,11 @@ class StreamRun:
             query.stop()
 
     def _read(self, name: str, path: str, files_per_batch: int | None) -> DataFrame:
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(path)
+        # By default Spark overlooks a file that lands with a date over a week before the newest.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(path)
 
 
 def _is_complete(written: Location) -> bool:

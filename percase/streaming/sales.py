@@ -128,8 +128,10 @@ def stream_daily_sales_deduped(
         keys = ["time_key", "warehouse_key"]
         new_lines = tables["fact_sales"].select(*keys, *star.line_amounts())
         summed = checkpoint(new_lines.groupBy(keys).agg(*sums(*star.AMOUNTS)))
-        changes = star_join(summed, [star.days(tables, "cal_date"), star.network_sites(tables)])
-        table.merge(number, changes, _summing(["cal_date", SITE], star.AMOUNTS))
+        # A batch may bring only repeats, or only move the watermark.
+        if not summed.isEmpty():
+            changes = star_join(summed, [star.days(tables, "cal_date"), star.network_sites(tables)])
+            table.merge(number, changes, _summing(["cal_date", SITE], star.AMOUNTS))
 
     for lines in run.open_in_order("fact_sales", "loaded_at"):
         new = first_sightings(star.with_finite_measures(lines), "loaded_at", remember)

@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from percase.definitions import sql_definition
+from percase.operators.layout import conform
 from percase.plans import estimates
+from percase.sources.tables import SCHEMAS, Tables
 from tests.building import sale, week
 from tests.comparing import duckdb_over
 from tests.odd_rows import write_with_odd_rows
@@ -38,6 +40,19 @@ def test_distinct_counts_are_close_at_all_four_levels(spark, tables):
         assert [row.customer_count, row.product_count] == pytest.approx(exact, rel=0.05, abs=1)
 
 
+def test_large_distinct_counts_do_not_change_when_lines_repeat_or_move(spark, source):
+    def estimated(lines):
+        sold = lines.selectExpr("0L AS time_key", "1L AS warehouse_key", "id AS customer_key")
+        fact = conform(sold, SCHEMAS["fact_sales"])
+        result = estimates.approx_active_customers(spark, Tables(spark, source(), fact_sales=fact))
+        return {row.customer_count for row in result.collect()}
+
+    once = spark.range(50_000, numPartitions=1)
+    (estimate,) = estimated(once)
+    assert estimate == pytest.approx(50_000, rel=0.05)
+    assert estimated(spark.range(49_999, 0, -2, numPartitions=3).union(once)) == {estimate}
+
+
 def test_quantiles_are_rates_of_the_group_with_nearly_the_right_rank(spark, tables):
     groups = defaultdict(list)
     for year, site, sales, cases in exact_lines(

@@ -43,15 +43,16 @@ def test_a_total_counts_the_wages_of_sites_without_sales_but_not_their_pto(spark
 def test_the_report_takes_an_edited_file_with_fewer_and_other_columns(spark, tmp_path, out):
     path = tmp_path / "kpis.tsv"
     lines = [
-        "note|cases|warehouse|week_start|sales",
+        "note|cases|warehouse|week_start|sales|XFER Cases",
         "later|30|SP|1/4/2026|junk",
         "||||",
-        "first|10| SP |2024-12-29|100",
+        "first|10| SP |2024-12-29|100|7",
     ]
     path.write_text("\n".join(lines).replace("|", "\t"))
     legacy.publish_legacy_report(Location(spark, str(path)), out, DEFAULT_CONFIG)
-    assert [part.name for part in Path(out.path).glob("part=*")] == ["part=HA"]
-    assert stored_lines(Path(out.path) / "part=HA") == [
+    (part,) = Path(out.path, legacy.LEGACY_REPORT_FOLDER).glob("part=*")
+    assert part.name == "part=HA"
+    assert stored_lines(part) == [
         "Week Start,Warehouse,Cases,Sales ($),note",
         "2024-12-29,HA,10.0,100.0,first",
         "2026-01-04,HA,30.0,,later",

@@ -11,7 +11,9 @@ from tests.comparing import assert_rows, duckdb_over
 LANES = "from_warehouse string, to_warehouse string"
 
 
-def test_hops_follow_long_chains_and_break_ties_by_hub(frame):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_hops_follow_long_chains_and_break_ties_by_hub(frame, setting, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     chain = [(f"D{n}", f"D{n + 1}") for n in range(1, 8)]
     unreached = [("X", "D1"), ("X", "Y")]
     lanes = [("SP", "D1"), ("ML", "D1"), ("SP", "ML"), *chain, ("D8", "D2"), *unreached]

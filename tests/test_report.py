@@ -153,7 +153,7 @@ def test_an_edited_kpi_file_is_checked_and_cleaned(spark, tmp_path):
 def test_display_parts_have_all_headers_and_blanks_for_absent_columns(spark, published, out):
     some = report.read_report(spark, published).select(*report.REPORT_COLUMNS[:6])
     report.write_display_parts(some, out)
-    header, *rows = stored_lines(Path(out.path) / "acc_year=2025" / "site=JA")
+    header, *rows = stored_lines(Path(out.path, report.DISPLAY_FOLDER, "acc_year=2025", "site=JA"))
     assert header.split(",") == list(report.DISPLAY_HEADERS.values())
     assert rows == [
         f"{label},JA,{cases},{cases}" + "," * 13

@@ -125,6 +125,24 @@ def test_a_large_table_keeps_the_files_of_untouched_segments(frame, out, monkeyp
     assert "segment=20251" in kept
 
 
+def test_a_writer_removes_only_its_own_superseded_versions(frame, out, monkeypatch):
+    monkeypatch.setattr(versioned, "RETAINED_COMMITS", 1)
+    batch = frame(SUMS, [(week(0), 1)])
+    VersionedTable(out, SUMS).merge(0, batch, add_up)
+    table = VersionedTable(out, SUMS)
+    for number in range(1, 5):
+        table.merge(number, batch, add_up)
+    assert [int(name.split("-")[1]) for name in out.names() if "version" in name] == [0, 3, 4]
+    assert_rows(versioned.read_current(out), [(week(0), 5)])
+
+
+def test_a_folder_that_no_job_wrote_is_not_replaced(frame, out):
+    out.publish("minutes.txt", "keep me")
+    with pytest.raises(FileExistsError, match="not the output of an earlier run"):
+        write_csv(frame(SUMS, []), out)
+    assert out.names() == ["minutes.txt"]
+
+
 def test_a_published_file_is_never_overwritten(out):
     out.publish("note", "é first")
     with pytest.raises(FileExistsError):
