@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from percase.functions.numbers import sums
-from percase.session import fits_broadcast
+from percase.operators.sizing import fits_broadcast
 
-# A key counts as hot from this share of the rows on, so there are at most 1,000 hot keys.
-HOT_SHARE = 0.001
+# Beyond this many, a key holds under a thousandth of the rows and is left to Spark's own skew join.
+MAX_HOT_KEYS = 1_000
 # Hot keys are looked for in this fraction of the rows. The join itself sees every row.
 HOT_KEY_SAMPLE = 0.01
 
@@ -47,35 +47,51 @@ def star_join(
 
     A dimension that fits the session's broadcast limit is joined without moving the fact. A larger
     one is joined through a shuffle with its hot keys salted. Name as ``additive`` the columns that
-    the caller will only sum: rows that agree in all others are then summed before each shuffle.
+    the caller will only sum: rows that agree in all others are then summed before the last such
+    join, when the fewest keys are left to keep them apart.
     """
     for dimension in dimensions:
         if dimension.narrows_scan and dimension.how == "inner":
             extremes = dimension.rows.agg(F.min(dimension.key), F.max(dimension.key)).head()
             fact = fact.where(F.col(dimension.key).between(*extremes))
+    large = [it.key for it in dimensions if not (it.bounded or fits_broadcast(it.rows))]
+
     joined = fact
     for dimension in dimensions:
-        rows, key, how = dimension.rows, dimension.key, dimension.how
-        if dimension.bounded or fits_broadcast(rows):
-            joined = joined.join(F.broadcast(rows), key, how)
+        if dimension.key in large:
+            summed = additive if dimension.key == large[-1] else ()
+            joined = _shuffled_join(joined, dimension, summed, fact)
         else:
-            grain = [name for name in joined.columns if name not in additive]
-            if additive:
-                joined = joined.groupBy(grain).agg(*sums(*additive))
-            if additive and grain == [key]:
-                joined = joined.join(rows, key, how)
-            else:
-                hot = hot_keys(fact if key in fact.columns else joined, key)
-                joined = salted_join(joined, rows, key, hot, how)
+            joined = joined.join(F.broadcast(dimension.rows), dimension.key, dimension.how)
         if not dimension.keep_key:
-            joined = joined.drop(key)
+            joined = joined.drop(dimension.key)
     return joined
 
 
+def _shuffled_join(
+    rows: DataFrame, dimension: Dimension, summed: Sequence[str], fact: DataFrame
+) -> DataFrame:
+    key = dimension.key
+    if summed:
+        grain = [name for name in rows.columns if name not in summed]
+        rows = rows.groupBy(grain).agg(*sums(*summed))
+        if grain == [key]:
+            return rows.join(dimension.rows, key, dimension.how)
+    # Looking for hot keys in the fact itself avoids running the earlier joins twice.
+    hot = hot_keys(fact if key in fact.columns else rows, key)
+    return salted_join(rows, dimension.rows, key, hot, dimension.how)
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """A bounded list of keys that includes those with a large share of the rows."""
-    sample = rows.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0)
-    return sample.stat.freqItems([key], HOT_SHARE).head()[0]
+    """The keys that by themselves would fill half a shuffle partition or more.
+
+    One pass over the key column finds them with a frequent-items sketch, without a shuffle of rows.
+    """
+    frequent = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS))
+    sample = rows.select(key).where(F.col(key).isNotNull()).sample(HOT_KEY_SAMPLE, seed=0)
+    total, counts = sample.agg(F.count("*"), frequent).head()
+    enough = total / (2 * _shuffle_partitions(rows))
+    return [value for value, count in counts if count >= enough]
 
 
 def salted_join(
@@ -86,7 +102,7 @@ def salted_join(
     Only the right rows of hot keys are repeated. The salt is a row's input partition, not a random
     number, so a task that is run again after a lost executor sends each row to the same place.
     """
-    salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _shuffle_partitions(left)
     is_hot = F.col(key).isin(list(hot))
     left_salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
     right_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
@@ -137,3 +153,7 @@ def dense_grid(
         .join(cells.select(member).distinct(), member, "left_semi")
     )
     return spine_fill(spine.select(period, member), cells, measures)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

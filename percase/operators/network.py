@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from percase.columns import SITE
 from percase.functions.numbers import sum_or_zero
 from percase.operators.joins import hot_keys, salted_join
-from percase.session import fits_broadcast
+from percase.operators.sizing import fits_broadcast
 from percase.storage.folders import output_folder, save_table
 
 SENDER = "from_warehouse"

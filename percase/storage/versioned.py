@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from percase.session import estimated_bytes
+from percase.operators.sizing import estimated_bytes
 from percase.storage.folders import Location
 
 # Up to this size, rewriting a whole table is quicker than finding out what a batch touches.

@@ -9,6 +9,7 @@ import pytest
 from percase import Tables
 from percase.catalog import JOBS
 from percase.config import DEFAULT_CONFIG
+from percase.operators.sizing import estimated_bytes
 from percase.plans import extract, kpis, payroll, time_clock
 from percase.sources.payroll_files import parse_payroll_files
 
@@ -57,6 +58,13 @@ def test_beyond_the_broadcast_limit_only_the_calendar_is_broadcast(tables, setti
     assert len(re.findall(r"Join \[\w+#\d+L, _salt", plan)) == 2
 
 
+def test_the_few_main_sites_of_a_large_dimension_are_still_broadcast(tables, setting):
+    assert estimated_bytes(tables["dim_warehouses"]) > 200
+    setting("spark.sql.autoBroadcastJoinThreshold", "200")
+    plan = plan_of(extract.weekly_sales(tables, DEFAULT_CONFIG))
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["warehouse_key", "time_key"]
+
+
 def test_a_filter_on_entries_does_not_parse_the_files_again(tables):
     plan = plan_of(payroll.latest_payroll(tables).where("warehouse = 'JA'"))
     assert sum("from_json" in line for line in plan.splitlines()) == 1
