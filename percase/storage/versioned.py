@@ -7,7 +7,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,8 +34,9 @@ def batch_folder(table: Location, batch: int) -> Location:
     return table / f"batch={batch}"
 
 
-def read_current(folder: Location) -> DataFrame:
+def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the :class:`VersionedTable` in a folder, for those who only read it."""
+    folder = Location(spark, path)
     batches, last = _read_log(folder)
     if not batches:
         raise FileNotFoundError(f"nothing has been committed to {folder.path}")

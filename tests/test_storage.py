@@ -133,7 +133,7 @@ def test_a_writer_removes_only_its_own_superseded_versions(frame, out, monkeypat
     for number in range(1, 5):
         table.merge(number, batch, add_up)
     assert [int(name.split("-")[1]) for name in out.names() if "version" in name] == [0, 3, 4]
-    assert_rows(versioned.read_current(out), [(week(0), 5)])
+    assert_rows(versioned.read_current(out.spark, out.path), [(week(0), 5)])
 
 
 def test_a_folder_that_no_job_wrote_is_not_replaced(frame, out):
