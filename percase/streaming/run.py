@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from percase.session import session_setting
 from percase.sources.tables import SCHEMAS, Source, Tables
 from percase.storage.folders import Location, Output, output_folder, replace_output, save_table
 
@@ -112,14 +113,17 @@ class StreamRun:
 
         interval = self._feed.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        query = (
+        writer = (
             reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
             .writeStream.outputMode(mode)
             .foreachBatch(split)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
-            .start()
         )
+        # Old state can just as well be evicted by the next batch that brings input. A query copies
+        # the session's settings as it starts.
+        with session_setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from percase.session import start_session
+from percase.session import session_setting, start_session
 from percase.storage.folders import Location
 from tests.building import arrow_table, write_source
 
@@ -66,12 +67,5 @@ def out(spark, tmp_path) -> Location:
 @pytest.fixture
 def setting(spark):
     """Change a session setting until the end of the test."""
-    earlier = {}
-
-    def change(name, value):
-        earlier.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_setting(spark, name, value))

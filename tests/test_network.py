@@ -1,11 +1,14 @@
 """The iterative jobs on the transfer network, against direct solutions."""
 
+import math
+
 import numpy as np
 import pytest
 
 from percase.definitions import sql_definition
 from percase.operators.network import hops_from_hubs, pool_along_lanes
 from percase.plans.transfer_network import transfer_cost_allocation
+from tests.building import payroll_file, sale, week
 from tests.comparing import assert_rows, duckdb_over
 
 LANES = "from_warehouse string, to_warehouse string"
@@ -38,6 +41,21 @@ def test_a_cycle_that_passes_on_nearly_everything_is_solved(frame):
     assert_rows(pools, zip(own, expected.tolist(), strict=True))
 
 
+def test_cost_moves_only_along_positive_lanes_between_sites_that_sell(spark, source):
+    sold = {"SP": 10, "JA": 10, "ML": 5, "DPT": -1, "WA": math.nan}
+    sent = [("SP", " ja", 10), ("JA", "SP", 10), ("SP", "ML", -4), ("SP", "DPT", 9), ("", "JA", 9)]
+    folder = source(
+        fact_sales=[sale(week(0), site, 1, cases) for site, cases in sold.items()],
+        labor_documents=[payroll_file(1, (week(0), "SP", 30, 1), (week(0), "DPT", 99, 1))],
+        transfer_header=[(number, None, *lane[:2]) for number, lane in enumerate(sent)],
+        transfer_detail=[(number, None, lane[2]) for number, lane in enumerate(sent)],
+    )
+    assert_rows(
+        transfer_cost_allocation(spark, folder),
+        [("SP", 10, 10, 30, 2, 20), ("JA", 10, 10, 0, 1, 10), ("ML", 5, 0, 0, 0, 0)],
+    )
+
+
 def test_allocated_cost_solves_the_equations_and_is_conserved(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     with duckdb_over(folder) as connection:

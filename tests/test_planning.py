@@ -18,7 +18,7 @@ from percase.models.staffing import fit_staffing_lines
 from percase.models.week_effects import fit_site_and_week_effects
 from percase.plans import planning
 from percase.storage.model_files import load_model
-from tests.building import sale, week
+from tests.building import goal_file, payroll_file, sale, week
 from tests.comparing import assert_rows, duckdb_over
 
 
@@ -53,6 +53,22 @@ def test_site_and_week_effects_are_the_least_squares_fit(frame):
     assert_rows(fitted, [(*row, fit) for row, fit in zip(rows, expected, strict=True)])
 
 
+def test_a_week_is_unusual_only_against_both_its_site_and_the_network(spark, source):
+    costs = {(0, "JA"): 1, (1, "JA"): 2, (0, "ML"): 3, (1, "ML"): 96, (2, "JA"): 0, (2, "ML"): None}
+    lines = [sale(week(n), site, None, 1) for n, site in costs] + [sale(week(3), "JA", 1, 0)]
+    entries = [(week(n), site, cost, None) for (n, site), cost in costs.items()]
+    folder = source(fact_sales=lines, labor_documents=[payroll_file(1, *entries)])
+    assert_rows(
+        planning.site_week_effects(spark, folder),
+        [
+            (week(0), "JA", 1, 0.5, 2),
+            (week(1), "JA", 2, 4, 0.5),
+            (week(0), "ML", 3, 6, 0.5),
+            (week(1), "ML", 96, 48, 2),
+        ],
+    )
+
+
 def test_the_forecast_follows_trend_and_season_and_ignores_a_bulk_load(frame):
     def demand(n):
         return 1 + n / 500 + 0.3 * math.sin(2 * math.pi * n / 52)
@@ -102,6 +118,20 @@ def test_risk_features_see_only_earlier_weeks(frame):
     )
 
 
+def test_a_history_without_a_single_miss_gives_a_small_constant_risk(spark, source):
+    costs = [1, 2, None, 2, 3, None]
+    files = [
+        payroll_file(1, *[(week(n), "JA", cost, 1) for n, cost in enumerate(costs)]),
+        goal_file(2, {week(0): {"JA": 2}}),
+    ]
+    lines = [sale(week(n), site, 1, 1) for n in range(6) for site in ("JA", "ML")]
+    folder = source(fact_sales=lines, labor_documents=files)
+    assert_rows(
+        planning.goal_miss_risk(spark, folder, score_from=week(3)),
+        [(week(3), "JA", 0.25, False), (week(4), "JA", 0.25, True)],
+    )
+
+
 def test_missed_weeks_rank_above_met_ones_and_a_rerun_agrees(spark, sample, out):
     result = planning.goal_miss_risk(spark, sample, out).toPandas()
     assert result.week_start.min() == date(2025, 12, 28)
