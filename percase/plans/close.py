@@ -33,7 +33,7 @@ def weekly_close_run(
     *,
     recompute: bool = False,
 ) -> DataFrame:
-    """Run the weekly close and return a control total for each stored output.
+    """The whole weekly close, with a control total for each output that it stores.
 
     Everything goes to ``<output>/as_of=<date>``, so a new as-of date recomputes every week and late
     lines get in. A failed stage stops the run, and running again resumes at that stage. Changed

@@ -17,7 +17,7 @@ from percase.operators.layout import round_measures
 from percase.operators.reshape import unpivot_sites
 from percase.operators.rollup import add_total_rows
 from percase.plans import extract
-from percase.plans.payroll import latest_payroll
+from percase.plans.payroll import latest_payroll, main_site_payroll
 from percase.plans.star import fiscal_weeks, network_week_sums
 from percase.session import side_by_side
 from percase.sources.tables import Source, Tables
@@ -42,7 +42,7 @@ def weekly_kpis(
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
     payroll, *_ = side_by_side(
         spark,
-        lambda: checkpoint(latest_payroll(tables)),
+        lambda: checkpoint(main_site_payroll(tables, config)),
         partial(extract.weekly_sales_extract, spark, tables, folder, config),
         partial(extract.fiscal_weeks_extract, spark, tables, folder),
     )
@@ -99,8 +99,7 @@ def main_site_kpis(
     tables: Tables, config: ReportConfig, transfers: DataFrame | None = None
 ) -> DataFrame:
     """The rows of :func:`weekly_kpis` in one plan, with no files in between."""
-    payroll = latest_payroll(tables).where(F.col(SITE).isin(*config.sites))
-    sales = extract.weekly_sales(tables, config)
+    sales, payroll = extract.weekly_sales(tables, config), main_site_payroll(tables, config)
     return labor_kpis(sales, payroll, fiscal_weeks(tables), config, transfers)
 
 

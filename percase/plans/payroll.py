@@ -14,7 +14,7 @@ from percase.operators.ordering import latest_per_key
 from percase.operators.rollup import add_total_rows
 from percase.operators.runs import value_runs
 from percase.sources.parsed_files import FILE_ORDER, entries_of, set_aside_rejected
-from percase.sources.payroll_files import parse_payroll_files
+from percase.sources.payroll_files import may_mention, parse_payroll_files
 from percase.sources.tables import Source, Tables
 from percase.storage.folders import Output, checkpoint, output_folder, save_table
 
@@ -154,6 +154,12 @@ def latest_payroll(tables: Tables) -> DataFrame:
     return _latest_entries(parse_payroll_files(tables["labor_documents"]))
 
 
+def main_site_payroll(tables: Tables, config: ReportConfig) -> DataFrame:
+    """The latest payroll of the main sites. The many files about depots only are not parsed."""
+    documents = tables["labor_documents"].where(may_mention(config.sites))
+    return _latest_entries(parse_payroll_files(documents)).where(F.col(SITE).isin(*config.sites))
+
+
 def site_payroll(tables: Tables) -> DataFrame:
     """The latest payroll without its hand-entered totals."""
     return latest_payroll(tables).where(F.col(SITE) != TOTAL)

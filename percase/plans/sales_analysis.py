@@ -13,7 +13,7 @@ from percase.operators.joins import Dimension, star_join
 from percase.operators.kpi import KPI_PLACES, cost_with_pto, loaded_cost
 from percase.operators.ordering import top_per_group
 from percase.plans import star
-from percase.plans.payroll import latest_payroll
+from percase.plans.payroll import main_site_payroll
 from percase.sources.tables import Source, Tables
 
 
@@ -33,7 +33,7 @@ def customer_cost_to_serve(
         amounts.groupBy(SITE_WEEK)
         .agg(F.sum("cases").alias("site_cases"))
         .join(F.broadcast(star.fiscal_weeks(tables)), WEEK)
-        .join(latest_payroll(tables).where(F.col(SITE).isin(*config.sites)), SITE_WEEK, "left")
+        .join(main_site_payroll(tables, config), SITE_WEEK, "left")
         .withColumn("labor_cost_with_pto", cost_with_pto(config))
         .select(*SITE_WEEK, YEAR, ratio(site_cost, "site_cases").alias("case_price"))
     )

@@ -12,6 +12,7 @@ rejecting and picking the last entry per week and site are then done once for al
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,7 @@ RECORD_FIELD_NAMES = {
     "raw_labor_hours": ("raw_labor_hours", "labor_hours"),
 }
 
+# The date that opens a block of free text, and an entry in such a block.
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _DATE_MARKER = rf"(?<!{_WORD_CHARACTER})\d{{4}}-\d\d-\d\d(?!{_WORD_CHARACTER})"
 _UNSIGNED = r"(\d++(?:\.\d++)?|\.\d++)"
@@ -56,6 +58,18 @@ def parse_payroll_files(documents: DataFrame, layout: str | None = None) -> Data
     return parse_each(files, _verdict(layout)).where(F.col("layout") == layout)
 
 
+def may_mention(sites: Collection[str]) -> Column:
+    """A cheap test that is true for every file that could give an entry for one of the sites.
+
+    A JSON escape can spell any letter, so files with one pass too. JSON has still more spellings
+    for digits and signs, so all files pass if a code holds any.
+    """
+    if not all(site.isalpha() for site in sites):
+        return F.lit(True)
+    signs = F.lit([*sites, "\\U"])
+    return bind(F.upper("file_text"), lambda text: F.exists(signs, lambda it: text.contains(it)))
+
+
 @built_once
 def _verdict(*layouts: str) -> Column:
     text = F.col("file_text")

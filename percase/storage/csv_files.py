@@ -59,7 +59,11 @@ def read_csv(source: Location, schema: str) -> DataFrame:
 
     A missing file, a header that differs from the schema and a malformed record are all errors.
     """
-    return source.spark.read.schema(schema).options(**READ_OPTIONS).csv(source.path)
+    rows = source.spark.read.schema(schema).options(**READ_OPTIONS).csv(source.path)
+    # Even a table without rows has a file with its header, but a failed write leaves none.
+    if not rows.inputFiles():
+        raise FileNotFoundError(f"{source.path} holds no CSV file")
+    return rows
 
 
 def read_edited_csv(source: Location, schema: str, encoding: str = "UTF-8") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_WRITTEN_BY_SPARK = re.compile(r"part-\d{5}-")
+_WRITTEN_BY_SPARK = re.compile(r"part-\d{5}-|\w+=")
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 
 from percase.session import session_setting
 from percase.sources.tables import SCHEMAS, Source, Tables
-from percase.storage.folders import Location, Output, output_folder, replace_output, save_table
+from percase.storage.folders import Location, Output, output_folder, replace_output
+
+_LOG = logging.getLogger(__name__)
+_COPIED = "_copied"
 
 
 @dataclass(frozen=True)
@@ -62,11 +66,11 @@ class StreamRun:
             return self._read(name, f"{feed.inbox}/{name}.parquet", feed.files_per_batch)
         rows, path = self.tables[name], self.tables.path(name)
         files = len(rows.inputFiles()) if path else 0
-        if files < 2 * feed.replay_batches:
-            pieces = self.folder / "replay" / name
-            if not _is_complete(pieces):
-                size = 1 + rows.count() // (2 * feed.replay_batches)
-                replace_output(rows.write.format("parquet").options(maxRecordsPerFile=size), pieces)
+        pieces = self.folder / "replay" / name
+        # A replay that began with a copy must stay with it, or it would see every row again.
+        if files < 2 * feed.replay_batches or pieces.exists():
+            if not _is_copied(pieces):
+                _copy(rows, pieces, 1 + rows.count() // (2 * feed.replay_batches))
             path, files = pieces.path, sum(it.endswith(".parquet") for it in pieces.names())
         return self._read(name, path, math.ceil(files / feed.replay_batches))
 
@@ -87,8 +91,8 @@ class StreamRun:
         stretches = zip([F.lit(False), *before], [*before, F.lit(True)], strict=True)
         for number, (too_early, early_enough) in enumerate(stretches):
             delivery = deliveries / f"delivery-{number}"
-            if not _is_complete(delivery):
-                save_table(rows.where(early_enough & ~too_early), delivery)
+            if not _is_copied(delivery):
+                _copy(rows.where(early_enough & ~too_early), delivery)
             elif number < len(cuts):
                 continue
             yield self._read(name, (deliveries / "delivery-*").path, None)
@@ -128,6 +132,9 @@ class StreamRun:
             query.awaitTermination()
         finally:
             query.stop()
+        states = [state for progress in query.recentProgress for state in progress.stateOperators]
+        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            _LOG.warning("%s: %d rows came from behind the watermark", self.folder.path, dropped)
 
     def _read(self, name: str, path: str, files_per_batch: int | None) -> DataFrame:
         # By default Spark overlooks a file that lands with a date over a week before the newest.
@@ -137,5 +144,10 @@ class StreamRun:
         return reader.parquet(path)
 
 
-def _is_complete(written: Location) -> bool:
-    return (written / "_SUCCESS").exists()
+def _copy(rows: DataFrame, target: Location, rows_per_file: int = 0) -> None:
+    replace_output(rows.write.format("parquet").options(maxRecordsPerFile=rows_per_file), target)
+    target.publish(_COPIED, "")
+
+
+def _is_copied(target: Location) -> bool:
+    return (target / _COPIED).exists()

@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from percase import Tables
+from percase.config import DEFAULT_CONFIG
 from percase.plans import payroll
 from percase.sources.file_folders import read_document_folder
-from percase.sources.payroll_files import parse_payroll_files
+from percase.sources.payroll_files import may_mention, parse_payroll_files
 from percase.sources.tables import SCHEMAS
 from tests.building import document, payroll_file, week
 from tests.comparing import assert_rows
@@ -122,6 +123,17 @@ def test_the_file_saved_last_wins_whole_and_rejected_files_are_set_aside(spark,
     )
 
 
+def test_skipping_depot_files_loses_no_spelling_of_a_main_site(spark, source):
+    spellings = ["sp", "\\tSp ", "\\u0053P", "\N{LATIN SMALL LETTER LONG S}p", "DPT"]
+    files = [
+        document(n, f'{{"{week(n)}": {{"{site}": {METRICS}}}}}') for n, site in enumerate(spellings)
+    ]
+    tables = Tables(spark, source(labor_documents=files))
+    assert tables["labor_documents"].where(may_mention(DEFAULT_CONFIG.sites)).count() == 4
+    expected = [(week(n), "SP", 500, 20, n) for n in range(4)]
+    assert_rows(payroll.main_site_payroll(tables, DEFAULT_CONFIG), expected)
+
+
 def test_a_folder_of_files_loads_by_modification_time(spark, tmp_path, out):
     folder = tmp_path / "files"
     (folder / "old").mkdir(parents=True)

@@ -42,6 +42,11 @@ def test_any_text_and_number_survives_a_csv_hand_off(frame, out):
 def test_a_hand_off_is_ordered_replaced_and_checked(frame, out):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_csv(out, SUMS)
+    Path(out.path).mkdir()
+    with pytest.raises(FileNotFoundError):
+        read_csv(out, SUMS)
+    write_csv(frame(SUMS, []), out, order_by=["week_start"])
+    assert read_csv(out, SUMS).isEmpty()
     write_csv(frame(SUMS, [(week(9), 9)]), out)
     write_csv(frame(SUMS, [(week(n), n) for n in (2, 0, 1)]), out, order_by=["week_start"])
     assert stored_lines(out.path) == ["week_start,cases", *[f"{week(n)},{n}" for n in range(3)]]

@@ -3,6 +3,7 @@
 import itertools
 import math
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -74,6 +75,13 @@ def test_repeats_are_recognized_across_batches_and_restarts(deliver):
     assert_rows(deliver(job, fact_sales=[reloaded, first]), [(week(0), "JA", 2, 0.0, 2.0)])
 
 
+def test_a_line_from_behind_the_watermark_is_reported(deliver, caplog):
+    for loaded in (LATER, LATER, None):
+        line = sale(week(0), "JA", 1, 1, loaded=loaded)
+        deliver(sales.stream_daily_sales_deduped, fact_sales=[line])
+    assert "1 rows came from behind the watermark" in caplog.text
+
+
 def test_an_older_payroll_file_that_comes_later_only_adds_to_the_count(spark, deliver, out):
     newer = payroll_file(1, (week(0), "JA", None, 2), saved=LATER)
     deliver(labor.stream_payroll_latest, labor_documents=[newer])
@@ -120,6 +128,17 @@ def test_lines_and_headers_match_in_either_order(deliver):
     )
 
 
+def test_a_table_of_many_files_is_replayed_in_place_and_then_followed(spark, frame, source, out):
+    folder = source()
+    stored = Path(folder, "fact_sales.parquet")
+    stored.unlink()
+    lines = frame(SCHEMAS["fact_sales"], [sale(week(0), "JA", 1, 1)] * 8)
+    for expected in (8, 16):
+        lines.write.option("maxRecordsPerFile", 1).parquet(str(stored), mode="append")
+        assert sales.stream_weekly_sales(spark, folder, out).head().line_count == expected
+    assert not (out / "stream_weekly_sales" / "replay").exists()
+
+
 @pytest.mark.parametrize("job", [sales.stream_weekly_sales, sales.stream_daily_sales_deduped])
 def test_a_replay_comes_in_several_batches_and_is_not_repeated(spark, source, out, job):
     folder = source(fact_sales=[sale(week(n), "JA", 1, 1) for n in range(30)])
