@@ -10,6 +10,11 @@ from percase.functions.numbers import sum_or_zero
 _BYTES_PER_FIELD = 8
 
 
+def file_count(rows: DataFrame) -> int:
+    """The number of files that the rows are read from, without fetching each name into Python."""
+    return len(rows._jdf.inputFiles())
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, from file sizes. It runs no job, but knows nothing of filters."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from percase.functions.arrays import bind, record
+from percase.operators.sizing import file_count
 from percase.storage.folders import Location, checkpoint, replace_output
 
 # Later files restate and correct earlier ones.
@@ -70,6 +71,6 @@ def _spread(files: DataFrame) -> DataFrame:
     can hold minutes of work. A table with at least one file per core is left where it is.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or len(files.inputFiles()) >= cores:
+    if files.isStreaming or file_count(files) >= cores:
         return files
     return files.repartition(cores, "file_id")

@@ -13,7 +13,8 @@ rejecting and picking the last entry per week and site are then done once for al
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,8 +67,13 @@ def may_mention(sites: Collection[str]) -> Column:
     """
     if not all(site.isalpha() for site in sites):
         return F.lit(True)
-    signs = F.lit([*sites, "\\U"])
-    return bind(F.upper("file_text"), lambda text: F.exists(signs, lambda it: text.contains(it)))
+
+    def in_upper_case(text: Column) -> Column:
+        # The plain search is much faster, and spares most files the one for the end of a word.
+        found = [text.contains(site) & text.rlike(f"{site}(?![A-Z])") for site in sites]
+        return reduce(or_, found, text.contains("\\U"))
+
+    return bind(F.upper("file_text"), in_upper_case)
 
 
 @built_once

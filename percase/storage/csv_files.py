@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 from percase.functions.dates import parse_date
 from percase.functions.numbers import parse_decimal
 from percase.functions.text import named
+from percase.operators.sizing import file_count
 from percase.storage.folders import Location, replace_output
 
 # A file with line breaks in its cells cannot be split, so it must stay small enough for one task.
@@ -61,7 +62,7 @@ def read_csv(source: Location, schema: str) -> DataFrame:
     """
     rows = source.spark.read.schema(schema).options(**READ_OPTIONS).csv(source.path)
     # Even a table without rows has a file with its header, but a failed write leaves none.
-    if not rows.inputFiles():
+    if file_count(rows) == 0:
         raise FileNotFoundError(f"{source.path} holds no CSV file")
     return rows
 

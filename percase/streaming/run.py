@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import logging
 import math
+import threading
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from percase.operators.sizing import file_count
 from percase.session import session_setting
 from percase.sources.tables import SCHEMAS, Source, Tables
 from percase.storage.folders import Location, Output, output_folder, replace_output
 
 _LOG = logging.getLogger(__name__)
 _COPIED = "_copied"
+_BATCHES_WITHOUT_INPUT = "spark.sql.streaming.noDataMicroBatches.enabled"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,7 @@ class StreamRun:
         if feed.inbox:
             return self._read(name, f"{feed.inbox}/{name}.parquet", feed.files_per_batch)
         rows, path = self.tables[name], self.tables.path(name)
-        files = len(rows.inputFiles()) if path else 0
+        files = file_count(rows) if path else 0
         pieces = self.folder / "replay" / name
         # A replay that began with a copy must stay with it, or it would see every row again.
         if files < 2 * feed.replay_batches or pieces.exists():
@@ -124,9 +129,12 @@ class StreamRun:
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
         )
+        self._run(writer)
+
+    def _run(self, writer: DataStreamWriter) -> None:
         # Old state can just as well be evicted by the next batch that brings input. A query copies
         # the session's settings as it starts.
-        with session_setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        with _STARTING, session_setting(self.spark, _BATCHES_WITHOUT_INPUT, "false"):
             query = writer.start()
         try:
             query.awaitTermination()

@@ -145,7 +145,7 @@ def first_sightings(stream: DataFrame, arrived_at: str, remember: str) -> DataFr
     watermark bounds the state to the rows of the last ``remember`` of arrivals.
     """
     # Spark's first watermark is the epoch, which would drop anything older.
-    event_time = F.greatest(F.col(arrived_at).cast("timestamp"), F.timestamp_seconds(F.lit(1)))
+    event_time = F.greatest(F.col(arrived_at).cast("timestamp_ltz"), F.timestamp_seconds(F.lit(1)))
     return (
         stream.withColumns({"_event_time": event_time, "_batch_time": F.current_timestamp()})
         .withWatermark("_event_time", remember)

@@ -1,5 +1,7 @@
 """Every job that SQL can state, against that statement, on sample tables with odd rows added."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from percase.catalog import JOBS
@@ -15,11 +17,27 @@ def tables(spark, data_dir, tmp_path_factory):
     return write_with_odd_rows(data_dir / "sf0.001", tmp_path_factory.mktemp("tables"))
 
 
-@pytest.mark.parametrize("name", FULLY_STATED)
-def test_job_matches_its_definition(spark, tables, name):
+def compare(spark, tables, name):
     assert_matches_sql(JOBS[name](spark, tables), tables, sql_definition(name))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """The finished comparisons of the selected jobs. They mostly plan, so several run at once."""
+    selected = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.function is test_job_matches_its_definition
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, spark, tables, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", FULLY_STATED)
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -33,13 +51,13 @@ def test_job_matches_its_definition(spark, tables, name):
 )
 def test_result_is_the_same_when_no_dimension_fits_a_broadcast(spark, tables, setting, name):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert_matches_sql(JOBS[name](spark, tables), tables, sql_definition(name))
+    compare(spark, tables, name)
 
 
 @pytest.mark.parametrize("name", ["weekly_kpis", "weekly_goals", "labor_entries_union"])
 def test_result_is_the_same_without_ansi_mode(spark, tables, setting, name):
     setting("spark.sql.ansi.enabled", "false")
-    assert_matches_sql(JOBS[name](spark, tables), tables, sql_definition(name))
+    compare(spark, tables, name)
 
 
 def test_quarantine_matches_its_definition_and_holds_the_rejected_files(spark, tables, out):

@@ -124,7 +124,7 @@ def test_the_file_saved_last_wins_whole_and_rejected_files_are_set_aside(spark,
 
 
 def test_skipping_depot_files_loses_no_spelling_of_a_main_site(spark, source):
-    spellings = ["sp", "\\tSp ", "\\u0053P", "\N{LATIN SMALL LETTER LONG S}p", "DPT"]
+    spellings = ["sp", "\\tSp ", "\\u0053P", "\N{LATIN SMALL LETTER LONG S}p", "SPX", "DPT"]
     files = [
         document(n, f'{{"{week(n)}": {{"{site}": {METRICS}}}}}') for n, site in enumerate(spellings)
     ]
