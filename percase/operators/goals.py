@@ -77,12 +77,12 @@ def weight_total_goals(
     A site without a goal therefore lowers the total's goal. If no site has one, the weighted sum is
     taken to be ``without_goals``.
     """
-    weight, week = as_column(weight), Window.partitionBy(WEEK)
+    weight, week, on_total = as_column(weight), Window.partitionBy(WEEK), is_total()
 
     def weighted(goal: str) -> Column:
-        budget = F.sum(F.when(~is_total(), weight * F.col(goal))).over(week)
+        budget = F.sum(F.when(~on_total, weight * F.col(goal))).over(week)
         total_goal = ratio(F.coalesce(budget, F.lit(without_goals)), weight)
-        return F.when(is_total(), total_goal).otherwise(F.col(goal))
+        return F.when(on_total, total_goal).otherwise(F.col(goal))
 
     return rows.withColumns({goal: weighted(goal) for goal in goals})
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from percase.functions.arrays import record
 from percase.functions.numbers import round_even
-from percase.functions.text import named
+from percase.functions.text import named, strip_to_null
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None:
@@ -47,9 +47,10 @@ def open_layout(rows: DataFrame, headers: Mapping[str, str]) -> list[Column]:
     return known + [named(name) for name in present if name not in headers]
 
 
-def drop_empty_rows(rows: DataFrame) -> DataFrame:
-    """Without the rows in which every cell is null or empty text."""
-    return rows.where(F.concat_ws("", *[named(name).cast("string") for name in rows.columns]) != "")
+def drop_blank_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Trim the keys that are text, and drop the rows that lack any key, wholly empty ones too."""
+    texts = [name for name, kind in rows.dtypes if name in keys and kind == "string"]
+    return rows.withColumns({name: strip_to_null(name) for name in texts}).dropna(subset=list(keys))
 
 
 def round_measures(rows: DataFrame, places: int) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The jobs split their input into batches at the ``cutoffs`` and merge those that the table in
 ``output`` has not had yet, so running one again, or after a stop, is always safe. Once all those
-batches are in, each further run merges whatever has arrived since as one more batch.
+batches are in, each further run merges whatever has arrived since as one more batch. Arrival is
+told by ``loaded_at`` or ``saved_at``; for input that turns up out of that order, use the streams.
 """
 
 from __future__ import annotations

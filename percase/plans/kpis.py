@@ -91,10 +91,15 @@ def publish_kpis(folder: Location, payroll: DataFrame, config: ReportConfig) ->
     """Compute the KPIs from the extracts in ``folder``, and store them beside those."""
     sales = read_csv(folder / extract.SALES_FILE, extract.SALES_SCHEMA)
     weeks = read_csv(folder / extract.WEEKS_FILE, extract.WEEKS_SCHEMA)
-    write_csv(labor_kpis(sales, payroll, weeks, config), folder / KPI_FILE, order_by=SITE_WEEK)
+    write_kpi_file(labor_kpis(sales, payroll, weeks, config), folder)
     return read_csv(folder / KPI_FILE, KPI_SCHEMA)
 
 
+def write_kpi_file(kpis: DataFrame, folder: Location) -> None:
+    """Replace the KPI file in ``folder``."""
+    write_csv(kpis.sortWithinPartitions(SITE_WEEK), folder / KPI_FILE)
+
+
 def main_site_kpis(
     tables: Tables, config: ReportConfig, transfers: DataFrame | None = None
 ) -> DataFrame:

@@ -24,6 +24,7 @@ from percase.operators.kpi import KPI_PLACES
 from percase.plans.goals import goal_schedule, period_goals
 from percase.plans.kpis import all_site_kpis
 from percase.plans.star import fiscal_weeks
+from percase.session import side_by_side
 from percase.sources.tables import Source, Tables
 
 
@@ -86,14 +87,13 @@ def fiscal_period_kpis(spark: SparkSession, source: Source) -> DataFrame:
 def annual_goal_attainment(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's yearly raw cost per case beside its whole-year goal and its weekly goals."""
     tables = Tables.of(spark, source)
-    goals = period_goals(tables)
+    panel, goals = _panel_and_goals(tables)
     year_goals = goals.where(F.col("period_kind") == "year").select(
         F.col("period_label").try_cast("int").alias(YEAR), SITE, F.col(RAW_GOAL).alias("year_goal")
     )
     actual = round_even(ratio("raw_labor_cost", "cases"), KPI_PLACES)
     return (
-        all_site_kpis(spark, tables)
-        .join(goal_schedule(goals), SITE_WEEK, "left")
+        panel.join(goal_schedule(goals), SITE_WEEK, "left")
         .join(F.broadcast(fiscal_weeks(tables)), WEEK)
         .groupBy(YEAR, SITE)
         .agg(
@@ -178,10 +178,14 @@ def weeks_with_goal(tables: Tables) -> DataFrame:
 
     ``missed`` says whether cost per case exceeded the goal, and is null without either.
     """
-    schedule = goal_schedule(period_goals(tables)).select(*SITE_WEEK, RAW_GOAL)
+    panel, goals = _panel_and_goals(tables)
     return (
-        all_site_kpis(tables.spark, tables)
-        .where(F.col("cases") > 0)
-        .join(schedule, SITE_WEEK, "left")
+        panel.where(F.col("cases") > 0)
+        .join(goal_schedule(goals).select(*SITE_WEEK, RAW_GOAL), SITE_WEEK, "left")
         .withColumn("missed", F.col("raw_labor_cost_per_case") > F.col(RAW_GOAL))
     )
+
+
+def _panel_and_goals(tables: Tables) -> list[DataFrame]:
+    spark = tables.spark
+    return side_by_side(spark, lambda: all_site_kpis(spark, tables), lambda: period_goals(tables))

@@ -19,17 +19,18 @@ from percase.columns import (
     PAYROLL_MEASURES,
     SITE,
     SITE_WEEK,
+    TOTAL,
     WEEK,
     doubles,
 )
 from percase.config import DEFAULT_CONFIG, ReportConfig
 from percase.functions.numbers import ratio, sums
-from percase.functions.text import named, normalize_code, recode, strip_to_null
+from percase.functions.text import named, normalize_code, recode
 from percase.operators.comparing import measure_differences
 from percase.operators.goals import weight_total_goals, with_goal_statuses
 from percase.operators.joins import Dimension, dense_grid, require_unique, validated_join
 from percase.operators.kpi import KPI_PLACES, cost_with_pto, labor_rates, loaded_cost
-from percase.operators.layout import drop_empty_rows, open_layout, require_columns, round_measures
+from percase.operators.layout import drop_blank_keys, open_layout, require_columns, round_measures
 from percase.operators.rollup import add_summary_rows, add_total_rows, sum_into_total_rows
 from percase.plans import star
 from percase.plans.extract import weekly_sales
@@ -127,14 +128,14 @@ def kpis_totals_first(
         partial(sales_grid_extract, spark, tables, folder, config),
     )
     grid = read_csv(folder / GRID_FILE, GRID_SCHEMA).withColumn(SITE, normalize_code(SITE))
-    schedule = goal_schedule(goals).select(*SITE_WEEK, *GOALS)
+    schedule = goal_schedule(goals).where(F.col(SITE).isin(*config.sites, TOTAL))
     kpis = validated_join(
         totals_first_kpis(grid, payroll, config),
-        round_measures(schedule, KPI_PLACES),
+        round_measures(schedule.select(*SITE_WEEK, *GOALS), KPI_PLACES),
         SITE_WEEK,
         "the goal schedule",
     )
-    write_csv(kpis, folder / LEGACY_KPI_FILE, order_by=SITE_WEEK)
+    write_csv(kpis.sortWithinPartitions(SITE_WEEK), folder / LEGACY_KPI_FILE)
     return read_csv(folder / LEGACY_KPI_FILE, LEGACY_KPI_SCHEMA)
 
 
@@ -212,13 +213,14 @@ def totals_first_kpis(grid: DataFrame, payroll: DataFrame, config: ReportConfig)
 def publish_legacy_report(kpi_file: Location, folder: Location, config: ReportConfig) -> DataFrame:
     """Build the legacy report from a comma- or tab-separated KPI file and write one CSV per site.
 
-    Only the week and site columns are required, so a plain sales grid will do. In the parts, known
-    columns come first and unknown ones follow. Returns the report under its column names.
+    Only the week and site columns are required, so a plain sales grid will do. Empty rows, and
+    others without a site, are dropped. In the parts, known columns come first and unknown ones
+    follow. Returns the report under its column names.
     """
     kpis = read_edited_csv(kpi_file, LEGACY_KPI_SCHEMA).drop(HIDDEN_COLUMN)
     require_columns(kpis, SITE_WEEK, kpi_file.path)
-    shown_site = recode(strip_to_null(SITE), config.site_aliases)
-    report = checkpoint(_with_summaries(drop_empty_rows(kpis).withColumn(SITE, shown_site)))
+    weeks = drop_blank_keys(kpis, [SITE]).withColumn(SITE, recode(SITE, config.site_aliases))
+    report = checkpoint(_with_summaries(weeks))
     labelled = report.withColumn(WEEK, week_label()).drop("row_type")
     shown = labelled.select(F.col(SITE).alias("part"), *open_layout(labelled, LEGACY_HEADERS))
     write_parts(shown, folder / LEGACY_REPORT_FOLDER, ["part"], [LEGACY_HEADERS[WEEK]], "csv")

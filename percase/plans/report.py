@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 from percase.columns import COSTS, GOALS, SITE, SITE_WEEK, STATUSES, WEEK, YEAR, doubles
 from percase.config import DEFAULT_CONFIG, GoalPolicy, ReportConfig
 from percase.functions.arrays import record
-from percase.functions.text import named, strip_to_null
+from percase.functions.text import named
 from percase.operators import goals as goal_rules
 from percase.operators.kpi import labor_rates
-from percase.operators.layout import conform, fixed_layout, profile_columns, require_columns
+from percase.operators.layout import (
+    conform,
+    drop_blank_keys,
+    fixed_layout,
+    profile_columns,
+    require_columns,
+)
 from percase.operators.rollup import add_summary_rows
 from percase.plans.extract import weekly_transfers
 from percase.plans.goals import goal_schedule, period_goals
-from percase.plans.kpis import KPI_FILE, KPI_MEASURES, KPI_SCHEMA, main_site_kpis
+from percase.plans.kpis import KPI_FILE, KPI_MEASURES, KPI_SCHEMA, main_site_kpis, write_kpi_file
 from percase.session import side_by_side
 from percase.sources.tables import Source, Tables
-from percase.storage.csv_files import read_edited_csv, write_csv
+from percase.storage.csv_files import read_edited_csv
 from percase.storage.folders import Location, Output, checkpoint, output_folder
 from percase.storage.report_parts import read_parts, write_parts
 
@@ -69,7 +75,7 @@ def annual_report(
     goals, _ = side_by_side(
         spark,
         lambda: period_goals(tables),
-        lambda: write_csv(main_site_kpis(tables, config), folder / KPI_FILE, order_by=SITE_WEEK),
+        lambda: write_kpi_file(main_site_kpis(tables, config), folder),
     )
     return publish_report(folder, goals, config)
 
@@ -149,7 +155,7 @@ def read_kpi_file(source: Location) -> DataFrame:
     """
     rows = read_edited_csv(source, KPI_SCHEMA)
     require_columns(rows, [YEAR, *SITE_WEEK], source.path)
-    return conform(rows, KPI_SCHEMA).withColumn(SITE, strip_to_null(SITE)).dropna(subset=PART)
+    return drop_blank_keys(conform(rows, KPI_SCHEMA), PART)
 
 
 def build_report(kpis: DataFrame, goals: DataFrame, config: ReportConfig) -> DataFrame:
