@@ -22,43 +22,46 @@ from percase.storage.folders import checkpoint
 HISTORY_YEARS = 2
 # A week is a keying slip if its hourly cost or productivity is this many times off its site's norm.
 SLIP_FACTOR = 3.0
-# A site's own pattern for a period and the network's weigh the same at this many observed weeks.
-NETWORK_WEIGHT_WEEKS = 24
+# A site's own season for a period and the network's weigh the same at this many observed weeks.
+SEASON_TRUST_WEEKS = 24
+# Likewise for the wage trend, as a sum of squared years; one year of weekly payroll gives about 4.
+TREND_TRUST_SPREAD = 4.0
 
 
 def project_labor(history: DataFrame, year_start: date) -> DataFrame:
     """Each site's expected ``hourly_cost`` and ``cases_per_hr`` in each period of a fiscal year.
 
     ``history`` is the weekly panel with each week's ``acc_week_number``. Only weeks before
-    ``year_start`` are used, and only sites that worked in the year before it are projected.
+    ``year_start`` are used, and only sites that worked in the year before it are projected. The
+    fewer ``history_weeks`` a site has, the more its seasons and its yearly ``wage_growth`` lean on
+    the network's.
     """
     weeks = checkpoint(_usable_weeks(history, year_start))
-    hours, expected = F.sum("raw_labor_hours"), F.sum("hours_at_usual_pace")
-
-    # Within-site deviations, so that a cheap depot opening late does not look like falling wages.
-    trend = weeks.agg(F.zeroifnull(F.regr_slope("wage_deviation", "time_deviation"))).head()[0]
-    network_season = dict(weeks.groupBy("period_no").agg(ratio(hours, expected)).collect())
-    shared = F.coalesce(look_up("period_no", network_season), F.lit(1.0))
-
-    recency = F.pow(2.0, "years")
-    site_periods = weeks.groupBy(SITE, "period_no").agg(
-        F.count("*").alias("seen"),
-        ratio(hours, expected).alias("own_season"),
-        F.max("years").alias("latest"),
-        F.sum(recency).alias("weight"),
-        F.sum(recency * (F.col("log_wage") - trend * F.col("years"))).alias("log_wage"),
-        F.sum(recency * F.col("raw_labor_hours") / shared).alias("hours"),
-        F.sum(recency * F.col("cases")).alias("cases"),
-    )
-    trust = F.col("seen") / (F.col("seen") + NETWORK_WEIGHT_WEEKS)
-    season = F.struct("period_no", trust * F.col("own_season") + (1 - trust) * shared)
+    own_season = ratio(F.sum("raw_labor_hours"), F.sum("hours_at_usual_pace"))
+    network_seasons = dict(weeks.groupBy("period_no").agg(own_season).collect())
+    network_season = F.coalesce(look_up("period_no", network_seasons), F.lit(1.0))
+
+    recency, trust = F.pow(2.0, "years"), F.count("*") / (F.count("*") + SEASON_TRUST_WEEKS)
+    wage_at_start = F.col("log_wage") - F.col("trend") * F.col("years")
     sites = (
-        site_periods.groupBy(SITE)
+        weeks.withColumn("trend", _wage_trend(weeks))
+        .groupBy(SITE, "trend", "period_no")
+        .agg(
+            F.count("*").alias("weeks"),
+            (trust * own_season + (1 - trust) * network_season).alias("season"),
+            F.max("years").alias("latest"),
+            F.sum(recency).alias("weight"),
+            F.sum(recency * wage_at_start).alias("log_wage"),
+            F.sum(recency * F.col("raw_labor_hours") / network_season).alias("hours"),
+            F.sum(recency * F.col("cases")).alias("cases"),
+        )
+        .groupBy(SITE, "trend")
         .agg(
+            F.sum("weeks").alias("history_weeks"),
             F.max("latest").alias("latest"),
             ratio(F.sum("log_wage"), F.sum("weight")).alias("log_wage"),
             ratio(F.sum("cases"), F.sum("hours")).alias("pace"),
-            F.map_from_entries(F.collect_list(season)).alias("seasons"),
+            F.map_from_entries(F.collect_list(F.struct("period_no", "season"))).alias("seasons"),
         )
         .where(F.col("latest") >= -1)
     )
@@ -68,16 +71,28 @@ def project_labor(history: DataFrame, year_start: date) -> DataFrame:
         for number, before in enumerate(WEEKS_BEFORE_PERIOD, start=1)
     ]
     middle = _years_since(year_start, F.date_add("period_start", 14))
-    own_or_shared = F.coalesce(F.try_element_at("seasons", "period_no"), shared)
+    season = F.coalesce(F.try_element_at("seasons", "period_no"), network_season)
     return sites.select("*", F.inline(F.array(*periods))).select(
         "period_no",
         "period_start",
         SITE,
-        F.exp(F.col("log_wage") + trend * middle).alias("hourly_cost"),
-        (F.col("pace") / own_or_shared).alias("cases_per_hr"),
+        "history_weeks",
+        F.expm1("trend").alias("wage_growth"),
+        F.exp(F.col("log_wage") + F.col("trend") * middle).alias("hourly_cost"),
+        (F.col("pace") / season).alias("cases_per_hr"),
     )
 
 
+def _wage_trend(weeks: DataFrame) -> Column:
+    """The yearly slope of a site's log hourly cost, drawn towards the network's."""
+    # Deviations within sites, so that a cheap depot opening late does not look like falling wages.
+    wage, time = F.col("wage_deviation"), F.col("time_deviation")
+    network = weeks.agg(F.zeroifnull(F.regr_slope(wage, time))).head()[0]
+    site = Window.partitionBy(SITE)
+    rise = F.sum(wage * time).over(site) + TREND_TRUST_SPREAD * network
+    return rise / (F.sum(time * time).over(site) + TREND_TRUST_SPREAD)
+
+
 def _years_since(start: date, day: Column | str) -> Column:
     return F.datediff(day, F.lit(start)) / 364
 

@@ -201,7 +201,7 @@ def test_a_projection_continues_the_wage_trend_and_ignores_slips_and_later_weeks
     starts = [104 + 13 * quarter + n for quarter in range(4) for n in (0, 4, 8)]
     assert_rows(
         project_labor(frame(schema, rows), week(104)),
-        [(number, week(n), "JA", wage(n + 2), 40) for number, n in enumerate(starts, start=1)],
+        [(i + 1, week(n), "JA", 103, 0.05, wage(n + 2), 40) for i, n in enumerate(starts)],
     )
 
 
