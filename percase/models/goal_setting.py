@@ -38,6 +38,7 @@ def project_labor(history: DataFrame, year_start: date) -> DataFrame:
     """
     weeks = checkpoint(_usable_weeks(history, year_start))
     own_season = ratio(F.sum("raw_labor_hours"), F.sum("hours_at_usual_pace"))
+    # One number for each of the twelve periods.
     network_seasons = dict(weeks.groupBy("period_no").agg(own_season).collect())
     network_season = F.coalesce(look_up("period_no", network_seasons), F.lit(1.0))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,5 +35,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Rows that seem too large are measured, since a filter may have left few of a large table. That
     costs little beside the shuffle of a fact table, which it can save.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _in_bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     return limit >= 0 and (estimated_bytes(rows) <= limit or measured_bytes(rows) <= limit)
+
+
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings spell it: ``10485760``, ``10m``, ``10MB`` or ``-1``."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

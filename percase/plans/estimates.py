@@ -26,14 +26,16 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     Totals over sites (``TOTAL``) and over weeks (``ALL``) merge the weekly sketches, so the lines
     are read once and only sketches are shuffled.
     """
+    tables = Tables.of(spark, source)
     counted = {"customer_count": "customer_key", "product_count": "product_key"}
     sketches = (
-        star.network_lines(Tables.of(spark, source))
-        .groupBy(SITE_WEEK)
+        star_join(tables["fact_sales"], [star.days(tables, WEEK)])
+        .groupBy(WEEK, "warehouse_key")
         .agg(
             F.count("*").alias("line_count"),
             *[F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in counted.items()],
         )
+        .join(star.network_sites(tables).rows, "warehouse_key")
     )
     merged = sketches.cube(*SITE_WEEK).agg(
         F.sum("line_count").alias("line_count"),

@@ -6,6 +6,7 @@ import pytest
 
 from percase.catalog import JOBS
 from percase.definitions import defined_names, sql_definition
+from percase.storage import versioned
 from tests.comparing import assert_matches_sql
 from tests.odd_rows import write_with_odd_rows
 
@@ -60,6 +61,14 @@ def test_result_is_the_same_without_ansi_mode(spark, tables, setting, name):
     compare(spark, tables, name)
 
 
+@pytest.mark.parametrize(
+    "name", ["payroll_history_upsert", "stream_goal_status", "stream_transfer_match"]
+)
+def test_result_is_the_same_when_tables_are_merged_by_segment(spark, tables, monkeypatch, name):
+    monkeypatch.setattr(versioned, "REWRITE_WHOLE_BYTES", 0)
+    compare(spark, tables, name)
+
+
 def test_quarantine_matches_its_definition_and_holds_the_rejected_files(spark, tables, out):
     files = JOBS["document_quarantine"](spark, tables, out)
     assert_matches_sql(files.drop("reason"), tables, sql_definition("document_quarantine"))

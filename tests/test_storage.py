@@ -1,6 +1,7 @@
 """Hand-offs, report parts and tables that batches are merged into."""
 
 import random
+import tempfile
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -160,3 +161,14 @@ def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_a_local_session_gets_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    folder = folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == [folder.path]
+    assert Path(folder.path).parent == tmp_path

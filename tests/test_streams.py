@@ -2,6 +2,8 @@
 
 import itertools
 import math
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from percase.sources.tables import SCHEMAS
-from percase.storage.versioned import VersionedTable
+from percase.storage.versioned import VersionedTable, read_current
 from percase.streaming import Feed, labor, sales, transfers
 from tests.building import arrow_table, document, export, goal_file, payroll_file, sale, week
 from tests.comparing import assert_rows
@@ -128,6 +130,32 @@ def test_lines_and_headers_match_in_either_order(deliver):
     )
 
 
+def test_a_job_with_an_interval_keeps_its_table_current_until_stopped(spark, frame, source, out):
+    folder, landing = source(), out / "inbox" / "fact_sales.parquet"
+    line = frame(SCHEMAS["fact_sales"], [sale(week(0), "JA", 1, 1)])
+    line.write.parquet(landing.path)
+    feed = Feed(inbox=(out / "inbox").path, interval="100 milliseconds")
+    table = out / "stream_weekly_sales" / "table"
+
+    def wait_for(commits):
+        deadline = time.monotonic() + 120
+        while sum(name.endswith(".json") for name in (table / "_commits").names()) < commits:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(sales.stream_weekly_sales, spark, folder, out, feed=feed)
+        try:
+            wait_for(commits=1)
+            assert read_current(spark, table.path).head().line_count == 1
+            line.write.parquet(landing.path, mode="append")
+            wait_for(commits=2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().head().line_count == 2
+
+
 def test_a_table_of_many_files_is_replayed_in_place_and_then_followed(spark, frame, source, out):
     folder = source()
     stored = Path(folder, "fact_sales.parquet")
