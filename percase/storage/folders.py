@@ -33,6 +33,11 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -51,12 +56,12 @@ class Location:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: str | bytes) -> None:
         """Add a small file to this folder so that readers see all of it or nothing."""
         draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content.encode("utf-8") if isinstance(content, str) else content)
         finally:
             stream.close()
         if target.exists() or not self._file_system.rename(draft._hadoop_path, target._hadoop_path):
