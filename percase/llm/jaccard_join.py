@@ -23,7 +23,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -149,8 +148,9 @@ def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of one text after another, and how many each text has."""
-    lowered = pc.ascii_lower(texts.cast(pa.large_string(), safe=False))
-    words = split_words(*arrays.flat_bytes(lowered))
+    data, text_offsets = arrays.flat_bytes(texts)
+    capital = (data >= ord("A")) & (data <= ord("Z"))
+    words = split_words(data | capital * np.uint8(0x20), text_offsets)
     lengths = np.diff(words.offsets)
     counts = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
     widths = np.repeat(np.minimum(lengths, width), counts)
