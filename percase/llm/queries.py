@@ -6,6 +6,9 @@ two runs can be compared cheaply.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +16,19 @@ from percase.llm.block_search import exact_top_k
 from percase.llm.jaccard_join import similarity_components
 from percase.llm.packing import pack_documents
 from percase.llm.prefix_forest import approximate_neighbours
+from percase.llm.sentence_pieces import piece_ids, piece_text
 from percase.llm.sharding import kd_shards
 from percase.llm.substring_dedup import remove_repeated_passages
 from percase.llm.suffix_dedup import remove_repeated_bytes
 from percase.llm.token_store import write_token_store
 from percase.llm.tokenizing import checksums, ids_crc32, vocabulary_path
+from percase.llm.toxicity import train_toxicity_model
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+
+TOXIC_FROM = 0.3
 
 # The searches ask for the neighbours of every row whose id is a multiple of this.
 QUERY_STRIDE = 20
@@ -31,6 +39,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def sql_for(report: Callable[..., DataFrame]) -> str:
+    """A report's rules as one DuckDB statement over the same tables. Not every report has one."""
+    return (files(__package__) / "sql" / f"{report.__name__}.sql").read_text(encoding="utf-8")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Eight shards of near-equal bytes, cut along language, source and length."""
     docs = read_table(spark, folder, "documents")
@@ -58,6 +71,16 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return approximate_neighbours(vectors, vectors.filter(F.col("vec_id") % QUERY_STRIDE == 0), 20)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity. A quarter of the labels is held out, to judge the scores by."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = train_toxicity_model(docs, labels.filter(~held_out))
+    score = model.score(F.col("text"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when 100-byte strings that started earlier are removed."""
     return remove_repeated_bytes(read_table(spark, folder, "documents"), 100).select(
@@ -106,6 +129,20 @@ def stored_tokens(spark: SparkSession, folder: str, vocabularies: str | None = N
     return store.index().join(digests, "doc_id").select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def sentence_piece_ids(
+    spark: SparkSession, folder: str, vocabularies: str | None = None
+) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    model, text = vocabulary_path(PIECE_VOCABULARY, vocabularies), F.col("text")
+    docs = read_table(spark, folder, "documents")
+    return docs.select("doc_id", "text", piece_ids(text, model).alias("ids")).select(
+        "doc_id",
+        F.zeroifnull(F.array_size("ids")).cast("long").alias("n_tokens"),
+        "ids",
+        piece_text(F.col("ids"), model).eqNullSafe(text).alias("round_trip"),
+    )
+
+
 def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The exact 20 highest scores of each query vector, with components in steps of 1/64."""
     vectors = read_table(spark, folder, "embeddings")
