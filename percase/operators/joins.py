@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -30,6 +30,9 @@ class Dimension:
         bounded: The rows cannot grow with the data, as in a calendar, so need no size check.
         narrows_scan: The rows cover only a range of keys, as some days of a calendar do. An inner
             join then gives that range to the fact's scan, which can skip whole files by it.
+        few_values: The added columns take a bounded number of values, as the main sites' codes do.
+        is_small: Whether the rows fit a broadcast. :func:`resolved` sets it.
+        key_range: The least and greatest key, if they narrow the scan. :func:`resolved` sets it.
     """
 
     rows: DataFrame
@@ -38,6 +41,14 @@ class Dimension:
     keep_key: bool = False
     bounded: bool = False
     narrows_scan: bool = False
+    few_values: bool = False
+    is_small: bool | None = None
+    key_range: tuple | None = None
+
+    @property
+    def added(self) -> list[str]:
+        """The columns that the join adds."""
+        return [name for name in self.rows.columns if name != self.key]
 
 
 def star_join(
@@ -50,17 +61,18 @@ def star_join(
     the caller will only sum: rows that agree in all others are then summed before the last such
     join, when the fewest keys are left to keep them apart.
     """
+    dimensions = resolved(dimensions)
     for dimension in dimensions:
-        if dimension.narrows_scan and dimension.how == "inner":
-            extremes = dimension.rows.agg(F.min(dimension.key), F.max(dimension.key)).head()
-            fact = fact.where(F.col(dimension.key).between(*extremes))
-    large = [it.key for it in dimensions if not (it.bounded or fits_broadcast(it.rows))]
+        if dimension.key_range:
+            fact = fact.where(F.col(dimension.key).between(*dimension.key_range))
+    large = [it.key for it in dimensions if not it.is_small]
+    few_valued = {name for it in dimensions if it.bounded or it.few_values for name in it.added}
 
     joined = fact
     for dimension in dimensions:
         if dimension.key in large:
             summed = additive if dimension.key == large[-1] else ()
-            joined = _shuffled_join(joined, dimension, summed, fact)
+            joined = _shuffled_join(joined, dimension, summed, fact, few_valued)
         else:
             joined = joined.join(F.broadcast(dimension.rows), dimension.key, dimension.how)
         if not dimension.keep_key:
@@ -68,14 +80,30 @@ def star_join(
     return joined
 
 
+def resolved(dimensions: Sequence[Dimension]) -> list[Dimension]:
+    """The dimensions with their sizes and key ranges looked up. A stream does that only once."""
+
+    def resolve(it: Dimension) -> Dimension:
+        narrows = it.narrows_scan and it.how == "inner"
+        extremes = tuple(it.rows.agg(F.min(it.key), F.max(it.key)).head()) if narrows else None
+        return replace(it, is_small=it.bounded or fits_broadcast(it.rows), key_range=extremes)
+
+    return [resolve(it) if it.is_small is None else it for it in dimensions]
+
+
 def _shuffled_join(
-    rows: DataFrame, dimension: Dimension, summed: Sequence[str], fact: DataFrame
+    rows: DataFrame,
+    dimension: Dimension,
+    summed: Sequence[str],
+    fact: DataFrame,
+    few_valued: set[str],
 ) -> DataFrame:
     key = dimension.key
     if summed:
         grain = [name for name in rows.columns if name not in summed]
         rows = rows.groupBy(grain).agg(*sums(*summed))
-        if grain == [key]:
+        # If even the hottest key is left with few rows, there is nothing to look for or to salt.
+        if set(grain) <= {key, *few_valued}:
             return rows.join(dimension.rows, key, dimension.how)
     # Looking for hot keys in the fact itself avoids running the earlier joins twice.
     hot = hot_keys(fact if key in fact.columns else rows, key)
@@ -128,9 +156,19 @@ def require_unique(rows: DataFrame, keys: Sequence[str], what: str) -> DataFrame
     )
 
 
-def validated_join(left: DataFrame, right: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
-    """A left join that fails, rather than multiplying rows, if ``right`` repeats a key."""
-    return left.join(require_unique(right, keys, what), list(keys), "left")
+def validated_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], what: str, *, null_safe: bool = False
+) -> DataFrame:
+    """A left join that fails, rather than multiplying rows, if ``right`` repeats a key.
+
+    With ``null_safe``, a null in a key matches a null on the other side.
+    """
+    unique = require_unique(right, keys, what)
+    if not null_safe:
+        return left.join(unique, list(keys), "left")
+    # Structs are equal when their fields are, nulls included.
+    left, unique = (side.withColumn("_key", F.struct(*keys)) for side in (left, unique))
+    return left.join(unique.drop(*keys), "_key", "left").drop("_key")
 
 
 def spine_fill(spine: DataFrame, cells: DataFrame, measures: Sequence[str]) -> DataFrame:

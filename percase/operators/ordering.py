@@ -31,11 +31,18 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows, Spark applies the limit in every
-    map task, so a hot group never reaches one task whole.
+    A hot group never reaches one task whole. Spark applies a small limit in every map task. For a
+    larger one, each input partition's share of a group is cut down first.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return rows.withColumn(rank, position).where(F.col(rank) <= limit)
+
+    def first(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
+        return candidates.withColumn(rank, position).where(F.col(rank) <= limit)
+
+    if limit >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shares = rows.withColumn("_share", F.spark_partition_id())
+        rows = first(shares, [*keys, "_share"]).drop("_share")
+    return first(rows, keys)
 
 
 def head_tail(rows: DataFrame, order_by: Sequence[str], head: int, tail: int) -> DataFrame:

@@ -39,6 +39,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and (estimated_bytes(rows) <= limit or measured_bytes(rows) <= limit)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Stored rows, marked for a broadcast if they fit one."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def _in_bytes(size: str) -> int:
     """A size as Spark's settings spell it: ``10485760``, ``10m``, ``10MB`` or ``-1``."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,12 @@ def fiscal_weeks(tables: Tables) -> DataFrame:
     return first_days.select(YEAR, WEEK, "acc_week_number").distinct()
 
 
+def calendar_span(tables: Tables) -> tuple[date, date]:
+    """The first and the last week that any sale line can belong to."""
+    first, last = tables["dim_time"].agg(F.min(WEEK), F.max(WEEK)).head()
+    return first or date.max, last or date.min
+
+
 def days(tables: Tables, *columns: str, where: Column | None = None) -> Dimension:
     """The calendar, adding ``columns`` to the lines of the days that pass ``where``."""
     calendar = tables["dim_time"] if where is None else tables["dim_time"].where(where)
@@ -74,7 +81,7 @@ def is_closed_week(config: ReportConfig) -> Column:
 def main_sites(tables: Tables, config: ReportConfig) -> Dimension:
     """The warehouse keys whose code is exactly that of a main site."""
     sites = tables["dim_warehouses"].where(F.col(SITE).isin(*config.sites))
-    return Dimension(sites.select("warehouse_key", SITE), "warehouse_key")
+    return Dimension(sites.select("warehouse_key", SITE), "warehouse_key", few_values=True)
 
 
 def network_sites(tables: Tables) -> Dimension:
@@ -113,16 +120,20 @@ def reported_amounts(
     return sale_amounts(tables["fact_sales"], dimensions, *details)
 
 
+def network_dimensions(tables: Tables, period: str = WEEK) -> list[Dimension]:
+    """All days, adding the calendar column ``period``, and all sites."""
+    return [days(tables, period), network_sites(tables)]
+
+
 def network_amounts(tables: Tables, *details: Column | str, period: str = WEEK) -> DataFrame:
     """The amounts of all weeks, sites and customers, dated by the calendar column ``period``."""
-    dimensions = [days(tables, period), network_sites(tables)]
-    return sale_amounts(tables["fact_sales"], dimensions, *details)
+    return sale_amounts(tables["fact_sales"], network_dimensions(tables, period), *details)
 
 
 def network_lines(tables: Tables) -> DataFrame:
     """The lines behind :func:`network_amounts`, one by one, with their week and site."""
     lines = with_finite_measures(tables["fact_sales"])
-    return star_join(lines, [days(tables, WEEK), network_sites(tables)])
+    return star_join(lines, network_dimensions(tables))
 
 
 def network_week_sums(tables: Tables) -> DataFrame:
