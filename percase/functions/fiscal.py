@@ -21,6 +21,12 @@ def year_window(year: int, starts: YearStarts) -> tuple[date, date]:
     return starts[year], starts.get(year + 1, starts[year] + timedelta(days=366))
 
 
+def years_span(starts: YearStarts) -> tuple[date, date]:
+    """The first day of the first year, and the last day of the last."""
+    ends = [year_window(year, starts)[1] - timedelta(days=1) for year in starts]
+    return min(starts.values(), default=date.max), max(ends, default=date.min)
+
+
 def fiscal_year(day: Column | str, starts: YearStarts) -> Column:
     """The fiscal year that holds the day; null if none does."""
     day = as_column(day)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from percase.columns import SITE, WEEK
 from percase.functions.arrays import record
 from percase.functions.dates import period_horizon
 from percase.functions.text import named
+from percase.operators.sizing import broadcast_if_small
+from percase.storage.folders import checkpoint
+
+# A first and a last day, both included.
+Span = tuple[date, date]
 
 
 def pivot_sites(cells: DataFrame, measure: str, columns: Mapping[str, str]) -> DataFrame:
@@ -40,28 +46,41 @@ def unpivot_sites(
     return wide.select(WEEK, F.inline(listed))
 
 
-def validity_intervals(rows: DataFrame) -> DataFrame:
+def validity_intervals(rows: DataFrame, within: Span | None = None) -> DataFrame:
     """Each distinct ``valid_from`` with its ``valid_to``: the next one, or the period horizon.
 
-    There is at most one row per day, however many rows go in.
+    Only the periods that reach into the span are given. However many rows go in, there is at most
+    one for each of its days and one that starts before it.
     """
-    anchors = F.col("anchors")
+    start, anchors, (first, last) = F.col("valid_from"), F.col("anchors"), _ends(within)
     intervals = F.transform(
         anchors,
         lambda anchor, i: record(
             valid_from=anchor, valid_to=F.coalesce(F.get(anchors, i + 1), period_horizon(anchor))
         ),
     )
-    listed = rows.agg(F.sort_array(F.collect_set("valid_from")).alias("anchors"))
-    return listed.select(F.inline(intervals))
+    inside = F.collect_set(F.when(start.between(first, last), start))
+    nearest = F.array(F.max(F.when(start < first, start)), F.min(F.when(start > last, start)))
+    listed = rows.agg(F.sort_array(F.concat(inside, F.array_compact(nearest))).alias("anchors"))
+    return listed.select(F.inline(intervals)).where((start <= last) & (F.col("valid_to") > first))
 
 
-def expand_periods_to_weeks(rows: DataFrame) -> DataFrame:
+def expand_periods_to_weeks(rows: DataFrame, within: Span | None = None) -> DataFrame:
     """Repeat each row every seventh day from its ``valid_from`` until its period ends.
 
     Periods are shared by all rows: one ends where any row starts the next, so a site that is absent
-    from a period has no rows in it. ``rows`` is read twice and should be stored or cheap.
+    from a period has no rows in it. Weeks outside the span are never made, so a mistyped year costs
+    nothing there. ``rows`` is read twice and should be stored or cheap.
     """
-    weeks = F.sequence("valid_from", F.date_sub("valid_to", 1), F.expr("INTERVAL 7 DAYS"))
-    periods = rows.join(F.broadcast(validity_intervals(rows)), "valid_from")
-    return periods.withColumn(WEEK, F.explode(weeks))
+    first, last = _ends(within)
+    skipped = F.greatest(F.ceil(F.datediff(first, "valid_from") / 7), F.lit(0)).cast("int")
+    start, end = F.date_add("valid_from", 7 * skipped), F.least(F.date_sub("valid_to", 1), last)
+    weeks = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 7 DAYS")))
+    intervals = validity_intervals(rows, within)
+    # A span bounds the number of periods. Without one, they are as many as people type.
+    periods = F.broadcast(intervals) if within else broadcast_if_small(checkpoint(intervals))
+    return rows.join(periods, "valid_from").withColumn(WEEK, F.explode(weeks))
+
+
+def _ends(span: Span | None) -> list[Column]:
+    return [F.lit(str(day)).cast("date") for day in span or ("-99999-01-01", "+99999-01-01")]

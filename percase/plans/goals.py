@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from percase.columns import GOALS, SITE, SITE_WEEK, doubles
 from percase.functions.dates import parse_date
 from percase.functions.text import strip
 from percase.operators.ordering import latest_per_key
-from percase.operators.reshape import expand_periods_to_weeks
+from percase.operators.reshape import Span, expand_periods_to_weeks
 from percase.sources import goal_files
 from percase.sources.parsed_files import FILE_ORDER, entries_of, set_aside_rejected
 from percase.sources.tables import Source, Tables
@@ -61,15 +63,20 @@ def weekly_goals(spark: SparkSession, source: Source) -> DataFrame:
     return goal_schedule(period_goals(Tables.of(spark, source)))
 
 
-def period_goals(tables: Tables, *, strict_periods: bool = False) -> DataFrame:
-    """The rows of :func:`goals_load`, checkpointed because a schedule reads them twice."""
+def period_goals(
+    tables: Tables, sites: Sequence[str] = (), *, strict_periods: bool = False
+) -> DataFrame:
+    """The rows of :func:`goals_load`, checkpointed because a schedule reads them twice.
+
+    Given ``sites``, all others shrink to one row per period, without a site, which marks its start.
+    """
     parsed = goal_files.parse_goal_files(tables["labor_documents"], strict_periods=strict_periods)
-    return checkpoint(_latest_goals(parsed))
+    return checkpoint(_latest_goals(parsed, sites))
 
 
-def goal_schedule(goals: DataFrame) -> DataFrame:
-    """Spread the dated period goals over their weeks. Whole-year goals stay out."""
-    weeks = expand_periods_to_weeks(dated_goals(goals))
+def goal_schedule(goals: DataFrame, within: Span | None = None) -> DataFrame:
+    """Spread the dated period goals over their weeks, or those within a span. Years stay out."""
+    weeks = expand_periods_to_weeks(dated_goals(goals), within)
     return weeks.select(*SITE_WEEK, "valid_from", "valid_to", *GOALS)
 
 
@@ -79,10 +86,13 @@ def dated_goals(goals: DataFrame) -> DataFrame:
     return dated.withColumn("valid_from", F.col("period_label").try_cast("date"))
 
 
-def _latest_entries(parsed: DataFrame) -> DataFrame:
-    return latest_per_key(entries_of(parsed, *FILE_ORDER), GOAL_KEY, FILE_ORDER)
+def _latest_entries(parsed: DataFrame, sites: Sequence[str] = ()) -> DataFrame:
+    entries = entries_of(parsed, *FILE_ORDER)
+    if sites:
+        entries = entries.withColumn(SITE, F.when(F.col(SITE).isin(*sites), F.col(SITE)))
+    return latest_per_key(entries, GOAL_KEY, FILE_ORDER)
 
 
-def _latest_goals(parsed: DataFrame) -> DataFrame:
-    goals = goal_files.with_goal_columns(_latest_entries(parsed))
+def _latest_goals(parsed: DataFrame, sites: Sequence[str] = ()) -> DataFrame:
+    goals = goal_files.with_goal_columns(_latest_entries(parsed, sites))
     return goals.select(*GOAL_KEY, *GOALS, "file_id")

@@ -124,11 +124,11 @@ def kpis_totals_first(
     payroll, goals, _ = side_by_side(
         spark,
         lambda: checkpoint(latest_payroll(tables)),
-        partial(period_goals, tables, strict_periods=strict_periods),
+        partial(period_goals, tables, [*config.sites, TOTAL], strict_periods=strict_periods),
         partial(sales_grid_extract, spark, tables, folder, config),
     )
     grid = read_csv(folder / GRID_FILE, GRID_SCHEMA).withColumn(SITE, normalize_code(SITE))
-    schedule = goal_schedule(goals).where(F.col(SITE).isin(*config.sites, TOTAL))
+    schedule = goal_schedule(goals, (config.first_week, config.last_closed_week))
     kpis = validated_join(
         totals_first_kpis(grid, payroll, config),
         round_measures(schedule.select(*SITE_WEEK, *GOALS), KPI_PLACES),
