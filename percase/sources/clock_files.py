@@ -16,8 +16,9 @@ from percase.functions.csv_text import split_cells, split_records
 from percase.functions.dates import parse_date
 from percase.functions.numbers import parse_decimal
 from percase.functions.text import normalize_code, strip
-from percase.operators.ordering import top_per_group
+from percase.operators.sizing import broadcast_if_small
 from percase.sources.parsed_files import built_once, parse_each, verdict
+from percase.storage.folders import checkpoint
 
 TIMECARD = "timecard"
 DAILY_PAY = "daily_pay"
@@ -53,9 +54,13 @@ def fingerprint() -> Column:
 
 
 def without_resent(exports: DataFrame) -> DataFrame:
-    """Of the files that share an added :func:`fingerprint`, the one with the lowest ``file_id``."""
-    copies = exports.select("*", fingerprint())
-    return top_per_group(copies, ["fingerprint"], ["file_id"], 1, "copy_no").drop("copy_no")
+    """Of the files that share a :func:`fingerprint`, the one with the lowest ``file_id``.
+
+    Only fingerprints and ids are shuffled, unless the copies are too many to broadcast their ids.
+    """
+    firsts = exports.groupBy(fingerprint()).agg(F.min("file_id").alias("file_id"))
+    resent = checkpoint(exports.select("file_id").join(firsts, "file_id", "left_anti"))
+    return exports.join(broadcast_if_small(resent), "file_id", "left_anti")
 
 
 @built_once
