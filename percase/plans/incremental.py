@@ -1,14 +1,13 @@
 """Keeping stored tables current by merging batches into them, instead of recomputing them.
 
-The jobs split their input into batches at the ``cutoffs`` and merge those that the table in
-``output`` has not had yet, so running one again, or after a stop, is always safe. Once all those
-batches are in, each further run merges whatever has arrived since as one more batch. Arrival is
-told by ``loaded_at`` or ``saved_at``; for input that turns up out of that order, use the streams.
+Input is tracked by file. The first run splits what is there into batches at the ``cutoffs``. Each
+later run merges the files that have landed since as one more batch, whatever times their rows
+carry, and opens no other file. Running a job again, or after a stop, is always safe.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -21,13 +20,15 @@ from percase.operators.ordering import latest_per_key
 from percase.plans.goals import GOAL_KEY, GOALS_SCHEMA, REJECTED_GOALS, goal_schedule
 from percase.plans.payroll import PAYROLL_SCHEMA, REJECTED_PAYROLL
 from percase.plans.star import AMOUNTS, network_amounts
+from percase.sources.deliveries import Deliveries
 from percase.sources.goal_files import parse_goal_files, with_goal_columns
 from percase.sources.parsed_files import FILE_ORDER, entries_of, set_aside_rejected
 from percase.sources.payroll_files import parse_payroll_files
 from percase.sources.tables import Source, Tables
-from percase.storage.folders import Output, output_folder, save_table
+from percase.storage.folders import Output, checkpoint, output_folder, save_table
 from percase.storage.versioned import VersionedTable, batch_folder, by_quarter
 
+DELIVERIES = "deliveries"
 BATCH_SPAN = "first_batch int, last_batch int"
 SUMS_SCHEMA = "week_start date, warehouse string, line_count bigint, sales double, cases double"
 SCHEDULE_SCHEMA = (
@@ -36,11 +37,11 @@ SCHEDULE_SCHEMA = (
 
 
 class Batch(NamedTuple):
-    """Input rows to merge. The next batch starts at the instant ``end``, in ISO notation."""
+    """Rows to merge, and the bookmark that the table must commit with them."""
 
     number: int
     rows: DataFrame
-    end: str
+    bookmark: dict
 
 
 def weekly_sales_incremental(
@@ -52,7 +53,8 @@ def weekly_sales_incremental(
 ) -> DataFrame:
     """Weekly sums per site, kept current from newly loaded lines only.
 
-    A late line increases its week however old that is. Maintains the ``site_week_sums`` table.
+    A late line increases its week however old that is. New lines must come in new files; one that
+    has changed since it was merged fails the job. Maintains the ``site_week_sums`` table.
     """
     tables, folder = Tables.of(spark, source), output_folder(spark, output) / "site_week_sums"
     table = VersionedTable(folder, f"{SUMS_SCHEMA}, {BATCH_SPAN}", by_quarter(WEEK))
@@ -61,9 +63,13 @@ def weekly_sales_incremental(
         span = [total.alias(name) for name, total in _batch_span().items()]
         return rows.groupBy(SITE_WEEK).agg(*sums_or_zero(*AMOUNTS), *span)
 
-    for batch in pending_batches(tables["fact_sales"], "loaded_at", cutoffs, table):
-        amounts = network_amounts(tables.replacing(fact_sales=batch.rows))
-        table.merge(batch.number, _in_batch(amounts, batch.number), combine, batch.end)
+    def sum_once(lines: DataFrame, cuts: Sequence[str]) -> DataFrame:
+        amounts = network_amounts(tables.replacing(fact_sales=lines), _stretch("loaded_at", cuts))
+        return checkpoint(amounts.groupBy(*SITE_WEEK, "stretch").agg(*sums_or_zero(*AMOUNTS)))
+
+    deliveries = Deliveries(folder / DELIVERIES, tables, "fact_sales")
+    for batch in pending_batches(deliveries, cutoffs, table, sum_once):
+        table.merge(batch.number, _in_batch(batch.rows, batch.number), combine, batch.bookmark)
     return table.read().withColumn("sales", round_even("sales", 2))
 
 
@@ -86,12 +92,11 @@ def payroll_history_upsert(
     def combine(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, SITE_WEEK, FILE_ORDER, **_batch_span())
 
-    documents = Tables.of(spark, source)["labor_documents"]
-    for batch in pending_batches(documents, "saved_at", cutoffs, table):
+    for batch in _pending_documents(Tables.of(spark, source), cutoffs, table):
         quarantine = batch_folder(folder / REJECTED_PAYROLL, batch.number)
         parsed = set_aside_rejected(parse_payroll_files(batch.rows), quarantine)
         entries = _in_batch(entries_of(parsed, *FILE_ORDER), batch.number)
-        table.merge(batch.number, entries, combine, batch.end)
+        table.merge(batch.number, entries, combine, batch.bookmark)
     return table.read().drop("saved_at")
 
 
@@ -112,29 +117,28 @@ def goal_schedule_upsert(
     folder = output_folder(spark, output) / "goal_schedule"
     periods = VersionedTable(folder / "periods", f"{GOALS_SCHEMA}, saved_at timestamp_ntz")
     schedule = VersionedTable(folder / "weeks", SCHEDULE_SCHEMA)
-    goal_files = Tables.of(spark, source)["labor_documents"].where(F.col("file_kind") == "goals")
 
-    revision = None
+    before = schedule.read()
     # The schedule commits last, so a batch that it has had is complete.
-    for batch in pending_batches(goal_files, "saved_at", [revised_from], schedule):
+    for batch in _pending_documents(Tables.of(spark, source), [revised_from], schedule):
         quarantine = batch_folder(folder / REJECTED_GOALS, batch.number)
         parsed = set_aside_rejected(parse_goal_files(batch.rows), quarantine)
+        # A repeated batch may have gained files, and merging an entry twice does no harm.
         periods.merge(
-            batch.number,
+            len(periods.applied_batches) + 1,
             with_goal_columns(entries_of(parsed, *FILE_ORDER)),
             lambda rows: latest_per_key(rows, GOAL_KEY, FILE_ORDER),
-            batch.end,
         )
         changes = save_table(
             schedule_changes(schedule.read(), goal_schedule(periods.read())),
             batch_folder(folder / "changes", batch.number),
         )
         remaining = changes.where(F.col("change_kind") != "delete")
-        schedule.replace(batch.number, remaining, periods.bookmark)
-        revision = changes if batch.number > 1 else None
+        schedule.replace(batch.number, remaining, batch.bookmark)
+        if batch.number == 1:
+            before = schedule.read()
 
-    if revision is None:
-        revision = schedule_changes(schedule.read(), schedule.read())
+    revision = schedule_changes(before, schedule.read())
     return revision.select(*SITE_WEEK, "change_kind", *GOALS, "previous_raw_goal")
 
 
@@ -155,29 +159,50 @@ def schedule_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def pending_batches(
-    rows: DataFrame, arrived_at: str, cutoffs: Sequence[date], table: VersionedTable
+    deliveries: Deliveries,
+    cutoffs: Sequence[date],
+    table: VersionedTable,
+    prepare: Callable[[DataFrame, Sequence[str]], DataFrame],
+    *,
+    revisable: bool = False,
 ) -> Iterator[Batch]:
-    """The batches that ``table`` still lacks: one up to each cutoff, then one for any later rows.
+    """The batches that ``table`` lacks: the rest of a stopped run's, then one of the new files.
 
-    The caller must merge each batch, with its end as the bookmark, before taking the next. A row
-    must not turn up later with an earlier time than one that has been merged.
+    ``prepare`` gets a delivery's rows and cutoffs, and gives the rows to merge with the ``stretch``
+    that each falls into. The caller must merge each batch before taking the next.
     """
-    arrival = F.col(arrived_at)
-
-    def instant(text: str) -> Column:
-        return F.lit(text).cast("timestamp_ntz")
-
-    def unmerged() -> DataFrame:
-        return rows if table.bookmark is None else rows.where(arrival >= instant(table.bookmark))
-
-    just_after_last = (F.max(arrival) + F.expr("INTERVAL 1 MICROSECOND")).cast("string")
-    last_end = unmerged().agg(just_after_last).head()[0]
-    if last_end is None:
-        return
-    # A cutoff after the last arrival must not move the bookmark past rows that are yet to come.
-    passed = {it for it in map(date.isoformat, cutoffs) if (table.bookmark or "") < it < last_end}
-    for end in [*sorted(passed), last_end]:
-        yield Batch(len(table.applied_batches) + 1, unmerged().where(arrival < instant(end)), end)
+
+    def batches(delivery: int, cuts: list[str], merged: int) -> Iterator[Batch]:
+        stretches = range(merged, len(cuts) + 1)
+        rows = prepare(deliveries.rows(delivery), cuts) if stretches else None
+        for stretch in stretches:
+            bookmark = {"delivery": delivery, "cuts": cuts, "merged": stretch + 1}
+            own = rows.where(F.col("stretch") == stretch).drop("stretch")
+            yield Batch(len(table.applied_batches) + 1, own, bookmark)
+
+    delivery, cuts = 1, sorted(map(date.isoformat, cutoffs))
+    if table.bookmark:
+        yield from batches(**table.bookmark)
+        delivery, cuts = table.bookmark["delivery"] + 1, []
+    if deliveries.record(delivery, revisable=revisable):
+        yield from batches(delivery, cuts, 0)
+
+
+def _pending_documents(
+    tables: Tables, cutoffs: Sequence[date], table: VersionedTable
+) -> Iterator[Batch]:
+    """Batches of payroll and goal files. The latest entry wins, so a file may come again."""
+
+    def prepare(documents: DataFrame, cuts: Sequence[str]) -> DataFrame:
+        return documents.withColumn("stretch", _stretch("saved_at", cuts))
+
+    deliveries = Deliveries(table.folder / DELIVERIES, tables, "labor_documents")
+    return pending_batches(deliveries, cutoffs, table, prepare, revisable=True)
+
+
+def _stretch(arrived_at: str, cuts: Sequence[str]) -> Column:
+    passed = [(F.col(arrived_at) >= F.lit(cut).cast("timestamp_ntz")).cast("int") for cut in cuts]
+    return F.zeroifnull(sum(passed, F.lit(0))).alias("stretch")
 
 
 def _in_batch(rows: DataFrame, number: int) -> DataFrame:

@@ -41,6 +41,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
-import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ RETAINED_COMMITS = 10
 
 _SEGMENT = "segment"
 _LOG = "_commits"
-_COMMIT_NAME = re.compile(r"\d+-batch-(\d+)\.json")
 
 
 def by_quarter(day: str) -> Column:
@@ -37,8 +37,8 @@ def batch_folder(table: Location, batch: int) -> Location:
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the :class:`VersionedTable` in a folder, for those who only read it."""
     folder = Location(spark, path)
-    batches, last = _read_log(folder)
-    if not batches:
+    last = _last_commit(folder)
+    if not last:
         raise FileNotFoundError(f"nothing has been committed to {folder.path}")
     return VersionedTable(folder, last["schema"]).read()
 
@@ -47,7 +47,7 @@ class VersionedTable:
     """A stored table that stays readable while a batch is merged into it.
 
     A merge writes new Parquet files and then publishes one small commit file, which names the
-    batch and the folder that now holds each segment. A stop before that leaves the previous
+    batches so far and the folder that holds each segment. A stop before that leaves the previous
     version in force, and a batch that has a commit is skipped. Of a large table, only the
     segments that a batch touches are read and rewritten. There must be one writer at a time. It
     removes the superseded versions that it wrote itself, but not those of earlier runs.
@@ -59,15 +59,16 @@ class VersionedTable:
 
     Attributes:
         applied_batches: The batches that have been committed.
-        bookmark: What the last batch noted about how far the input has been read.
+        bookmark: What the last batch noted about how far the input has been read; any JSON value.
     """
 
     def __init__(self, folder: Location, schema: str, segment: Column | None = None) -> None:
         self.folder = folder
         self._schema = StructType.fromDDL(schema)
         self._segment = F.lit(0) if segment is None else segment
-        self.applied_batches, last = _read_log(folder)
-        self.bookmark: str | None = last.get("bookmark")
+        last = _last_commit(folder)
+        self.applied_batches = {batch for run in last.get("batches", []) for batch in range(*run)}
+        self.bookmark = last.get("bookmark")
         self._segments: dict[str, str] = last.get("segments", {})
         # For each version written by this object, the number of the last commit that used it.
         self._own_versions: dict[str, int] = {}
@@ -81,7 +82,7 @@ class VersionedTable:
         batch: int,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
-        bookmark: str | None = None,
+        bookmark: Any = None,
     ) -> None:
         """Fold a batch into the table, unless it has been applied.
 
@@ -103,7 +104,7 @@ class VersionedTable:
         finally:
             changes.unpersist()
 
-    def replace(self, batch: int, rows: DataFrame, bookmark: str | None = None) -> None:
+    def replace(self, batch: int, rows: DataFrame, bookmark: Any = None) -> None:
         """Make ``rows`` the whole table, unless the batch has been applied."""
         if batch not in self.applied_batches:
             self._commit(batch, self._write(rows), bookmark)
@@ -122,17 +123,23 @@ class VersionedTable:
         self._own_versions[version] = len(self.applied_batches)
         target = self.folder / version
         segmented = rows.select(*self._schema.names, self._segment.alias(_SEGMENT))
-        segmented.write.partitionBy(_SEGMENT).parquet(target.path)
+        # Otherwise every task would write a file to every segment. A large segment is still split.
+        segmented.hint("rebalance", _SEGMENT).write.partitionBy(_SEGMENT).parquet(target.path)
         return {
             name.removeprefix(f"{_SEGMENT}="): f"{version}/{name}"
             for name in target.names()
             if name.startswith(f"{_SEGMENT}=")
         }
 
-    def _commit(self, batch: int, segments: dict[str, str], bookmark: str | None) -> None:
+    def _commit(self, batch: int, segments: dict[str, str], bookmark: Any) -> None:
         number = len(self.applied_batches)
-        commit = {"schema": self._schema.toDDL(), "bookmark": bookmark, "segments": segments}
-        (self.folder / _LOG).publish(f"{number:08d}-batch-{batch}.json", json.dumps(commit))
+        commit = {
+            "schema": self._schema.toDDL(),
+            "batches": _runs(self.applied_batches | {batch}),
+            "bookmark": bookmark,
+            "segments": segments,
+        }
+        (self.folder / _LOG).publish(_commit_name(number), json.dumps(commit))
         self.applied_batches.add(batch)
         self.bookmark, self._segments = bookmark, segments
 
@@ -145,9 +152,30 @@ class VersionedTable:
                 del self._own_versions[version]
 
 
-def _read_log(folder: Location) -> tuple[set[int], dict]:
-    """The committed batches, and what the last commit says."""
+def _runs(numbers: set[int]) -> list[tuple[int, int]]:
+    """The start and end of each run of consecutive numbers, the end excluded."""
+    starts = sorted(number for number in numbers if number - 1 not in numbers)
+    ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
+    return list(zip(starts, ends, strict=True))
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:08d}.json"
+
+
+def _last_commit(folder: Location) -> dict:
+    """What the last commit says. Commits are numbered without gaps, so bisection finds it."""
     log = folder / _LOG
-    commits = [match for match in map(_COMMIT_NAME.fullmatch, log.names()) if match]
-    last = json.loads((log / commits[-1].string).read_text()) if commits else {}
-    return {int(commit[1]) for commit in commits}, last
+
+    def is_missing(number: int) -> bool:
+        return not (log / _commit_name(number)).exists()
+
+    if is_missing(0):
+        if any(name.endswith(".json") for name in log.names()):
+            raise ValueError(f"{log.path} lacks its first commit; rebuild in a new folder")
+        return {}
+    bound = 1
+    while not is_missing(bound):
+        bound *= 2
+    count = bisect_left(range(bound), True, bound // 2, key=is_missing)
+    return json.loads((log / _commit_name(count - 1)).read_text())

@@ -1,6 +1,6 @@
 """Structured Streaming jobs, each of which keeps a stored table current.
 
-A line may be months late and must still count, so most of these results cannot sit behind a
+A line may be months late and must still count, so none of these results can sit behind a
 watermark. Their state is the stored table itself: each micro-batch is reduced with the same plans
 as the batch jobs and merged into the segments it touches. The table records the batch in the same
 commit, so a restart neither loses nor repeats input.

@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from percase.columns import RAW_GOAL, SITE_WEEK, WEEK
 from percase.functions.numbers import ratio, round_even, sum_or_zero, sums_or_zero
 from percase.operators.goals import goal_status
+from percase.operators.joins import resolved
 from percase.operators.kpi import KPI_PLACES
 from percase.operators.layout import round_measures
 from percase.operators.ordering import latest_per_key
+from percase.operators.sizing import broadcast_if_small
+from percase.plans import star
 from percase.plans.goals import goal_schedule, period_goals
 from percase.plans.payroll import PAYROLL_SCHEMA, REJECTED_PAYROLL
-from percase.plans.star import network_amounts
 from percase.plans.time_clock import REJECTED_EXPORTS, weekly_clock_entries
 from percase.session import side_by_side
-from percase.sources.clock_files import fingerprint, parse_clock_files, without_resent
+from percase.sources.clock_files import fingerprint, parse_clock_files
 from percase.sources.parsed_files import FILE_ORDER, entries_of, set_aside_rejected
 from percase.sources.payroll_files import parse_payroll_files
 from percase.sources.tables import Source, Tables
-from percase.storage.folders import Output, load_table, save_table
+from percase.storage.folders import Output, checkpoint, save_table
+from percase.storage.ledger import Ledger
 from percase.storage.versioned import VersionedTable, batch_folder, by_quarter
 from percase.streaming.run import REPLAY, Feed, StreamRun
 
@@ -69,7 +72,7 @@ def stream_clock_payroll(
         "total_hours double, total_pay double",
         by_quarter(WEEK),
     )
-    ledger = run.folder / "seen_files"
+    seen = Ledger(run.folder / "seen_files", F.hash("fingerprint"))
 
     def combine(rows: DataFrame) -> DataFrame:
         amounts = sums_or_zero("file_count", "entry_count", "total_hours", "total_pay")
@@ -77,14 +80,16 @@ def stream_clock_payroll(
 
     def apply_batch(tables: Tables, number: int) -> None:
         arrived = tables["time_exports"]
-        save_table(arrived.select(fingerprint()), batch_folder(ledger, number))
-        seen = load_table(ledger, "fingerprint string, batch bigint").where(F.col("batch") < number)
-        new_files = without_resent(arrived).join(seen, "fingerprint", "left_anti")
+        firsts = checkpoint(arrived.groupBy(fingerprint()).agg(F.min("file_id").alias("file_id")))
+        unseen = firsts.join(seen.first_sightings(number, firsts.drop("file_id")), "fingerprint")
+        new_ids = broadcast_if_small(checkpoint(unseen.select("file_id")))
+        new_files = arrived.join(new_ids, "file_id", "left_semi")
         quarantine = batch_folder(run.folder / REJECTED_EXPORTS, number)
         parsed = set_aside_rejected(parse_clock_files(new_files), quarantine)
         file_weeks = (
             weekly_clock_entries(parsed)
             .dropna(subset=SITE_WEEK)
+            .distinct()
             .groupBy(*SITE_WEEK, "file_id")
             .agg(
                 F.lit(1).alias("file_count"),
@@ -122,7 +127,9 @@ def stream_goal_status(
         lambda: run.open("fact_sales"),
         lambda: run.open("labor_documents"),
     )
-    schedule = save_table(goal_schedule(goals).select(*SITE_WEEK, RAW_GOAL), run.folder / "goals")
+    weekly = goal_schedule(goals, star.calendar_span(run.tables))
+    schedule = save_table(weekly.select(*SITE_WEEK, RAW_GOAL), run.folder / "goals")
+    dimensions = resolved(star.network_dimensions(run.tables))
 
     def combine(rows: DataFrame) -> DataFrame:
         # A row from sales has no file and so sorts before every payroll entry.
@@ -142,8 +149,8 @@ def stream_goal_status(
 
     def apply_batch(tables: Tables, number: int) -> None:
         entries = entries_of(parse_payroll_files(tables["labor_documents"]), *FILE_ORDER)
-        changes = network_amounts(tables).unionByName(entries, allowMissingColumns=True)
-        table.merge(number, changes, combine)
+        amounts = star.sale_amounts(tables["fact_sales"], dimensions)
+        table.merge(number, amounts.unionByName(entries, allowMissingColumns=True), combine)
 
     needed = lines.select("time_key", "warehouse_key", "net_sales", "shipped_cases")
     run.consume(apply_batch, fact_sales=needed, labor_documents=documents)

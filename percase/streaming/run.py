@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-import logging
 import math
-import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from percase.operators.sizing import file_count
-from percase.session import session_setting
+from percase.operators.sizing import estimated_bytes, file_count
+from percase.sources.deliveries import Deliveries
 from percase.sources.tables import SCHEMAS, Source, Tables
 from percase.storage.folders import Location, Output, output_folder, replace_output
 
-_LOG = logging.getLogger(__name__)
-_COPIED = "_copied"
-_BATCHES_WITHOUT_INPUT = "spark.sql.streaming.noDataMicroBatches.enabled"
-_STARTING = threading.Lock()
+# A micro-batch takes whole files. A table of up to this size is cut into pieces if it has too few.
+CUT_UP_TO_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -30,11 +25,11 @@ class Feed:
 
     Attributes:
         inbox: A folder in which new Parquet files land, under ``<table>.parquet/``. Without one,
-            the job replays the source table as it stands.
-        files_per_batch: The most files that one micro-batch takes from an inbox.
+            the job replays the source table, and a later run takes the files added to it.
+        files_per_batch: The most files that one micro-batch takes.
         interval: Keep running and look for files this often, for example ``"1 minute"``. Without
             one, the job stops when it has caught up.
-        replay_batches: Into how many micro-batches a replay is cut.
+        replay_batches: Into how many micro-batches a replay is cut, or more if it is large.
     """
 
     inbox: str | None = None
@@ -62,49 +57,40 @@ class StreamRun:
         self._feed = feed
 
     def open(self, name: str) -> DataFrame:
-        """A source table as a stream whose batches come in no particular order.
-
-        A replay reads the table's own files. Only a table with too few of them is copied first.
-        """
+        """A source table as a stream whose batches come in no particular order."""
         feed = self._feed
         if feed.inbox:
             return self._read(name, f"{feed.inbox}/{name}.parquet", feed.files_per_batch)
-        rows, path = self.tables[name], self.tables.path(name)
-        files = file_count(rows) if path else 0
-        pieces = self.folder / "replay" / name
-        # A replay that began with a copy must stay with it, or it would see every row again.
-        if files < 2 * feed.replay_batches or pieces.exists():
-            if not _is_copied(pieces):
-                _copy(rows, pieces, 1 + rows.count() // (2 * feed.replay_batches))
-            path, files = pieces.path, sum(it.endswith(".parquet") for it in pieces.names())
-        return self._read(name, path, math.ceil(files / feed.replay_batches))
-
-    def open_in_order(self, name: str, arrived_at: str) -> Iterator[DataFrame]:
-        """A source table as a stream that never goes back in ``arrived_at``.
-
-        Consume each stream before taking the next: a replay delivers one stretch of time after the
-        other, because files that lie ready together may be read in any order.
+        path, new_files = self._replay(name)
+        per_batch = math.ceil(new_files / feed.replay_batches) or feed.files_per_batch
+        return self._read(name, path, min(per_batch, feed.files_per_batch))
+
+    def _replay(self, name: str) -> tuple[str, int]:
+        """Where a replay reads a table, and how many files are new there.
+
+        Every run takes in what has landed since the last. A stored table is read in place. One that
+        is not stored, or was small and in too few files at first, has each delivery copied.
         """
-        if self._feed.inbox:
-            yield self.open(name)
-            return
-        batches, rows = self._feed.replay_batches, self.tables[name]
-        arrival, deliveries = F.col(arrived_at), self.folder / "replay" / name
-        first, last = rows.agg(F.min(arrival.cast("date")), F.max(arrival.cast("date"))).head()
-        cuts = [first + (last - first) * n // batches for n in range(1, batches)] if first else []
-        before = [arrival < F.lit(cut).cast("timestamp_ntz") for cut in cuts]
-        stretches = zip([F.lit(False), *before], [*before, F.lit(True)], strict=True)
-        for number, (too_early, early_enough) in enumerate(stretches):
-            delivery = deliveries / f"delivery-{number}"
-            if not _is_copied(delivery):
-                _copy(rows.where(early_enough & ~too_early), delivery)
-            elif number < len(cuts):
-                continue
-            yield self._read(name, (deliveries / "delivery-*").path, None)
-
-    def consume(
-        self, apply_batch: Callable[[Tables, int], None], mode: str = "append", **streams: DataFrame
-    ) -> None:
+        path, notes = self.tables.path(name), self.folder / "deliveries" / name
+        deliveries = Deliveries(notes / "files", self.tables, name)
+        copies, number = self.folder / "replay" / name, 1
+        while (notes / f"taken-{number}").exists():
+            number += 1
+        files = 0
+        if deliveries.record(number, revisable=not path and name == "labor_documents"):
+            rows, batches = deliveries.rows(number), self._feed.replay_batches
+            files = file_count(rows)
+            too_few = number == 1 and files < batches and estimated_bytes(rows) <= CUT_UP_TO_BYTES
+            if not path or too_few or copies.exists():
+                files = _copy(rows, copies / f"delivery-{number}", batches)
+        if files or number == 1:
+            notes.publish(f"taken-{number}", "")
+        if not path or copies.exists():
+            return (copies / "delivery-*").path, files
+        # A stream accepts a single file only as a pattern.
+        return f"{path[:-1]}[{path[-1]}]" if Location(self.spark, path).is_file() else path, files
+
+    def consume(self, apply_batch: Callable[[Tables, int], None], **streams: DataFrame) -> None:
         """Run the streams, given under their tables' names, as one checkpointed query.
 
         ``apply_batch`` gets the source tables, in which each streamed one holds only the rows of
@@ -122,40 +108,26 @@ class StreamRun:
 
         interval = self._feed.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
+        query = (
             reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-            .writeStream.outputMode(mode)
-            .foreachBatch(split)
+            .writeStream.foreachBatch(split)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
+            .start()
         )
-        self._run(writer)
-
-    def _run(self, writer: DataStreamWriter) -> None:
-        # Old state can just as well be evicted by the next batch that brings input. A query copies
-        # the session's settings as it starts.
-        with _STARTING, session_setting(self.spark, _BATCHES_WITHOUT_INPUT, "false"):
-            query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        states = [state for progress in query.recentProgress for state in progress.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            _LOG.warning("%s: %d rows came from behind the watermark", self.folder.path, dropped)
 
-    def _read(self, name: str, path: str, files_per_batch: int | None) -> DataFrame:
+    def _read(self, name: str, path: str, files_per_batch: int) -> DataFrame:
         # By default Spark overlooks a file that lands with a date over a week before the newest.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
-
-
-def _copy(rows: DataFrame, target: Location, rows_per_file: int = 0) -> None:
-    replace_output(rows.write.format("parquet").options(maxRecordsPerFile=rows_per_file), target)
-    target.publish(_COPIED, "")
+        options = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 
-def _is_copied(target: Location) -> bool:
-    return (target / _COPIED).exists()
+def _copy(rows: DataFrame, target: Location, pieces: int) -> int:
+    """Write the rows as about that many files or more, and return their number."""
+    writer = rows.write.format("parquet").options(maxRecordsPerFile=-(-rows.count() // pieces))
+    replace_output(writer, target)
+    return sum(name.endswith(".parquet") for name in target.names())

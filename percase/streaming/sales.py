@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from percase.columns import SITE, SITE_WEEK, WEEK
 from percase.config import DEFAULT_CONFIG, ReportConfig
 from percase.functions.numbers import finite, round_even, sums, sums_or_zero
-from percase.operators.joins import star_join
+from percase.operators.joins import resolved, star_join
 from percase.plans import star
 from percase.session import side_by_side
 from percase.sources.tables import Source, Tables
-from percase.storage.folders import Output, checkpoint, save_table
+from percase.storage.folders import Output, save_table
+from percase.storage.ledger import Ledger
 from percase.storage.versioned import VersionedTable, batch_folder, by_quarter
 from percase.streaming.run import REPLAY, Feed, StreamRun
 
@@ -38,11 +39,13 @@ def stream_weekly_sales(
         f"week_start date, warehouse string, {_AMOUNT_FIELDS}",
         by_quarter(WEEK),
     )
-    dimensions = [
-        star.days(run.tables, WEEK, where=F.col(WEEK) >= config.first_week),
-        star.main_sites(run.tables, config),
-        star.real_customers(run.tables, config),
-    ]
+    dimensions = resolved(
+        [
+            star.days(run.tables, WEEK, where=F.col(WEEK) >= config.first_week),
+            star.main_sites(run.tables, config),
+            star.real_customers(run.tables, config),
+        ]
+    )
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(SITE_WEEK).agg(*sums(*star.AMOUNTS))
@@ -84,11 +87,12 @@ def stream_late_line_routing(
         "late_lines": is_late.cast("long"),
         "late_cases": F.when(is_late, cases),
     }
+    dimensions = resolved(star.network_dimensions(run.tables))
 
     def apply_batch(tables: Tables, number: int) -> None:
         whole = F.struct("*").alias("line")
         keyed = tables["fact_sales"].select("time_key", "warehouse_key", whole)
-        lines = star_join(keyed, [star.days(tables, WEEK), star.network_sites(tables)])
+        lines = star_join(keyed, dimensions)
         corrections = lines.where(is_late).select("line.*", *SITE_WEEK)
         changes = lines.withColumns(amounts).drop("line")
         side_by_side(
@@ -102,18 +106,13 @@ def stream_late_line_routing(
 
 
 def stream_daily_sales_deduped(
-    spark: SparkSession,
-    source: Source,
-    output: Output = None,
-    feed: Feed = REPLAY,
-    *,
-    remember: str = "2 days",
+    spark: SparkSession, source: Source, output: Output = None, feed: Feed = REPLAY
 ) -> DataFrame:
     """Daily sales per site from a stream that delivers some lines twice, counting each once.
 
-    The stream must not go back in ``loaded_at`` by more than ``remember``; a line that does is
-    taken to be a repeat. Its sale date may be of any age. Maintains
-    ``stream_daily_sales_deduped/table``.
+    Lines may come in any order and however late. Copies share their ``loaded_at``, so a batch is
+    checked only against the stored lines of its own load days. Maintains
+    ``stream_daily_sales_deduped/table``, and ``seen_lines`` beside it.
     """
     run = StreamRun(spark, source, output, "stream_daily_sales_deduped", feed)
     table = VersionedTable(
@@ -121,40 +120,17 @@ def stream_daily_sales_deduped(
         f"cal_date date, warehouse string, {_AMOUNT_FIELDS}",
         by_quarter("cal_date"),
     )
+    seen = Ledger(run.folder / "seen_lines", F.unix_date(F.col("loaded_at").cast("date")))
+    dimensions = resolved(star.network_dimensions(run.tables, "cal_date"))
 
     def apply_batch(tables: Tables, number: int) -> None:
-        # Spark saves its memory of seen lines only as the batch is read, so read it exactly once,
-        # even if the table already has it.
-        keys = ["time_key", "warehouse_key"]
-        new_lines = tables["fact_sales"].select(*keys, *star.line_amounts())
-        summed = checkpoint(new_lines.groupBy(keys).agg(*sums(*star.AMOUNTS)))
-        changes = star_join(summed, [star.days(tables, "cal_date"), star.network_sites(tables)])
+        lines = seen.first_sightings(number, star.with_finite_measures(tables["fact_sales"]))
+        changes = star.sale_amounts(lines, dimensions)
         table.merge(number, changes, _summing(["cal_date", SITE], star.AMOUNTS))
 
-    for lines in run.open_in_order("fact_sales", "loaded_at"):
-        new = first_sightings(star.with_finite_measures(lines), "loaded_at", remember)
-        run.consume(apply_batch, mode="update", fact_sales=new)
+    run.consume(apply_batch, fact_sales=run.open("fact_sales"))
     return table.read().withColumn("sales", round_even("sales", 2))
 
 
-def first_sightings(stream: DataFrame, arrived_at: str, remember: str) -> DataFrame:
-    """Each distinct row of a stream once, for a query in update mode.
-
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges the copies
-    before the shuffle, and a row is new as long as all its copies carry one micro-batch's time. The
-    watermark bounds the state to the rows of the last ``remember`` of arrivals.
-    """
-    # Spark's first watermark is the epoch, which would drop anything older.
-    event_time = F.greatest(F.col(arrived_at).cast("timestamp_ltz"), F.timestamp_seconds(F.lit(1)))
-    return (
-        stream.withColumns({"_event_time": event_time, "_batch_time": F.current_timestamp()})
-        .withWatermark("_event_time", remember)
-        .groupBy("_event_time", *stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .select(stream.columns)
-    )
-
-
 def _summing(keys: Sequence[str], amounts: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.groupBy(*keys).agg(*sums_or_zero(*amounts))

@@ -87,6 +87,18 @@ def write_source(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def add_file(folder: str, table: str, rows: Iterable[tuple]) -> Path:
+    """Let one more file land in a source table. A table that is an empty file becomes a folder."""
+    stored = Path(folder, f"{table}.parquet")
+    if stored.is_file():
+        assert pq.read_metadata(stored).num_rows == 0
+        stored.unlink()
+    stored.mkdir(exist_ok=True)
+    path = stored / f"part {len(list(stored.iterdir()))}.parquet"
+    pq.write_table(arrow_table(SCHEMAS[table], rows), path)
+    return path
+
+
 def stored_lines(folder: str | Path) -> list[str]:
     """The lines of the CSV files in a folder, in the order of the files' names."""
     files = sorted(Path(folder).glob("*.csv"))

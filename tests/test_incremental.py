@@ -1,40 +1,87 @@
 """Running the incremental jobs again: with nothing new, with new input, and after a stop."""
 
+import os
 from datetime import date, datetime
 
 import pytest
 
 from percase.plans import incremental
+from percase.sources.tables import SCHEMAS, Tables
 from percase.storage.versioned import VersionedTable
-from tests.building import document, goal_file, payroll_file, sale, week
+from tests.building import add_file, document, goal_file, payroll_file, sale, week
 from tests.comparing import assert_rows
 
 CUTOFF = date(2025, 2, 1)
 AFTER = datetime(2025, 2, 1)
-JUST_LATER = datetime(2025, 2, 1, microsecond=1)
 
 
-def test_each_run_adds_only_the_lines_loaded_since(spark, source, out):
-    def run(lines):
-        folder = source(fact_sales=lines)
-        return incremental.weekly_sales_incremental(spark, folder, out, cutoffs=[CUTOFF])
+@pytest.fixture
+def merge_sales(spark, source, out):
+    """Let files of lines land, if any, and run the job. Merged files are then made unreadable."""
+    folder = source()
 
+    def run(*files, cutoffs=(CUTOFF,)):
+        paths = [add_file(folder, "fact_sales", lines) for lines in files]
+        rows = incremental.weekly_sales_incremental(spark, folder, out, cutoffs=cutoffs).collect()
+        for path in paths:
+            # Made-up damage that no listing shows: a later run would fail if it opened the file.
+            before = path.stat()
+            path.write_bytes(bytes(before.st_size))
+            os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+        return rows
+
+    return run
+
+
+def test_each_run_adds_only_the_files_that_landed_since(merge_sales):
     lines = [sale(week(0), "JA", 0.004, 1), sale(week(0), "JA", 0.004, 2, loaded=AFTER)]
-    for _ in range(2):
-        assert_rows(run(lines), [(week(0), "JA", 2, 0.01, 3.0, 1, 2)])
-    # Earlier lines are not summed again, so it does not matter that the first has been archived.
-    lines = [lines[1], sale(week(0), "JA", 1, 4, loaded=JUST_LATER)]
-    assert_rows(run(lines), [(week(0), "JA", 3, 1.01, 7.0, 1, 3)])
+    assert merge_sales(lines) == merge_sales() == [(week(0), "JA", 2, 0.01, 3.0, 1, 2)]
+    assert merge_sales([sale(week(0), "JA", 1, 4)]) == [(week(0), "JA", 3, 1.01, 7.0, 1, 3)]
+
+
+def test_a_far_future_a_tied_and_an_older_load_time_lose_nothing(merge_sales):
+    for count, loaded in enumerate([datetime(2099, 1, 1), AFTER, AFTER, datetime(2001, 1, 1)], 1):
+        (row,) = merge_sales([sale(week(0), "JA", 1, 1, loaded=loaded)])
+        assert row.line_count == count
+
+
+def test_a_cutoff_that_has_not_come_yet_loses_nothing(merge_sales):
+    merge_sales([sale(week(0), "JA", 1, 1)], cutoffs=[date(2030, 1, 1)])
+    (row,) = merge_sales([sale(week(0), "JA", 1, 2, loaded=AFTER)], cutoffs=[date(2030, 1, 1)])
+    assert row.cases == 3
+
 
+def test_files_that_land_while_a_run_is_stopped_are_merged_after_its_own(merge_sales, monkeypatch):
+    early, merge = sale(week(0), "JA", 1, 1), VersionedTable.merge
 
-def test_a_cutoff_that_has_not_come_yet_loses_nothing(spark, source, out):
-    def run(lines):
-        folder = source(fact_sales=lines)
-        return incremental.weekly_sales_incremental(spark, folder, out, cutoffs=[date(2030, 1, 1)])
+    def merge_and_stop(*arguments):
+        merge(*arguments)
+        raise InterruptedError
 
-    lines = [sale(week(0), "JA", 1, 1), sale(week(0), "JA", 1, 2, loaded=AFTER)]
-    run(lines[:1])
-    assert_rows(run(lines).select("cases"), [(3.0,)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "merge", merge_and_stop)
+        merge_sales([early, sale(week(0), "JA", 1, 2, loaded=AFTER)])
+    assert merge_sales([early]) == [(week(0), "JA", 3, 3.0, 4.0, 1, 3)]
+
+
+def test_a_file_of_lines_that_was_rewritten_is_refused(spark, source, out):
+    line = sale(week(0), "JA", 1, 1)
+    incremental.weekly_sales_incremental(spark, source(fact_sales=[line]), out, cutoffs=[])
+    with pytest.raises(ValueError, match="has changed since it was merged"):
+        incremental.weekly_sales_incremental(spark, source(fact_sales=[line, line]), out)
+
+
+def test_a_loose_payroll_file_is_merged_again_only_once_it_is_saved_again(spark, frame, out):
+    def run(*files):
+        tables = Tables(spark, labor_documents=frame(SCHEMAS["labor_documents"], files))
+        return incremental.payroll_history_upsert(spark, tables, out, cutoffs=[])
+
+    untouched = payroll_file(1, (week(0), "JA", 1, 1), saved=datetime(2099, 1, 1))
+    run(untouched, payroll_file(2, (week(0), "ML", 2, 2)))
+    assert_rows(
+        run(untouched, payroll_file(2, (week(0), "ML", 3, 3), saved=AFTER)),
+        [(week(0), "JA", 1, 1, 1, 1, 1), (week(0), "ML", 3, 3, 2, 1, 2)],
+    )
 
 
 def test_a_later_payroll_file_replaces_an_entry_whole(spark, source, out):

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from percase.functions.numbers import sums
-from percase.storage import folders, versioned
+from percase.storage import folders, ledger, versioned
 from percase.storage.csv_files import read_csv, read_edited_csv, write_csv
 from percase.storage.report_parts import read_parts, write_parts
 from percase.storage.versioned import VersionedTable, by_quarter
@@ -172,3 +172,35 @@ def test_only_a_local_session_gets_a_temporary_folder(tmp_path, monkeypatch):
     folder = folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     assert chosen == [folder.path]
     assert Path(folder.path).parent == tmp_path
+
+
+def test_a_merge_writes_one_file_per_small_segment_however_many_tasks_hold_it(spark, out, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = VersionedTable(out, "id long", F.col("id") % 5)
+    table.merge(1, spark.range(1_000, numPartitions=8), lambda rows: rows.distinct())
+    assert len(table.read().inputFiles()) == 5
+
+
+def test_opening_a_table_does_not_list_its_commits(frame, out, monkeypatch):
+    table = VersionedTable(out, SUMS)
+    monkeypatch.setattr(table, "_write", lambda rows: {})
+    for batch in range(37):
+        table.replace(batch, None, bookmark=batch)
+    monkeypatch.delattr(folders.Location, "names")
+    reopened = VersionedTable(out, SUMS)
+    assert (reopened.applied_batches, reopened.bookmark) == (set(range(37)), 36)
+
+
+def test_a_ledger_knows_every_earlier_row_from_few_folders(frame, out, monkeypatch):
+    monkeypatch.setattr(ledger, "FAN_IN", 2)
+    seen = ledger.Ledger(out, F.col("day"))
+
+    def new_days(batch, days):
+        rows = seen.first_sightings(batch, frame("day int", [(day,) for day in days]))
+        return [row.day for row in rows.collect()]
+
+    assert new_days(0, [None, None]) == [None]
+    for batch in range(1, 6):
+        assert new_days(batch, [None, *range(1, batch + 1)]) == [batch]
+    assert new_days(5, [1, 5]) == [5] and new_days(6, []) == []
+    assert out.names() == ["batches-0-3", "batches-4-5", "batches-6-6"]

@@ -11,10 +11,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from percase.sources.tables import SCHEMAS
+from percase.operators import joins
+from percase.sources.tables import SCHEMAS, Tables
 from percase.storage.versioned import VersionedTable, read_current
 from percase.streaming import Feed, labor, sales, transfers
-from tests.building import arrow_table, document, export, goal_file, payroll_file, sale, week
+from tests.building import (
+    add_file,
+    arrow_table,
+    document,
+    export,
+    goal_file,
+    payroll_file,
+    sale,
+    week,
+)
 from tests.comparing import assert_rows
 
 LATER = datetime(2025, 6, 1)
@@ -77,11 +87,13 @@ def test_repeats_are_recognized_across_batches_and_restarts(deliver):
     assert_rows(deliver(job, fact_sales=[reloaded, first]), [(week(0), "JA", 2, 0.0, 2.0)])
 
 
-def test_a_line_from_behind_the_watermark_is_reported(deliver, caplog):
-    for loaded in (LATER, LATER, None):
-        line = sale(week(0), "JA", 1, 1, loaded=loaded)
-        deliver(sales.stream_daily_sales_deduped, fact_sales=[line])
-    assert "1 rows came from behind the watermark" in caplog.text
+def test_a_line_loaded_long_before_the_latest_is_still_counted_once(deliver):
+    newest, oldest = (sale(week(0), "JA", 1, 1, loaded=loaded) for loaded in (LATER, None))
+    counts = [
+        deliver(sales.stream_daily_sales_deduped, fact_sales=[line]).head().line_count
+        for line in (newest, newest, oldest, oldest)
+    ]
+    assert counts == [1, 1, 2, 2]
 
 
 def test_an_older_payroll_file_that_comes_later_only_adds_to_the_count(spark, deliver, out):
@@ -173,3 +185,44 @@ def test_a_replay_comes_in_several_batches_and_is_not_repeated(spark, source, ou
     for _ in range(2):
         assert sum(row.cases for row in job(spark, folder, out).collect()) == 30
     assert len((out / job.__name__ / "table" / "_commits").names()) >= 3
+
+
+@pytest.mark.parametrize(
+    ("job", "files"),
+    [*[(sales.stream_weekly_sales, n) for n in (1, 5, 6)], (sales.stream_daily_sales_deduped, 1)],
+)
+def test_a_rerun_takes_in_new_files_however_few_there_were(spark, source, out, job, files):
+    folder, cases = source(), itertools.count()
+    for new_files, expected in [(files, files), (3, files + 3), (0, files + 3)]:
+        for _ in range(new_files):
+            add_file(folder, "fact_sales", [sale(week(0), "JA", 1, next(cases))])
+        assert job(spark, folder, out).head().line_count == expected
+
+
+def test_a_replayed_file_that_was_rewritten_is_refused(spark, source, out):
+    line = sale(week(0), "JA", 1, 1)
+    sales.stream_weekly_sales(spark, source(fact_sales=[line]), out)
+    with pytest.raises(ValueError, match="has changed since it was merged"):
+        sales.stream_weekly_sales(spark, source(fact_sales=[line, line]), out)
+
+
+def test_a_rerun_takes_in_new_loose_files(spark, frame, out):
+    files = [payroll_file(n, (week(0), "JA", n, 1)) for n in range(2)]
+    for count in range(3):
+        tables = Tables(spark, labor_documents=frame(SCHEMAS["labor_documents"], files[:count]))
+        latest = labor.stream_payroll_latest(spark, tables, out).collect()
+        assert sum(row.file_count for row in latest) == count
+
+
+def test_one_large_file_is_read_in_place(spark, source, out, monkeypatch):
+    monkeypatch.setattr("percase.streaming.run.CUT_UP_TO_BYTES", 0)
+    folder = source(fact_sales=[sale(week(0), "JA", 1, 1)] * 9)
+    assert sales.stream_weekly_sales(spark, folder, out).head().line_count == 9
+    assert not (out / "stream_weekly_sales" / "replay").exists()
+
+
+def test_dimensions_are_sized_once_for_all_batches(spark, source, out, monkeypatch):
+    sized = []
+    monkeypatch.setattr(joins, "fits_broadcast", lambda rows: not sized.append(rows.columns[0]))
+    sales.stream_weekly_sales(spark, source(fact_sales=[sale(week(0), "JA", 1, 1)] * 9), out)
+    assert sized == ["warehouse_key", "customer_key"]
