@@ -22,16 +22,24 @@ HARMONICS = 2
 LEVEL_HALF_LIFE_WEEKS = 26
 # A week counts for at most this multiple of its site's median, so a bulk load is not demand.
 SPIKE_LIMIT = 3.0
+# With fewer weeks than this a season cannot be told from a trend, so the forecast is flat.
+MIN_PATTERN_WEEKS = WEEKS_PER_YEAR + 1
 
 
-def forecast_cases(history: DataFrame, first_week: date, weeks: int) -> DataFrame:
+def forecast_cases(
+    history: DataFrame,
+    first_week: date,
+    weeks: int,
+    spike_limit: float = SPIKE_LIMIT,
+    min_pattern_weeks: int = MIN_PATTERN_WEEKS,
+) -> DataFrame:
     """``forecast_cases`` of each site for ``weeks`` weeks from ``first_week`` on.
 
     ``history`` has the ``cases`` of earlier weeks, one row per site and week. It is read twice and
     should be stored. Only the network's index, one number per calendar week, is collected.
     """
     site, age = Window.partitionBy(SITE), F.col("age")
-    ceiling = SPIKE_LIMIT * F.median(F.when(F.col("cases") > 0, F.col("cases"))).over(site)
+    ceiling = spike_limit * F.median(F.when(F.col("cases") > 0, F.col("cases"))).over(site)
     damped = history.select(
         SITE,
         F.ceil(F.datediff(F.lit(first_week), WEEK) / 7).alias("age"),
@@ -45,12 +53,13 @@ def forecast_cases(history: DataFrame, first_week: date, weeks: int) -> DataFram
     )
     index = dict(sorted(by_age.dropna().collect()))
 
+    pattern = _continue_pattern(index, weeks, min_pattern_weeks)
     weight = F.pow(0.5, age / LEVEL_HALF_LIFE_WEEKS)
     level = ratio(F.sum(weight * F.col("cases")), F.sum(weight * look_up(age, index)))
     return (
         damped.groupBy(SITE)
         .agg(F.zeroifnull(level).alias("level"))
-        .select("*", F.posexplode(F.lit(_continue_pattern(index, weeks))).alias("ahead", "index"))
+        .select("*", F.posexplode(F.lit(pattern)).alias("ahead", "index"))
         .select(
             F.date_add(F.lit(first_week), 7 * F.col("ahead")).alias(WEEK),
             SITE,
@@ -59,9 +68,9 @@ def forecast_cases(history: DataFrame, first_week: date, weeks: int) -> DataFram
     )
 
 
-def _continue_pattern(index_by_age: dict[int, float], weeks: int) -> np.ndarray:
-    """The network's index for the coming weeks; flat until more than a year has been seen."""
-    if len(index_by_age) <= WEEKS_PER_YEAR:
+def _continue_pattern(index_by_age: dict[int, float], weeks: int, min_weeks: int) -> np.ndarray:
+    """The network's index for the coming weeks; flat until ``min_weeks`` have been seen."""
+    if len(index_by_age) < max(min_weeks, 1):
         recent = list(index_by_age.values())[: WEEKS_PER_YEAR // 4]
         return np.full(weeks, np.mean(recent or [1.0]))
 

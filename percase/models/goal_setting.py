@@ -19,7 +19,6 @@ from percase.functions.numbers import all_positive, ratio
 from percase.functions.text import look_up
 from percase.storage.folders import checkpoint
 
-HISTORY_YEARS = 2
 # A week is a keying slip if its hourly cost or productivity is this many times off its site's norm.
 SLIP_FACTOR = 3.0
 # A site's own season for a period and the network's weigh the same at this many observed weeks.
@@ -28,15 +27,17 @@ SEASON_TRUST_WEEKS = 24
 TREND_TRUST_SPREAD = 4.0
 
 
-def project_labor(history: DataFrame, year_start: date) -> DataFrame:
+def project_labor(
+    history: DataFrame, year_start: date, slip_factor: float = SLIP_FACTOR
+) -> DataFrame:
     """Each site's expected ``hourly_cost`` and ``cases_per_hr`` in each period of a fiscal year.
 
-    ``history`` is the weekly panel with each week's ``acc_week_number``. Only weeks before
-    ``year_start`` are used, and only sites that worked in the year before it are projected. The
-    fewer ``history_weeks`` a site has, the more its seasons and its yearly ``wage_growth`` lean on
-    the network's.
+    ``history`` is the weekly panel with each week's ``acc_week_number``. All weeks before
+    ``year_start`` are used, each year back at half the weight for a site's level. Sites that worked
+    in the year before it are projected. The fewer ``history_weeks`` a site has, the more its
+    seasons and its yearly ``wage_growth`` lean on the network's.
     """
-    weeks = checkpoint(_usable_weeks(history, year_start))
+    weeks = checkpoint(_usable_weeks(history, year_start, slip_factor))
     own_season = ratio(F.sum("raw_labor_hours"), F.sum("hours_at_usual_pace"))
     # One number for each of the twelve periods.
     network_seasons = dict(weeks.groupBy("period_no").agg(own_season).collect())
@@ -98,19 +99,19 @@ def _years_since(start: date, day: Column | str) -> Column:
     return F.datediff(day, F.lit(start)) / 364
 
 
-def _usable_weeks(history: DataFrame, year_start: date) -> DataFrame:
-    """The recent weeks that are no slips, each measured against its site's usual figures."""
+def _usable_weeks(history: DataFrame, year_start: date, slip_factor: float) -> DataFrame:
+    """The earlier weeks that are no slips, each measured against its site's usual figures."""
     site = Window.partitionBy(SITE)
     wage, pace = ratio(*PAYROLL_MEASURES), ratio("cases", "raw_labor_hours")
 
     def plausible(value: Column) -> Column:
-        return (value / F.median(value).over(site)).between(1 / SLIP_FACTOR, SLIP_FACTOR)
+        return (value / F.median(value).over(site)).between(1 / slip_factor, slip_factor)
 
     usual_hours_per_case = F.sum("raw_labor_hours").over(site) / F.sum("cases").over(site)
     return (
         history.where(all_positive("cases", *PAYROLL_MEASURES))
         .withColumns({"years": _years_since(year_start, WEEK), "log_wage": F.log(wage)})
-        .where((F.col("years") < 0) & (F.col("years") >= -HISTORY_YEARS))
+        .where(F.col("years") < 0)
         .withColumn("plausible", plausible(wage) & plausible(pace))
         .where("plausible")
         .withColumns(

@@ -8,63 +8,85 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from percase.columns import SITE, WEEK
-from percase.functions.text import look_up
 
-# The equations for the weeks are solved in one place. This many weeks are some fifty years.
-MAX_WEEKS = 2_600
+# The fit stops when no week's mean residual is larger than this.
+TOLERANCE = 1e-13
 
 
 def fit_site_and_week_effects(cells: DataFrame, value: str) -> DataFrame:
     """Add ``fitted``: the site effect plus the week effect that fit ``value`` by least squares.
 
     Given the week effects, a site's effect is just the mean of what they leave unexplained. Putting
-    that into the normal equations leaves one equation per week, however many sites there are. The
-    tasks sum those equations in one pass, so the result is exact even where sites barely overlap in
-    time and alternating between the two kinds of effect would crawl.
+    that into the normal equations leaves one equation per week, however many sites there are. Spark
+    sums those equations in a sparse form, and conjugate gradients solve them. That works even
+    where sites barely overlap in time and alternating between the two kinds of effect would crawl.
+    All that is collected is bounded by the calendar.
 
     ``cells`` has one row per site and week. It is read three times and should be stored.
     """
-    weeks = [row[0] for row in cells.select(WEEK).distinct().head(MAX_WEEKS + 1)]
-    if len(weeks) > MAX_WEEKS:
-        raise ValueError(f"the panel spans more than {MAX_WEEKS} weeks")
-    if not weeks:
-        return cells.withColumn("fitted", F.lit(None).cast("double"))
-
-    week_no = look_up(WEEK, {week: number for number, week in enumerate(sorted(weeks))})
-    equations = _week_equations(cells.withColumn("week_no", week_no), value, len(weeks))
-    # A constant can move between the two kinds of effect; any solution gives the same sums.
-    effects = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-13)[0]
-
-    week_effect = F.get(F.lit(effects), week_no)
-    site_effect = F.avg(F.col(value) - week_effect).over(Window.partitionBy(SITE))
-    return cells.withColumn("fitted", week_effect + site_effect)
-
-
-def _week_equations(cells: DataFrame, value: str, size: int) -> np.ndarray:
-    """The normal equations of the week effects, with the right-hand side as the last column."""
-
-    def sum_over_sites(batches):
-        total = np.zeros((size, size + 1))
-        for batch in batches:
-            observed = batch["weeks"].flatten()
-            counts = batch["weeks"].value_lengths().to_numpy()
-            at = np.repeat(np.arange(len(counts)), counts), observed.field("week_no").to_numpy()
-            present, values = np.zeros((2, len(counts), size))
-            present[at], values[at] = 1.0, observed.field("value").to_numpy()
-            share = present / counts[:, None]
-            total[:, :-1] += np.diag(present.sum(axis=0)) - share.T @ present
-            total[:, -1] += values.sum(axis=0) - share.T @ values.sum(axis=1)
-        places = np.flatnonzero(total)
-        yield pa.record_batch({"place": places, "term": total.ravel()[places]})
-
-    terms = (
+    site = Window.partitionBy(SITE)
+    weeks = (
+        cells.withColumn("deviation", F.col(value) - F.avg(value).over(site))
+        .groupBy(WEEK)
+        .agg(F.count("*").alias("sites"), F.sum("deviation").alias("deviation"))
+        .toArrow()
+        .sort_by(WEEK)
+    )
+
+    def with_weekly(name: str, values: np.ndarray) -> DataFrame:
+        table = cells.sparkSession.createDataFrame(pa.table({WEEK: weeks[WEEK], name: values}))
+        return cells.join(F.broadcast(table), WEEK)
+
+    coupling = _coupling(with_weekly("week_no", np.arange(len(weeks))))
+    effects = _solve(weeks["sites"].to_numpy(), coupling, weeks["deviation"].to_numpy())
+    fitted = F.col("effect") + F.avg(F.col(value) - F.col("effect")).over(site)
+    return with_weekly("effect", effects).select(*cells.columns, fitted.alias("fitted"))
+
+
+def _coupling(cells: DataFrame) -> pa.Table:
+    """How the sites tie weeks together, as terms between the edges of their runs of weeks.
+
+    A site ties every two of its weeks, but that whole block is the running sum, both ways, of a few
+    terms at the weeks where the site appears or disappears. A site without gaps gives four.
+    """
+    weeks = F.col("weeks")
+    following = F.transform(weeks, lambda week: week + 1)
+    edges = F.concat(
+        F.transform(F.array_except(weeks, following), lambda week: F.array(week, F.lit(1))),
+        F.transform(F.array_except(following, weeks), lambda week: F.array(week, F.lit(-1))),
+    )
+    one, other = F.col("one"), F.col("other")
+    return (
         cells.groupBy(SITE)
-        .agg(F.collect_list(F.struct("week_no", F.col(value).alias("value"))).alias("weeks"))
-        .mapInArrow(sum_over_sites, "place long, term double")
-        .groupBy("place")
-        .agg(F.sum("term").alias("term"))
+        .agg(F.collect_list("week_no").alias("weeks"))
+        .select(F.size(weeks).alias("size"), edges.alias("edges"))
+        .withColumn("one", F.explode("edges"))
+        .withColumn("other", F.explode("edges"))
+        .groupBy(one[0].alias("row"), other[0].alias("column"))
+        .agg(F.sum(one[1] * other[1] / F.col("size")).alias("term"))
         .toArrow()
     )
-    equations = np.zeros(size * (size + 1))
-    equations[terms["place"].to_numpy()] = terms["term"].to_numpy()
-    return equations.reshape(size, size + 1)
+
+
+def _solve(sites: np.ndarray, coupling: pa.Table, deviations: np.ndarray) -> np.ndarray:
+    """The week effects. A constant can move between the two kinds; any solution fits alike."""
+    rows, columns, terms = (column.to_numpy() for column in coupling.columns)
+
+    def apply(effects: np.ndarray) -> np.ndarray:
+        onwards = np.append(np.cumsum(effects[::-1])[::-1], 0)
+        steps = np.bincount(rows, terms * onwards[columns], len(onwards))
+        return sites * effects - np.cumsum(steps)[:-1]
+
+    effects = best = np.zeros(len(sites))
+    residual, direction, least = deviations, deviations / sites, np.inf
+    for _ in range(10 * len(sites)):
+        error = np.abs(residual / sites).max()
+        if error < least:
+            best, least = effects, error
+        change, size = apply(direction), residual @ (residual / sites)
+        if error <= TOLERANCE or direction @ change <= 0:
+            break
+        step = size / (direction @ change)
+        effects, residual = effects + step * direction, residual - step * change
+        direction = residual / sites + residual @ (residual / sites) / size * direction
+    return best

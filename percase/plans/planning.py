@@ -11,8 +11,8 @@ from percase.columns import GOALS, PAYROLL_MEASURES, SITE, SITE_WEEK, WEEK, YEAR
 from percase.config import DEFAULT_CONFIG, ReportConfig
 from percase.functions.numbers import all_positive, ratio
 from percase.functions.text import look_up
-from percase.models.demand import forecast_cases
-from percase.models.goal_setting import project_labor
+from percase.models.demand import MIN_PATTERN_WEEKS, SPIKE_LIMIT, forecast_cases
+from percase.models.goal_setting import SLIP_FACTOR, project_labor
 from percase.models.miss_risk import MissRiskModel, with_features
 from percase.models.segments import SegmentModel
 from percase.models.staffing import fit_staffing_lines, standard_hours
@@ -101,12 +101,16 @@ def weekly_cases_forecast(
     first_week: date | None = None,
     weeks: int = 13,
     min_history: int = 26,
+    spike_limit: float = SPIKE_LIMIT,
+    min_pattern_weeks: int = MIN_PATTERN_WEEKS,
 ) -> DataFrame:
     """Each site's cases for the weeks from ``first_week`` on, forecast from earlier weeks only.
 
     By default these are the last closed weeks, so that the forecast can be judged against the
     actual cases and against the site's plain mean. A site needs ``min_history`` earlier weeks, one
-    of them among the last four. Writes the ``case_forecasts`` table.
+    of them among the last four. A week counts for at most ``spike_limit`` times its site's median,
+    and the network shows a season from ``min_pattern_weeks`` on. Writes the ``case_forecasts``
+    table.
     """
     first_week = first_week or config.last_closed_week - timedelta(weeks=weeks - 1)
     sums = checkpoint(star.network_week_sums(Tables.of(spark, source)).select(*SITE_WEEK, "cases"))
@@ -117,7 +121,7 @@ def weekly_cases_forecast(
         (is_active & (F.count("*") >= min_history)).alias("qualifies"),
     )
     forecasts = (
-        forecast_cases(history, first_week, weeks)
+        forecast_cases(history, first_week, weeks, spike_limit, min_pattern_weeks)
         .join(sites.where("qualifies"), SITE)
         .join(sums, SITE_WEEK, "left")
         .withColumn("actual_cases", F.zeroifnull("cases"))
@@ -191,19 +195,21 @@ def next_year_goal_proposal(
     *,
     year: int | None = None,
     stretch: float = 0.0,
+    slip_factor: float = SLIP_FACTOR,
 ) -> DataFrame:
     """Proposed period goals for every site, from its wage trend, productivity and seasons.
 
     ``year`` defaults to the last fiscal year with a configured start, and only weeks before it are
     used. ``stretch`` is the share by which the goals undercut the expected cost. A site without a
-    paid-time-off factor gets only a raw goal. Writes the ``proposed_goals`` table.
+    paid-time-off factor gets only a raw goal. A week whose hourly cost or pace is ``slip_factor``
+    times off its site's median is taken for a keying slip. Writes the ``proposed_goals`` table.
     """
     tables, year = Tables.of(spark, source), year or max(config.year_starts)
     history = all_site_kpis(spark, tables).join(F.broadcast(star.fiscal_weeks(tables)), WEEK)
     raw = (1 - stretch) * F.col("hourly_cost") / F.col("cases_per_hr")
     with_pto = raw * look_up(SITE, config.pto_factors)
     proposal = (
-        project_labor(history, config.year_starts[year])
+        project_labor(history, config.year_starts[year], slip_factor)
         .select(F.lit(year).alias(YEAR), "*")
         .withColumns(dict(zip(GOALS, [raw, with_pto, with_pto * config.load_factor], strict=True)))
     )

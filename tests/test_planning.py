@@ -13,6 +13,7 @@ from percase.definitions import sql_definition
 from percase.models import miss_risk
 from percase.models.demand import forecast_cases
 from percase.models.goal_setting import project_labor
+from percase.models.goal_setting import project_labor
 from percase.models.segments import SegmentModel
 from percase.models.staffing import fit_staffing_lines
 from percase.models.week_effects import fit_site_and_week_effects
@@ -224,3 +225,29 @@ def test_proposed_goals_come_closer_to_the_year_than_copying_the_one_before(spar
     assert len(errors) > 100
     assert errors.proposed.mean() < errors.copied.mean()
     assert errors.proposed.median() < errors.copied.median()
+
+
+def test_a_panel_of_sixty_years_is_fitted(spark, frame):
+    chance = random.Random(3)
+    spans = [(site, n) for site in range(12) for n in range(250 * site, 250 * site + 400)]
+    rows = [(f"S{site}", week(n), chance.gauss(site, 1)) for site, n in spans if (n + site) % 97]
+    panel = frame("warehouse string, week_start date, value double", rows)
+    fit = fit_site_and_week_effects(panel, "value").toPandas().eval("residual = value - fitted")
+    assert fit.week_start.nunique() > 3_000
+    for kind in ("warehouse", "week_start"):
+        assert fit.groupby(kind).residual.mean().abs().max() < 1e-9
+
+
+def test_a_week_three_years_old_changes_the_proposal(frame):
+    def projected(old_cost):
+        weeks = [(week(n), "JA", 100, 200, 10, n % 52 + 1) for n in range(-20, 0)]
+        history = frame(
+            "week_start date, warehouse string, cases double, raw_labor_cost double, "
+            "raw_labor_hours double, acc_week_number int",
+            [*weeks, (week(-156), "JA", 100, old_cost, 10, 1)],
+        )
+        return project_labor(history, week(0)).head()
+
+    flat, rising = projected(200), projected(150)
+    assert flat.history_weeks == 21 and flat.hourly_cost == pytest.approx(20)
+    assert rising.wage_growth > 0.05 and rising.hourly_cost > 20.2
