@@ -16,8 +16,10 @@ from percase.sources.tables import Source, Tables
 
 # HyperLogLog sketches of 2 ** 13 registers have a standard error of about 1.2%.
 SKETCH_BITS = 13
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1_000
+# The k of the KLL sketches. A quantile's rank is then off by about a thousandth.
+QUANTILE_SKETCH_SIZE = 2_000
+# Every scan task has a sketch of a hot site. They are merged in up to this many tasks first.
+SALTS = 512
 
 
 def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,22 +48,37 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_sales_per_case_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """The spread of the lines' sales per case at each site and in total, by fiscal year."""
+    """The spread of the lines' sales per case at each site and in total, by fiscal year.
+
+    Each line goes into one sketch. Sketches are merged by salt first and then by site, and the
+    total's are merged from the sites'. They draw random numbers, so a rerun may differ slightly.
+    """
     tables = Tables.of(spark, source)
     sold = star.with_finite_measures(tables["fact_sales"]).where(
         all_positive("net_sales", "shipped_cases")
     )
     rate = F.col("net_sales") / F.col("shipped_cases")
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
     shares = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-    quantiles = F.percentile_approx(rate, list(shares.values()), QUANTILE_ACCURACY)
     return (
         star_join(sold, [star.fiscal_days(tables, YEAR), star.network_sites(tables)])
-        .groupingSets([[YEAR, SITE], [YEAR]], YEAR, SITE)
-        .agg(
-            F.count("*").alias("line_count"),
-            *[quantiles[place].alias(name) for place, name in enumerate(shares)],
+        .withColumn("salt", F.spark_partition_id() % SALTS)
+        .groupBy(YEAR, SITE, "salt")
+        .agg(F.kll_sketch_agg_double(rate, QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn(SITE, F.explode(F.array(SITE, F.lit(TOTAL))))
+        .groupBy(YEAR, SITE, "salt")
+        .agg(merged)
+        .groupBy(YEAR, SITE)
+        .agg(merged)
+        .select(
+            YEAR,
+            SITE,
+            F.kll_sketch_get_n_double("sketch").alias("line_count"),
+            *[
+                F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+                for name, share in shares.items()
+            ],
         )
-        .fillna(TOTAL, [SITE])
     )
 
 
@@ -72,15 +89,21 @@ def approx_most_picked_products(
 
     A frequent-items sketch of fixed size per site counts to within a fifth of that share. Reporting
     from three quarters of it on thus misses no such product, and admits none below half of it.
+    Sketches are merged by salt first and then by site.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(15 / share)
-    frequent = F.call_function("approx_top_k", "product_key", F.lit(reported), F.lit(tracked))
+    reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(15 / share))
+    sketch = F.call_function("approx_top_k_accumulate", "product_key", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    frequent = F.call_function("approx_top_k_estimate", "sketch", reported)
     return (
         star.network_lines(Tables.of(spark, source))
         .where(F.col("product_key").isNotNull())
+        .withColumn("salt", F.spark_partition_id() % SALTS)
+        .groupBy(SITE, "salt")
+        .agg(F.count("*").alias("site_lines"), sketch.alias("sketch"))
         .groupBy(SITE)
-        .agg(F.count("*").alias("site_lines"), frequent.alias("frequent"))
-        .select(SITE, "site_lines", F.inline("frequent").alias("product_key", "estimated_lines"))
+        .agg(F.sum("site_lines").alias("site_lines"), merged.alias("sketch"))
+        .select(SITE, "site_lines", F.inline(frequent).alias("product_key", "estimated_lines"))
         .where(F.col("estimated_lines") >= 0.75 * share * F.col("site_lines"))
         .select(SITE, "product_key", "site_lines", "estimated_lines")
     )

@@ -97,3 +97,22 @@ def test_the_sample_holds_real_lines_of_every_group_and_estimates_the_total(spar
     assert all(row.line_weight == sizes[row[:2]] / min(sizes[row[:2]], 10) for row in sample)
     estimate = sum(abs(row.shipped_cases or 0) * row.line_weight for row in sample)
     assert estimate == pytest.approx(sum(abs(line[-1] or 0) for line in lines), rel=0.1)
+
+
+def test_the_bounds_hold_when_one_site_has_nine_tenths_of_the_lines(spark, source):
+    lines = spark.range(200_000, numPartitions=24).selectExpr(
+        "0L AS time_key",
+        "if(id < 180000, 1L, 2L) AS warehouse_key",
+        "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS product_key",
+        "id + 1D AS net_sales",
+        "1D AS shipped_cases",
+    )
+    tables = Tables(spark, source(), fact_sales=conform(lines, SCHEMAS["fact_sales"]))
+    spans = {"SP": (0, 180_000), "ML": (180_000, 20_000), "TOTAL": (0, 200_000)}
+    for row in estimates.approx_sales_per_case_quantiles(spark, tables).collect():
+        first, count = spans.pop(row.warehouse)
+        ranks = [(rate - first) / count for rate in (row.p10, row.p50, row.p90)]
+        assert row.line_count == count and ranks == pytest.approx([0.1, 0.5, 0.9], abs=0.005)
+    picked = estimates.approx_most_picked_products(spark, tables).collect()
+    assert not spans and {row[:3] for row in picked} == {("SP", -1, 180_000), ("ML", -1, 20_000)}
+    assert all(abs(row.estimated_lines / row.site_lines - 0.01) <= 0.0025 for row in picked)

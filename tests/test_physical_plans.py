@@ -10,7 +10,7 @@ from percase import Tables
 from percase.catalog import JOBS
 from percase.config import DEFAULT_CONFIG
 from percase.operators.sizing import estimated_bytes
-from percase.plans import extract, kpis, payroll, time_clock
+from percase.plans import extract, kpis, payroll, star, time_clock
 from percase.sources.payroll_files import parse_payroll_files
 
 
@@ -55,7 +55,11 @@ def test_beyond_the_broadcast_limit_only_the_calendar_is_broadcast(tables, setti
     setting("spark.sql.autoBroadcastJoinThreshold", "1")
     plan = plan_of(extract.weekly_sales(tables, DEFAULT_CONFIG))
     assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["time_key"]
-    assert len(re.findall(r"Join \[\w+#\d+L, _salt", plan)) == 2
+    # Summed by week and main site, a customer has too few rows to need a salt. A site key does.
+    assert re.findall(r"Join \[(\w+)#\d+L, _salt", plan) == ["warehouse_key"]
+    assert re.search(r"HashAggregate\(keys=\[customer_key#\d+L, week_start#\d+, warehouse", plan)
+    by_product = star.reported_amounts(tables, DEFAULT_CONFIG, "product_key")
+    assert len(re.findall(r"Join \[\w+#\d+L, _salt", plan_of(by_product))) == 2
 
 
 def test_the_few_main_sites_of_a_large_dimension_are_still_broadcast(tables, setting):
@@ -79,9 +83,24 @@ def test_hot_groups_are_cut_down_before_they_are_shuffled(spark, tables):
     for rows in (
         JOBS["top_customers_by_site"](spark, tables),
         JOBS["sales_audit_sample"](spark, tables),
-        time_clock.labor_entries(tables["time_exports"]),
     ):
         assert re.search(r"WindowGroupLimit .* Partial", plan_of(rows))
+    large_sample = plan_of(JOBS["sales_audit_sample"](spark, tables, size=5_000))
+    assert re.search(r"hashpartitioning\(week_start#\d+, warehouse#\d+, _share", large_sample)
+
+
+def test_resent_clock_files_are_dropped_without_moving_any_file(spark, tables, out):
+    tables["time_exports"].repartition(8).write.parquet(out.path)
+    plan = plan_of(time_clock.labor_entries(spark.read.parquet(out.path)))
+    assert "LeftAnti" in plan and "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("name", ["approx_sales_per_case_quantiles", "approx_most_picked_products"])
+def test_sketches_are_merged_by_salt_before_they_meet_by_site(spark, tables, name):
+    rows = JOBS[name](spark, tables)
+    last, *earlier = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan_of(rows))
+    assert "salt" not in last and "salt" in earlier[0]
+    assert "Expand" not in plan_of(rows) and len(scans_of(rows, "fact_sales")) == 1
 
 
 @pytest.mark.parametrize(
