@@ -6,6 +6,8 @@ WEEK = "week_start"
 SITE = "warehouse"
 YEAR = "acc_year"
 SITE_WEEK = [WEEK, SITE]
+# Numbers the rows that an edited file has for one week and site.
+COPY = "copy_no"
 
 # Site label of a row that sums over sites.
 TOTAL = "TOTAL"

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from percase.columns import COSTS_PER_CASE, GOALS, SITE, SITE_WEEK, STATUSES, WEEK, YEAR
+from percase.columns import COPY, COSTS_PER_CASE, GOALS, SITE, SITE_WEEK, STATUSES, WEEK, YEAR
 from percase.config import GoalPolicy, ReportConfig
 from percase.functions.fiscal import fiscal_year, week_number
 from percase.functions.numbers import ratio
@@ -41,7 +41,7 @@ def with_planned_goals(kpis: DataFrame, schedule: DataFrame, config: ReportConfi
         .select(YEAR, WEEK, recode(SITE, config.site_aliases).alias(SITE), *GOALS)
     )
     joined = kpis.join(site_goals, [YEAR, *SITE_WEEK], "left")
-    return rebase_goals(weight_total_goals(joined, "cases"))
+    return rebase_goals(weight_total_goals(joined, _or_null(joined, "cases")))
 
 
 def with_prior_year_goals(kpis: DataFrame, config: ReportConfig) -> DataFrame:
@@ -49,13 +49,15 @@ def with_prior_year_goals(kpis: DataFrame, config: ReportConfig) -> DataFrame:
 
     Weeks are matched by their added ``week_number``, so gaps and 53-week years shift nothing. In
     those years and the ones before them, a week before its year's start or off the seven-day
-    boundary fails the job. Other years keep any goals that they have.
+    boundary fails the job. Of repeated rows, the one with the least ``copy_no`` supplies the goals.
+    Other years keep any goals that they have.
     """
     years = config.years_with(GoalPolicy.PRIOR_YEAR)
     compared = [year for year in config.year_starts if year in years or year + 1 in years]
     number = F.when(F.col(YEAR).isin(compared), week_number(YEAR, WEEK, config.year_starts))
     year_before = Window.partitionBy(SITE, "week_number").orderBy(YEAR).rangeBetween(-1, -1)
-    actuals = {f"prior_{actual}": F.first(actual).over(year_before) for actual in COSTS_PER_CASE}
+    first = F.min(F.struct(_or_null(kpis, COPY), *COSTS_PER_CASE)).over(year_before)
+    actuals = {f"prior_{actual}": first[actual] for actual in COSTS_PER_CASE}
     rows = kpis.withColumn("week_number", number).withColumns(actuals)
 
     def chosen(goal: str, actual: str) -> Column:
@@ -63,7 +65,8 @@ def with_prior_year_goals(kpis: DataFrame, config: ReportConfig) -> DataFrame:
         return F.when(follows(GoalPolicy.PRIOR_YEAR, config), F.col(actual)).otherwise(kept)
 
     goals = {goal: chosen(goal, actual) for goal, actual in zip(GOALS, actuals, strict=True)}
-    return weight_total_goals(rows, "all_cases", list(actuals)).withColumns(goals).drop(*actuals)
+    weighted = weight_total_goals(rows, _or_null(rows, "all_cases"), list(actuals))
+    return weighted.withColumns(goals).drop(*actuals)
 
 
 def weight_total_goals(
@@ -93,7 +96,12 @@ def sale_share() -> Column:
 
 
 def rebase_goals(rows: DataFrame) -> DataFrame:
-    """Turn goals per case sold into goals per case handled, keeping each week's budget."""
+    """Turn goals per case sold into goals per case handled, keeping each week's budget.
+
+    A table that lacks ``cases`` or ``all_cases`` keeps its goals as they are.
+    """
+    if not {"cases", "all_cases"} <= set(rows.columns):
+        return rows
     return rows.withColumns({goal: F.col(goal) * sale_share() for goal in GOALS})
 
 
@@ -112,3 +120,7 @@ def with_goal_statuses(rows: DataFrame) -> DataFrame:
             if {actual, goal} <= present
         }
     )
+
+
+def _or_null(rows: DataFrame, name: str) -> Column:
+    return F.col(name) if name in rows.columns else F.lit(None).cast("double")

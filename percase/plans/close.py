@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from percase.functions.numbers import sum_or_zero
 from percase.functions.text import named
 from percase.plans import extract
 from percase.plans.goals import GOALS_SCHEMA, GOALS_TABLE, goals_load
-from percase.plans.kpis import KPI_FILE, KPI_SCHEMA, publish_kpis
+from percase.plans.kpis import KPI_FILE, kpi_schema, publish_kpis
 from percase.plans.payroll import PAYROLL_SCHEMA, PAYROLL_TABLE, payroll_load
-from percase.plans.report import publish_report, read_report
+from percase.plans.report import read_report
+from percase.plans.stages import report_stage
 from percase.session import side_by_side
 from percase.sources.tables import Source, Tables
 from percase.storage.csv_files import read_csv
@@ -32,29 +34,42 @@ def weekly_close_run(
     config: ReportConfig = DEFAULT_CONFIG,
     *,
     recompute: bool = False,
+    include_transfers: bool = False,
 ) -> DataFrame:
     """The whole weekly close, with a control total for each output that it stores.
 
     Everything goes to ``<output>/as_of=<date>``, so a new as-of date recomputes every week and late
     lines get in. A failed stage stops the run, and running again resumes at that stage. Changed
     rules or another source folder start over; so does ``recompute``, which is what to use after
-    correcting the source data.
+    correcting the source data. With ``include_transfers``, cases sent to other sites count as work.
     """
     tables = Tables.of(spark, source)
     folder = output_folder(spark, output) / f"as_of={config.as_of}"
-    progress = _Progress(folder / "_progress", {"source": tables.root, **asdict(config)})
+    settings = {"source": tables.root, "include_transfers": include_transfers, **asdict(config)}
+    progress = _Progress(folder / "_progress", settings)
     finished = [] if recompute else progress.finished_stages()
     if not finished:
         progress.record([])
+    close = Close(tables, folder, config, include_transfers)
     for name, run_stage in STAGES.items():
         if name not in finished:
-            run_stage(tables, folder, config)
+            run_stage(close)
             finished.append(name)
             progress.record(finished)
-    return _control_totals(folder, config)
+    return _control_totals(close)
 
 
-def _extract(tables: Tables, folder: Location, config: ReportConfig) -> None:
+class Close(NamedTuple):
+    """What every stage of one close works with."""
+
+    tables: Tables
+    folder: Location
+    config: ReportConfig
+    include_transfers: bool
+
+
+def _extract(close: Close) -> None:
+    tables, folder, config, _ = close
     spark = tables.spark
     side_by_side(
         spark,
@@ -64,20 +79,22 @@ def _extract(tables: Tables, folder: Location, config: ReportConfig) -> None:
     )
 
 
-def _transform(tables: Tables, folder: Location, config: ReportConfig) -> None:
-    spark = tables.spark
-    side_by_side(
-        spark,
-        lambda: publish_kpis(folder, payroll_load(spark, tables, folder), config),
-        partial(goals_load, spark, tables, folder),
-    )
+def _transform(close: Close) -> None:
+    tables, folder, config, include_transfers = close
+
+    def load_payroll_and_publish() -> None:
+        payroll = payroll_load(tables.spark, tables, folder)
+        publish_kpis(folder, payroll, config, include_transfers=include_transfers)
+
+    load_goals = partial(goals_load, tables.spark, tables, folder)
+    side_by_side(tables.spark, load_payroll_and_publish, load_goals)
 
 
-def _report(tables: Tables, folder: Location, config: ReportConfig) -> None:
-    publish_report(folder, load_table(folder / GOALS_TABLE, GOALS_SCHEMA), config)
+def _report(close: Close) -> None:
+    report_stage(close.tables.spark, close.folder, close.config)
 
 
-STAGES: dict[str, Callable[[Tables, Location, ReportConfig], None]] = {
+STAGES: dict[str, Callable[[Close], None]] = {
     "extract": _extract,
     "transform": _transform,
     "report": _report,
@@ -108,13 +125,14 @@ class _Progress:
         return [name for name in self._folder.names() if name.endswith(".json")]
 
 
-def _control_totals(folder: Location, config: ReportConfig) -> DataFrame:
+def _control_totals(close: Close) -> DataFrame:
+    _, folder, config, include_transfers = close
     sales = read_csv(folder / extract.SALES_FILE, extract.SALES_SCHEMA)
     weeks = read_csv(folder / extract.WEEKS_FILE, extract.WEEKS_SCHEMA)
     transfers = read_csv(folder / extract.TRANSFERS_FILE, extract.transfers_schema(config))
     payroll = load_table(folder / PAYROLL_TABLE, PAYROLL_SCHEMA)
     goals = load_table(folder / GOALS_TABLE, GOALS_SCHEMA)
-    kpis = read_csv(folder / KPI_FILE, KPI_SCHEMA)
+    kpis = read_csv(folder / KPI_FILE, kpi_schema(include_transfers))
     all_sent = sum(map(named, extract.transfer_columns(config).values()))
     totals = [
         _measure("weekly_sales_extract", "extract", sales, "cases"),

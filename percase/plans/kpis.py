@@ -6,14 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from percase.columns import LABOR_MEASURES, PAYROLL_MEASURES, SITE, SITE_WEEK, WEEK, YEAR, doubles
 from percase.config import DEFAULT_CONFIG, ReportConfig
-from percase.functions.numbers import ratio, round_even
+from percase.functions.numbers import ratio, round_even, without_residue
 from percase.functions.text import recode
 from percase.operators.joins import validated_join
 from percase.operators.kpi import KPI_PLACES, cost_with_pto, labor_rates, loaded_cost
-from percase.operators.layout import round_measures
+from percase.operators.layout import conform, require_columns, round_measures
 from percase.operators.reshape import unpivot_sites
 from percase.operators.rollup import add_total_rows
 from percase.plans import extract
@@ -34,19 +35,25 @@ def weekly_kpis(
     source: Source,
     output: Output = None,
     config: ReportConfig = DEFAULT_CONFIG,
+    *,
+    include_transfers: bool = False,
 ) -> DataFrame:
     """Productivity and labor cost per case for each closed week and main site, with totals.
 
-    Runs the sales and fiscal week extracts, reads them back and writes ``weekly_kpis.csv``.
+    Runs the sales and fiscal week extracts, reads them back and writes ``weekly_kpis.csv``. With
+    ``include_transfers``, the transfer extract is run too and its cases count as work.
     """
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
-    payroll, *_ = side_by_side(
-        spark,
-        lambda: checkpoint(main_site_payroll(tables, config)),
+    extracts = [
         partial(extract.weekly_sales_extract, spark, tables, folder, config),
         partial(extract.fiscal_weeks_extract, spark, tables, folder),
+    ]
+    if include_transfers:
+        extracts.append(partial(extract.weekly_transfers_extract, spark, tables, folder, config))
+    payroll, *_ = side_by_side(
+        spark, lambda: checkpoint(main_site_payroll(tables, config)), *extracts
     )
-    return publish_kpis(folder, payroll, config)
+    return publish_kpis(folder, payroll, config, include_transfers=include_transfers)
 
 
 def kpis_with_transfers(
@@ -61,8 +68,7 @@ def kpis_with_transfers(
     """
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
     extract.weekly_transfers_extract(spark, tables, folder, config)
-    transfers = read_edited_csv(folder / extract.TRANSFERS_FILE, extract.transfers_schema(config))
-    return main_site_kpis(tables, config, transfers)
+    return main_site_kpis(tables, config, _stored_transfers(folder, config))
 
 
 def site_week_sums(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,12 +93,40 @@ def all_site_kpis(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def publish_kpis(folder: Location, payroll: DataFrame, config: ReportConfig) -> DataFrame:
-    """Compute the KPIs from the extracts in ``folder``, and store them beside those."""
-    sales = read_csv(folder / extract.SALES_FILE, extract.SALES_SCHEMA)
-    weeks = read_csv(folder / extract.WEEKS_FILE, extract.WEEKS_SCHEMA)
-    write_kpi_file(labor_kpis(sales, payroll, weeks, config), folder)
-    return read_csv(folder / KPI_FILE, KPI_SCHEMA)
+def kpi_schema(include_transfers: bool) -> str:
+    """The schema of the KPI file on either case basis."""
+    measures = ["transfer_cases", *KPI_MEASURES] if include_transfers else KPI_MEASURES
+    return f"acc_year int, week_start date, warehouse string, {doubles(measures)}"
+
+
+def publish_kpis(
+    folder: Location,
+    payroll: DataFrame,
+    config: ReportConfig,
+    *,
+    include_transfers: bool = False,
+    match_null_keys: bool = False,
+    edited: bool = False,
+) -> DataFrame:
+    """Compute the KPIs from the extracts in ``folder``, and store them beside those.
+
+    If the input may have been ``edited``, its columns are found by their headers, and the old KPI
+    file stays until the new KPIs have been computed without an error.
+    """
+
+    def read_extract(name: str, schema: str) -> DataFrame:
+        if not edited:
+            return read_csv(folder / name, schema)
+        rows = read_edited_csv(folder / name, schema)
+        require_columns(rows, StructType.fromDDL(schema).names, name)
+        return conform(rows, schema)
+
+    sales = read_extract(extract.SALES_FILE, extract.SALES_SCHEMA)
+    weeks = read_extract(extract.WEEKS_FILE, extract.WEEKS_SCHEMA)
+    transfers = _stored_transfers(folder, config) if include_transfers else None
+    kpis = labor_kpis(sales, payroll, weeks, config, transfers, match_null_keys=match_null_keys)
+    write_kpi_file(checkpoint(kpis) if edited else kpis, folder)
+    return read_csv(folder / KPI_FILE, kpi_schema(include_transfers))
 
 
 def write_kpi_file(kpis: DataFrame, folder: Location) -> None:
@@ -114,6 +148,8 @@ def labor_kpis(
     weeks: DataFrame,
     config: ReportConfig,
     transfers: DataFrame | None = None,
+    *,
+    match_null_keys: bool = False,
 ) -> DataFrame:
     """Combine weekly sales, payroll and fiscal weeks into rounded KPIs under the report's codes.
 
@@ -121,8 +157,9 @@ def labor_kpis(
     fiscal year gets no total. Given the wide ``transfers`` extract, its cases count as work too.
     Fails if the payroll repeats a week and site.
     """
+    wages = payroll.select(*SITE_WEEK, *PAYROLL_MEASURES)
     panel = (
-        validated_join(sales, payroll.select(*SITE_WEEK, *PAYROLL_MEASURES), SITE_WEEK, "payroll")
+        validated_join(sales, wages, SITE_WEEK, "payroll", null_safe=match_null_keys)
         .join(F.broadcast(weeks.select(WEEK, YEAR)), WEEK, "left")
         .withColumn("labor_cost_with_pto", cost_with_pto(config))
     )
@@ -131,7 +168,8 @@ def labor_kpis(
         sites = {config.label(site): site for site in config.sites}
         by_site = unpivot_sites(transfers, extract.TRANSFER_PREFIX, sites, "transfer_cases")
         panel = panel.join(by_site, SITE_WEEK, "left")
-        all_cases, sent = all_cases + F.zeroifnull("transfer_cases"), ["transfer_cases"]
+        all_cases = without_residue(all_cases + F.zeroifnull("transfer_cases"), F.abs(all_cases))
+        sent = ["transfer_cases"]
 
     summed = ["sales", "cases", *sent, *PAYROLL_MEASURES, "labor_cost_with_pto"]
     totalled = add_total_rows(panel, [YEAR, WEEK], summed).withColumns(
@@ -140,3 +178,7 @@ def labor_kpis(
     kpis = totalled.withColumns(labor_rates(totalled.columns, "all_cases", "sales_per_case"))
     shown = recode(SITE, config.site_aliases).alias(SITE)
     return round_measures(kpis.select(YEAR, WEEK, shown, *sent, *KPI_MEASURES), KPI_PLACES)
+
+
+def _stored_transfers(folder: Location, config: ReportConfig) -> DataFrame:
+    return read_edited_csv(folder / extract.TRANSFERS_FILE, extract.transfers_schema(config))

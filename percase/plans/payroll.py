@@ -9,14 +9,17 @@ from percase.columns import PAYROLL_MEASURES, SITE, SITE_WEEK, TOTAL, WEEK, YEAR
 from percase.config import DEFAULT_CONFIG, ReportConfig
 from percase.functions.fiscal import fiscal_year, week_number, week_problem
 from percase.functions.numbers import all_positive, ratio
+from percase.functions.text import normalize_code
 from percase.operators.kpi import cost_with_pto, loaded_cost
+from percase.operators.layout import require_columns
 from percase.operators.ordering import latest_per_key
 from percase.operators.rollup import add_total_rows
 from percase.operators.runs import value_runs
 from percase.sources.parsed_files import FILE_ORDER, entries_of, set_aside_rejected
 from percase.sources.payroll_files import may_mention, parse_payroll_files
 from percase.sources.tables import Source, Tables
-from percase.storage.folders import Output, checkpoint, output_folder, save_table
+from percase.storage.csv_files import read_edited_csv
+from percase.storage.folders import Location, Output, checkpoint, output_folder, save_table
 
 PAYROLL_TABLE = "payroll"
 PAYROLL_SCHEMA = (
@@ -154,6 +157,13 @@ def latest_payroll(tables: Tables) -> DataFrame:
     return _latest_entries(parse_payroll_files(tables["labor_documents"]))
 
 
+def read_payroll_file(source: Location) -> DataFrame:
+    """Payroll from a hand-kept CSV file with a week, a site, wages and hours in each row."""
+    rows = read_edited_csv(source, PAYROLL_SCHEMA)
+    require_columns(rows, [*SITE_WEEK, *PAYROLL_MEASURES], source.path)
+    return rows.dropna(how="all").select(WEEK, normalize_code(SITE).alias(SITE), *PAYROLL_MEASURES)
+
+
 def main_site_payroll(tables: Tables, config: ReportConfig) -> DataFrame:
     """The latest payroll of the main sites. The many files about depots only are not parsed."""
     documents = tables["labor_documents"].where(may_mention(config.sites))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from percase.columns import COSTS, GOALS, SITE, SITE_WEEK, STATUSES, WEEK, YEAR, doubles
+from percase.columns import COPY, COSTS, GOALS, SITE, SITE_WEEK, STATUSES, WEEK, YEAR, doubles
 from percase.config import DEFAULT_CONFIG, GoalPolicy, ReportConfig
 from percase.functions.arrays import record
+from percase.functions.fiscal import years_span
 from percase.functions.text import named
 from percase.operators import goals as goal_rules
 from percase.operators.kpi import labor_rates
@@ -21,7 +22,7 @@ from percase.operators.layout import (
 from percase.operators.rollup import add_summary_rows
 from percase.plans.extract import weekly_transfers
 from percase.plans.goals import goal_schedule, period_goals
-from percase.plans.kpis import KPI_FILE, KPI_MEASURES, KPI_SCHEMA, main_site_kpis, write_kpi_file
+from percase.plans.kpis import KPI_FILE, KPI_MEASURES, kpi_schema, main_site_kpis, weekly_kpis
 from percase.session import side_by_side
 from percase.sources.tables import Source, Tables
 from percase.storage.csv_files import read_edited_csv
@@ -31,6 +32,7 @@ from percase.storage.report_parts import read_parts, write_parts
 REPORT_FOLDER = "annual_report"
 DISPLAY_FOLDER = "annual_report_display"
 PART = [YEAR, SITE]
+CASE_COUNTS = ["transfer_cases", "all_cases", "cases"]
 REPORT_COLUMNS = [*PART, "row_type", WEEK, *KPI_MEASURES, *GOALS, *STATUSES]
 REPORT_SCHEMA = (
     "acc_year int, warehouse string, row_type string, week_start date, "
@@ -65,19 +67,36 @@ def annual_report(
     source: Source,
     output: Output = None,
     config: ReportConfig = DEFAULT_CONFIG,
+    *,
+    include_transfers: bool = False,
 ) -> DataFrame:
     """The published report: weekly KPIs with goals, status and a year-to-date row.
 
-    Writes ``weekly_kpis.csv`` and, from it, ``annual_report`` in one part per fiscal year and site.
-    Each year's goals follow its policy in ``config``.
+    Writes the extracts, from them ``weekly_kpis.csv``, and from that ``annual_report`` in one part
+    per fiscal year and site. Each year's goals follow its policy in ``config``. With
+    ``include_transfers``, cases sent to other sites count as work, and are shown.
     """
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
     goals, _ = side_by_side(
         spark,
-        lambda: period_goals(tables),
-        lambda: write_kpi_file(main_site_kpis(tables, config), folder),
+        lambda: period_goals(tables, config.sites),
+        lambda: weekly_kpis(spark, tables, folder, config, include_transfers=include_transfers),
     )
-    return publish_report(folder, goals, config)
+    return publish_report(folder / KPI_FILE, goals, folder, config).drop(COPY)
+
+
+def total_case_report(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    config: ReportConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """The published report per case handled, which counts transfers out beside the cases sold.
+
+    Planned goals are restated to match, and year-to-date rows also sum ``transfer_cases``. It
+    writes what :func:`annual_report` writes, so a run on either basis replaces the other's parts.
+    """
+    return annual_report(spark, source, output, config, include_transfers=True)
 
 
 def report_readback_profile(
@@ -142,30 +161,44 @@ def prior_year_goals(
     )
 
 
-def publish_report(folder: Location, goals: DataFrame, config: ReportConfig) -> DataFrame:
-    """Build the report from the KPI file in ``folder`` and the period goals, and store it there."""
-    _write_report(build_report(read_kpi_file(folder / KPI_FILE), goals, config), folder)
-    return read_report(folder.spark, folder)
+def publish_report(
+    kpi_file: Location, goals: DataFrame, folder: Location, config: ReportConfig
+) -> DataFrame:
+    """Build the report from a KPI file and the period goals, store it, and return it as stored."""
+    report = build_report(read_kpi_file(kpi_file), goals, config)
+    _write_report(report, folder)
+    return read_parts(folder / REPORT_FOLDER, report.schema.toDDL()).select(report.columns)
 
 
 def read_kpi_file(source: Location) -> DataFrame:
     """Read a KPI file that may have been edited, without rows that lack a year or site.
 
-    The three key columns are required. A measure that the file lacks is null.
+    The three key columns are required. A count of cases that the file lacks stays absent, and any
+    other measure is null. ``copy_no`` numbers the rows of a week and site in file order.
     """
-    rows = read_edited_csv(source, KPI_SCHEMA)
+    schema = kpi_schema(include_transfers=True)
+    rows = read_edited_csv(source, schema, position="_position")
     require_columns(rows, [YEAR, *SITE_WEEK], source.path)
-    return drop_blank_keys(conform(rows, KPI_SCHEMA), PART)
+    in_file_order = Window.partitionBy(SITE_WEEK).orderBy("_position")
+    numbered = drop_blank_keys(rows, PART).withColumn(COPY, F.row_number().over(in_file_order))
+    return conform(numbered, f"{schema}, {COPY} int").drop(*set(CASE_COUNTS) - set(rows.columns))
 
 
 def build_report(kpis: DataFrame, goals: DataFrame, config: ReportConfig) -> DataFrame:
-    """Add goals, year-to-date rows and statuses to the weekly KPIs that have a fiscal year."""
-    dated = kpis.dropna(subset=[YEAR])
-    weeks = checkpoint(goal_rules.apply_goal_policies(dated, goal_schedule(goals), config))
-    summed = ["all_cases", "cases", "sales", "raw_labor_hours", *COSTS]
+    """Add goals, year-to-date rows and statuses to the weekly KPIs that have a fiscal year.
+
+    ``copy_no`` and ``transfer_cases`` are carried along if the KPIs have them.
+    """
+    schedule = goal_schedule(goals, years_span(config.year_starts))
+    weeks = checkpoint(goal_rules.apply_goal_policies(kpis.dropna(subset=[YEAR]), schedule, config))
+    absent = {name: F.lit(None).cast("double") for name in CASE_COUNTS if name not in kpis.columns}
+    summed = [*CASE_COUNTS, "sales", "raw_labor_hours", *COSTS]
     rates = labor_rates(summed, "all_cases", "sales_per_case")
-    report = add_summary_rows(weeks, PART, summed, rates, GOALS, weight="all_cases")
-    return goal_rules.with_goal_statuses(report).select(REPORT_COLUMNS)
+    report = add_summary_rows(weeks.withColumns(absent), PART, summed, rates, GOALS, "all_cases")
+    optional = {COPY: F.coalesce(COPY, F.lit(1)), "transfer_cases": F.col("transfer_cases")}
+    carried = [column.alias(name) for name, column in optional.items() if name in kpis.columns]
+    columns = *PART, "row_type", WEEK, *carried, *KPI_MEASURES, *GOALS, *STATUSES
+    return goal_rules.with_goal_statuses(report).select(*columns)
 
 
 def read_report(
@@ -199,7 +232,7 @@ def _report_from_sources(tables: Tables, config: ReportConfig) -> DataFrame:
     kpis, goals = side_by_side(
         tables.spark,
         lambda: checkpoint(main_site_kpis(tables, config)),
-        lambda: period_goals(tables),
+        lambda: period_goals(tables, config.sites),
     )
     return build_report(kpis, goals, config)
 
@@ -209,9 +242,10 @@ def _planned_years(tables: Tables, config: ReportConfig, *, with_transfers: bool
         transfers = weekly_transfers(tables, config) if with_transfers else None
         return main_site_kpis(tables, config, transfers)
 
-    kpis, goals = side_by_side(tables.spark, plan_kpis, lambda: period_goals(tables))
+    kpis, goals = side_by_side(tables.spark, plan_kpis, lambda: period_goals(tables, config.sites))
     planned = kpis.where(goal_rules.follows(GoalPolicy.PLANNED, config))
-    return goal_rules.with_planned_goals(planned, goal_schedule(goals), config)
+    schedule = goal_schedule(goals, years_span(config.year_starts))
+    return goal_rules.with_planned_goals(planned, schedule, config)
 
 
 def _read_display_cells(source: Location) -> DataFrame:

@@ -67,11 +67,14 @@ def read_csv(source: Location, schema: str) -> DataFrame:
     return rows
 
 
-def read_edited_csv(source: Location, schema: str, encoding: str = "UTF-8") -> DataFrame:
+def read_edited_csv(
+    source: Location, schema: str, encoding: str = "UTF-8", *, position: str | None = None
+) -> DataFrame:
     """Read a comma- or tab-separated table that people may have edited.
 
     The header decides the separator and which columns there are. Those that ``schema`` declares
-    get its types, with null for a cell that does not parse; other columns stay text.
+    get its types, with null for a cell that does not parse; other columns stay text. ``position``
+    names a column to add, which sorts rows as they stand in the files, taken by name.
     """
     separator, header = _read_header(source, encoding)
     cells = source.spark.read.csv(
@@ -85,7 +88,12 @@ def read_edited_csv(source: Location, schema: str, encoding: str = "UTF-8") -> D
         enforceSchema=False,
     )
     declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    return cells.select([_typed(named(name), declared.get(name)).alias(name) for name in header])
+    columns = [_typed(named(name), declared.get(name)).alias(name) for name in header]
+    if position:
+        # Such a file is never split, so its rows are numbered in order by one task.
+        place = F.struct("_metadata.file_path", F.monotonically_increasing_id())
+        columns.append(place.alias(position))
+    return cells.select(columns)
 
 
 def _read_header(source: Location, encoding: str) -> tuple[str, list[str]]:
