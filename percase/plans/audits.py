@@ -10,25 +10,29 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from percase.columns import PAYROLL_MEASURES, RAW_GOAL, SITE, SITE_WEEK, WEEK, YEAR
-from percase.config import DEFAULT_CONFIG, ReportConfig
+from percase.columns import GOALS, PAYROLL_MEASURES, RAW_GOAL, SITE, SITE_WEEK, WEEK, YEAR
+from percase.config import DEFAULT_CONFIG, GoalPolicy, ReportConfig
 from percase.functions.fiscal import fiscal_year, week_number
-from percase.functions.numbers import sum_or_zero, sums_or_zero
-from percase.functions.text import normalize_code
+from percase.functions.numbers import sum_or_zero, sums, sums_or_zero
+from percase.functions.text import normalize_code, recode
 from percase.operators.comparing import measure_differences
+from percase.operators.goals import apply_goal_policies, follows
 from percase.operators.joins import Dimension, star_join
 from percase.operators.network import RECEIVER, SENDER
+from percase.operators.ordering import latest_per_key
 from percase.operators.reshape import validity_intervals
+from percase.operators.rollup import is_total
 from percase.plans import shipments, star
-from percase.plans.goals import dated_goals, period_goals
-from percase.plans.kpis import main_site_kpis
+from percase.plans.goals import dated_goals, goal_schedule, period_goals
+from percase.plans.kpis import labor_kpis, main_site_kpis
 from percase.plans.payroll import site_payroll
 from percase.plans.shipments import SHIPMENT, TRANSFER_AMOUNTS
+from percase.session import side_by_side
 from percase.sources.goal_files import parse_goal_files
-from percase.sources.parsed_files import set_aside_rejected
-from percase.sources.payroll_files import parse_payroll_files
+from percase.sources.parsed_files import FILE_ORDER, entries_of, set_aside_rejected
+from percase.sources.payroll_files import may_mention, parse_payroll_files
 from percase.sources.tables import Source, Tables
-from percase.storage.folders import Output, output_folder
+from percase.storage.folders import Output, checkpoint, output_folder
 
 
 def document_quarantine(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -197,16 +201,29 @@ def kpi_restatements(
     tables = Tables.of(spark, source)
     earlier = replace(config, as_of=config.as_of - timedelta(weeks=weeks_back))
     published_at = F.lit(earlier.as_of).cast("timestamp_ntz")
-    known_then = tables.replacing(
-        fact_sales=tables["fact_sales"].where(F.col("loaded_at") < published_at),
-        labor_documents=tables["labor_documents"].where(F.col("saved_at") < published_at),
+    was_loaded = (F.col("loaded_at") < published_at).alias("known")
+    amounts = star.reported_amounts(tables, earlier, was_loaded)
+    documents = tables["labor_documents"].where(may_mention(config.sites))
+    stated = entries_of(parse_payroll_files(documents), *FILE_ORDER)
+    entries = stated.withColumn("known", F.col("saved_at") < published_at)
+    # One pass over each source serves both reports.
+    sales, payroll = side_by_side(
+        spark,
+        lambda: checkpoint(amounts.groupBy(*SITE_WEEK, "known").agg(*sums("sales", "cases"))),
+        lambda: checkpoint(latest_per_key(entries, [*SITE_WEEK, "known"], FILE_ORDER)),
     )
+
+    def kpis(counted: Column) -> DataFrame:
+        weekly_sales = sales.where(counted).groupBy(SITE_WEEK).agg(*sums("sales", "cases"))
+        wages = latest_per_key(payroll.where(counted), SITE_WEEK, FILE_ORDER)
+        return labor_kpis(weekly_sales, wages, star.fiscal_weeks(tables), earlier)
+
     return measure_differences(
         SITE_WEEK,
         ["sales", "cases", *PAYROLL_MEASURES, "loaded_labor_cost_per_case"],
         tolerance,
-        published_value=main_site_kpis(known_then, earlier),
-        restated_value=main_site_kpis(tables, earlier),
+        published_value=kpis(F.col("known")),
+        restated_value=kpis(F.lit(True)),
     )
 
 
@@ -215,27 +232,57 @@ def goal_coverage_gaps(
 ) -> DataFrame:
     """The closed weeks in which a site shipped without a raw labor goal, and why it had none.
 
-    Such a week gets no status, and at a main site it silently lowers the total's goal. The cause is
-    ``outside_schedule``, ``period_starts_midweek``, ``site_not_in_period`` or ``no_value``.
+    Such a week gets no status. Rows ``in_report`` are exactly the annual report's site weeks
+    without a goal, under its codes and its years' policies; each silently lowers the total's goal.
+    Their cause may be ``no_policy``, ``no_prior_year_actual`` or ``outside_year``, and the weeks
+    that the report leaves out are listed as ``no_fiscal_year``. Depots, and main sites in a planned
+    year, follow the schedule: ``outside_schedule``, ``period_starts_midweek``,
+    ``site_not_in_period`` or ``no_value``. With ``no_cases``, a planned goal could not be restated
+    per case handled.
     """
-    tables = Tables.of(spark, source)
-    goals = dated_goals(period_goals(tables)).select("valid_from", SITE, RAW_GOAL, "file_id")
-    covered_days = validity_intervals(goals).withColumn(
-        WEEK, F.explode(F.sequence("valid_from", F.date_sub("valid_to", 1)))
+    tables, span = Tables.of(spark, source), (config.first_week, config.last_closed_week)
+    goals = period_goals(tables)
+    judged = apply_goal_policies(main_site_kpis(tables, config), goal_schedule(goals, span), config)
+    source_code = recode(SITE, {config.label(site): site for site in config.sites})
+    reported = judged.where(~is_total() & F.col(RAW_GOAL).isNull()).withColumns(
+        {"code": source_code, "is_main": F.lit(True)}
+    )
+    depots = (
+        star.network_week_sums(tables)
+        .where(star.is_closed_week(config) & ~F.col(SITE).isin(*config.sites))
+        .withColumns({"code": F.col(SITE), "is_main": F.lit(False)})
+    )
+    weeks = reported.drop(*GOALS).unionByName(depots, allowMissingColumns=True)
+
+    plan = dated_goals(goals).select("valid_from", F.col(SITE).alias("code"), RAW_GOAL, "file_id")
+    first, last = F.greatest("valid_from", F.lit(span[0])), F.date_sub("valid_to", 1)
+    covered_days = validity_intervals(plan, span).withColumn(
+        WEEK, F.explode(F.sequence(first, F.least(last, F.lit(span[1]))))
+    )
+    is_main, year = F.col("is_main"), F.col(YEAR)
+    by_policy = (
+        F.when(year.isNull(), "no_fiscal_year")
+        .when(follows(GoalPolicy.PRIOR_YEAR, config), "no_prior_year_actual")
+        .when(~follows(GoalPolicy.PLANNED, config), "no_policy")
+        .when(~year.eqNullSafe(fiscal_year(WEEK, config.year_starts)), "outside_year")
     )
-    cause = (
+    by_schedule = (
         F.when(F.col("valid_from").isNull(), "outside_schedule")
         .when(F.datediff(WEEK, "valid_from") % 7 != 0, "period_starts_midweek")
         .when(F.col("file_id").isNull(), "site_not_in_period")
         .when(F.col(RAW_GOAL).isNull(), "no_value")
+        .when(is_main, "no_cases")
     )
     return (
-        star.network_week_sums(tables)
-        .where(star.is_closed_week(config))
-        .join(F.broadcast(covered_days), WEEK, "left")
-        .join(goals, ["valid_from", SITE], "left")
-        .select(*SITE_WEEK, cause.alias("cause"), "valid_from", "cases")
-        .withColumnRenamed("valid_from", "period_start")
+        weeks.join(F.broadcast(covered_days), WEEK, "left")
+        .join(plan, ["valid_from", "code"], "left")
+        .select(
+            *SITE_WEEK,
+            F.coalesce(F.when(is_main, by_policy), by_schedule).alias("cause"),
+            F.col("valid_from").alias("period_start"),
+            F.zeroifnull("cases").alias("cases"),
+            (is_main & year.isNotNull()).alias("in_report"),
+        )
         .dropna(subset=["cause"])
     )
 
@@ -276,12 +323,14 @@ def fiscal_calendar_audit(
     )
 
 
-def site_code_audit(spark: SparkSession, source: Source) -> DataFrame:
+def site_code_audit(
+    spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Every spelling of a site code in sales, transfers and time clocks, and how often it occurs.
 
-    The weekly report matches codes exactly, so rows with a ``misspelled`` code never reach it. A
-    code is ``unknown`` if no warehouse bears it in any spelling; the other findings are ``blank``
-    and ``ok``.
+    A code is ``misspelled`` if trimming or upper-casing changes it, and ``unknown`` if no warehouse
+    bears it in any spelling; the other findings are ``blank`` and ``ok``. The weekly report matches
+    the main sites exactly in sale lines and senders, so it has ``dropped`` their other spellings.
     """
     tables = Tables.of(spark, source)
     warehouses = tables["dim_warehouses"]
@@ -302,10 +351,16 @@ def site_code_audit(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.col("stored_code") != F.col(SITE), "misspelled")
         .otherwise("ok")
     )
+    dropped = (
+        F.col("found_in").isin("sale_lines", "transfers_sent")
+        & F.col(SITE).isin(*config.sites)
+        & ~F.col("stored_code").isin(*config.sites)
+    )
     return (
         spellings.withColumn(SITE, normalize_code("stored_code"))
         .join(known.distinct(), SITE, "left")
         .select("found_in", "stored_code", SITE, finding.alias("finding"), "row_count")
+        .withColumn("dropped", _holds(dropped))
     )
 
 

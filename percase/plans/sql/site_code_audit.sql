@@ -17,6 +17,11 @@ SELECT found_in, stored_code, warehouse,
             WHEN warehouse IN (SELECT warehouse FROM spellings WHERE found_in = 'warehouses')
                 THEN if(stored_code = warehouse, 'ok', 'misspelled')
             ELSE 'unknown' END AS finding,
-       row_count
+       row_count,
+       coalesce(
+           found_in IN ('sale_lines', 'transfers_sent') AND stored_code <> warehouse
+               AND warehouse IN ('SP', 'JA', 'ML', 'LX', 'WA'),
+           false
+       ) AS dropped
 FROM spellings
 WHERE found_in <> 'warehouses'

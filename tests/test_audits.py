@@ -1,10 +1,11 @@
 """Audits on cases small enough to see what they must find."""
 
+import math
 from datetime import date, datetime, timedelta
 
 from percase import ReportConfig
-from percase.plans import audits
-from tests.building import DEFAULT_TABLES, goal_file, payroll_file, sale, week
+from percase.plans import audits, report
+from tests.building import DEFAULT_TABLES, export, goal_file, payroll_file, sale, week
 from tests.comparing import assert_rows
 
 
@@ -62,3 +63,147 @@ def test_each_fault_of_the_calendar_is_told_apart(spark, source):
         audits.fiscal_calendar_audit(spark, folder).select("week_start", "problem"),
         [(week(n), problem) for n, problem in enumerate(problems)],
     )
+
+
+def test_the_gaps_at_main_sites_are_the_report_weeks_without_a_goal(spark, source):
+    shipped = [(0, "SP"), (1, "SP"), (2, "SP"), (52, "SP"), (53, "SP"), (104, "SP"), (52, "DPT")]
+    folder = source(
+        fact_sales=[*[sale(week(n), site, 1, 1) for n, site in shipped], sale(week(3), "SP", 1, 0)],
+        fiscal_calendar=[day for day in DEFAULT_TABLES["fiscal_calendar"] if day[1] != week(2)],
+        labor_documents=[
+            payroll_file(1, (week(0), "SP", 5, 1)),
+            goal_file(2, {week(0): {"SP": 1}, week(52): {"JA": 1}, week(53): {"SP": 1}}),
+        ],
+    )
+    gaps = audits.goal_coverage_gaps(spark, folder).collect()
+    assert_rows(
+        [(*row[:3], row.in_report) for row in gaps],
+        [
+            (week(2), "HA", "no_fiscal_year", False),
+            (week(3), "HA", "no_cases", True),
+            (week(53), "HA", "no_prior_year_actual", True),
+            (week(104), "HA", "no_policy", True),
+            (week(52), "DPT", "site_not_in_period", False),
+        ],
+    )
+    without_goal = report.annual_report(spark, folder).where(
+        "row_type = 'WEEK' AND warehouse <> 'TOTAL' AND raw_labor_cost_per_case_goal IS NULL"
+    )
+    in_report = [row[:2] for row in gaps if row.in_report]
+    assert_rows(without_goal.select("week_start", "warehouse"), in_report)
+
+
+def test_only_misspelled_main_sites_of_lines_and_senders_are_dropped(spark, source):
+    folder = source(
+        dim_warehouses=[(1, "SP"), (2, "ml "), (3, "JA"), (6, "dpt")],
+        fact_sales=[sale(week(0), site, 1, 1) for site in ("SP", "ML", "ML", "DPT")],
+        transfer_header=[(1, 0, "sp", "ja"), (2, 0, "XYZ", " ")],
+        time_exports=[export(1, "timecard", "", site=" sp")],
+    )
+    assert_rows(
+        audits.site_code_audit(spark, folder),
+        [
+            ("sale_lines", "SP", "SP", "ok", 1, False),
+            ("sale_lines", "ml ", "ML", "misspelled", 2, True),
+            ("sale_lines", "dpt", "DPT", "misspelled", 1, False),
+            ("transfers_sent", "sp", "SP", "misspelled", 1, True),
+            ("transfers_sent", "XYZ", "XYZ", "unknown", 1, False),
+            ("transfers_received", "ja", "JA", "misspelled", 1, False),
+            ("transfers_received", " ", None, "blank", 1, False),
+            ("clock_files", " sp", "SP", "misspelled", 1, False),
+        ],
+    )
+
+
+def test_a_sale_line_takes_the_first_rule_that_it_breaks(spark, source):
+    loaded = datetime(2025, 1, 1)
+    lines = [
+        (None, None, 1, None, 1.0, 1.0, 1.0, loaded),
+        (0, 99, 1, 99, 2.0, math.nan, 1.0, loaded),
+        (-7, 2, 1, None, math.inf, 3.0, 1.0, loaded),
+        sale(week(0) - timedelta(1), "DPT", 4, 4),
+        sale(date(2027, 1, 17), "DPT", 5, 5),
+        sale(week(0), "DPT", 6, 6, customer=None),
+        sale(week(0), "JA", 7, 7, customer=None),
+        sale(week(0), "JA", 8, 8, customer="DOCK PASSTHROUGH"),
+        *[sale(date(2027, 1, 16), "JA", 9, -9)] * 2,
+    ]
+    assert_rows(
+        audits.sales_exclusion_audit(spark, source(fact_sales=lines)),
+        [
+            ("no_time", 1, 1, 1),
+            ("no_customer", 1, 2, 0),
+            ("no_warehouse", 1, 0, 3),
+            ("before_start", 1, 4, 4),
+            ("open_week", 1, 5, 5),
+            ("other_site", 1, 6, 6),
+            ("unnamed_customer", 1, 7, 7),
+            ("excluded_customer", 1, 8, 8),
+            ("reported", 2, 18, -18),
+        ],
+    )
+
+
+def test_a_transfer_line_takes_the_first_rule_that_it_breaks(spark, source):
+    headers = [
+        (1, 20250230, "JA", "ML"),
+        (2, 20270117, "sp", "ML"),
+        (3, 20241229, "sp", None),
+        (4, 20241229, "ML", "ML"),
+        (5, 20270116, "SP", "sp"),
+    ]
+    products = [("ok", " HERBS", "og"), ("herbs", "HERBS       ", "OG"), ("bare", "APPLES", None)]
+    lines = [(9, None, 1.0), (1, "unknown", 2.0), (5, "herbs", 3.0), (5, "bare", math.nan)]
+    lines += [(shipment, "ok", 10.0 * shipment) for shipment in (1, 2, 3, 4, 5, 5)]
+    folder = source(transfer_header=headers, transfer_detail=lines, product_master=products)
+    assert_rows(
+        audits.transfer_exclusion_audit(spark, folder),
+        [
+            (None, "no_header", 1, 1),
+            ("JA", "no_product", 1, 2),
+            ("JA", "bad_date", 1, 10),
+            ("sp", "outside_window", 1, 20),
+            ("sp", "other_site", 1, 30),
+            ("ML", "not_outbound", 1, 40),
+            ("SP", "excluded_commodity", 1, 3),
+            ("SP", "excluded_class", 1, 0),
+            ("SP", "reported", 2, 100),
+        ],
+    )
+
+
+def test_repeats_agree_in_every_column_once_nan_is_null(spark, source):
+    line, no_cases = sale(week(0), "JA", None, 2), sale(week(0), "ML", 1, None)
+    alike = [sale(week(0), "JA", math.nan, 2), sale(week(0), "ML", 1, math.inf)]
+    reloaded = sale(week(0), "JA", None, 2, loaded=datetime(2025, 2, 1))
+    folder = source(fact_sales=[line, line, no_cases, *alike, reloaded])
+    assert_rows(audits.repeated_sale_lines(spark, folder), [(*line, 3, 4), (*no_cases, 2, None)])
+
+
+def test_a_zero_is_no_payroll_gap_but_a_null_is(spark, source):
+    monday, open_week = week(0) + timedelta(1), date(2027, 1, 17)
+    lines = [sale(day, "JA", 1, 5) for day in (week(-1), week(0), week(1), week(2), open_week)]
+    entries = [(week(0), "JA", 0, 0), (week(1), "JA", 7, None), (monday, "JA", 3, 1)]
+    files = [payroll_file(1, *entries, (week(3), "TOTAL", 9, 9))]
+    assert_rows(
+        audits.payroll_coverage_gaps(spark, source(fact_sales=lines, labor_documents=files)),
+        [
+            (week(1), "JA", "partial_payroll", 5, 7, None),
+            (week(2), "JA", "no_payroll", 5, None, None),
+            (monday, "JA", "no_sales", None, 3, 1),
+        ],
+    )
+
+
+def test_a_line_loaded_at_wednesday_midnight_waits_for_the_next_run(spark, source):
+    close = datetime(2025, 1, 8)
+    loads = {None: 1, close - timedelta(microseconds=1): 2, close: 4, datetime(2025, 3, 1): None}
+    lines = [sale(week(0), "SP", 1, cases, loaded=loaded) for loaded, cases in loads.items()]
+    assert_rows(
+        audits.late_sales_restatement(spark, source(fact_sales=lines)),
+        [
+            (week(0), "SP", date(2025, 1, 8), 0, 2, 3, 3),
+            (week(0), "SP", date(2025, 1, 15), 1, 1, 4, 7),
+            (week(0), "SP", date(2025, 3, 5), 2, 1, 0, 7),
+        ],
+    )
