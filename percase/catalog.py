@@ -1,4 +1,4 @@
-"""Every job that runs on the source tables, by topic."""
+"""Every job that runs on the source tables, by topic, and the stages that run on stored files."""
 
 from __future__ import annotations
 
@@ -21,6 +21,7 @@ from percase.plans import (
     report,
     sale_lines,
     sales_analysis,
+    stages,
     time_clock,
     transfer_network,
 )
@@ -41,6 +42,7 @@ TOPICS: dict[str, list[Job]] = {
         kpis.weekly_kpis,
         kpis.kpis_with_transfers,
         report.annual_report,
+        report.total_case_report,
         report.report_display_export,
         report.report_readback_profile,
     ],
@@ -97,6 +99,7 @@ TOPICS: dict[str, list[Job]] = {
     "Labor across the network": [
         kpis.site_week_sums,
         kpis.all_site_kpis,
+        labor_analysis.network_loaded_cost,
         labor_analysis.running_ytd_labor,
         labor_analysis.fiscal_period_kpis,
         labor_analysis.annual_goal_attainment,
@@ -144,3 +147,13 @@ TOPICS: dict[str, list[Job]] = {
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in TOPICS.values() for job in jobs}
+
+STAGES: dict[str, Job] = {
+    stage.__name__: stage
+    for stage in (
+        stages.kpi_stage,
+        stages.report_stage,
+        stages.legacy_report_stage,
+        stages.republish,
+    )
+}

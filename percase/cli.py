@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from percase.catalog import JOBS, TOPICS, Job
+from percase.catalog import JOBS, STAGES, TOPICS, Job
 from percase.config import ReportConfig
 from percase.plans.database import DatabaseTable, snapshot_tables
 from percase.session import start_session
@@ -40,15 +40,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.command == "snapshot":
         _snapshot(start_session(options.master), options)
     else:
-        _run_job(start_session(options.master), JOBS[options.command], options)
+        _run_job(start_session(options.master), (JOBS | STAGES)[options.command], options)
 
 
 def job_list() -> str:
     """Every job with the first line of its description, by topic."""
     width = max(map(len, JOBS))
+    topics = {**TOPICS, "One stage, on stored or edited files": list(STAGES.values())}
     sections = [
         "\n".join([topic, *[f"  {job.__name__:{width}}  {_summary(job)}" for job in jobs]])
-        for topic, jobs in TOPICS.items()
+        for topic, jobs in topics.items()
     ]
     return "\n\n".join(sections)
 
@@ -69,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     snapshot.add_argument("--database", type=Path, required=True, help="a TOML file naming them")
     snapshot.add_argument("--output", required=True, help="the source folder to fill")
-    for name, job in JOBS.items():
+    for name, job in (JOBS | STAGES).items():
         command = commands.add_parser(
             name,
             parents=[session],
@@ -83,9 +84,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_shared_options(command: argparse.ArgumentParser, job: Job) -> None:
     accepted = inspect.signature(job).parameters
-    command.add_argument("--source", help="the folder of the source tables")
-    for kinds, _ in LOOSE_FILES.values():
-        for kind in kinds:
+    if "source" in accepted:
+        command.add_argument("--source", help="the folder of the source tables")
+        for kind in (kind for kinds, _ in LOOSE_FILES.values() for kind in kinds):
             command.add_argument(
                 _flag(f"{kind}_files"), metavar="FOLDER", help=f"read {kind} files from this folder"
             )
@@ -124,13 +125,15 @@ def _flag(name: str) -> str:
 
 def _run_job(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:
     given = {name: getattr(options, name) for name in job.__kwdefaults__ or {}}
+    if "source" in options:
+        given["source"] = _tables(spark, options)
     if "output" in options:
         given["output"] = options.output
     if "config" in options:
         given["config"] = _config(options)
     if "inbox" in options:
         given["feed"] = Feed(options.inbox, options.files_per_batch, options.interval)
-    result = job(spark, _tables(spark, options), **given)
+    result = job(spark, **given)
     if options.save:
         result.write.parquet(options.save)
         result = spark.read.schema(result.schema).parquet(options.save)

@@ -9,25 +9,61 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from percase.columns import RAW_GOAL, SITE, SITE_WEEK, WEEK, YEAR
+from percase.columns import COSTS_PER_CASE, GOALS, RAW_GOAL, SITE, SITE_WEEK, WEEK, YEAR
+from percase.config import DEFAULT_CONFIG, ReportConfig
 from percase.functions.fiscal import period_number
 from percase.functions.numbers import (
     all_positive,
+    finite,
+    net_sum,
     ratio,
     round_even,
     sum_or_zero,
     sums_or_zero,
     weighted_mean,
 )
+from percase.functions.text import normalize_code
 from percase.operators.goals import goal_status
-from percase.operators.kpi import KPI_PLACES
+from percase.operators.kpi import KPI_PLACES, loaded_cost
+from percase.operators.ordering import latest_per_key
+from percase.operators.rollup import add_total_rows, is_total
 from percase.plans.goals import goal_schedule, period_goals
 from percase.plans.kpis import all_site_kpis
-from percase.plans.star import fiscal_weeks
+from percase.plans.star import calendar_span, fiscal_weeks
 from percase.session import side_by_side
 from percase.sources.tables import Source, Tables
 
 
+def network_loaded_cost(
+    spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Fully loaded labor cost and its goal status for every site and week, with weekly totals.
+
+    A site's paid-time-off factor is the last one entered for that fiscal year, or else for the
+    latest year before it. Factors that are not finite or are below 1 are slips and do not count. A
+    site without a factor has no loaded cost, and adds only its cases and wages to the total.
+    """
+    tables = Tables.of(spark, source)
+    panel, goals = _panel_and_goals(tables)
+    rate, goal = COSTS_PER_CASE[-1], GOALS[-1]
+    priced = (
+        panel.join(F.broadcast(fiscal_weeks(tables)), WEEK)
+        .join(_yearly_factors(tables), [YEAR, SITE], "left")
+        .withColumn("labor_cost_with_pto", F.col("raw_labor_cost") * F.col("pto_factor"))
+    )
+    summed = ["cases", "raw_labor_cost", "pto_factor", "labor_cost_with_pto"]
+    schedule = goal_schedule(goals, calendar_span(tables)).where(~is_total())
+    return (
+        add_total_rows(priced, [YEAR, WEEK], summed)
+        .withColumn("pto_factor", F.when(~is_total(), F.col("pto_factor")))
+        .withColumn("loaded_labor_cost", loaded_cost(config))
+        .withColumn(rate, round_even(ratio("loaded_labor_cost", "cases"), KPI_PLACES))
+        .join(schedule, SITE_WEEK, "left")
+        .select(YEAR, *SITE_WEEK, *summed, "loaded_labor_cost", rate, goal)
+        .withColumn("loaded_status", goal_status(rate, goal))
+    )
+
+
 def running_ytd_labor(spark: SparkSession, source: Source, *, trailing_weeks: int = 4) -> DataFrame:
     """Each site's cost per case week by week: year to date, and over the trailing weeks.
 
@@ -40,17 +76,18 @@ def running_ytd_labor(spark: SparkSession, source: Source, *, trailing_weeks: in
         .rangeBetween(-7 * (trailing_weeks - 1), Window.currentRow)
     )
     year_so_far = Window.partitionBy(SITE, YEAR).orderBy(WEEK)
-    cost, cases = F.sum(F.zeroifnull("raw_labor_cost")), F.sum("cases")
+    cost, ytd_cases = F.sum(F.zeroifnull("raw_labor_cost")), net_sum("cases", year_so_far)
+    trailing_rate = ratio(cost.over(trailing), net_sum("cases", trailing))
     return (
         all_site_kpis(spark, tables)
-        .withColumn("trailing_cost_per_case", ratio(cost.over(trailing), cases.over(trailing)))
+        .withColumn("trailing_cost_per_case", trailing_rate)
         .join(F.broadcast(fiscal_weeks(tables)), WEEK)
         .select(
             YEAR,
             *SITE_WEEK,
-            cases.over(year_so_far).alias("ytd_cases"),
+            ytd_cases.alias("ytd_cases"),
             cost.over(year_so_far).alias("ytd_cost"),
-            ratio(cost.over(year_so_far), cases.over(year_so_far)).alias("ytd_cost_per_case"),
+            ratio(cost.over(year_so_far), ytd_cases).alias("ytd_cost_per_case"),
             "trailing_cost_per_case",
         )
     )
@@ -61,20 +98,20 @@ def fiscal_period_kpis(spark: SparkSession, source: Source) -> DataFrame:
 
     Goals are set per period, and single weeks are too noisy to judge a small site by. Unlike the
     year-to-date figures, these rates use only the ``costed_cases`` of weeks that have payroll. A
-    quarter's row has no ``period_no``.
+    paid week counts even if it shipped nothing. A quarter's row has no ``period_no``.
     """
     tables, period = Tables.of(spark, source), period_number("acc_week_number")
     quarter = [YEAR, SITE, "quarter_no"]
     costed = F.when(F.col("raw_labor_cost").isNotNull(), F.col("cases"))
-    actual = ratio(F.sum("raw_labor_cost"), F.sum(costed))
+    actual = ratio(F.sum("raw_labor_cost"), net_sum(costed))
     return (
-        weeks_with_goal(tables)
+        _panel_with_goal(tables)
         .join(F.broadcast(fiscal_weeks(tables)), WEEK)
         .withColumns({"quarter_no": F.ceil(period / 3).cast("int"), "period_no": period})
         .groupingSets([[*quarter, "period_no"], quarter], *quarter, "period_no")
         .agg(
             F.count("*").alias("week_count"),
-            F.sum("cases").alias("cases"),
+            net_sum("cases").alias("cases"),
             sum_or_zero(costed).alias("costed_cases"),
             sum_or_zero("raw_labor_cost").alias("raw_labor_cost"),
             round_even(actual, KPI_PLACES).alias("raw_labor_cost_per_case"),
@@ -93,7 +130,7 @@ def annual_goal_attainment(spark: SparkSession, source: Source) -> DataFrame:
     )
     actual = round_even(ratio("raw_labor_cost", "cases"), KPI_PLACES)
     return (
-        panel.join(goal_schedule(goals), SITE_WEEK, "left")
+        panel.join(goal_schedule(goals, calendar_span(tables)), SITE_WEEK, "left")
         .join(F.broadcast(fiscal_weeks(tables)), WEEK)
         .groupBy(YEAR, SITE)
         .agg(
@@ -178,12 +215,28 @@ def weeks_with_goal(tables: Tables) -> DataFrame:
 
     ``missed`` says whether cost per case exceeded the goal, and is null without either.
     """
+    missed = F.col("raw_labor_cost_per_case") > F.col(RAW_GOAL)
+    return _panel_with_goal(tables).where(F.col("cases") > 0).withColumn("missed", missed)
+
+
+def _panel_with_goal(tables: Tables) -> DataFrame:
     panel, goals = _panel_and_goals(tables)
-    return (
-        panel.where(F.col("cases") > 0)
-        .join(goal_schedule(goals).select(*SITE_WEEK, RAW_GOAL), SITE_WEEK, "left")
-        .withColumn("missed", F.col("raw_labor_cost_per_case") > F.col(RAW_GOAL))
-    )
+    schedule = goal_schedule(goals, calendar_span(tables))
+    return panel.join(schedule.select(*SITE_WEEK, RAW_GOAL), SITE_WEEK, "left")
+
+
+def _yearly_factors(tables: Tables) -> DataFrame:
+    """The factor in force for each site in each year of the accounting calendar."""
+    years = [row[YEAR] for row in fiscal_weeks(tables).select(YEAR).distinct().collect()]
+    entries = tables["pto_factors"].where(finite("pto_factor") >= 1)
+    in_force = entries.select(
+        F.explode(F.lit(years).cast("array<int>")).alias(YEAR),
+        normalize_code(SITE).alias(SITE),
+        F.col(YEAR).alias("entered_for"),
+        "factor_id",
+        "pto_factor",
+    ).where(F.col("entered_for") <= F.col(YEAR))
+    return latest_per_key(in_force, [YEAR, SITE], ["entered_for", "factor_id"])
 
 
 def _panel_and_goals(tables: Tables) -> list[DataFrame]:

@@ -8,14 +8,14 @@ WITH weeks AS (
     FROM all_site_kpis
     JOIN fiscal_weeks_extract USING (week_start)
     LEFT JOIN weekly_goals USING (week_start, warehouse)
-    WHERE cases > 0
 ), spans AS (
     SELECT acc_year, warehouse, quarter_no, period_no, count(*) AS week_count, sum(cases) AS cases,
            coalesce(sum(costed), 0) AS costed_cases,
            coalesce(sum(cost), 0) AS raw_labor_cost,
-           round_even(sum(cost) / sum(costed) * 1e6, 0) / 1e6 AS raw_labor_cost_per_case,
-           round_even(sum(costed * goal) / sum(costed) FILTER (goal IS NOT NULL) * 1e6, 0) / 1e6
-               AS raw_labor_cost_per_case_goal
+           round_even(sum(cost) / nullif(sum(costed), 0) * 1e6, 0) / 1e6 AS raw_labor_cost_per_case,
+           round_even(
+               sum(costed * goal) / nullif(sum(costed) FILTER (goal IS NOT NULL), 0) * 1e6, 0
+           ) / 1e6 AS raw_labor_cost_per_case_goal
     FROM weeks
     GROUP BY acc_year, warehouse, quarter_no, ROLLUP (period_no)
 )

@@ -1,10 +1,10 @@
--- uses: sales_grid_extract, payroll_load, weekly_goals, pto_factors
+-- uses: sales_grid_extract, payroll_load, weekly_goals, main_site_factors
 WITH sites AS (
     SELECT week_start, warehouse, sales, cases, raw_labor_cost * factor AS pto_cost,
            raw_labor_cost AS cost, raw_labor_hours AS hours
     FROM sales_grid_extract
     LEFT JOIN payroll_load USING (week_start, warehouse)
-    LEFT JOIN pto_factors USING (warehouse)
+    LEFT JOIN main_site_factors USING (warehouse)
     WHERE week_start <> DATE '2025-12-28'
 ), sales_totals AS (
     SELECT week_start, 'TOTAL' AS warehouse, coalesce(sum(COLUMNS('sales|cases|pto_cost')), 0)

@@ -1,9 +1,9 @@
--- uses: payroll_load, pto_factors
+-- uses: payroll_load, main_site_factors
 WITH sites AS (
     SELECT week_start, warehouse, raw_labor_cost, raw_labor_hours,
            raw_labor_cost * factor AS labor_cost_with_pto
     FROM payroll_load
-    LEFT JOIN pto_factors USING (warehouse)
+    LEFT JOIN main_site_factors USING (warehouse)
     WHERE warehouse <> 'TOTAL'
 ), totalled AS (
     SELECT * FROM sites

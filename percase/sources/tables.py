@@ -29,6 +29,7 @@ SCHEMAS = {
         "file_id bigint, saved_at timestamp_ntz, file_kind string, file_name string, "
         "warehouse string, file_bytes binary"
     ),
+    "pto_factors": "factor_id bigint, warehouse string, acc_year int, pto_factor double",
 }
 
 
