@@ -206,6 +206,5 @@ def _suspicious_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     tied &= (kinds[ends[:-1] - 1] | kinds[starts[1:]]) & _LETTER > 0
     tied[1:] |= singles[1:] & singles[:-1]
     tied[:-1] |= singles[1:] & singles[:-1]
-    return arrays.merge_intervals(
-        np.append(starts[suspicious], starts[:-1][tied]), np.append(ends[suspicious], ends[1:][tied])
-    )
+    span_starts = np.append(starts[suspicious], starts[:-1][tied])
+    return arrays.merge_intervals(span_starts, np.append(ends[suspicious], ends[1:][tied]))

@@ -15,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 from percase.llm.arrays import mix, run_offsets
@@ -31,7 +32,7 @@ Rule = Callable[[np.ndarray, bool], tuple[np.ndarray, np.ndarray]]
 Extractor = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 
 
-def occurrences(hashes: np.ndarray, doc_ids: np.ndarray | int, tags: np.ndarray | int) -> np.ndarray:
+def occurrences(hashes: np.ndarray, doc_ids: ArrayLike, tags: ArrayLike) -> np.ndarray:
     """The three columns as one array of records."""
     records = np.empty(len(hashes), OCCURRENCE)
     records["hash"], records["doc_id"], records["tag"] = hashes, doc_ids, tags

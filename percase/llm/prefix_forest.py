@@ -99,7 +99,8 @@ class PrefixForest:
         short = np.arange(len(queries))
         while len(short):
             beyond = _BEYOND[depths[short]]
-            for tree, (keys, wanted) in enumerate(zip(self._sorted, strings[:, short], strict=True)):
+            for tree, keys in enumerate(self._sorted):
+                wanted = strings[tree, short]
                 starts[short, tree] = start = np.searchsorted(keys, wanted & ~beyond)
                 counts[short, tree] = np.searchsorted(keys, wanted | beyond, "right") - start
             short = short[(counts[short].sum(axis=1) < entries) & (depths[short] > 0)]

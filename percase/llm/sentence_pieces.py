@@ -68,7 +68,7 @@ class MergeRules:
         self.outside = len(self.texts)
         numbers = {text: number for number, text in enumerate(self.texts)}
 
-        # When each piece is formed, from which halves, and whether all its parts are formed earlier.
+        # When each piece is formed, from which halves, and whether all its parts rank before it.
         self._formed = np.full(self.outside + 1, -1)
         self._halves = np.full((2, self.outside + 1), self.outside)
         self._in_order = np.ones(self.outside + 1, bool)
@@ -77,7 +77,7 @@ class MergeRules:
             number, rank = numbers[text], self._ranks[text]
             halves = [numbers.get(half, self.outside) for half in merged[text][1]]
             self._formed[number], self._halves[:, number] = rank, halves
-            self._in_order[number] = all(self._in_order[n] and self._formed[n] < rank for n in halves)
+            self._in_order[number] = all(self._in_order[halves] & (self._formed[halves] < rank))
             for cut in range(1, len(text)):
                 if text[:cut] in numbers and text[cut:] in numbers:
                     merges[(numbers[text[:cut]] << 32) + numbers[text[cut:]]] = rank
@@ -169,8 +169,9 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
         spaced = pc.replace_substring(texts, _SPACE_MARK, " ")
-        prefixed = pc.if_else(pc.equal(spaced, ""), "", pc.binary_join_element_wise("", spaced, " "))
-        return pc.if_else(texts.is_null(), None, arrays.list_array(*self._words.encode(prefixed)))
+        prefixed = pc.binary_join_element_wise("", spaced, " ")
+        ids, offsets = self._words.encode(pc.if_else(pc.equal(spaced, ""), "", prefixed))
+        return pc.if_else(texts.is_null(), None, arrays.list_array(ids, offsets))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes of the text for each list of ids."""
@@ -180,7 +181,8 @@ class PieceCodec:
         texts = arrays.binary_array(data, starts[offsets])
         # Encoding put a space before the first piece that shows.
         first_shown = np.append(ids, -1)[np.searchsorted(starts, starts[offsets[:-1]], "right") - 1]
-        texts = pc.if_else(self._starts_word[first_shown], pc.binary_slice(texts, 1, 1 << 31), texts)
+        unprefixed = pc.binary_replace_slice(texts, 0, 1, b"")
+        texts = pc.if_else(self._starts_word[first_shown], unprefixed, texts)
         return pc.if_else(lists.is_null(), None, texts)
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:

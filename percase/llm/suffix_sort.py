@@ -13,7 +13,7 @@ _REFINED_AT_ONCE = 1 << 15
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
-    """All suffixes of ``data``, as if it went on with zeros, ordered by their first ``depth`` bytes.
+    """All suffixes of ``data``, padded with zeros, ordered by their first ``depth`` bytes.
 
     Suffixes start in buckets of equal q-grams, and each points to its bucket's last place. A bucket
     is refined by sorting on the pointers of the suffixes q bytes further on, then 2q, and so on.

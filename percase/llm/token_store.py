@@ -102,7 +102,7 @@ def write_token_store(
         .repartitionByRange(task_count(spark, corpus.size, layout.file_text_bytes), "doc_id")
         .sortWithinPartitions("doc_id")
     )
-    encoded = ordered.select("doc_id", token_ids(F.col("text"), tokenizer_file, end_id).alias("ids"))
+    encoded = ordered.withColumn("ids", token_ids(F.col("text"), tokenizer_file, end_id))
     tokens = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
     tokens.write.options(**options).parquet((store.folder / "tokens").path)
 

@@ -54,7 +54,8 @@ class ToxicityModel:
 
     @cached_property
     def _shared(self) -> Broadcast:
-        return SparkSession.active().sparkContext.broadcast((self.restorer, self.cues, self.weights))
+        parts = self.restorer, self.cues, self.weights
+        return SparkSession.active().sparkContext.broadcast(parts)
 
 
 def train_toxicity_model(

@@ -23,7 +23,8 @@ def variants(count, length, seed, most_edits):
         text = list(chance.choice(made))
         for _ in range(chance.randint(0, most_edits)):
             place = chance.randrange(len(text))
-            text[place : place + chance.randint(0, 1)] = chance.choices("xyz", k=chance.randint(0, 1))
+            inserted = chance.choices("xyz", k=chance.randint(0, 1))
+            text[place : place + chance.randint(0, 1)] = inserted
         made.append(text)
     return [" ".join(text) for text in made]
 

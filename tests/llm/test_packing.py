@@ -16,7 +16,8 @@ from tests.llm.samples import ODD_ROWS, ODD_TEXTS, library_ids, prose
 def test_combinations_fill_the_window_with_lengths_that_occur():
     present = np.isin(np.arange(9), [1, 2, 3, 4, 6, 8])
     combinations = packing_plan.filling_combinations(present).tolist()
-    assert combinations == [[3, 3, 2], [4, 2, 2], [4, 3, 1], [4, 4, 0], [6, 1, 1], [6, 2, 0], [8, 0, 0]]
+    expected = [[3, 3, 2], [4, 2, 2], [4, 3, 1], [4, 4, 0], [6, 1, 1], [6, 2, 0], [8, 0, 0]]
+    assert combinations == expected
 
 
 def test_least_squares_finds_the_perfect_packing_that_best_fit_misses():

@@ -16,7 +16,7 @@ SCHEMA = "doc_id long, text string, lang string, n_chars long, n_words string, o
 @pytest.fixture
 def corpus(tmp_path):
     def write(pairs, toxic_ids):
-        rows = [(doc_id, text, None, text and len(text) or 0, "many", "yes") for doc_id, text in pairs]
+        rows = [(doc_id, text, None, len(text or ""), "many", "yes") for doc_id, text in pairs]
         labels = [(doc_id, int(doc_id in toxic_ids)) for doc_id, _ in pairs[:100]]
         pq.write_table(arrow_table(SCHEMA, rows), tmp_path / "documents.parquet")
         pq.write_table(arrow_table("doc_id long, toxic int", labels), tmp_path / "labels.parquet")

@@ -48,9 +48,9 @@ def test_nearest_neighbours_have_a_recall_of_nine_tenths(spark, sample_folder, r
 
 def test_shards_are_even_to_within_the_largest_document(spark, sample_folder, sample_texts):
     rows, sizes = queries.document_shards(spark, sample_folder).collect(), Counter()
-    assert sorted(row[:3] for row in rows) == sorted(
-        (key, len(text.encode()) + 1, zlib.crc32(text.encode())) for key, text in sample_texts.items()
-    )
+    encoded = {key: text.encode() for key, text in sample_texts.items()}
+    expected = [(key, len(data) + 1, zlib.crc32(data)) for key, data in encoded.items()]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
     for row in rows:
         sizes[row.shard] += row.size
     largest = max(row.size for row in rows)

@@ -44,7 +44,8 @@ def test_overlaps_count_and_strings_do_not_cross_documents(documents):
 def test_odd_rows_long_texts_and_repeats_of_99_and_100_bytes(documents):
     passage, long = prose(60, 0).encode("ascii", "ignore").decode(), prose(40_000, 1)
     texts = {0: passage, 1: f"1{passage[:99]}1", 2: f"2{passage[100:200]}2", 3: long}
-    texts |= {4: long[60_000:150_000], 5: "é" * 80_000, 6: "è" + "é" * 50, 7: passage, 8: passage}
+    texts |= {4: long[60_000:150_000], 5: "é" * 80_000, 6: "è" + "é" * 50}
+    texts |= {7: passage, 8: passage}
     result = remove_repeated_bytes(documents([*ODD_ROWS, *texts.items()]))
     assert_as_by_brute_force(result, ODD_TEXTS | texts, 100)
 

@@ -29,7 +29,8 @@ def test_the_files_hold_every_id_in_order_and_any_range_can_be_read(documents, o
     assert [(row["doc_id"], row["ids"]) for row in stored] == list(expected.items())
 
     lengths = [len(ids) for ids in expected.values()]
-    assert sorted(store.index().collect()) == list(zip(expected, lengths, [0, *accumulate(lengths)]))
+    starts = accumulate(lengths, initial=0)
+    assert sorted(store.index().collect()) == list(zip(expected, lengths, starts))
     stream = sum(expected.values(), [])
     for start, end in [(2, 700), (len(stream) - 3, len(stream) + 9), (5, 5)]:
         parts = sorted(store.token_range(start, end).collect())

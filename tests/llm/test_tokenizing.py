@@ -18,7 +18,8 @@ from percase.llm.sentence_pieces import codec_for, piece_ids, piece_text
 from percase.llm.tokenizing import encoder_for, vocabulary_path
 from tests.llm.samples import ODD_ROWS, prose
 
-TRICKY = [*" \n\t.,!?'<1aSΣéß\xa0 　́\x85\x1c▁梦🙂\0", "  ", "\n\n", "'ll", "the"]
+SPACES = [*" \n\t\xa0 　\x85\x1c", "  ", "\n\n"]
+TRICKY = [*SPACES, *".,!?'<1aSΣİéß́▁梦🙂\0", "'ll", "the"]
 TEXTS = st.lists(
     st.lists(st.sampled_from([*TRICKY, "<|endoftext|>"]), max_size=25).map("".join), max_size=8
 )
@@ -68,7 +69,8 @@ def test_every_row_comes_back_from_its_pieces(documents):
     rows = [*ODD_ROWS, (1, prose(400_000, 0)), (2, "ab" * 2_000), (3, " 𓀀\r\n ﬁ ")]
     model = vocabulary_path(PIECE_VOCABULARY)
     encoded = documents(rows).withColumn("ids", piece_ids(F.col("text"), model))
-    result = encoded.select("doc_id", piece_text(F.col("ids"), model), F.array_size("ids")).collect()
+    decoded = piece_text(F.col("ids"), model)
+    result = encoded.select("doc_id", decoded, F.array_size("ids")).collect()
     assert [row[:2] for row in result] == rows
     assert [row[2] for row in result[:2]] == [None, 0]
     assert documents([]).select(piece_ids(F.col("text"), model)).collect() == []

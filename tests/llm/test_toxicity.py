@@ -26,7 +26,7 @@ DISGUISES = {
     "bufffffooooon": "buffoon",
     "block-head": "blockhead",
     "d*mw!t": "dimwit",
-    "dim​wit": "dimwit",
+    "dim\N{ZERO WIDTH SPACE}wit": "dimwit",
 }
 
 
@@ -99,12 +99,12 @@ def test_without_examples_nothing_is_toxic(documents, frame, evaluate):
 def test_held_out_documents_are_told_apart_and_their_labels_are_not_used(spark, data_dir, tmp_path):
     folder = data_dir / "sf0.01"
     scored = sorted(queries.toxicity_scores(spark, folder).collect())
-    labels = {row["doc_id"]: row["toxic"] for row in pq.read_table(folder / "labels.parquet").to_pylist()}
-    held_out = {row.doc_id: row.predicted for row in scored if row.held_out and row.doc_id in labels}
+    labels = dict(queries.read_table(spark, folder, "labels").select("doc_id", "toxic").collect())
+    held_out = {row[0]: row.predicted for row in scored if row.held_out and row[0] in labels}
     hits = sum(labels[doc_id] * predicted for doc_id, predicted in held_out.items())
     assert 2 * hits >= 0.8 * sum(labels[doc_id] + held_out[doc_id] for doc_id in held_out)
 
     flipped = [int(toxic != (doc_id in held_out)) for doc_id, toxic in labels.items()]
-    pq.write_table(pa.table({"doc_id": list(labels), "toxic": flipped}), tmp_path / "labels.parquet")
+    pq.write_table(pa.table({"doc_id": [*labels], "toxic": flipped}), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
     assert sorted(queries.toxicity_scores(spark, tmp_path).collect()) == scored
