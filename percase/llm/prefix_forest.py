@@ -31,8 +31,8 @@ def approximate_neighbours(
     queries: DataFrame,
     k: int = 20,
     *,
-    trees: int = 96,
-    target_recall: float = 0.97,
+    trees: int = 192,
+    target_recall: float = 0.95,
     calibration_queries: int = 128,
     shard_rows: int = SHARD_ROWS,
     query_rows: int = QUERY_BLOCK_ROWS,
@@ -92,18 +92,20 @@ class PrefixForest:
                 yield np.flatnonzero(found)
 
     def _ascend(self, queries: np.ndarray, entries: int) -> tuple[np.ndarray, np.ndarray]:
-        """The start and size of each query's range in each tree."""
+        """The start and size of each query's range in each tree. The last level may stop early."""
         strings = self._strings(queries)
         depths = self._descend(strings)
         starts, counts = np.zeros((2, len(queries), len(strings)), np.int64)
-        short = np.arange(len(queries))
+        short, missing = np.arange(len(queries)), np.full(len(queries), entries)
         while len(short):
-            beyond = _BEYOND[depths[short]]
             for tree, keys in enumerate(self._sorted):
-                wanted = strings[tree, short]
-                starts[short, tree] = start = np.searchsorted(keys, wanted & ~beyond)
-                counts[short, tree] = np.searchsorted(keys, wanted | beyond, "right") - start
-            short = short[(counts[short].sum(axis=1) < entries) & (depths[short] > 0)]
+                wanted, beyond = strings[tree, short], _BEYOND[depths[short]]
+                start = np.searchsorted(keys, wanted & ~beyond)
+                count = np.searchsorted(keys, wanted | beyond, "right") - start
+                missing[short] -= count - counts[short, tree]
+                starts[short, tree], counts[short, tree] = start, count
+                short = short[missing[short] > 0]
+            short = short[depths[short] > 0]
             depths[short] -= 1
         return starts, counts
 
@@ -125,8 +127,8 @@ def _search(
     truth = [_nearest(stock, everything, asked.ids[n], asked.matrix[n], k)[0] for n in chosen]
     # With this many entries over all trees, some tree holds k rows besides the query's own.
     entries = trees * (k + 1)
-    while _recall(forest.candidates(asked.matrix[chosen], entries), truth) < recall:
-        entries = entries * 3 // 2
+    while (reached := _recall(forest.candidates(asked.matrix[chosen], entries), truth)) < recall:
+        entries += entries if reached < 0.8 * recall else entries // 4 + 1
     for number, rows in enumerate(forest.candidates(asked.matrix, entries)):
         yield _nearest(stock, rows, asked.ids[number], asked.matrix[number], k)
 
