@@ -20,19 +20,28 @@ _TOLERANCE = 0.25
 
 
 def plan_sequences(histogram: np.ndarray) -> Plan:
-    """A plan that uses every piece once. ``histogram[n]`` counts length n, up to the window."""
-    window = len(histogram) - 1
+    """A plan that uses every piece once. ``histogram[n]`` counts length n, up to the window.
+
+    Repeat counts are rounded to the nearest number or down, whichever needs fewer sequences.
+    """
     combinations = filling_combinations(histogram > 0)
     repeats = non_negative_least_squares(combinations, histogram)
+    roundings = np.rint(repeats), np.floor(repeats)
+    plans = [_completed(combinations, counts, histogram) for counts in roundings]
+    return min(plans, key=lambda plan: sum(count for _, count in plan))
+
+
+def _completed(combinations: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> Plan:
+    """The repeats as far as there are pieces for them, and then the pieces that are left."""
     left, plan = histogram.copy(), []
-    for number in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats >= 0.5)]:
+    for number in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
         lengths = tuple(int(length) for length in combinations[number] if length)
         uses = Counter(lengths)
-        count = min(int(repeats[number] + 0.5), *(int(left[n]) // uses[n] for n in uses))
+        count = min(int(repeats[number]), *(int(left[n]) // uses[n] for n in uses))
         if count:
             plan.append((lengths, count))
             np.subtract.at(left, list(lengths), count)
-    return plan + _best_fit(left, window)
+    return plan + _best_fit(left, len(histogram) - 1)
 
 
 def filling_combinations(present: np.ndarray) -> np.ndarray:
