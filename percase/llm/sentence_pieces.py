@@ -29,6 +29,8 @@ _UNKNOWN_TEXT = " ⁇ "
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CELLS_AT_ONCE = 1 << 18
 _FEW_PAIRS = 48
+# Most piece lengths divide this, so a trial cut in a run of one piece holds.
+_TRIAL_LENGTH = 240
 # A model that normalizes, trims, or has no byte fallback encodes this differently.
 _PROBE = "  Internationalization\tof ﬁne  𓀀 words, 12 times "
 
@@ -194,12 +196,7 @@ class PieceCodec:
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         text, lengths = "".join(words), np.fromiter(map(len, words), np.int64)
         points, offsets = np.frombuffer(text.encode("utf-32-le"), "<u4"), arrays.offsets_of(lengths)
-        ending = np.full(len(points), -1)
-        for length in np.unique(lengths):
-            starts = offsets[:-1][lengths == length]
-            for part in arrays.portions(np.full(len(starts), length), _CELLS_AT_ONCE):
-                cells = starts[part, None] + np.arange(length)
-                ending[cells] = self._viterbi(points[cells])
+        ending = self._segment(points, offsets)
 
         # A character without a piece becomes one id for each of its bytes.
         unknown = ending == self._rules.outside
@@ -210,6 +207,32 @@ class PieceCodec:
         ids[ids < 0] = self._byte_ids[fallback]
         return ids, np.diff(arrays.offsets_of(counts)[offsets])
 
+    def _segment(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The piece that ends at each character of consecutive words, or -1.
+
+        A very long word would advance alone, so it is cut on trial. Where the pieces on both sides
+        of a cut may not be neighbours, the cut is taken back and that part is decoded again.
+        """
+        trials = (np.diff(offsets) - 1) // _TRIAL_LENGTH
+        cuts = np.repeat(offsets[:-1], trials) + _TRIAL_LENGTH * arrays.ranges(1, trials)
+        ending, undecided, attempt = np.full(len(points), -1), np.append(offsets[:-1], cuts), 0
+        while len(undecided):
+            edges = np.sort(np.append(offsets, cuts))
+            parts = np.flatnonzero(np.bincount(np.searchsorted(edges, undecided, "right") - 1))
+            lengths = edges[parts + 1] - edges[parts]
+            for length in np.unique(lengths):
+                starts = edges[parts[lengths == length]]
+                for batch in arrays.portions(np.full(len(starts), length), _CELLS_AT_ONCE):
+                    cells = starts[batch, None] + np.arange(length)
+                    ending[cells] = self._viterbi(points[cells])
+            ends = np.flatnonzero(ending >= 0)
+            holds = self._rules.allow(ending[cuts - 1], ending[ends[np.searchsorted(ends, cuts)]])
+            # In a periodic word one failure causes the next, so ever more cuts go along with it.
+            failed, reach, attempt = cuts[~holds], 4**attempt // 16 * _TRIAL_LENGTH, attempt + 1
+            holds = np.searchsorted(failed, cuts - reach) == np.searchsorted(failed, cuts, "right")
+            cuts, undecided = cuts[holds], cuts[~holds]
+        return ending
+
     def _viterbi(self, words: np.ndarray) -> np.ndarray:
         """For rows of code points, the piece of the best path that ends at each one, or -1."""
         (count, length), longest = words.shape, self._lengths.max()

@@ -65,6 +65,13 @@ def test_viterbi_on_large_batches_of_glued_pieces_and_on_runs(codecs):
     assert ours.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_very_long_words_are_cut_without_changing_an_id(codecs):
+    (ours, library), chance = codecs, random.Random(0)
+    texts = ["x" * 500_000, "".join(chance.choices("etaoin", k=100_000))]
+    texts += ["a" * 10_000, "a" + "-" * 1_000, " " * 999]
+    assert ours.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_every_row_comes_back_from_its_pieces(documents):
     rows = [*ODD_ROWS, (1, prose(400_000, 0)), (2, "ab" * 2_000), (3, " 𓀀\r\n ﬁ ")]
     model = vocabulary_path(PIECE_VOCABULARY)
