@@ -84,8 +84,11 @@ def matching_occurrences(texts: DataFrame, extract: Extractor, rule: Rule, tasks
     ``extract`` gives the occurrences in a batch of texts. ``rule(records, final)`` splits records
     into those to report and those to keep; ``final`` tells it that no more of their hashes follow.
     """
+    # What a rule settles early depends on the order of the texts, and a task that is run again
+    # after a lost executor must send the same parcels.
+    ordered = texts.sortWithinPartitions("doc_id")
     parcels = map_batches(
-        texts, partial(_deal, extract, rule, tasks), "task int, settled boolean, parcel binary"
+        ordered, partial(_deal, extract, rule, tasks), "task int, settled boolean, parcel binary"
     )
     return map_batches(
         parcels.repartitionById(tasks, "task"),
