@@ -30,16 +30,16 @@ class Deliveries:
         has taken effect. A file that has changed is new again if ``revisable``. Otherwise it is an
         error, because what it once held has been counted.
         """
-        new, known = self._listing(), None
+        new = self._listing()
         if number > 1:
             recorded = load_table(self._folder, f"{_LISTING}, delivery int")
             known = recorded.where(F.col("delivery") < number)
             new = new.join(known, ["path", "version"], "left_anti")
-        if known and not revisable and (changed := new.join(known, "path", "left_semi").head()):
-            raise ValueError(
-                f"{changed.path} has changed since it was merged; deliver new rows in new files,"
-                " or start again with a new output folder"
-            )
+            if not revisable and (changed := new.join(known, "path", "left_semi").head()):
+                raise ValueError(
+                    f"{changed.path} has changed since it was merged; deliver new rows in new"
+                    " files, or start again with a new output folder"
+                )
         return not save_table(new, self._list(number)).isEmpty()
 
     def rows(self, number: int) -> DataFrame:
