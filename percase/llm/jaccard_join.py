@@ -103,14 +103,14 @@ def similarity_components(
     bar = _Threshold(*Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
     spark, corpus = docs.sparkSession, unique_documents(docs)
     texts = text_bytes(corpus.rows)
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as bulky, Scratch(spark, narrow_rows=corpus.count) as scratch:
         sizes = map_batches(texts, partial(_set_sizes, shingle_words), "doc_id long, size long")
         sizes = scratch.store(sizes)
         tasks = task_count(spark, sizes.agg(F.sum("size")).head()[0] or 0, shingles_per_task)
         shared = _shared_tokens(texts, shingle_words, tasks).join(sizes, "doc_id")
         linkable = shared.filter(bar.within_reach(F.size("tokens").cast("long"), F.col("size")))
         sets = map_batches(linkable, partial(_with_prefixes, bar, orders), from_arrow_schema(_SETS))
-        sets = scratch.store(sets)
+        sets = bulky.store(sets)
 
         firsts = sets.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
         members = sets.join(scratch.store(firsts), "fingerprint")
@@ -267,12 +267,12 @@ def _block_visits(sets: DataFrame, orders: int, scratch: Scratch) -> DataFrame:
     entries = prefixes.select("block", "component", "order", F.explode("prefix").alias("token"))
     span = F.min("component").alias("least"), F.max("component").alias("most")
     holders = entries.groupBy("order", "token", "block").agg(*span)
-    contested = holders.groupBy("order", "token").agg((F.min("least") < F.max("most")).alias("open"))
-    contested = scratch.store(contested.filter("open").drop("open"))
+    tokens = holders.groupBy("order", "token").agg((F.min("least") < F.max("most")).alias("open"))
+    contested = scratch.store(tokens.filter("open").drop("open"))
     # A party is the one component that holds a token in a block, or null if several do.
-    party = F.when(F.col("least") == F.col("most"), F.col("least"))
+    party = F.array(F.when(F.col("least") == F.col("most"), F.col("least"))).alias("party")
     holders = holders.join(contested, ["order", "token"])
-    holders = scratch.store(holders.select("order", "token", F.array(party).alias("party"), "block"))
+    holders = scratch.store(holders.select("order", "token", party, "block"))
 
     # Parties are paired before blocks, so the many blocks of one component never meet each other.
     parties = holders.drop("block").distinct()

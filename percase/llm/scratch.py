@@ -10,17 +10,27 @@ from percase.session import session_setting
 from percase.storage.folders import load_table, output_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_NARROW_ROWS_PER_FILE = 1_000_000
 
 
 class Scratch:
-    """A new folder for intermediate tables. Used in a ``with`` block, it is removed at the end."""
+    """A new folder for intermediate tables. Used in a ``with`` block, it is removed at the end.
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._folder = output_folder(spark)
+    If the tables are of a few ids each, give about how many ``narrow_rows`` they have. They are
+    then written to as many files as that needs, not to a tiny one per shuffle partition.
+    """
+
+    def __init__(self, spark: SparkSession, narrow_rows: int | None = None) -> None:
+        self._folder, self._files = output_folder(spark), None
+        if narrow_rows is not None:
+            files = max(spark.sparkContext.defaultParallelism, narrow_rows // _NARROW_ROWS_PER_FILE)
+            if 4 * files < int(spark.conf.get("spark.sql.shuffle.partitions")):
+                self._files = files
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, free the shuffles that led to them, and return the stored copy."""
         target = self._folder / uuid.uuid4().hex
+        rows = rows.repartition(self._files) if self._files else rows
         with session_setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
             rows.write.parquet(target.path, compression="zstd")
         return load_table(target, rows.schema)
