@@ -41,7 +41,7 @@ from percase.llm.scratch import Scratch, stored
 from percase.llm.tasks import Batches, map_batches, task_count, text_portions
 from percase.llm.words import rabin_karp, split_words
 
-# A token is a shingle's hash with its low bits replaced by the number of documents that have it,
+# A token is a shingle's hash with its low byte replaced by the number of documents that have it,
 # counted up to this mask. Shingles more common than that are ordered by hash alone.
 _FREQUENCY = 63
 
@@ -173,12 +173,13 @@ def _set_sizes(width: int, batches: Batches) -> Batches:
 
 def _shingles(width: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     hashes, sizes = _shingle_sets(width, batch["text"])
-    yield occurrences(hashes, np.repeat(batch["doc_id"].to_numpy(), sizes), 0)
+    # The low byte is to hold the frequency, so it need not travel.
+    yield occurrences(hashes >> 8 << 8, np.repeat(batch["doc_id"].to_numpy(), sizes), 0)
 
 
 def _shared_tokens(texts: DataFrame, width: int, tasks: int) -> DataFrame:
     counted = matching_occurrences(texts, partial(_shingles, width), Repeated(_FREQUENCY), tasks)
-    token = F.col("hash").bitwiseAND(~_FREQUENCY).bitwiseOR(F.col("tag"))
+    token = F.col("hash") + F.col("tag")
     return counted.groupBy("doc_id").agg(F.collect_list(token).alias("tokens"))
 
 
