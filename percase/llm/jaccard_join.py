@@ -59,6 +59,7 @@ _SETS = pa.schema(
     }
 )
 _LEAST_SET_WEIGHT = 512
+_GUESTS_PER_TILE = 4
 _MATRIX_COLUMNS = 2048
 
 
@@ -119,7 +120,9 @@ def similarity_components(
 
         early = component_roots(_landmark_links(distinct, sets, bar, scratch), scratch)
         placed = _in_blocks(_follow(distinct, "first", early), block_shingles, scratch)
-        late = component_roots(_block_links(placed, sets, bar, orders, scratch), scratch)
+        visits = scratch.store(_block_visits(placed.join(sets, "doc_id"), orders, scratch))
+        tiled = placed.join(_in_tiles(visits, block_shingles, scratch), "block")
+        late = component_roots(_tile_links(tiled.join(sets, "doc_id"), bar), scratch)
 
         components = _follow(_follow(members, "first", early), "first", late)
         result = sizes.join(components.select("doc_id", "first"), "doc_id", "left").select(
@@ -243,22 +246,23 @@ def _in_blocks(distinct: DataFrame, block_shingles: int, scratch: Scratch) -> Da
     return scratch.store(rows.join(weights, "landmark").select(*columns))
 
 
-def _block_links(
-    placed: DataFrame, sets: DataFrame, bar: _Threshold, orders: int, scratch: Scratch
-) -> DataFrame:
-    """Links that span all the links between different components."""
-    visits = scratch.store(_block_visits(placed.join(sets, "doc_id"), orders, scratch))
-    hosts = visits.select("host", F.col("host").alias("block"))
-    travellers = placed.join(scratch.store(visits.unionByName(hosts).distinct()), "block")
-    rows = travellers.join(sets, "doc_id").select(
-        "host",
-        (F.col("block") != F.col("host")).alias("guest"),
-        "component",
-        "size",
-        "tokens",
-        "prefixes",
+def _in_tiles(visits: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
+    """Each ``tile``, and each ``block`` in it: one host and a bounded share of its guests."""
+    weight = F.least(F.pow(2, F.shiftright("block", 56) + 1), F.lit(block_shingles))
+    shares = F.ceil(F.sum(weight) / (_GUESTS_PER_TILE * block_shingles)).alias("shares")
+    tile = F.xxhash64("host", F.pmod(F.xxhash64("block"), "shares")).alias("tile")
+    guest = (F.col("block") != F.col("host")).alias("guest")
+    tiles = (
+        visits.join(scratch.store(visits.groupBy("host").agg(shares)), "host")
+        .select(tile, "host", F.explode(F.array("host", "block")).alias("block"))
+        .select("tile", "block", guest)
     )
-    dealt = rows.repartition("host").sortWithinPartitions("host", "guest")
+    return scratch.store(tiles.distinct())
+
+
+def _tile_links(sets: DataFrame, bar: _Threshold) -> DataFrame:
+    """Links that span all the links between different components in each tile."""
+    dealt = sets.select(*_Set._fields).repartition("tile").sortWithinPartitions("tile", "guest")
     return map_batches(dealt, partial(_compare_blocks, bar), "one long, other long")
 
 
@@ -289,7 +293,7 @@ def _block_visits(sets: DataFrame, orders: int, scratch: Scratch) -> DataFrame:
 
 
 class _Set(NamedTuple):
-    host: int
+    tile: int
     guest: bool
     component: int
     size: int
@@ -304,7 +308,7 @@ def _compare_blocks(bar: _Threshold, batches: Batches) -> Batches:
         for batch in batches
         for row in map(_Set, *(batch[name].to_numpy(zero_copy_only=False) for name in _Set._fields))
     )
-    for (_, guest), group in groupby(rows, lambda row: (row.host, row.guest)):
+    for (_, guest), group in groupby(rows, lambda row: (row.tile, row.guest)):
         if not guest:
             residents = list(group)
         for visitors in _bounded_lists(group) if guest else [residents]:
