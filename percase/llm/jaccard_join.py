@@ -120,7 +120,7 @@ def similarity_components(
 
         early = component_roots(_landmark_links(distinct, sets, bar, scratch), scratch)
         placed = _in_blocks(_follow(distinct, "first", early), block_shingles, scratch)
-        visits = scratch.store(_block_visits(placed.join(sets, "doc_id"), orders, scratch))
+        visits = scratch.store(_block_visits(placed.join(sets, "doc_id"), bar, orders, scratch))
         tiled = placed.join(_in_tiles(visits, block_shingles, scratch), "block")
         late = component_roots(_tile_links(tiled.join(sets, "doc_id"), bar), scratch)
 
@@ -266,18 +266,21 @@ def _tile_links(sets: DataFrame, bar: _Threshold) -> DataFrame:
     return map_batches(dealt, partial(_compare_blocks, bar), "one long, other long")
 
 
-def _block_visits(sets: DataFrame, orders: int, scratch: Scratch) -> DataFrame:
+def _block_visits(sets: DataFrame, bar: _Threshold, orders: int, scratch: Scratch) -> DataFrame:
     """Each ``block`` and ``host`` whose prefixes meet, across components, under every order."""
-    prefixes = sets.select("block", "component", F.posexplode("prefixes").alias("order", "prefix"))
-    entries = prefixes.select("block", "component", "order", F.explode("prefix").alias("token"))
-    span = F.min("component").alias("least"), F.max("component").alias("most")
-    holders = entries.groupBy("order", "token", "block").agg(*span)
-    tokens = holders.groupBy("order", "token").agg((F.min("least") < F.max("most")).alias("open"))
-    contested = scratch.store(tokens.filter("open").drop("open"))
+    entries = sets.select("*", F.posexplode("prefixes").alias("order", "prefix"))
+    entries = entries.withColumn("token", F.explode("prefix"))
+    is_contested = F.min("component") < F.max("component")
+    least = F.when(is_contested, F.min("size")).alias("least")
+    tokens = entries.groupBy("order", "token").agg(least)
+    # A set with too much of its own to link even with a token's smallest holder is no rival there.
+    # That clears the many texts that fill in one template, each a little too differently.
+    may_link = bar.is_met(F.col("size") - F.col("unshared"), F.col("size"), F.col("least"))
+    contested = entries.join(scratch.store(tokens.dropna()), ["order", "token"]).filter(may_link)
+    contested = scratch.store(contested.select("order", "token", "block", "component"))
     # A party is the one component that holds a token in a block, or null if several do.
-    party = F.array(F.when(F.col("least") == F.col("most"), F.col("least"))).alias("party")
-    holders = holders.join(contested, ["order", "token"])
-    holders = scratch.store(holders.select("order", "token", party, "block"))
+    party = F.array(F.when(~is_contested, F.min("component"))).alias("party")
+    holders = contested.groupBy("order", "token", "block").agg(party)
 
     # Parties are paired before blocks, so the many blocks of one component never meet each other.
     parties = holders.drop("block").distinct()

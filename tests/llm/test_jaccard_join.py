@@ -59,7 +59,7 @@ def test_the_blocks_alone_find_every_link(documents, monkeypatch):
     assert_rows(result, brute_force.similarity_components(texts, 3, "0.9"))
 
 
-def test_a_large_group_of_near_copies_needs_no_comparison_of_blocks(documents, monkeypatch):
+def test_many_near_copies_or_near_misses_need_no_comparison_of_blocks(documents, monkeypatch):
     visits, planned = jaccard_join._block_visits, []
 
     def watched(*given):
@@ -67,9 +67,11 @@ def test_a_large_group_of_near_copies_needs_no_comparison_of_blocks(documents, m
         return visits(*given)
 
     monkeypatch.setattr(jaccard_join, "_block_visits", watched)
-    docs = documents({n: f"{prose(100, 0)} copy {n % 1500}" for n in range(3, 2000)})
-    kept = drop_near_duplicates(docs).select("doc_id", F.col("`a.b`"))
-    assert (kept.collect(), planned) == ([(3, "extra")], [0])
+    copies = {n: f"{prose(100, 0)} copy {n % 1500}" for n in range(3, 2000)}
+    filled_in = {n: f"{prose(100, 1)} {numbers(20 * n, 20 * n + 18)}" for n in range(2000, 3000)}
+    kept = drop_near_duplicates(documents(copies | filled_in)).select("doc_id", F.col("`a.b`"))
+    assert_rows(kept, [(doc_id, "extra") for doc_id in [3, *filled_in]])
+    assert planned == [0]
 
 
 def test_no_documents(documents):
