@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from percase.functions.text import named
 from percase.llm import arrays
 from percase.llm.components import component_roots, spanning_links
 from percase.llm.corpus import text_bytes, unique_documents
@@ -58,6 +59,7 @@ _SETS = pa.schema(
         "prefixes": pa.list_(pa.list_(pa.int64())),
     }
 )
+_LINKS = pa.schema({"one": pa.int64(), "other": pa.int64(), "similarity": pa.float64()})
 _LEAST_SET_WEIGHT = 512
 _GUESTS_PER_TILE = 4
 _MATRIX_COLUMNS = 2048
@@ -70,6 +72,12 @@ class _Threshold:
     above: int
     below: int
 
+    @classmethod
+    def of(cls, similarity: float) -> _Threshold:
+        if not 0 < similarity <= 1:
+            raise ValueError("expected a threshold above 0 and at most 1")
+        return cls(*Fraction(similarity).limit_denominator(1_000_000).as_integer_ratio())
+
     def prefix_length(self, size: int) -> int:
         return size * (self.below - self.above) // self.below + 1
 
@@ -99,38 +107,50 @@ def similarity_components(
 
     The keyword arguments only shape the work; the result is the same for all their values.
     """
-    if not (0 < threshold <= 1 and shingle_words >= 1 and 1 <= orders <= 30):
-        raise ValueError("expected a threshold in (0, 1], a word or more, and 1 to 30 orders")
-    bar = _Threshold(*Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
-    spark, corpus = docs.sparkSession, unique_documents(docs)
-    texts = text_bytes(corpus.rows)
+    spark, bar = docs.sparkSession, _Threshold.of(threshold)
+    corpus = unique_documents(docs)
     with Scratch(spark) as bulky, Scratch(spark, narrow_rows=corpus.count) as scratch:
-        sizes = map_batches(texts, partial(_set_sizes, shingle_words), "doc_id long, size long")
-        sizes = scratch.store(sizes)
-        tasks = task_count(spark, sizes.agg(F.sum("size")).head()[0] or 0, shingles_per_task)
-        shared = _shared_tokens(texts, shingle_words, tasks).join(sizes, "doc_id")
-        linkable = shared.filter(bar.within_reach(F.size("tokens").cast("long"), F.col("size")))
-        sets = map_batches(linkable, partial(_with_prefixes, bar, orders), from_arrow_schema(_SETS))
-        sets = bulky.store(sets)
-
-        firsts = sets.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-        members = sets.join(scratch.store(firsts), "fingerprint")
-        members = scratch.store(members.select("doc_id", "first", "size", "unshared", "landmarks"))
+        sizes = scratch.store(_set_sizes(corpus.rows, shingle_words))
+        tokens = _shared_tokens(corpus.rows, sizes, shingle_words, shingles_per_task)
+        sets = bulky.store(_linkable_sets(tokens, bar, orders))
+        members = _with_first_equal(sets, scratch)
         distinct = members.filter(F.col("doc_id") == F.col("first"))
 
         early = component_roots(_landmark_links(distinct, sets, bar, scratch), scratch)
-        placed = _in_blocks(_follow(distinct, "first", early), block_shingles, scratch)
-        visits = scratch.store(_block_visits(placed.join(sets, "doc_id"), bar, orders, scratch))
-        tiled = placed.join(_in_tiles(visits, block_shingles, scratch), "block")
-        late = component_roots(_tile_links(tiled.join(sets, "doc_id"), bar), scratch)
+        tiles = _tiles(_follow(distinct, early), sets, bar, orders, block_shingles, scratch)
+        spanning = map_batches(tiles, partial(_spanning_links, bar), "one long, other long")
+        late = component_roots(spanning, scratch)
 
-        components = _follow(_follow(members, "first", early), "first", late)
-        result = sizes.join(components.select("doc_id", "first"), "doc_id", "left").select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("first", "doc_id").alias("component_id"),
-        )
-        return stored(result)
+        components = _follow(_follow(members, early), late)
+        return stored(_per_document(sizes, components, "component_id"))
+
+
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    *,
+    orders: int = 3,
+    block_shingles: int = 1 << 19,
+    shingles_per_task: int = OCCURRENCES_PER_TASK,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of :func:`similarity_components`, between classes of documents with equal sets.
+
+    Returns the pairs, as ``one``, ``other`` and ``similarity``, and the members, as ``doc_id``,
+    ``n_shingles`` and ``class_id``, the least id with the same set. The pairs of a group of near
+    copies grow with the square of its size, so ask for components where those will do.
+    """
+    spark, bar = docs.sparkSession, _Threshold.of(threshold)
+    corpus = unique_documents(docs)
+    with Scratch(spark) as bulky, Scratch(spark, narrow_rows=corpus.count) as scratch:
+        sizes = scratch.store(_set_sizes(corpus.rows, shingle_words))
+        tokens = _shared_tokens(corpus.rows, sizes, shingle_words, shingles_per_task)
+        sets = bulky.store(_linkable_sets(tokens, bar, orders))
+        members = _with_first_equal(sets, scratch)
+        distinct = members.filter(F.col("doc_id") == F.col("first"))
+        tiles = _tiles(distinct, sets, bar, orders, block_shingles, scratch)
+        pairs = map_batches(tiles, partial(_tile_links, bar), from_arrow_schema(_LINKS))
+        return stored(pairs.distinct()), stored(_per_document(sizes, members, "class_id"))
 
 
 def drop_near_duplicates(
@@ -140,13 +160,26 @@ def drop_near_duplicates(
     rows = unique_documents(docs).rows
     components = similarity_components(rows, shingle_words, threshold)
     later = components.filter(F.col("doc_id") != F.col("component_id"))
-    return rows.join(later.select("doc_id"), "doc_id", "left_anti")
+    return rows.join(later, "doc_id", "left_anti").select(*map(named, rows.columns))
+
 
+def _with_first_equal(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """The sets without their tokens, each with the ``first`` document that has the same set."""
+    firsts = sets.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    members = sets.join(scratch.store(firsts), "fingerprint")
+    return scratch.store(members.select("doc_id", "first", "size", "unshared", "landmarks"))
 
-def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the ids in a column by their roots."""
-    joined = rows.join(roots.withColumnRenamed("node", column), column, "left")
-    return joined.withColumn(column, F.coalesce("root", column)).drop("root")
+
+def _per_document(sizes: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    return sizes.join(members.select("doc_id", "first"), "doc_id", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias(name)
+    )
+
+
+def _follow(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Replace each ``first`` by its root."""
+    joined = rows.join(roots.withColumnRenamed("node", "first"), "first", "left")
+    return joined.withColumn("first", F.coalesce("root", "first")).drop("root")
 
 
 def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -168,10 +201,16 @@ def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new[:-1]], counts - repeats
 
 
-def _set_sizes(width: int, batches: Batches) -> Batches:
-    for batch in text_portions(batches):
-        sizes = _shingle_sets(width, batch["text"])[1]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "size": sizes})
+def _set_sizes(docs: DataFrame, width: int) -> DataFrame:
+    if width < 1:
+        raise ValueError("a shingle has at least one word")
+
+    def measure(batches: Batches) -> Batches:
+        for batch in text_portions(batches):
+            sizes = _shingle_sets(width, batch["text"])[1]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "size": sizes})
+
+    return map_batches(text_bytes(docs), measure, "doc_id long, size long")
 
 
 def _shingles(width: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -180,10 +219,19 @@ def _shingles(width: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     yield occurrences(hashes >> 8 << 8, np.repeat(batch["doc_id"].to_numpy(), sizes), 0)
 
 
-def _shared_tokens(texts: DataFrame, width: int, tasks: int) -> DataFrame:
-    counted = matching_occurrences(texts, partial(_shingles, width), Repeated(_FREQUENCY), tasks)
-    token = F.col("hash") + F.col("tag")
-    return counted.groupBy("doc_id").agg(F.collect_list(token).alias("tokens"))
+def _shared_tokens(docs: DataFrame, sizes: DataFrame, width: int, per_task: int) -> DataFrame:
+    tasks = task_count(docs.sparkSession, sizes.agg(F.sum("size")).head()[0] or 0, per_task)
+    extract = partial(_shingles, width)
+    counted = matching_occurrences(text_bytes(docs), extract, Repeated(_FREQUENCY), tasks)
+    tokens = F.collect_list(F.col("hash") + F.col("tag")).alias("tokens")
+    return counted.groupBy("doc_id").agg(tokens).join(sizes, "doc_id")
+
+
+def _linkable_sets(shared: DataFrame, bar: _Threshold, orders: int) -> DataFrame:
+    if not 1 <= orders <= 30:
+        raise ValueError("expected 1 to 30 orders")
+    linkable = shared.filter(bar.within_reach(F.size("tokens").cast("long"), F.col("size")))
+    return map_batches(linkable, partial(_with_prefixes, bar, orders), from_arrow_schema(_SETS))
 
 
 def _with_prefixes(bar: _Threshold, orders: int, batches: Batches) -> Batches:
@@ -231,6 +279,21 @@ def _landmark_links(
     return pairs.filter(verified).select("doc_id", "pivot")
 
 
+def _tiles(
+    distinct: DataFrame,
+    sets: DataFrame,
+    bar: _Threshold,
+    orders: int,
+    block_shingles: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """The sets, dealt so that any two meet which may link and differ in their ``first``."""
+    placed = _in_blocks(distinct, block_shingles, scratch)
+    visits = scratch.store(_block_visits(placed.join(sets, "doc_id"), bar, orders, scratch))
+    tiled = placed.join(_in_tiles(visits, block_shingles, scratch), "block").join(sets, "doc_id")
+    return tiled.select(*_Set._fields).repartition("tile").sortWithinPartitions("tile", "guest")
+
+
 def _in_blocks(distinct: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
     """Put sets with the same first landmark into blocks of bounded weight.
 
@@ -260,12 +323,6 @@ def _in_tiles(visits: DataFrame, block_shingles: int, scratch: Scratch) -> DataF
     return scratch.store(tiles.distinct())
 
 
-def _tile_links(sets: DataFrame, bar: _Threshold) -> DataFrame:
-    """Links that span all the links between different components in each tile."""
-    dealt = sets.select(*_Set._fields).repartition("tile").sortWithinPartitions("tile", "guest")
-    return map_batches(dealt, partial(_compare_blocks, bar), "one long, other long")
-
-
 def _block_visits(sets: DataFrame, bar: _Threshold, orders: int, scratch: Scratch) -> DataFrame:
     """Each ``block`` and ``host`` whose prefixes meet, across components, under every order."""
     entries = sets.select("*", F.posexplode("prefixes").alias("order", "prefix"))
@@ -304,7 +361,7 @@ class _Set(NamedTuple):
     prefixes: np.ndarray
 
 
-def _compare_blocks(bar: _Threshold, batches: Batches) -> Batches:
+def _tile_links(bar: _Threshold, batches: Batches) -> Batches:
     """Compare each host's sets with each other, then with its guests as they stream by."""
     rows = (
         row
@@ -315,9 +372,14 @@ def _compare_blocks(bar: _Threshold, batches: Batches) -> Batches:
         if not guest:
             residents = list(group)
         for visitors in _bounded_lists(group) if guest else [residents]:
-            one, other = spanning_links(*_links(bar, residents, visitors))
-            if len(one):
-                yield pa.record_batch({"one": one, "other": other})
+            if len(links := _links(bar, residents, visitors)):
+                yield links
+
+
+def _spanning_links(bar: _Threshold, batches: Batches) -> Batches:
+    for links in _tile_links(bar, batches):
+        one, other = spanning_links(links["one"].to_numpy(), links["other"].to_numpy())
+        yield pa.record_batch({"one": one, "other": other})
 
 
 def _bounded_lists(sets: Iterator[_Set]) -> Iterator[list[_Set]]:
@@ -332,19 +394,21 @@ def _bounded_lists(sets: Iterator[_Set]) -> Iterator[list[_Set]]:
         yield held
 
 
-def _links(bar: _Threshold, left: list[_Set], right: list[_Set]) -> tuple[np.ndarray, np.ndarray]:
+def _links(bar: _Threshold, left: list[_Set], right: list[_Set]) -> pa.RecordBatch:
     """The components at the two ends of every link between a left and a right set."""
     (ids, sizes), (other_ids, other_sizes) = (
         np.array([(row.component, row.size) for row in side]).T for side in (left, right)
     )
-    candidates = ids[:, None] != other_ids
+    candidates = ids[:, None] < other_ids if left is right else ids[:, None] != other_ids
     candidates &= bar.is_met(np.minimum(sizes[:, None], other_sizes), sizes[:, None], other_sizes)
     for order in range(len(left[0].prefixes)):
         prefixes = ([row.prefixes[order] for row in side] for side in (left, right))
         candidates &= _overlaps(*prefixes, candidates) > 0
     overlaps = _overlaps(*([row.tokens for row in side] for side in (left, right)), candidates)
     one, other = np.nonzero(candidates & bar.is_met(overlaps, sizes[:, None], other_sizes))
-    return ids[one], other_ids[other]
+    ends, shared = np.sort([ids[one], other_ids[other]], axis=0), overlaps[one, other]
+    similarity = shared / (sizes[one] + other_sizes[other] - shared)
+    return pa.record_batch([*ends, similarity], schema=_LINKS)
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:

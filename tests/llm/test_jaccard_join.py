@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from percase.llm import jaccard_join
-from percase.llm.jaccard_join import drop_near_duplicates, similarity_components
+from percase.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, ODD_TEXTS, prose, words
@@ -74,5 +74,13 @@ def test_many_near_copies_or_near_misses_need_no_comparison_of_blocks(documents,
     assert planned == [0]
 
 
+def test_pairs_link_the_first_documents_of_equal_sets(documents):
+    texts = {n: numbers(n, n + 19) for n in range(30)} | {40: numbers(7, 26), 41: None}
+    pairs, members = similar_pairs(documents(texts), 1, 0.8, block_shingles=2_000)
+    shifts = {1: 18 / 20, 2: 17 / 21}
+    assert_rows(pairs, [(n, n + by, shifts[by]) for by in shifts for n in range(30 - by)])
+    assert_rows(members, [*[(n, 19, n) for n in range(30)], (40, 19, 7), (41, 0, 41)])
+
+
 def test_no_documents(documents):
     assert similarity_components(documents([])).collect() == []
