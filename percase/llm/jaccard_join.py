@@ -43,7 +43,8 @@ from percase.llm.tasks import Batches, map_batches, task_count, text_portions
 from percase.llm.words import rabin_karp, split_words
 
 # A token is a shingle's hash with its low byte replaced by the number of documents that have it,
-# counted up to this mask. Shingles more common than that are ordered by hash alone.
+# counted up to this mask. The hash's top three bits say how brief its words are. Among shingles too
+# common to be counted, such as all those of a text with many copies, long words are the rarer ones.
 _FREQUENCY = 63
 
 # ``tokens`` are the set's shingles that another document has too, and ``prefixes`` those of them
@@ -190,7 +191,10 @@ def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(words.offsets)
     counts = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
     widths = np.repeat(np.minimum(lengths, width), counts)
-    hashes = rabin_karp(words.hashes, arrays.ranges(words.offsets[:-1], counts), widths)
+    starts = arrays.ranges(words.offsets[:-1], counts)
+    spelled = arrays.offsets_of(words.ends - words.starts)
+    brevity = np.clip(10 - (spelled[starts + widths] - spelled[starts]) // width, 0, 7)
+    hashes = brevity.view(np.uint64) << 61 | rabin_karp(words.hashes, starts, widths) >> 3
     offsets = arrays.offsets_of(counts)
     for start, end in pairwise(offsets.tolist()):
         hashes[start:end].sort()
@@ -238,8 +242,9 @@ def _with_prefixes(bar: _Threshold, orders: int, batches: Batches) -> Batches:
     salts = arrays.mix(np.arange(1, orders + 1, dtype=np.uint64))[:, None]
 
     def described(doc_id: int, size: int, tokens: np.ndarray) -> tuple:
-        frequencies = (tokens & _FREQUENCY).view(np.uint64)
-        ranks = (frequencies << np.uint64(56)) | arrays.mix(tokens.view(np.uint64) ^ salts) >> 8
+        bits = tokens.view(np.uint64)
+        frequencies = bits & _FREQUENCY
+        ranks = frequencies << 56 | bits >> 61 << 53 | arrays.mix(bits ^ salts) >> 11
         # The shingles that no other document has come first under every order.
         unshared = size - len(tokens)
         length = bar.prefix_length(size) - unshared
