@@ -14,79 +14,18 @@ hash, and a pair is verified only if its prefixes meet under every one of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import partial
-from itertools import groupby, pairwise
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from percase.functions.text import named
-from percase.llm import arrays
-from percase.llm.components import component_roots, spanning_links
-from percase.llm.corpus import text_bytes, unique_documents
-from percase.llm.occurrences import (
-    OCCURRENCES_PER_TASK,
-    Repeated,
-    matching_occurrences,
-    occurrences,
-)
+from percase.llm.components import component_roots
+from percase.llm.corpus import unique_documents
+from percase.llm.occurrences import OCCURRENCES_PER_TASK
 from percase.llm.scratch import Scratch, stored
-from percase.llm.tasks import Batches, map_batches, task_count, text_portions
-from percase.llm.words import rabin_karp, split_words
-
-# A token is a shingle's hash with its low byte replaced by the number of documents that have it,
-# counted up to this mask. The hash's top three bits say how brief its words are. Among shingles too
-# common to be counted, such as all those of a text with many copies, long words are the rarer ones.
-_FREQUENCY = 63
-
-# ``tokens`` are the set's shingles that another document has too, and ``prefixes`` those of them
-# in its prefix under each order. Near copies tend to have the same ``landmarks``.
-_SETS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "size": pa.int64(),
-        "fingerprint": pa.binary(),
-        "unshared": pa.int64(),
-        "landmarks": pa.list_(pa.int64()),
-        "tokens": pa.list_(pa.int64()),
-        "prefixes": pa.list_(pa.list_(pa.int64())),
-    }
-)
-_LINKS = pa.schema({"one": pa.int64(), "other": pa.int64(), "similarity": pa.float64()})
-_LEAST_SET_WEIGHT = 512
-_GUESTS_PER_TILE = 4
-_MATRIX_COLUMNS = 2048
-
-
-@dataclass(frozen=True)
-class _Threshold:
-    """The similarity bar in whole numbers, for NumPy arrays and Spark columns alike."""
-
-    above: int
-    below: int
-
-    @classmethod
-    def of(cls, similarity: float) -> _Threshold:
-        if not 0 < similarity <= 1:
-            raise ValueError("expected a threshold above 0 and at most 1")
-        return cls(*Fraction(similarity).limit_denominator(1_000_000).as_integer_ratio())
-
-    def prefix_length(self, size: int) -> int:
-        return size * (self.below - self.above) // self.below + 1
-
-    def within_reach(self, overlap, size):
-        return overlap * self.below >= size * self.above
+from percase.llm.set_blocks import deal_tiles, enough_links, every_link
+from percase.llm.shingle_sets import Threshold, linkable_sets, set_sizes, shared_tokens
 
-    def is_met(self, overlap, size, other_size):
-        return overlap * (self.below + self.above) >= (size + other_size) * self.above
+BLOCK_SHINGLES = 1 << 19
 
 
 def similarity_components(
@@ -95,7 +34,7 @@ def similarity_components(
     threshold: float = 0.8,
     *,
     orders: int = 3,
-    block_shingles: int = 1 << 19,
+    block_shingles: int = BLOCK_SHINGLES,
     shingles_per_task: int = OCCURRENCES_PER_TASK,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``: the least id reachable over links.
@@ -108,19 +47,18 @@ def similarity_components(
 
     The keyword arguments only shape the work; the result is the same for all their values.
     """
-    spark, bar = docs.sparkSession, _Threshold.of(threshold)
+    spark, bar = docs.sparkSession, Threshold.of(threshold)
     corpus = unique_documents(docs)
     with Scratch(spark) as bulky, Scratch(spark, narrow_rows=corpus.count) as scratch:
-        sizes = scratch.store(_set_sizes(corpus.rows, shingle_words))
-        tokens = _shared_tokens(corpus.rows, sizes, shingle_words, shingles_per_task)
-        sets = bulky.store(_linkable_sets(tokens, bar, orders))
+        sizes = scratch.store(set_sizes(corpus.rows, shingle_words))
+        tokens = shared_tokens(corpus.rows, sizes, shingle_words, shingles_per_task)
+        sets = bulky.store(linkable_sets(tokens, bar, orders))
         members = _with_first_equal(sets, scratch)
         distinct = members.filter(F.col("doc_id") == F.col("first"))
 
         early = component_roots(_landmark_links(distinct, sets, bar, scratch), scratch)
-        tiles = _tiles(_follow(distinct, early), sets, bar, orders, block_shingles, scratch)
-        spanning = map_batches(tiles, partial(_spanning_links, bar), "one long, other long")
-        late = component_roots(spanning, scratch)
+        tiles = deal_tiles(_follow(distinct, early), sets, bar, orders, block_shingles, scratch)
+        late = component_roots(enough_links(tiles, bar), scratch)
 
         components = _follow(_follow(members, early), late)
         return stored(_per_document(sizes, components, "component_id"))
@@ -132,7 +70,7 @@ def similar_pairs(
     threshold: float = 0.8,
     *,
     orders: int = 3,
-    block_shingles: int = 1 << 19,
+    block_shingles: int = BLOCK_SHINGLES,
     shingles_per_task: int = OCCURRENCES_PER_TASK,
 ) -> tuple[DataFrame, DataFrame]:
     """Every link of :func:`similarity_components`, between classes of documents with equal sets.
@@ -141,17 +79,16 @@ def similar_pairs(
     ``n_shingles`` and ``class_id``, the least id with the same set. The pairs of a group of near
     copies grow with the square of its size, so ask for components where those will do.
     """
-    spark, bar = docs.sparkSession, _Threshold.of(threshold)
+    spark, bar = docs.sparkSession, Threshold.of(threshold)
     corpus = unique_documents(docs)
     with Scratch(spark) as bulky, Scratch(spark, narrow_rows=corpus.count) as scratch:
-        sizes = scratch.store(_set_sizes(corpus.rows, shingle_words))
-        tokens = _shared_tokens(corpus.rows, sizes, shingle_words, shingles_per_task)
-        sets = bulky.store(_linkable_sets(tokens, bar, orders))
+        sizes = scratch.store(set_sizes(corpus.rows, shingle_words))
+        tokens = shared_tokens(corpus.rows, sizes, shingle_words, shingles_per_task)
+        sets = bulky.store(linkable_sets(tokens, bar, orders))
         members = _with_first_equal(sets, scratch)
         distinct = members.filter(F.col("doc_id") == F.col("first"))
-        tiles = _tiles(distinct, sets, bar, orders, block_shingles, scratch)
-        pairs = map_batches(tiles, partial(_tile_links, bar), from_arrow_schema(_LINKS))
-        return stored(pairs.distinct()), stored(_per_document(sizes, members, "class_id"))
+        tiles = deal_tiles(distinct, sets, bar, orders, block_shingles, scratch)
+        return stored(every_link(tiles, bar)), stored(_per_document(sizes, members, "class_id"))
 
 
 def drop_near_duplicates(
@@ -171,100 +108,8 @@ def _with_first_equal(sets: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.store(members.select("doc_id", "first", "size", "unshared", "landmarks"))
 
 
-def _per_document(sizes: DataFrame, members: DataFrame, name: str) -> DataFrame:
-    return sizes.join(members.select("doc_id", "first"), "doc_id", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias(name)
-    )
-
-
-def _follow(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """Replace each ``first`` by its root."""
-    joined = rows.join(roots.withColumnRenamed("node", "first"), "first", "left")
-    return joined.withColumn("first", F.coalesce("root", "first")).drop("root")
-
-
-def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of one text after another, and how many each text has."""
-    data, text_offsets = arrays.flat_bytes(texts)
-    capital = (data >= ord("A")) & (data <= ord("Z"))
-    words = split_words(data | capital * np.uint8(0x20), text_offsets)
-    lengths = np.diff(words.offsets)
-    counts = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
-    widths = np.repeat(np.minimum(lengths, width), counts)
-    starts = arrays.ranges(words.offsets[:-1], counts)
-    spelled = arrays.offsets_of(words.ends - words.starts)
-    brevity = np.clip(10 - (spelled[starts + widths] - spelled[starts]) // width, 0, 7)
-    hashes = brevity.view(np.uint64) << 61 | rabin_karp(words.hashes, starts, widths) >> 3
-    offsets = arrays.offsets_of(counts)
-    for start, end in pairwise(offsets.tolist()):
-        hashes[start:end].sort()
-    new = np.ones(len(hashes) + 1, bool)
-    new[1:-1] = hashes[1:] != hashes[:-1]
-    new[offsets] = True
-    repeats = np.diff(np.searchsorted(np.flatnonzero(~new), offsets))
-    return hashes[new[:-1]], counts - repeats
-
-
-def _set_sizes(docs: DataFrame, width: int) -> DataFrame:
-    if width < 1:
-        raise ValueError("a shingle has at least one word")
-
-    def measure(batches: Batches) -> Batches:
-        for batch in text_portions(batches):
-            sizes = _shingle_sets(width, batch["text"])[1]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "size": sizes})
-
-    return map_batches(text_bytes(docs), measure, "doc_id long, size long")
-
-
-def _shingles(width: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    hashes, sizes = _shingle_sets(width, batch["text"])
-    # The low byte is to hold the frequency, so it need not travel.
-    yield occurrences(hashes >> 8 << 8, np.repeat(batch["doc_id"].to_numpy(), sizes), 0)
-
-
-def _shared_tokens(docs: DataFrame, sizes: DataFrame, width: int, per_task: int) -> DataFrame:
-    tasks = task_count(docs.sparkSession, sizes.agg(F.sum("size")).head()[0] or 0, per_task)
-    extract = partial(_shingles, width)
-    counted = matching_occurrences(text_bytes(docs), extract, Repeated(_FREQUENCY), tasks)
-    tokens = F.collect_list(F.col("hash") + F.col("tag")).alias("tokens")
-    return counted.groupBy("doc_id").agg(tokens).join(sizes, "doc_id")
-
-
-def _linkable_sets(shared: DataFrame, bar: _Threshold, orders: int) -> DataFrame:
-    if not 1 <= orders <= 30:
-        raise ValueError("expected 1 to 30 orders")
-    linkable = shared.filter(bar.within_reach(F.size("tokens").cast("long"), F.col("size")))
-    return map_batches(linkable, partial(_with_prefixes, bar, orders), from_arrow_schema(_SETS))
-
-
-def _with_prefixes(bar: _Threshold, orders: int, batches: Batches) -> Batches:
-    salts = arrays.mix(np.arange(1, orders + 1, dtype=np.uint64))[:, None]
-
-    def described(doc_id: int, size: int, tokens: np.ndarray) -> tuple:
-        bits = tokens.view(np.uint64)
-        frequencies = bits & _FREQUENCY
-        ranks = frequencies << 56 | bits >> 61 << 53 | arrays.mix(bits ^ salts) >> 11
-        # The shingles that no other document has come first under every order.
-        unshared = size - len(tokens)
-        length = bar.prefix_length(size) - unshared
-        prefixes = tokens[np.argpartition(ranks, length - 1)[:, :length]]
-        typical = frequencies == np.sort(frequencies)[len(tokens) // 2]
-        landmarks = ranks[:, typical].min(axis=1).view(np.int64)
-        identity = tokens if not unshared else np.array([doc_id, 0])
-        fingerprint = xxhash.xxh3_128_digest(identity.tobytes())
-        return doc_id, size, fingerprint, unshared, landmarks, tokens, list(prefixes)
-
-    for batch in batches:
-        for part in arrays.portions(batch["size"].to_numpy(), 1 << 19):
-            tokens, offsets = arrays.flat_lists(batch["tokens"][part])
-            columns = batch["doc_id"][part].to_pylist(), batch["size"][part].to_pylist()
-            rows = map(described, *columns, map(np.sort, np.split(tokens, offsets[1:-1])))
-            yield pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(_SETS)))
-
-
 def _landmark_links(
-    distinct: DataFrame, sets: DataFrame, bar: _Threshold, scratch: Scratch
+    distinct: DataFrame, sets: DataFrame, bar: Threshold, scratch: Scratch
 ) -> DataFrame:
     """The links between each set and the most typical set at each of its landmarks."""
     visits = distinct.select("doc_id", "unshared", F.explode("landmarks").alias("landmark"))
@@ -284,154 +129,13 @@ def _landmark_links(
     return pairs.filter(verified).select("doc_id", "pivot")
 
 
-def _tiles(
-    distinct: DataFrame,
-    sets: DataFrame,
-    bar: _Threshold,
-    orders: int,
-    block_shingles: int,
-    scratch: Scratch,
-) -> DataFrame:
-    """The sets, dealt so that any two meet which may link and differ in their ``first``."""
-    placed = _in_blocks(distinct, block_shingles, scratch)
-    visits = scratch.store(_block_visits(placed.join(sets, "doc_id"), bar, orders, scratch))
-    tiled = placed.join(_in_tiles(visits, block_shingles, scratch), "block").join(sets, "doc_id")
-    return tiled.select(*_Set._fields).repartition("tile").sortWithinPartitions("tile", "guest")
-
-
-def _in_blocks(distinct: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
-    """Put sets with the same first landmark into blocks of bounded weight.
-
-    A block's id begins with the weight at its landmark, so lighter blocks sort first.
-    """
-    rows = distinct.withColumn("landmark", F.col("landmarks")[0])
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_SET_WEIGHT))).alias("weight")
-    weights = scratch.store(rows.groupBy("landmark").agg(weight))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / block_shingles))
-    magnitude = F.shiftleft(F.floor(F.log2("weight")), 56)
-    block = magnitude + F.shiftrightunsigned(F.xxhash64("landmark", part), 8)
-    columns = "doc_id", F.col("first").alias("component"), block.alias("block")
-    return scratch.store(rows.join(weights, "landmark").select(*columns))
-
-
-def _in_tiles(visits: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
-    """Each ``tile``, and each ``block`` in it: one host and a bounded share of its guests."""
-    weight = F.least(F.pow(2, F.shiftright("block", 56) + 1), F.lit(block_shingles))
-    shares = F.ceil(F.sum(weight) / (_GUESTS_PER_TILE * block_shingles)).alias("shares")
-    tile = F.xxhash64("host", F.pmod(F.xxhash64("block"), "shares")).alias("tile")
-    guest = (F.col("block") != F.col("host")).alias("guest")
-    tiles = (
-        visits.join(scratch.store(visits.groupBy("host").agg(shares)), "host")
-        .select(tile, "host", F.explode(F.array("host", "block")).alias("block"))
-        .select("tile", "block", guest)
-    )
-    return scratch.store(tiles.distinct())
-
-
-def _block_visits(sets: DataFrame, bar: _Threshold, orders: int, scratch: Scratch) -> DataFrame:
-    """Each ``block`` and ``host`` whose prefixes meet, across components, under every order."""
-    entries = sets.select("*", F.posexplode("prefixes").alias("order", "prefix"))
-    entries = entries.withColumn("token", F.explode("prefix"))
-    is_contested = F.min("component") < F.max("component")
-    least = F.when(is_contested, F.min("size")).alias("least")
-    tokens = entries.groupBy("order", "token").agg(least)
-    # A set with too much of its own to link even with a token's smallest holder is no rival there.
-    # That clears the many texts that fill in one template, each a little too differently.
-    may_link = bar.is_met(F.col("size") - F.col("unshared"), F.col("size"), F.col("least"))
-    contested = entries.join(scratch.store(tokens.dropna()), ["order", "token"]).filter(may_link)
-    contested = scratch.store(contested.select("order", "token", "block", "component"))
-    # A party is the one component that holds a token in a block, or null if several do.
-    party = F.array(F.when(~is_contested, F.min("component"))).alias("party")
-    holders = contested.groupBy("order", "token", "block").agg(party)
-
-    # Parties are paired before blocks, so the many blocks of one component never meet each other.
-    parties = holders.drop("block").distinct()
-    rivals = parties.join(parties.withColumnRenamed("party", "rival"), ["order", "token"])
-    rivals = rivals.filter(F.coalesce(F.col("party")[0] != F.col("rival")[0], F.lit(True)))
-    hosts = holders.withColumnsRenamed({"party": "rival", "block": "host"})
-    meetings = rivals.join(holders, ["order", "token", "party"]).join(
-        hosts, ["order", "token", "rival"]
-    )
-    met = F.bit_count(F.bit_or(F.expr("shiftleft(1, order)"))).alias("orders")
-    visits = meetings.filter(F.col("block") <= F.col("host")).groupBy("host", "block").agg(met)
-    return visits.filter(F.col("orders") == orders).drop("orders")
-
-
-class _Set(NamedTuple):
-    tile: int
-    guest: bool
-    component: int
-    size: int
-    tokens: np.ndarray
-    prefixes: np.ndarray
-
-
-def _tile_links(bar: _Threshold, batches: Batches) -> Batches:
-    """Compare each host's sets with each other, then with its guests as they stream by."""
-    rows = (
-        row
-        for batch in batches
-        for row in map(_Set, *(batch[name].to_numpy(zero_copy_only=False) for name in _Set._fields))
-    )
-    for (_, guest), group in groupby(rows, lambda row: (row.tile, row.guest)):
-        if not guest:
-            residents = list(group)
-        for visitors in _bounded_lists(group) if guest else [residents]:
-            if len(links := _links(bar, residents, visitors)):
-                yield links
-
-
-def _spanning_links(bar: _Threshold, batches: Batches) -> Batches:
-    for links in _tile_links(bar, batches):
-        one, other = spanning_links(links["one"].to_numpy(), links["other"].to_numpy())
-        yield pa.record_batch({"one": one, "other": other})
-
-
-def _bounded_lists(sets: Iterator[_Set]) -> Iterator[list[_Set]]:
-    held, weight = [], 0
-    for row in sets:
-        held.append(row)
-        weight += max(row.size, _LEAST_SET_WEIGHT)
-        if weight >= 1024 * _LEAST_SET_WEIGHT:
-            yield held
-            held, weight = [], 0
-    if held:
-        yield held
+def _follow(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Replace each ``first`` by its root."""
+    joined = rows.join(roots.withColumnRenamed("node", "first"), "first", "left")
+    return joined.withColumn("first", F.coalesce("root", "first")).drop("root")
 
 
-def _links(bar: _Threshold, left: list[_Set], right: list[_Set]) -> pa.RecordBatch:
-    """The components at the two ends of every link between a left and a right set."""
-    (ids, sizes), (other_ids, other_sizes) = (
-        np.array([(row.component, row.size) for row in side]).T for side in (left, right)
+def _per_document(sizes: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    return sizes.join(members.select("doc_id", "first"), "doc_id", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias(name)
     )
-    candidates = ids[:, None] < other_ids if left is right else ids[:, None] != other_ids
-    candidates &= bar.is_met(np.minimum(sizes[:, None], other_sizes), sizes[:, None], other_sizes)
-    for order in range(len(left[0].prefixes)):
-        prefixes = ([row.prefixes[order] for row in side] for side in (left, right))
-        candidates &= _overlaps(*prefixes, candidates) > 0
-    overlaps = _overlaps(*([row.tokens for row in side] for side in (left, right)), candidates)
-    one, other = np.nonzero(candidates & bar.is_met(overlaps, sizes[:, None], other_sizes))
-    ends, shared = np.sort([ids[one], other_ids[other]], axis=0), overlaps[one, other]
-    similarity = shared / (sizes[one] + other_sizes[other] - shared)
-    return pa.record_batch([*ends, similarity], schema=_LINKS)
-
-
-def _overlaps(left: list[np.ndarray], right: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
-    """The intersection sizes of the wanted pairs of sets, as products of incidence matrices."""
-    sizes = np.zeros(wanted.shape, np.int64)
-    rows, columns = np.flatnonzero(wanted.any(axis=1)), np.flatnonzero(wanted.any(axis=0))
-    if not len(rows):
-        return sizes
-    members = [left[row] for row in rows] + [right[column] for column in columns]
-    owner = arrays.owners(np.array([len(member) for member in members]))
-    tokens = np.concatenate(members)
-    order = np.argsort(tokens)
-    offsets = arrays.run_offsets(tokens[order])
-    found = np.zeros((len(rows), len(columns)))
-    for first in range(0, len(offsets) - 1, _MATRIX_COLUMNS):
-        edges = offsets[first : first + _MATRIX_COLUMNS + 1]
-        incidence = np.zeros((len(members), len(edges) - 1), np.float32)
-        incidence[owner[order[edges[0] : edges[-1]]], arrays.owners(np.diff(edges))] = 1
-        found += incidence[: len(rows)] @ incidence[len(rows) :].T
-    sizes[np.ix_(rows, columns)] = found
-    return sizes

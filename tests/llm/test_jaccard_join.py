@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from percase.llm import jaccard_join
+from percase.llm import jaccard_join, set_blocks
 from percase.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from tests.comparing import assert_rows
 from tests.llm import brute_force
@@ -60,13 +60,13 @@ def test_the_blocks_alone_find_every_link(documents, monkeypatch):
 
 
 def test_many_near_copies_or_near_misses_need_no_comparison_of_blocks(documents, monkeypatch):
-    visits, planned = jaccard_join._block_visits, []
+    visits, planned = set_blocks._block_visits, []
 
     def watched(*given):
         planned.append(visits(*given).count())
         return visits(*given)
 
-    monkeypatch.setattr(jaccard_join, "_block_visits", watched)
+    monkeypatch.setattr(set_blocks, "_block_visits", watched)
     copies = {n: f"{prose(100, 0)} copy {n % 1500}" for n in range(3, 2000)}
     filled_in = {n: f"{prose(100, 1)} {numbers(20 * n, 20 * n + 18)}" for n in range(2000, 3000)}
     kept = drop_near_duplicates(documents(copies | filled_in)).select("doc_id", F.col("`a.b`"))
