@@ -72,8 +72,10 @@ def remove_repeated_bytes(
         segments = scratch.store(cut)
 
         unsettled = segments.filter(F.col("bytes").isNotNull())
-        tasks = task_count(spark, segments.count(), segments_per_task)
-        dealt = _keyed(unsettled, length, segments_per_task, scratch).repartition(tasks, "key")
+        count = unsettled.count()
+        tasks = task_count(spark, count, segments_per_task)
+        load = max(count // tasks, segments_per_task // 50, 1)
+        dealt = _keyed(unsettled, length, load, scratch).repartition(tasks, "key")
         found = map_batches(dealt, partial(_repeats, length), "doc_id long, start long, end long")
         spans = found.unionByName(segments.filter(F.col("bytes").isNull()).select(_SPAN))
         packed = F.shiftleft("start", 32) + F.col("end")
