@@ -61,7 +61,8 @@ def remove_repeated_passages(
     result = per_text(partial(_rewrite_all, window), _RESULT, text, F.col("intervals"))
     fields = {name: F.col("intervals")[name] for name in _RESULT.names}
     fields["text"] = fields["text"].cast("string")
-    return rows.withColumn("intervals", result).withColumns(fields)
+    # Filters are not pushed through a generator, so a later one cannot repeat the rewriting.
+    return rows.withColumn("intervals", F.explode(F.array(result))).withColumns(fields)
 
 
 def _windows(window: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:

@@ -52,5 +52,10 @@ def test_odd_rows_long_texts_and_a_passage_that_most_documents_share(documents):
     assert_as_by_brute_force(result, ODD_TEXTS | texts, 50)
 
 
+def test_a_filter_on_the_result_does_not_rewrite_the_texts_twice(documents, capsys):
+    remove_repeated_passages(documents({1: "a"})).filter("n_removed < n_words").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_no_documents(documents):
     assert remove_repeated_passages(documents([])).collect() == []
