@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from percase.llm import arrays
-from percase.llm.tasks import per_text
+from percase.llm.tasks import kept_by_worker, per_text
 from percase.llm.tokenizing import IDS, WordwiseEncoder
 
 _SPACE_MARK = "▁"
@@ -274,9 +274,9 @@ def _shared(model_file: str) -> Broadcast:
     return SparkSession.active().sparkContext.broadcast(Path(model_file).read_bytes())
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def codec_for(model: bytes) -> PieceCodec:
-    """The codec for the content of a model file. A worker keeps it between tasks."""
+    """The codec for the content of a model file."""
     return PieceCodec(model)
 
 

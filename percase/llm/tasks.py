@@ -5,8 +5,10 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from functools import cache, wraps
 from importlib.resources import files
+from types import SimpleNamespace
+from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,24 +21,50 @@ from percase.llm.arrays import portions
 from percase.storage.folders import output_folder
 
 Batches = Iterable[pa.RecordBatch]
+Source = TypeVar("Source")
+Built = TypeVar("Built")
 
 # Text handled by one vectorized step. Its working arrays are some tens of times as large.
 PORTION_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_WORKER = SimpleNamespace(key=None, value=None, asked=False)
+
 
 def map_batches(
     rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a step of this package."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: step(batches), schema)
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _run_task(step, batches), schema)
+
+
+def _run_task(step: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    _WORKER.asked = False
+    yield from step(batches)
+    if not _WORKER.asked:
+        _WORKER.key = _WORKER.value = None
+    pa.default_memory_pool().release_unused()
+
+
+def kept_by_worker(build: Callable[[Source], Built]) -> Callable[[Source], Built]:
+    """Let a worker keep one large object between tasks, until a task has no use for it."""
+
+    @wraps(build)
+    def kept(source: Source) -> Built:
+        if _WORKER.key != (build, source):
+            _WORKER.value, _WORKER.key = build(source), (build, source)
+        _WORKER.asked = True
+        return _WORKER.value
+
+    return kept
 
 
 def per_text(
     step: Callable[..., pa.Array], kind: pa.DataType, text: Column, *more: Column
 ) -> Column:
     """A column that ``step`` computes from Arrow arrays of texts and of further columns."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def in_portions(*columns):
         parts = [step(*(column[part] for column in columns)) for part in _portions(columns[0])]
@@ -63,8 +91,14 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library even where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send executors this library, and keep Arrow batches small unless the session sizes them.
+
+    Spark's default lets a batch of texts grow to 64 MB, which the JVM and each Python worker would
+    both hold several times over, outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * PORTION_BYTES)
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as zipped:
         waiting = [("percase", files("percase"))]

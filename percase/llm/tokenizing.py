@@ -7,7 +7,6 @@ import os
 import string
 import zlib
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from percase.llm import arrays
-from percase.llm.tasks import per_text
+from percase.llm.tasks import kept_by_worker, per_text
 
 IDS = pa.list_(pa.int32())
 
@@ -123,9 +122,9 @@ class WordwiseEncoder:
         return packed
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def encoder_for(definition: str) -> WordwiseEncoder:
-    """The encoder for the content of a ``tokenizers`` file. A worker keeps it between tasks."""
+    """The encoder for the content of a ``tokenizers`` file."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()

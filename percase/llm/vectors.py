@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from percase.llm import arrays
 from percase.llm.corpus import unique_rows
-from percase.llm.tasks import ship_library
+from percase.llm.tasks import prepare_workers
 
 SHARD_ROWS = 16_384
 QUERY_BLOCK_ROWS = 8_192
@@ -51,7 +51,7 @@ def search_tiles(
     """
     if min(k, shard_rows, query_rows) < 1:
         raise ValueError("k and the sizes of shards and query blocks must be positive")
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
     stock = unique_rows(vectors, "vec_id", "embedding", F.size("embedding"))
     asked = unique_rows(queries, "vec_id", "embedding", F.size("embedding"))

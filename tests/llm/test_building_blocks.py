@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from percase.llm import arrays, occurrences
+from percase.llm import arrays, occurrences, tasks
 from percase.llm.components import component_roots, spanning_links
 from percase.llm.corpus import unique_documents
 from percase.llm.running_totals import with_total_before
@@ -99,3 +99,20 @@ def test_each_id_counts_once_with_its_greatest_text(documents):
     corpus = unique_documents(docs)
     assert (corpus.count, corpus.size, corpus.rows.columns) == (5, 27, docs.columns)
     assert_rows(corpus.rows.select("doc_id", "text"), ODD_TEXTS.items())
+
+
+def test_a_worker_keeps_a_large_object_only_while_tasks_use_it():
+    built = []
+    fetch = tasks.kept_by_worker(built.append)
+    for sources in (["a", "a"], ["a"], [], ["a"]):
+        list(tasks._run_task(lambda batches: map(fetch, batches), sources))
+    assert built == ["a", "a"]
+
+
+def test_texts_reach_a_task_in_small_batches(spark):
+    def measure(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(400, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    sizes = [row.bytes for row in tasks.map_batches(texts, measure, "bytes long").collect()]
+    assert sum(sizes) > 40_000_000 and max(sizes) < 9_000_000
