@@ -7,7 +7,8 @@ import os
 import string
 import zlib
 from collections.abc import Callable
-from itertools import chain, pairwise
+from functools import partial
+from itertools import chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,9 @@ IDS = pa.list_(pa.int32())
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
-_ENCODED_AT_ONCE = 512
+_ENCODED_AT_ONCE = 64
+_WORDS_PER_TEXT = 128
+_BYTE_LEVEL_SPACE = "Ġ"
 
 # The split pattern of word-level BPE vocabularies, and the normalizers that go with it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -116,9 +119,9 @@ class WordwiseEncoder:
             fresh = arrays.binary_array(ids.astype(np.int32), 4 * arrays.offsets_of(counts))
             for number, own in zip(new, arrays.python_values(fresh), strict=True):
                 packed[number] = own
-            short = [number for number in new if len(words[number]) <= _LONGEST_REMEMBERED]
-            room = _REMEMBERED_WORDS - len(self._known)
-            self._known.update((words[number], packed[number]) for number in short[:room])
+            for number in new[: _REMEMBERED_WORDS - len(self._known)]:
+                if len(words[number]) <= _LONGEST_REMEMBERED:
+                    self._known[words[number]] = packed[number]
         return packed
 
 
@@ -126,28 +129,52 @@ class WordwiseEncoder:
 def encoder_for(definition: str) -> WordwiseEncoder:
     """The encoder for the content of a ``tokenizers`` file."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = []
-        for first in range(0, len(words), _ENCODED_AT_ONCE):
-            some = words[first : first + _ENCODED_AT_ONCE]
-            encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids += [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
-
-    return WordwiseEncoder(_safe_cuts(json.loads(definition)), encode_words)
+    if not _splits_at_words(settings):
+        return WordwiseEncoder(lambda data: np.zeros(len(data), bool), partial(_singly, tokenizer))
+    # Tokens show where words part: they begin with the byte-level space, or end with a suffix.
+    suffix = settings["model"].get("end_of_word_suffix")
+    marked = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+    for token, token_id in tokenizer.get_vocab().items():
+        marked[token_id] = token.endswith(suffix) if suffix else token.startswith(_BYTE_LEVEL_SPACE)
+    return WordwiseEncoder(_safe_cuts(settings), partial(_jointly, tokenizer, marked, bool(suffix)))
+
+
+def _singly(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    ids = []
+    for first in range(0, len(texts), _ENCODED_AT_ONCE):
+        some = texts[first : first + _ENCODED_AT_ONCE]
+        ids += [each.ids for each in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
+
+
+def _jointly(
+    tokenizer: Tokenizer, marked: np.ndarray, marks_ends: bool, words: list[str]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`_singly`, at half the cost: words of a space and letters are encoded as prose."""
+    is_plain = np.array([word[0] == " " and word[1:].isalpha() for word in words])
+    plain = list(compress(words, is_plain))
+    prose = ["".join(plain[n : n + _WORDS_PER_TEXT]) for n in range(0, len(plain), _WORDS_PER_TEXT)]
+    plain_ids = _singly(tokenizer, prose)[0]
+    marks = np.flatnonzero(marked[plain_ids])
+    if len(marks) != len(plain):
+        return _singly(tokenizer, words)
+    offsets = np.append(0, marks + 1) if marks_ends else np.append(marks, len(plain_ids))
+    other_ids, other_counts = _singly(tokenizer, list(compress(words, ~is_plain)))
+    counts = np.empty(len(words), np.int64)
+    counts[is_plain], counts[~is_plain] = np.diff(offsets), other_counts
+    ids, of_plain = np.empty(counts.sum(), np.int32), np.repeat(is_plain, counts)
+    ids[of_plain], ids[~of_plain] = plain_ids, other_ids
+    return ids, counts
 
 
 def _safe_cuts(settings: dict) -> Callable[[np.ndarray], np.ndarray]:
-    """Where this tokenizer always starts a new pre-token; nowhere if that is not known.
+    """Where a tokenizer that :func:`_splits_at_words` always starts a new pre-token.
 
     Those places are before the last white space of a run, and between a letter and punctuation.
     """
-    if not _splits_at_words(settings):
-        return lambda data: np.zeros(len(data), bool)
     added = b"".join(token["content"].encode()[:1] for token in settings["added_tokens"])
     space, letter, mark, solid = (
         np.isin(np.arange(256), list(members))
@@ -170,6 +197,7 @@ def _safe_cuts(settings: dict) -> Callable[[np.ndarray], np.ndarray]:
 
 
 def _splits_at_words(settings: dict) -> bool:
+    """Whether the tokenizer is of a kind known to do so. Any other gets its texts whole."""
     normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"] or {}
     for token in settings["added_tokens"]:
         edgy = token["lstrip"] or token["rstrip"] or token["single_word"]
