@@ -56,7 +56,8 @@ def similarity_components(
         members = _with_first_equal(sets, scratch)
         distinct = members.filter(F.col("doc_id") == F.col("first"))
 
-        early = component_roots(_landmark_links(distinct, sets, bar, scratch), scratch)
+        likely = _landmark_links(distinct, sets, bar, shingles_per_task, scratch)
+        early = component_roots(likely, scratch)
         tiles = deal_tiles(_follow(distinct, early), sets, bar, orders, block_shingles, scratch)
         late = component_roots(enough_links(tiles, bar), scratch)
 
@@ -108,21 +109,39 @@ def _with_first_equal(sets: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.store(members.select("doc_id", "first", "size", "unshared", "landmarks"))
 
 
+def likely_partners(
+    distinct: DataFrame, share_shingles: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Pair each set with a *pivot*, the most typical set, at each of its landmarks.
+
+    A huge group of near copies has one pivot, so a pivot's visitors are dealt into shares of about
+    ``share_shingles``. Returns ``doc_id``, ``pivot`` and ``share`` of the pairs, and each ``pivot``
+    with its number of ``shares``.
+    """
+    visits = distinct.withColumn("landmark", F.explode("landmarks"))
+    landmarks = visits.groupBy("landmark").agg(
+        F.min(F.struct("unshared", "doc_id"))["doc_id"].alias("pivot"),
+        F.when(F.count("*") > 1, F.ceil(F.sum("size") / share_shingles)).alias("shares"),
+    )
+    landmarks = scratch.store(landmarks.dropna())
+    pairs = (
+        visits.join(landmarks, "landmark")
+        .filter(F.col("doc_id") != F.col("pivot"))
+        .groupBy("doc_id", "pivot")
+        .agg(F.pmod(F.xxhash64("doc_id"), F.max("shares")).alias("share"))
+    )
+    return pairs, landmarks.groupBy("pivot").agg(F.max("shares").alias("shares"))
+
+
 def _landmark_links(
-    distinct: DataFrame, sets: DataFrame, bar: Threshold, scratch: Scratch
+    distinct: DataFrame, sets: DataFrame, bar: Threshold, share_shingles: int, scratch: Scratch
 ) -> DataFrame:
-    """The links between each set and the most typical set at each of its landmarks."""
-    visits = distinct.select("doc_id", "unshared", F.explode("landmarks").alias("landmark"))
-    typical = F.min(F.struct("unshared", "doc_id"))["doc_id"].alias("pivot")
-    pivots = scratch.store(visits.groupBy("landmark").agg(typical))
-    pairs = visits.join(pivots, "landmark").filter(F.col("doc_id") != F.col("pivot"))
+    """The links among :func:`likely_partners`. A pivot's tokens travel once per share."""
+    pairs, pivots = likely_partners(distinct, share_shingles, scratch)
     contents = sets.select("doc_id", F.struct("size", "tokens", "prefixes"))
-    pairs = (
-        pairs.select("doc_id", "pivot")
-        .distinct()
-        .join(contents.toDF("pivot", "a"), "pivot")
-        .join(contents.toDF("doc_id", "b"), "doc_id")
-    )
+    hosts = pivots.join(contents.toDF("pivot", "a"), "pivot")
+    hosts = hosts.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    pairs = pairs.join(contents.toDF("doc_id", "b"), "doc_id").join(hosts, ["pivot", "share"])
     meet = F.forall(F.zip_with("a.prefixes", "b.prefixes", F.arrays_overlap), lambda met: met)
     overlap = F.size(F.array_intersect("a.tokens", "b.tokens")).cast("long")
     verified = F.when(meet, bar.is_met(overlap, F.col("a.size"), F.col("b.size")))

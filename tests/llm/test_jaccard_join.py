@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from percase.llm import jaccard_join, set_blocks
 from percase.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
+from percase.llm.scratch import Scratch
 from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, ODD_TEXTS, prose, words
@@ -74,6 +75,17 @@ def test_many_near_copies_or_near_misses_need_no_comparison_of_blocks(documents,
     assert planned == [0]
 
 
+def test_the_visitors_of_a_hot_pivot_are_dealt_into_even_shares(spark, frame):
+    sets = [(n, 100, n, [1, 2]) for n in range(1000)]
+    sets += [(1000, 100, 0, [3, 4]), (1001, 100, 1, [3, 5]), (1002, 100, 0, [6, 7])]
+    distinct = frame("doc_id long, size long, unshared long, landmarks array<long>", sets)
+    pairs, pivots = jaccard_join.likely_partners(distinct, 10_000, Scratch(spark))
+    assert_rows(pivots, [(0, 10), (1000, 1)])
+    assert_rows(pairs.drop("share"), [*[(n, 0) for n in range(1, 1000)], (1001, 1000)])
+    loads = dict(pairs.filter(F.col("pivot") == 0).groupBy("share").count().collect())
+    assert sorted(loads) == list(range(10)) and max(loads.values()) < 150
+
+
 def test_pairs_link_the_first_documents_of_equal_sets(documents):
     texts = {n: numbers(n, n + 19) for n in range(30)} | {40: numbers(7, 26), 41: None}
     pairs, members = similar_pairs(documents(texts), 1, 0.8, block_shingles=2_000)
