@@ -18,7 +18,7 @@ import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
-from percase.llm.arrays import mix, run_offsets
+from percase.llm.arrays import list_array, mix, portions, run_offsets
 from percase.llm.tasks import Batches, map_batches, text_portions
 
 # ``tag`` is the caller's own, for example a position, and must not be negative.
@@ -27,6 +27,7 @@ OCCURRENCES_PER_TASK = 1_500_000
 
 _DEALT_AT_ONCE = 500_000
 _SATURATED = -1
+_PARCELS = "task int, settled boolean, parcel binary"
 
 Rule = Callable[[np.ndarray, bool], tuple[np.ndarray, np.ndarray]]
 Extractor = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
@@ -84,17 +85,32 @@ def matching_occurrences(texts: DataFrame, extract: Extractor, rule: Rule, tasks
     ``extract`` gives the occurrences in a batch of texts. ``rule(records, final)`` splits records
     into those to report and those to keep; ``final`` tells it that no more of their hashes follow.
     """
+    parcels = _dealt(texts, extract, rule, tasks)
+    return map_batches(parcels, partial(_report, rule), "hash long, doc_id long, tag long")
+
+
+def matches_by_document(
+    texts: DataFrame, sizes: DataFrame, extract: Extractor, rule: Rule, tasks: int
+) -> DataFrame:
+    """``doc_id``, ``size`` and ``matches`` of the documents with any :func:`matching_occurrences`.
+
+    A match is the sum of an occurrence's hash and tag. ``sizes`` has every document's ``doc_id``
+    and ``size``. Among many tasks, each has only a match or two of any document, so matches go back
+    in parcels as well. The sizes go with them, which saves shuffling the lists for a join.
+    """
+    sent = _dealt(texts, extract, rule, tasks)
+    matches = map_batches(sent, partial(_send_back, rule, tasks), _PARCELS)
+    parcels = matches.union(map_batches(sizes, partial(_send_sizes, tasks), _PARCELS))
+    schema = "doc_id long, size long, matches array<long>"
+    return map_batches(parcels.repartitionById(tasks, "task"), _by_document, schema)
+
+
+def _dealt(texts: DataFrame, extract: Extractor, rule: Rule, tasks: int) -> DataFrame:
     # What a rule settles early depends on the order of the texts, and a task that is run again
     # after a lost executor must send the same parcels.
     ordered = texts.sortWithinPartitions("doc_id")
-    parcels = map_batches(
-        ordered, partial(_deal, extract, rule, tasks), "task int, settled boolean, parcel binary"
-    )
-    return map_batches(
-        parcels.repartitionById(tasks, "task"),
-        partial(_gather, rule),
-        "hash long, doc_id long, tag long",
-    )
+    parcels = map_batches(ordered, partial(_deal, extract, rule, tasks), _PARCELS)
+    return parcels.repartitionById(tasks, "task")
 
 
 def _deal(extract: Extractor, rule: Rule, tasks: int, batches: Batches) -> Batches:
@@ -133,29 +149,64 @@ def _parcels(records: np.ndarray, keys: np.ndarray, tasks: int, *, settled: bool
     )
 
 
-def _gather(rule: Rule, batches: Batches) -> Batches:
-    held, size, room = [], 0, 2 * OCCURRENCES_PER_TASK
+def _opened(batches: Batches) -> Iterator[tuple[bool, np.ndarray]]:
     for batch in batches:
         for settled, parcel in zip(batch["settled"].to_pylist(), batch["parcel"], strict=True):
             planes = np.frombuffer(parcel.as_buffer(), np.uint8).reshape(OCCURRENCE.itemsize, -1)
-            records = planes.T.copy().view(OCCURRENCE).ravel()
-            if settled:
-                yield _as_batch(records)
-                continue
-            held.append(records)
-            size += len(records)
-            if size > room:
-                reported, pending = rule(_joined(held), False)
-                held, size, room = [pending], len(pending), max(room, 2 * len(pending))
-                yield _as_batch(reported)
+            yield settled, planes.T.copy().view(OCCURRENCE).ravel()
+
+
+def _gather(rule: Rule, batches: Batches) -> Iterator[np.ndarray]:
+    held, size, room = [], 0, 2 * OCCURRENCES_PER_TASK
+    for settled, records in _opened(batches):
+        if settled:
+            yield records
+            continue
+        held.append(records)
+        size += len(records)
+        if size > room:
+            reported, pending = rule(_joined(held), False)
+            held, size, room = [pending], len(pending), max(room, 2 * len(pending))
+            yield reported
     if held:
         held = _joined(held)
-        yield _as_batch(rule(held, True)[0])
+        yield rule(held, True)[0]
 
 
-def _joined(parts: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([part.view(np.uint64) for part in parts]).view(OCCURRENCE)
+def _report(rule: Rule, batches: Batches) -> Batches:
+    for records in _gather(rule, batches):
+        yield pa.record_batch({name: records[name].astype(np.int64) for name in OCCURRENCE.names})
+
+
+def _send_back(rule: Rule, tasks: int, batches: Batches) -> Batches:
+    for records in _heaps(_gather(rule, batches)):
+        yield _parcels(records, records["doc_id"].view(np.uint64), tasks, settled=True)
 
 
-def _as_batch(records: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: records[name].astype(np.int64) for name in OCCURRENCE.names})
+def _send_sizes(tasks: int, batches: Batches) -> Batches:
+    """Each size as the tag of a record. On the way back, only these parcels are not settled."""
+    found = (occurrences(np.zeros(len(rows)), rows["doc_id"], rows["size"]) for rows in batches)
+    for records in _heaps(found):
+        yield _parcels(records, records["doc_id"].view(np.uint64), tasks, settled=False)
+
+
+def _by_document(batches: Batches) -> Batches:
+    matches, sizes = [], []
+    for settled, records in _opened(batches):
+        (matches if settled else sizes).append(records)
+    if not matches:
+        return
+    matches, sizes = _joined(matches), np.sort(_joined(sizes), order="doc_id")
+    order = np.argsort(matches["doc_id"], kind="stable")
+    doc_ids = matches["doc_id"][order]
+    values = (matches["hash"].view(np.int64) + matches["tag"])[order]
+    offsets = run_offsets(doc_ids)
+    doc_ids = doc_ids[offsets[:-1]]
+    size = sizes["tag"][np.searchsorted(sizes["doc_id"], doc_ids)]
+    lists = list_array(values, offsets)
+    for part in portions(np.diff(offsets), _DEALT_AT_ONCE):
+        yield pa.record_batch({"doc_id": doc_ids[part], "size": size[part], "matches": lists[part]})
+
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([part.view(np.uint64) for part in parts]).view(OCCURRENCE)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from percase.llm import arrays
 from percase.llm.corpus import text_bytes
-from percase.llm.occurrences import Repeated, matching_occurrences, occurrences
+from percase.llm.occurrences import Repeated, matches_by_document, occurrences
 from percase.llm.tasks import Batches, map_batches, task_count, text_portions
 from percase.llm.words import rabin_karp, split_words
 
@@ -86,10 +86,9 @@ def set_sizes(docs: DataFrame, width: int) -> DataFrame:
 def shared_tokens(docs: DataFrame, sizes: DataFrame, width: int, per_task: int) -> DataFrame:
     """``doc_id``, ``size`` and ``tokens`` of the documents that share any shingle with another."""
     tasks = task_count(docs.sparkSession, sizes.agg(F.sum("size")).head()[0] or 0, per_task)
-    extract = partial(_shingles, width)
-    counted = matching_occurrences(text_bytes(docs), extract, Repeated(_FREQUENCY), tasks)
-    tokens = F.collect_list(F.col("hash") + F.col("tag")).alias("tokens")
-    return counted.groupBy("doc_id").agg(tokens).join(sizes, "doc_id")
+    extract, rule = partial(_shingles, width), Repeated(_FREQUENCY)
+    counted = matches_by_document(text_bytes(docs), sizes, extract, rule, tasks)
+    return counted.withColumnRenamed("matches", "tokens")
 
 
 def linkable_sets(shared: DataFrame, bar: Threshold, orders: int) -> DataFrame:

@@ -46,7 +46,7 @@ def through_the_exchange(rule, records, monkeypatch):
     monkeypatch.setattr(occurrences, "OCCURRENCES_PER_TASK", 20)
     texts = [pa.record_batch({"text": ["any"]})]
     parcels = list(occurrences._deal(lambda _: np.array_split(records, 20), rule, 3, texts))
-    reported = pa.Table.from_batches(occurrences._gather(rule, parcels))
+    reported = pa.Table.from_batches(occurrences._report(rule, parcels))
     pending = pa.Table.from_batches(parcels).to_pylist()
     travelled = sum(len(row["parcel"]) for row in pending if not row["settled"]) // records.itemsize
     return sorted(zip(*reported.to_pydict().values())), travelled
@@ -78,6 +78,24 @@ def test_all_but_the_first_document_are_reported_whatever_the_order(skewed, monk
     assert travelled < 550
 
 
+def test_matches_return_to_their_documents_with_their_sizes(frame):
+    def extract(batch):
+        for doc_id, text in zip(*batch.to_pydict().values()):
+            yield occurrences.occurrences(np.array([*map(ord, text)]) << 8, doc_id, 0)
+
+    texts = {-(2**63): "ab", -1: "bc", 0: "xyz", 7: "b", 2**63 - 1: "cd"}
+    sizes = frame("doc_id long, size long", [(doc, len(text)) for doc, text in texts.items()])
+    docs = frame("doc_id long, text string", list(texts.items()))
+    found = occurrences.matches_by_document(docs, sizes, extract, occurrences.Repeated(9), 3)
+    b, c = (ord("b") << 8) + 3, (ord("c") << 8) + 2
+    assert {doc: (size, sorted(matches)) for doc, size, matches in found.collect()} == {
+        -(2**63): (2, [b]),
+        -1: (2, [b, c]),
+        7: (1, [b]),
+        2**63 - 1: (2, [c]),
+    }
+
+
 def test_a_long_chain_and_a_large_star_each_become_one_component(spark, frame):
     chain = random.Random(1).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *[(5000, n) for n in range(100, 400)], (7, 7), (900, 900)]
