@@ -23,7 +23,7 @@ from percase.llm.corpus import unique_documents
 from percase.llm.occurrences import OCCURRENCES_PER_TASK
 from percase.llm.scratch import Scratch, stored
 from percase.llm.set_blocks import deal_tiles, enough_links, every_link
-from percase.llm.shingle_sets import Threshold, linkable_sets, set_sizes, shared_tokens
+from percase.llm.shingle_sets import Threshold, linkable_sets, set_sizes
 
 BLOCK_SHINGLES = 1 << 19
 
@@ -51,8 +51,8 @@ def similarity_components(
     corpus = unique_documents(docs)
     with Scratch(spark) as bulky, Scratch(spark, narrow_rows=corpus.count) as scratch:
         sizes = scratch.store(set_sizes(corpus.rows, shingle_words))
-        tokens = shared_tokens(corpus.rows, sizes, shingle_words, shingles_per_task)
-        sets = bulky.store(linkable_sets(tokens, bar, orders))
+        sets = linkable_sets(corpus.rows, sizes, shingle_words, bar, orders, shingles_per_task)
+        sets = bulky.store(sets)
         members = _with_first_equal(sets, scratch)
         distinct = members.filter(F.col("doc_id") == F.col("first"))
 
@@ -84,8 +84,8 @@ def similar_pairs(
     corpus = unique_documents(docs)
     with Scratch(spark) as bulky, Scratch(spark, narrow_rows=corpus.count) as scratch:
         sizes = scratch.store(set_sizes(corpus.rows, shingle_words))
-        tokens = shared_tokens(corpus.rows, sizes, shingle_words, shingles_per_task)
-        sets = bulky.store(linkable_sets(tokens, bar, orders))
+        sets = linkable_sets(corpus.rows, sizes, shingle_words, bar, orders, shingles_per_task)
+        sets = bulky.store(sets)
         members = _with_first_equal(sets, scratch)
         distinct = members.filter(F.col("doc_id") == F.col("first"))
         tiles = deal_tiles(distinct, sets, bar, orders, block_shingles, scratch)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
-from percase.llm.arrays import list_array, mix, portions, run_offsets
+from percase.llm.arrays import mix, run_offsets
 from percase.llm.tasks import Batches, map_batches, text_portions
 
 # ``tag`` is the caller's own, for example a position, and must not be negative.
@@ -89,20 +89,39 @@ def matching_occurrences(texts: DataFrame, extract: Extractor, rule: Rule, tasks
     return map_batches(parcels, partial(_report, rule), "hash long, doc_id long, tag long")
 
 
-def matches_by_document(
+def returned_parcels(
     texts: DataFrame, sizes: DataFrame, extract: Extractor, rule: Rule, tasks: int
 ) -> DataFrame:
-    """``doc_id``, ``size`` and ``matches`` of the documents with any :func:`matching_occurrences`.
+    """The :func:`matching_occurrences`, dealt by document, for :func:`matches_by_document`.
 
-    A match is the sum of an occurrence's hash and tag. ``sizes`` has every document's ``doc_id``
-    and ``size``. Among many tasks, each has only a match or two of any document, so matches go back
-    in parcels as well. The sizes go with them, which saves shuffling the lists for a join.
+    ``sizes`` has every document's ``doc_id`` and ``size``. Among many tasks, each has only a match
+    or two of any document, so matches go back in parcels as well. The sizes go with them, which
+    saves shuffling the matches again for a join.
     """
     sent = _dealt(texts, extract, rule, tasks)
     matches = map_batches(sent, partial(_send_back, rule, tasks), _PARCELS)
-    parcels = matches.union(map_batches(sizes, partial(_send_sizes, tasks), _PARCELS))
-    schema = "doc_id long, size long, matches array<long>"
-    return map_batches(parcels.repartitionById(tasks, "task"), _by_document, schema)
+    sized = map_batches(sizes.filter("size > 0"), partial(_send_sizes, tasks), _PARCELS)
+    return matches.union(sized).repartitionById(tasks, "task")
+
+
+def matches_by_document(parcels: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The id, size and matches of each document with any in a task's :func:`returned_parcels`.
+
+    A match is the sum of an occurrence's hash and tag.
+    """
+    owners, matches, sizes = [], [], {}
+    for settled, records in _opened(parcels):
+        if settled:
+            owners.append(records["doc_id"].copy())
+            matches.append(records["hash"].view(np.int64) + records["tag"])
+        else:
+            sizes.update(zip(records["doc_id"].tolist(), records["tag"].tolist(), strict=True))
+    if matches:
+        owners, matches = np.concatenate(owners), np.concatenate(matches)
+        order = np.argsort(owners, kind="stable")
+        for start, end in pairwise(run_offsets(owners[order]).tolist()):
+            doc_id = int(owners[order[start]])
+            yield doc_id, sizes[doc_id], matches[order[start:end]]
 
 
 def _dealt(texts: DataFrame, extract: Extractor, rule: Rule, tasks: int) -> DataFrame:
@@ -190,23 +209,5 @@ def _send_sizes(tasks: int, batches: Batches) -> Batches:
         yield _parcels(records, records["doc_id"].view(np.uint64), tasks, settled=False)
 
 
-def _by_document(batches: Batches) -> Batches:
-    matches, sizes = [], []
-    for settled, records in _opened(batches):
-        (matches if settled else sizes).append(records)
-    if not matches:
-        return
-    matches, sizes = _joined(matches), np.sort(_joined(sizes), order="doc_id")
-    order = np.argsort(matches["doc_id"], kind="stable")
-    doc_ids = matches["doc_id"][order]
-    values = (matches["hash"].view(np.int64) + matches["tag"])[order]
-    offsets = run_offsets(doc_ids)
-    doc_ids = doc_ids[offsets[:-1]]
-    size = sizes["tag"][np.searchsorted(sizes["doc_id"], doc_ids)]
-    lists = list_array(values, offsets)
-    for part in portions(np.diff(offsets), _DEALT_AT_ONCE):
-        yield pa.record_batch({"doc_id": doc_ids[part], "size": size[part], "matches": lists[part]})
-
-
 def _joined(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([part.view(np.uint64) for part in parts]).view(OCCURRENCE)

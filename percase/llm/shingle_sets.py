@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from percase.llm import arrays
 from percase.llm.corpus import text_bytes
-from percase.llm.occurrences import Repeated, matches_by_document, occurrences
+from percase.llm.occurrences import Repeated, matches_by_document, occurrences, returned_parcels
 from percase.llm.tasks import Batches, map_batches, task_count, text_portions
 from percase.llm.words import rabin_karp, split_words
 
@@ -42,6 +42,8 @@ _SETS = pa.schema(
     }
 )
 _DESCRIBED_AT_ONCE = 1 << 19
+# A row's Python objects take about as much room as this many tokens.
+_LEAST_ROW_WEIGHT = 128
 
 
 @dataclass(frozen=True)
@@ -83,20 +85,16 @@ def set_sizes(docs: DataFrame, width: int) -> DataFrame:
     return map_batches(text_bytes(docs), measure, "doc_id long, size long")
 
 
-def shared_tokens(docs: DataFrame, sizes: DataFrame, width: int, per_task: int) -> DataFrame:
-    """``doc_id``, ``size`` and ``tokens`` of the documents that share any shingle with another."""
-    tasks = task_count(docs.sparkSession, sizes.agg(F.sum("size")).head()[0] or 0, per_task)
-    extract, rule = partial(_shingles, width), Repeated(_FREQUENCY)
-    counted = matches_by_document(text_bytes(docs), sizes, extract, rule, tasks)
-    return counted.withColumnRenamed("matches", "tokens")
-
-
-def linkable_sets(shared: DataFrame, bar: Threshold, orders: int) -> DataFrame:
-    """The sets that share enough to link at all, with their prefixes and landmarks."""
+def linkable_sets(
+    docs: DataFrame, sizes: DataFrame, width: int, bar: Threshold, orders: int, per_task: int
+) -> DataFrame:
+    """The sets that share enough shingles to link at all, with their prefixes and landmarks."""
     if not 1 <= orders <= 30:
         raise ValueError("expected 1 to 30 orders")
-    linkable = shared.filter(bar.within_reach(F.size("tokens").cast("long"), F.col("size")))
-    return map_batches(linkable, partial(_with_prefixes, bar, orders), from_arrow_schema(_SETS))
+    tasks = task_count(docs.sparkSession, sizes.agg(F.sum("size")).head()[0] or 0, per_task)
+    extract, rule = partial(_shingles, width), Repeated(_FREQUENCY)
+    shared = returned_parcels(text_bytes(docs), sizes, extract, rule, tasks)
+    return map_batches(shared, partial(_with_prefixes, bar, orders), from_arrow_schema(_SETS))
 
 
 def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +125,7 @@ def _shingles(width: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     yield occurrences(hashes >> 8 << 8, np.repeat(batch["doc_id"].to_numpy(), sizes), 0)
 
 
-def _with_prefixes(bar: Threshold, orders: int, batches: Batches) -> Batches:
+def _with_prefixes(bar: Threshold, orders: int, parcels: Batches) -> Batches:
     salts = arrays.mix(np.arange(1, orders + 1, dtype=np.uint64))[:, None]
 
     def described(doc_id: int, size: int, tokens: np.ndarray) -> tuple:
@@ -144,9 +142,17 @@ def _with_prefixes(bar: Threshold, orders: int, batches: Batches) -> Batches:
         fingerprint = xxhash.xxh3_128_digest(identity.tobytes())
         return doc_id, size, fingerprint, unshared, landmarks, tokens, list(prefixes)
 
-    for batch in batches:
-        for part in arrays.portions(batch["size"].to_numpy(), _DESCRIBED_AT_ONCE):
-            tokens, offsets = arrays.flat_lists(batch["tokens"][part])
-            columns = batch["doc_id"][part].to_pylist(), batch["size"][part].to_pylist()
-            rows = map(described, *columns, map(np.sort, np.split(tokens, offsets[1:-1])))
-            yield pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(_SETS)))
+    rows, weight = [], 0
+    for doc_id, size, tokens in matches_by_document(parcels):
+        if bar.within_reach(len(tokens), size):
+            rows.append(described(doc_id, size, np.sort(tokens)))
+            weight += max(size, _LEAST_ROW_WEIGHT)
+        if weight >= _DESCRIBED_AT_ONCE:
+            yield _as_batch(rows)
+            rows, weight = [], 0
+    if rows:
+        yield _as_batch(rows)
+
+
+def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_SETS)))

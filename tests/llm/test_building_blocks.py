@@ -86,9 +86,10 @@ def test_matches_return_to_their_documents_with_their_sizes(frame):
     texts = {-(2**63): "ab", -1: "bc", 0: "xyz", 7: "b", 2**63 - 1: "cd"}
     sizes = frame("doc_id long, size long", [(doc, len(text)) for doc, text in texts.items()])
     docs = frame("doc_id long, text string", list(texts.items()))
-    found = occurrences.matches_by_document(docs, sizes, extract, occurrences.Repeated(9), 3)
+    parcels = occurrences.returned_parcels(docs, sizes, extract, occurrences.Repeated(9), 3)
+    found = occurrences.matches_by_document(parcels.toArrow().to_batches())
     b, c = (ord("b") << 8) + 3, (ord("c") << 8) + 2
-    assert {doc: (size, sorted(matches)) for doc, size, matches in found.collect()} == {
+    assert {doc: (size, sorted(matches)) for doc, size, matches in found} == {
         -(2**63): (2, [b]),
         -1: (2, [b, c]),
         7: (1, [b]),
