@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from percase.llm import arrays
 from percase.llm.deobfuscation import Restorer, count_character_grams, is_letter, symbol_costs
+from percase.llm.jaccard_join import similarity_components
 from percase.llm.scratch import Scratch
 from percase.llm.tasks import Batches, map_batches, per_text, text_portions
 from percase.llm.words import span_hashes, true_runs
@@ -28,7 +29,6 @@ Counts = np.ndarray | Column
 _PREFIX_BYTES = (4, 5, 6)
 # In one document a feature counts this often at most, so that one rant cannot make a cue.
 _MOST_PER_DOCUMENT = 5
-_CANDIDATE_CUES = 2_000
 # A cue needs this log-likelihood ratio against the overall share of toxic text.
 _LEAST_EVIDENCE = 6.0
 # A document's weight shrinks by this factor with each cue that already explains its label.
@@ -65,8 +65,9 @@ def train_toxicity_model(
 
     ``labels`` has ``doc_id`` and ``toxic``. The classifier sees at most ``max_labelled`` of them,
     chosen by a hash of the id. Null labels and ids are ignored. An id labelled both ways counts as
-    toxic, and rows of ``docs`` with the same id count once. Only texts make a score. Without toxic
-    examples there are no cues, and every text gets the same low score.
+    toxic, and rows of ``docs`` with the same id count once. So does a group of exact or near copies
+    with the same label. Only texts make a score. Without toxic examples there are no cues, and
+    every text gets the same low score.
     """
     restorer = Restorer(symbol_costs(count_character_grams(docs)))
     untrained = ToxicityModel(restorer, np.empty(0, np.int64), np.empty(0))
@@ -86,22 +87,35 @@ def train_toxicity_model(
     )
     with Scratch(docs.sparkSession) as scratch:
         restored = untrained.restore(F.col("text")).alias("text")
-        examples = scratch.store(texts.select("toxic", restored))
+        examples = _weighted(scratch.store(texts.select("doc_id", "toxic", restored)), scratch)
         toxic_share = _toxic_share(examples)
-        candidates = _candidate_cues(examples, toxic_share)
+        candidates, clean_counts = _candidate_cues(examples, toxic_share)
         found = map_batches(
-            examples, partial(_cues_per_text, candidates), "toxic boolean, cues array<short>"
+            examples.filter("toxic"),
+            partial(_cues_per_text, candidates),
+            "weight double, cues array<int>",
         )
-        cues = candidates[choose_cues(found.toArrow(), len(candidates), toxic_share)]
+        cues = candidates[choose_cues(found.toArrow(), clean_counts, toxic_share)]
         summaries = map_batches(
-            examples, partial(_summaries, cues), "toxic boolean, signals array<double>"
+            examples,
+            partial(_summaries, cues),
+            "toxic boolean, weight double, signals array<double>",
         ).toArrow()
     signals = arrays.flat_lists(summaries["signals"].combine_chunks())[0].reshape(-1, 4)
-    return ToxicityModel(restorer, cues, fit_logistic(signals, summaries["toxic"].to_numpy()))
+    weights = fit_logistic(signals, summaries["toxic"].to_numpy(), summaries["weight"].to_numpy())
+    return ToxicityModel(restorer, cues, weights)
+
+
+def _weighted(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every example with its ``weight``. Exact and near copies with one label weigh 1 together."""
+    members = examples.select("doc_id", "toxic").join(similarity_components(examples), "doc_id")
+    groups = members.groupBy("component_id", "toxic").agg((1 / F.count("*")).alias("weight"))
+    weights = members.join(F.broadcast(groups), ["component_id", "toxic"])
+    return examples.join(F.broadcast(scratch.store(weights.select("doc_id", "weight"))), "doc_id")
 
 
 def _toxic_share(examples: DataFrame) -> float:
-    size = F.octet_length("text")
+    size = F.octet_length("text") * F.col("weight")
     toxic, total = examples.agg(F.sum(F.when(F.col("toxic"), size)), F.sum(size)).head()
     return ((toxic or 0) + 1) / ((total or 0) + 2)
 
@@ -115,57 +129,64 @@ def _evidence(toxic: Counts, clean: Counts, toxic_share: float) -> Counts:
     return toxic * math.log(cue_share / toxic_share) - clean * math.log(4)
 
 
-def _candidate_cues(examples: DataFrame, toxic_share: float) -> np.ndarray:
-    counts = map_batches(examples, _feature_counts, "key long, toxic long, clean long")
-    toxic, clean = F.sum("toxic"), F.sum("clean")
-    evidence = F.when(toxic > _MOST_PER_DOCUMENT, _evidence(toxic, clean, toxic_share))
-    strongest = (
+def _candidate_cues(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of all features with enough evidence, and their counts in clean text."""
+    counts = map_batches(examples, _feature_counts, "key long, toxic double, clean double")
+    # Rounded, so that the order in which weights are added cannot lift a count over a bar.
+    sums = [F.round(F.sum(name), 6).alias(name) for name in ("toxic", "clean")]
+    toxic, clean = F.col("toxic"), F.col("clean")
+    strong = (
         counts.groupBy("key")
-        .agg(evidence.alias("evidence"))
-        .filter(F.col("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "key")
-        .limit(_CANDIDATE_CUES)
+        .agg(*sums)
+        .filter(toxic > _MOST_PER_DOCUMENT)
+        .filter(_evidence(toxic, clean, toxic_share) >= _LEAST_EVIDENCE)
+        .toArrow()
+        .sort_by("key")
     )
-    return np.sort(np.array([row["key"] for row in strongest.collect()], np.int64))
+    return strong["key"].to_numpy(), strong["clean"].to_numpy()
 
 
-def choose_cues(examples: pa.Table, candidates: int, toxic_share: float) -> np.ndarray:
-    """Which candidates to keep, given the ``toxic`` flag and candidate ``cues`` of each example.
+def choose_cues(examples: pa.Table, clean_counts: np.ndarray, toxic_share: float) -> np.ndarray:
+    """Which candidates to keep, given the ``weight`` and candidate ``cues`` of each toxic example.
 
-    The strongest is taken first, and the toxic examples that it explains then count less. So the
-    ordinary words of a toxic text with many copies do not become cues.
+    The strongest is taken first, and the examples that it explains then count less. So the
+    ordinary words of a passage that many toxic texts share do not all become cues.
     """
     cue, offsets = arrays.flat_lists(examples["cues"].combine_chunks())
     example = arrays.owners(np.diff(offsets))
-    toxic = examples["toxic"].to_numpy()[example]
-    clean_counts = np.bincount(cue[~toxic], minlength=candidates)
-    cue, example = cue[toxic], example[toxic]
-    chosen, weights = np.zeros(candidates, bool), np.ones(len(examples))
-    while not chosen.all():
-        toxic_counts = np.bincount(cue, weights[example], candidates)
-        evidence = np.where(chosen, -np.inf, _evidence(toxic_counts, clean_counts, toxic_share))
+    chosen, weights = np.zeros(len(clean_counts), bool), examples["weight"].to_numpy().copy()
+    while len(cue):
+        toxic_counts = np.bincount(cue, weights[example], len(chosen))
+        evidence = _evidence(toxic_counts, clean_counts, toxic_share)
         if evidence.max() < _LEAST_EVIDENCE:
             break
         strongest = evidence.round(6).argmax()
         chosen[strongest] = True
         np.multiply.at(weights, example[cue == strongest], _EXPLAINED)
+        # Evidence only falls, so a candidate that is below the bar cannot pass it later.
+        undecided = (~chosen & (evidence >= _LEAST_EVIDENCE))[cue]
+        cue, example = cue[undecided], example[undecided]
     return chosen
 
 
-def fit_logistic(signals: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton steps. The first signal is the constant."""
+def fit_logistic(signals: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression by Newton steps. The first signal is the constant.
+
+    ``counts`` says how much each example counts.
+    """
     prior = np.array([-3.0, *[0.0] * (signals.shape[1] - 1)])
 
     def loss(weights: np.ndarray) -> float:
         margins = signals @ weights
         penalty = _RIDGE / 2 * np.sum((weights - prior) ** 2)
-        return np.sum(np.logaddexp(0, margins) - toxic * margins) + penalty
+        return counts @ (np.logaddexp(0, margins) - toxic * margins) + penalty
 
     weights = prior
     for _ in range(50):
         scores = _sigmoid(signals @ weights)
-        slope = signals.T @ (scores - toxic) + _RIDGE * (weights - prior)
-        curvature = (signals.T * scores * (1 - scores)) @ signals + _RIDGE * np.eye(len(prior))
+        slope = signals.T @ (counts * (scores - toxic)) + _RIDGE * (weights - prior)
+        variances = counts * scores * (1 - scores)
+        curvature = (signals.T * variances) @ signals + _RIDGE * np.eye(len(prior))
         step = np.linalg.solve(curvature, slope)
         weights = min((weights - step / 4**halved for halved in range(4)), key=loss)
     return weights.round(6)
@@ -201,8 +222,9 @@ def _feature_counts(batches: Batches) -> Batches:
         keys, text = _capped_features(batch["text"])
         runs = arrays.run_offsets(keys)
         in_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
-        toxic = np.diff(arrays.offsets_of(in_toxic)[runs])
-        clean = np.diff(runs) - toxic
+        weights = batch["weight"].to_numpy()[text]
+        toxic = np.add.reduceat(weights * in_toxic, runs[:-1])
+        clean = np.add.reduceat(weights * ~in_toxic, runs[:-1])
         yield pa.record_batch({"key": keys[runs[:-1]], "toxic": toxic, "clean": clean})
 
 
@@ -212,8 +234,8 @@ def _cues_per_text(candidates: np.ndarray, batches: Batches) -> Batches:
         cue = arrays.find(candidates, keys)
         cue, text = cue[cue >= 0], text[cue >= 0]
         offsets = arrays.offsets_of(np.bincount(text, minlength=len(batch)))
-        cues = arrays.list_array(cue[np.argsort(text)].astype(np.int16), offsets)
-        yield pa.record_batch({"toxic": batch["toxic"], "cues": cues})
+        cues = arrays.list_array(cue[np.argsort(text)].astype(np.int32), offsets)
+        yield pa.record_batch({"weight": batch["weight"], "cues": cues})
 
 
 def _signals(cues: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -230,7 +252,9 @@ def _signals(cues: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndar
 def _summaries(cues: np.ndarray, batches: Batches) -> Batches:
     for batch in text_portions(batches):
         signals = _signals(cues, *arrays.flat_bytes(batch["text"]))
-        yield pa.record_batch({"toxic": batch["toxic"], "signals": list(signals)})
+        yield pa.record_batch(
+            {"toxic": batch["toxic"], "weight": batch["weight"], "signals": list(signals)}
+        )
 
 
 def _restored(model: Broadcast, texts: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """Restoring disguised words and scoring texts. The insults and their disguises are made up."""
 
 import random
+import string
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,6 +38,11 @@ def insulting(count, seed):
     return " ".join(text)
 
 
+def rare_words(count, seed):
+    chance = random.Random(seed)
+    return ["".join(chance.sample(string.ascii_lowercase, 8)) for _ in range(count)]
+
+
 TEXTS = {n: (prose if n % 5 else insulting)(20 + n % 200, n) for n in range(400)}
 
 
@@ -90,6 +96,28 @@ def test_odd_texts_are_clean_and_the_end_of_a_long_text_counts(model, evaluate):
     assert clean[0] == clean[1] and 0 < min(clean) and max(clean) < 0.05 and toxic > 0.9
 
 
+@pytest.mark.parametrize("own_words", [0, 3], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_hide_no_insult(documents, frame, evaluate, own_words):
+    rant = rare_words(2_500, 0)
+    copies = {n: " ".join(rant + words(own_words, n)) for n in range(400, 600)}
+    labels = [(n, int(n % 5 == 0 or n in copies)) for n in TEXTS | copies]
+    model = train_toxicity_model(documents(TEXTS | copies), frame("doc_id long, toxic int", labels))
+    texts = [f"{insult} {prose(40, 9)} {insult}" for insult in INSULTS]
+    *toxic, clean = evaluate(model.score, "string", [*texts, " ".join(rant[:500])])
+    assert min(toxic) > 0.8 and clean < 0.05
+
+
+def test_thousands_of_insults_are_all_learned(documents, frame, evaluate):
+    insults = rare_words(2_100, 1)
+    toxic = [f"{insult} " * 3 + prose(3, n) for n, insult in enumerate(insults * 2)]
+    texts = dict(enumerate(toxic + [prose(200, n) for n in range(1_000)]))
+    labels = frame("doc_id long, toxic int", [(n, int(n < len(toxic))) for n in texts])
+    model = train_toxicity_model(documents(texts), labels)
+    unseen = [f"{insult} " * 3 + prose(5, 9) for insult in insults]
+    *scores, clean = evaluate(model.score, "string", [*unseen, prose(8, 9)])
+    assert min(scores) > 0.8 and clean < 0.05
+
+
 def test_without_examples_nothing_is_toxic(documents, frame, evaluate):
     blank = train_toxicity_model(documents([]), frame("doc_id long, toxic int", []))
     assert max(evaluate(blank.score, "string", ["d1mwit", None])) < 0.05
