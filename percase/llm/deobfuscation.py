@@ -46,6 +46,8 @@ SPACERS = " .-_*~/"
 # The channel's costs, in nats: of each disguise, and of taking a suspicious character as written.
 _SUBSTITUTED, _SPACED, _DOUBLED, _STRETCHED = 1.0, 1.0, 7.0, 1.0
 _SIGN_IN_WORD, _SPACER_IN_WORD = 7.0, 4.0
+# Blanks mostly do part words, so two tokens are suspicious if they are this much likelier as one.
+_SPLIT = 7.0
 # A path this far behind the best is given up.
 _BEAM = 10.0
 
@@ -134,7 +136,13 @@ class Restorer:
     def restore(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The :func:`folded` texts with their disguised words restored."""
         data, offsets = folded(texts)
-        starts, ends = _suspicious_spans(data, offsets)
+        data, offsets = self._decode(data, offsets, *_suspicious_spans(data, offsets))
+        # Split words come second, because the model can judge their parts only as plain letters.
+        return self._decode(data, offsets, *_split_words(self._costs.obj, data, offsets))
+
+    def _decode(
+        self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         text, parts, done = data.tobytes(), [], 0
         for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
             decode = self._decoded if end - start <= 64 else self._viterbi
@@ -189,17 +197,16 @@ def _readings(character: str) -> list[tuple[str, int | None, float]]:
 
 
 def _suspicious_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens that mix letters and signs, stretch a letter, or look like parts of one word."""
+    """Tokens that mix letters and signs, repeat a letter, or look like parts of one word."""
     kinds = _KIND.take(data)
     starts, ends = true_runs(kinds & (_LETTER | _SIGN) > 0, offsets)
     mixed = (kinds[:-1] | kinds[1:]) & (_LETTER | _SIGN) == _LETTER | _SIGN
-    mixed[1:] |= (data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & (kinds[2:] == _LETTER)
+    mixed |= _repeated_letters(data)
     suspicious = np.zeros(len(starts), bool)
     suspicious[np.searchsorted(starts, np.flatnonzero(mixed), "right") - 1] = True
 
     # Tokens are tied across one spacer that is no blank, or when three or more are single letters.
-    gaps, spaced = starts[1:] - ends[:-1], kinds[ends[:-1]] & kinds[starts[1:] - 1] & _SPACER > 0
-    spaced &= (gaps <= 3) & (data[(ends[:-1] + starts[1:]) // 2] != ord("\n"))
+    gaps, spaced = starts[1:] - ends[:-1], _spaced(data, kinds, starts, ends)
     single = ends - starts <= 1 + (data[starts] >= 0x80)
     singles = spaced & single[:-1] & single[1:]
     tied = spaced & (gaps == 1) & (data[ends[:-1]] != ord(" "))
@@ -208,3 +215,53 @@ def _suspicious_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     tied[:-1] |= singles[1:] & singles[:-1]
     span_starts = np.append(starts[suspicious], starts[:-1][tied])
     return arrays.merge_intervals(span_starts, np.append(ends[suspicious], ends[1:][tied]))
+
+
+def _repeated_letters(data: np.ndarray) -> np.ndarray:
+    """For each byte but the last, whether it begins a letter that the same letter follows."""
+    repeated = (data[:-1] == data[1:]) & (data[1:] >= ord("a")) & (data[1:] <= ord("z"))
+    wide = np.flatnonzero(data >= 0xC0)
+    bits = (16 + 8 * (data[wide] >= 0xE0) + 8 * (data[wide] >= 0xF0)).astype(np.uint64)
+    pairs = arrays.eight_bytes(data)[wide]
+    repeated[wide] = (pairs ^ pairs >> bits) << (64 - bits) == 0
+    return repeated
+
+
+def _spaced(
+    data: np.ndarray, kinds: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """For each token but the last, whether only a few spacers on one line part it from the next."""
+    gaps, spaced = starts[1:] - ends[:-1], kinds[ends[:-1]] & kinds[starts[1:] - 1] & _SPACER > 0
+    return spaced & (gaps <= 3) & (data[(ends[:-1] + starts[1:]) // 2] != ord("\n"))
+
+
+def _split_words(
+    costs: np.ndarray, data: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of spaced tokens, of any length, that the model finds far likelier joined than apart."""
+    kinds = _KIND.take(data)
+    starts, ends = true_runs(kinds & (_LETTER | _SIGN) > 0, offsets)
+    leading = data >> 6 != 2
+    symbols = _SYMBOL_OF.take(np.pad(data[leading], _ORDER))
+    places = arrays.offsets_of(leading)
+    gain = _joining_gain(costs, symbols, places[ends[:-1]] + _ORDER, places[starts[1:]] + _ORDER)
+    tied = _spaced(data, kinds, starts, ends) & (gain > _SPLIT)
+    tied &= kinds[ends[:-1] - 1] & kinds[starts[1:]] & _LETTER > 0
+    return arrays.merge_intervals(starts[:-1][tied], ends[1:][tied])
+
+
+def _joining_gain(
+    costs: np.ndarray, symbols: np.ndarray, ends: np.ndarray, starts: np.ndarray
+) -> np.ndarray:
+    """The nats saved by closing each gap from the end of one word to the start of the next."""
+    joined, apart, in_word = 0, 0, True
+    for back in range(_ORDER - 1, 0, -1):
+        symbol = symbols[ends - back]
+        joined = (joined * _SYMBOLS + symbol) * (symbol != _GAP)
+    gain = costs[joined * _SYMBOLS + _GAP]
+    for ahead in range(_ORDER - 1):
+        symbol = symbols[starts + ahead]
+        joined, apart = joined % _CONTEXTS * _SYMBOLS + symbol, apart * _SYMBOLS + symbol
+        gain += (costs[apart] - costs[joined]) * in_word
+        in_word &= symbol != _GAP
+    return gain

@@ -25,6 +25,11 @@ DISGUISES = {
     "b - u - f - f - 0 - 0 - n": "buffoon",
     "diiiimwiiiiit": "dimwit",
     "bufffffooooon": "buffoon",
+    "diimwit": "dimwit",
+    "sccouunddrel": "scoundrel",
+    "dim wit": "dimwit",
+    "bl ock head": "blockhead",
+    "d1m  w1t": "dimwit",
     "block-head": "blockhead",
     "d*mw!t": "dimwit",
     "dim\N{ZERO WIDTH SPACE}wit": "dimwit",
@@ -70,6 +75,24 @@ def test_disguises_are_undone(restore):
     ]
 
 
+def test_a_letter_doubled_anywhere_is_undone(restore):
+    doubled = {word[: n + 1] + word[n:]: word for word in INSULTS for n in range(len(word))}
+    assert restore(list(doubled)) == list(doubled.values())
+
+
+def test_a_blank_anywhere_is_undone_and_the_neighbours_stay_apart(restore):
+    split = {f"{word[:n]} {word[n:]}": word for word in INSULTS for n in range(1, len(word))}
+    assert restore([f"kaül {text} émi" for text in split]) == [
+        f"kaül {word} émi" for word in split.values()
+    ]
+    assert restore(["dim", "wit", "dim\nwit"]) == ["dim", "wit", "dim\nwit"]
+
+
+def test_a_doubled_letter_of_several_bytes_is_undone():
+    restorer = Restorer(symbol_costs(gram_counts(pa.array(["tölpel"] * 100))))
+    assert restorer.restore(pa.array(["töölpel"]))[0].tobytes().decode() == "tölpel\n"
+
+
 def test_ordinary_text_is_only_lower_cased(restore):
     texts = [prose(200, 0), "Kalo, 2024: 3.14 mine!", "dimwit-buffoon", None, ""]
     assert restore(texts) == [(text or "").lower() for text in texts]
