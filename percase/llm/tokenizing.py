@@ -210,3 +210,9 @@ def _splits_at_words(settings: dict) -> bool:
     return splitter.get("pretokenizers", [splitter])[0] == {"type": "Split", **word_split} and all(
         step in _WORDWISE_NORMALIZERS for step in steps
     )
+
+
+def word_cuts(definition: str) -> Callable[[np.ndarray], np.ndarray] | None:
+    """What marks the bytes before which a ``tokenizers`` file lets a text be cut, if known."""
+    settings = json.loads(definition)
+    return _safe_cuts(settings) if _splits_at_words(settings) else None
