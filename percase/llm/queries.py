@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from percase.llm.block_search import exact_top_k
+from percase.llm.conversation_repair import Repairs
+from percase.llm.digests import EMPTY_SHA256, id_list_sha256, joined_sha256
 from percase.llm.jaccard_join import similarity_components
 from percase.llm.packing import pack_documents
 from percase.llm.prefix_forest import approximate_neighbours
+from percase.llm.prefix_trie import PrefixTrie
 from percase.llm.sentence_pieces import piece_ids, piece_text
 from percase.llm.sharding import kd_shards
 from percase.llm.substring_dedup import remove_repeated_passages
 from percase.llm.suffix_dedup import remove_repeated_bytes
+from percase.llm.token_counts import count_tokens
 from percase.llm.token_store import write_token_store
 from percase.llm.tokenizing import checksums, ids_crc32, vocabulary_path
 from percase.llm.toxicity import train_toxicity_model
@@ -147,3 +151,39 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The exact 20 highest scores of each query vector, with components in steps of 1/64."""
     vectors = read_table(spark, folder, "embeddings")
     return exact_top_k(vectors, vectors.filter(F.col("vec_id") % QUERY_STRIDE == 0), 20, scale=64)
+
+
+def document_token_counts(
+    spark: SparkSession, folder: str, vocabularies: str | None = None
+) -> DataFrame:
+    """Every document's bytes and byte-level tokens, and whether it has more than 512 of those."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    vocabulary = vocabulary_path(BYTE_VOCABULARY, vocabularies)
+    return count_tokens(docs, vocabulary, limit=512).drop("text")
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Every node of a trie, with a checksum of the ids that end there. A byte counts as a token."""
+    return trie.nodes.join(id_list_sha256(trie.ends, "node", "conv_id"), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("sha256", F.lit(EMPTY_SHA256)).alias("ends_sha256"),
+    )
+
+
+def repair_report(repairs: Repairs) -> DataFrame:
+    """Every conversation's faults and edits, with a checksum of its repaired lines."""
+    lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    parts = repairs.segments.filter(F.size("turns") > 0).withColumns(
+        {"part": F.col("segment"), "text": F.array_join(lines, "\n")}
+    )
+    digests = joined_sha256(parts.filter(~F.col("is_whole")), "conv_id", "\n").union(
+        parts.filter("is_whole").select("conv_id", F.sha2("text", 256))
+    )
+    report = repairs.report().join(digests, "conv_id", "left").fillna(EMPTY_SHA256, "sha256")
+    return report.withColumnRenamed("sha256", "repaired_sha256")

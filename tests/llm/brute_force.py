@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import heapq
 import math
+import re
+from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 Texts = dict[int, str | None]
 
@@ -82,3 +86,76 @@ def top_scores(vectors: dict[int, list], query_ids: list[int], k: int, scale=Non
         ranked = enumerate(sorted(scores)[:k], start=1)
         found += [(query, rank, key, -negated) for rank, (negated, key) in ranked]
     return found
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def in_turn_order(rows: list[tuple]) -> dict[int, list[tuple]]:
+    """Each conversation's turn numbers, roles and texts, from rows that begin with its id."""
+    conversations = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        if conv_id is not None:
+            conversations[conv_id].append((turn, role or "", text or ""))
+    for turns in conversations.values():
+        turns.sort(key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    return dict(conversations)
+
+
+def trie_nodes(conversations: dict[int, list[tuple]]) -> list[tuple]:
+    """The rows of a trie report, from every prefix of every conversation."""
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(conversations.items()):
+        said = tuple(turn[1:] for turn in turns)
+        for depth in range(len(said) + 1):
+            members[said[:depth]].append(conv_id)
+            children[said[:depth]].update([said[: depth + 1]] * (depth < len(said)))
+    leaves, saved, rows = {}, {}, []
+    for node in sorted(members, key=len, reverse=True):
+        ids, below = members[node], children[node]
+        leaves[node] = sum(leaves[child] for child in below) or 1
+        own = (len(ids) - 1) * len(node[-1][1].encode()) if node else 0
+        saved[node] = own + sum(saved[child] for child in below)
+        ends = ",".join(str(key) for key in ids if len(conversations[key]) == len(node))
+        place = ids[0], len(node), members[node[:-1]][0] if node else None
+        rows.append((*place, len(ids), len(below), leaves[node], saved[node], sha256(ends)))
+    return rows
+
+
+def repair(turns: list[tuple]) -> tuple:
+    """A conversation's row of a repair report, from all edit sequences in order of cost."""
+    said, faults = [turn[1:] for turn in turns], []
+    for place, (role, text) in enumerate(said):
+        solid = re.findall(r"[^\x20\x09-\x0D]", text)
+        cut_off = bool(solid) and solid[-1] not in ".!?"
+        faults.append([not solid, (role, text) in said[:place], cut_off, True].index(True))
+    numbers = {turn[0] for turn in turns} - {None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    pairs = pairwise(role[:1] for role, _ in said)
+    illegal = sum(one + other not in ("su", "ua", "au") for one, other in pairs)
+    cost, audit, repaired = _cheapest(said, faults)
+    digest = sha256("\n".join(f"{role}:{text}" for role, text in repaired))
+    return gaps, *map(faults.count, range(3)), illegal, cost, audit, digest
+
+
+def _cheapest(said: list[tuple], faults: list[int]) -> tuple:
+    waiting, tried = [(0, "", 0, ())], set()
+    while True:
+        cost, audit, place, repaired = heapq.heappop(waiting)
+        initials = "".join(role[:1] or "?" for role, _ in repaired)
+        if (place, initials) in tried or not re.fullmatch("s?(ua)*u?", initials):
+            continue
+        tried.add((place, initials))
+        if place == len(said) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, repaired
+        edits = [(3, "I", 0, [(role, "")]) for role in ("user", "assistant")]
+        if place < len(said):
+            edits.append((4, "D", 1, []))
+        if place < len(said) and faults[place] >= 2:
+            extra, text = 3 * (faults[place] == 2), said[place][1]
+            edits.append((extra, "K", 1, [said[place]]))
+            edits += [(extra + 3, "R", 1, [(role, text)]) for role in ("user", "assistant")]
+        for price, letter, taken, added in edits:
+            step = cost + price, audit + letter, place + taken, (*repaired, *added)
+            heapq.heappush(waiting, step)

@@ -20,6 +20,15 @@ def documents(frame):
     return build
 
 
+@pytest.fixture(scope="session")
+def chat_turns(frame):
+    """Make conversations' rows, with extra columns named like the operators' own."""
+    extra = ["segment", "turns", "symbol", "before", "start", "path", "cost", "a.b"]
+    schema = "conv_id long, turn long, role string, text string"
+    schema = ", ".join([schema, *[f"`{name}` string" for name in extra]])
+    return lambda rows: frame(schema, [(*row, *extra) for row in rows])
+
+
 @pytest.fixture(scope="session")
 def sample_folder(data_dir) -> str:
     return str(data_dir / "sf0.001")

@@ -25,6 +25,19 @@ ODD_ROWS = [
 ]
 ODD_TEXTS = {-5: None, -4: "", -3: " \t\n", -2: "said twice", -1: "second version"}
 
+# Made-up chat turns: nulls in every column, a repeated row, tied turn numbers and a long text.
+ODD_TURNS = [
+    (-3, None, None, None),
+    (-3, None, "user", ""),
+    (-2, 0, "user", "Said twice."),
+    (-2, 0, "user", "Said twice."),
+    (-1, 7, "user", "Zwei, 二."),
+    (-1, 7, "assistant", "Tied."),
+    (-1, 7, "assistant", "Also tied"),
+    (-1, -4, "tool", "long " * 600_000),
+    (None, 0, "user", "Nameless."),
+]
+
 _SYLLABLES = "ka lo mi ne ru ta vo shi en or ül é the an st".split()
 
 
