@@ -16,6 +16,7 @@ from percase.operators.sizing import fits_broadcast
 MAX_HOT_KEYS = 1_000
 # Hot keys are looked for in this fraction of the rows. The join itself sees every row.
 HOT_KEY_SAMPLE = 0.01
+SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,7 @@ class Dimension:
         narrows_scan: The rows cover only a range of keys, as some days of a calendar do. An inner
             join then gives that range to the fact's scan, which can skip whole files by it.
         few_values: The added columns take a bounded number of values, as the main sites' codes do.
+        hot: The fact's hot keys, if they are known. A stream cannot be searched for them.
         is_small: Whether the rows fit a broadcast. :func:`resolved` sets it.
         key_range: The least and greatest key, if they narrow the scan. :func:`resolved` sets it.
     """
@@ -42,6 +44,7 @@ class Dimension:
     bounded: bool = False
     narrows_scan: bool = False
     few_values: bool = False
+    hot: tuple | None = None
     is_small: bool | None = None
     key_range: tuple | None = None
 
@@ -52,14 +55,18 @@ class Dimension:
 
 
 def star_join(
-    fact: DataFrame, dimensions: Sequence[Dimension], additive: Sequence[str] = ()
+    fact: DataFrame,
+    dimensions: Sequence[Dimension],
+    additive: Sequence[str] = (),
+    few_values: Sequence[str] = (),
 ) -> DataFrame:
     """Join a fact to its dimensions, in order.
 
     A dimension that fits the session's broadcast limit is joined without moving the fact. A larger
     one is joined through a shuffle with its hot keys salted. Name as ``additive`` the columns that
     the caller will only sum: rows that agree in all others are then summed before the last such
-    join, when the fewest keys are left to keep them apart.
+    join, when the fewest keys are left to keep them apart. ``few_values`` names the fact's own
+    columns that take a bounded number of values.
     """
     dimensions = resolved(dimensions)
     for dimension in dimensions:
@@ -67,6 +74,7 @@ def star_join(
             fact = fact.where(F.col(dimension.key).between(*dimension.key_range))
     large = [it.key for it in dimensions if not it.is_small]
     few_valued = {name for it in dimensions if it.bounded or it.few_values for name in it.added}
+    few_valued.update(few_values)
 
     joined = fact
     for dimension in dimensions:
@@ -105,20 +113,21 @@ def _shuffled_join(
         # If even the hottest key is left with few rows, there is nothing to look for or to salt.
         if set(grain) <= {key, *few_valued}:
             return rows.join(dimension.rows, key, dimension.how)
-    # Looking for hot keys in the fact itself avoids running the earlier joins twice.
-    hot = hot_keys(fact if key in fact.columns else rows, key)
+    if (hot := dimension.hot) is None:
+        # Looking for hot keys in the fact itself avoids running the earlier joins twice.
+        hot = hot_keys(fact if key in fact.columns else rows, key)
     return salted_join(rows, dimension.rows, key, hot, dimension.how)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that by themselves would fill half a shuffle partition or more.
+def hot_keys(rows: DataFrame, key: str, parts: int | None = None) -> list:
+    """The keys that by themselves would fill half a shuffle partition, or half of one of ``parts``.
 
     One pass over the key column finds them with a frequent-items sketch, without a shuffle of rows.
     """
     frequent = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS))
     sample = rows.select(key).where(F.col(key).isNotNull()).sample(HOT_KEY_SAMPLE, seed=0)
     total, counts = sample.agg(F.count("*"), frequent).head()
-    enough = total / (2 * _shuffle_partitions(rows))
+    enough = total / (2 * (parts or _shuffle_partitions(rows)))
     return [value for value, count in counts if count >= enough]
 
 
@@ -131,14 +140,20 @@ def salted_join(
     number, so a task that is run again after a lost executor sends each row to the same place.
     """
     salts = _shuffle_partitions(left)
-    is_hot = F.col(key).isin(list(hot))
-    left_salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
-    right_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        left.withColumn("_salt", left_salt)
-        .join(right.withColumn("_salt", F.explode(right_salts)), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    repeated = with_all_salts(right, key, hot, salts)
+    return with_salt(left, key, hot, salts).join(repeated, [key, SALT], how).drop(SALT)
+
+
+def with_salt(rows: DataFrame, key: str, hot: Sequence, salts: int) -> DataFrame:
+    """The spread side of a salted join: one of the salts for hot and null keys, else 0."""
+    is_spread = F.col(key).isin(list(hot)) | F.col(key).isNull()
+    return rows.withColumn(SALT, F.when(is_spread, F.spark_partition_id() % salts).otherwise(0))
+
+
+def with_all_salts(rows: DataFrame, key: str, hot: Sequence, salts: int) -> DataFrame:
+    """The repeated side of a salted join: a hot key's row once for each salt, any other with 0."""
+    last = F.when(F.col(key).isin(list(hot)), salts - 1).otherwise(0)
+    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str], what: str) -> DataFrame:

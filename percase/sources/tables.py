@@ -55,6 +55,7 @@ class Tables:
         self.spark = spark
         self.root = root
         self._given = given
+        self._paths: dict[str, str] = {}
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -65,19 +66,26 @@ class Tables:
     def replacing(self, **given: DataFrame) -> Tables:
         """The same tables with some swapped, for example for one batch of their rows."""
         swapped = Tables(self.spark, self.root, **(self._given | given))
-        swapped._opened = self._opened
+        swapped._paths, swapped._opened = self._paths, self._opened
         return swapped
 
+    def stored_at(self, name: str, path: str) -> Tables:
+        """The same tables, except that one is read from a Parquet file or folder elsewhere."""
+        given = {other: rows for other, rows in self._given.items() if other != name}
+        moved = Tables(self.spark, self.root, **given)
+        moved._paths = self._paths | {name: str(path)}
+        return moved
+
     def path(self, name: str) -> str | None:
-        """Where the table is stored; None if it is not read from the root folder."""
-        if name in self._given or self.root is None:
+        """Where the table is stored; None if it is not read from files."""
+        if name in self._given:
             return None
-        return f"{self.root.rstrip('/')}/{name}.parquet"
+        return self._paths.get(name, self.root and f"{self.root.rstrip('/')}/{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
-        if self.root is None:
+        if self.path(name) is None:
             raise ValueError(f"table {name} was not given, and there is no source folder")
         if name not in self._opened:
             self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -38,6 +39,11 @@ class Location:
         """The absolute path with its file system's scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
 
+    @property
+    def uri_path(self) -> str:
+        """Like :attr:`uri`, but with no character escaped."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -59,6 +65,17 @@ class Location:
         finally:
             stream.close()
 
+    def head(self, size: int) -> bytes:
+        """The first bytes of this file, or of the first file below this folder that Spark reads."""
+        if not self.is_file():
+            heads = ((self / name).head(size) for name in self.names() if name[0] not in "_.")
+            return next(filter(None, heads), b"")
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def publish(self, name: str, content: str | bytes) -> None:
         """Add a small file to this folder so that readers see all of it or nothing."""
         draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
@@ -107,12 +124,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def replace_output(writer: DataFrameWriter, target: Location) -> None:
-    """Save to ``target`` in place of an earlier output. Anything else there is left alone."""
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, of which later steps read only what they need."""
+    return save_table(rows, output_folder(rows.sparkSession))
+
+
+def require_replaceable(target: Location) -> None:
+    """Fail if ``target`` holds anything but an earlier output."""
     is_output = (target / "_SUCCESS").exists() or (target / "_temporary").exists()
     if not is_output and not all(map(_WRITTEN_BY_SPARK.match, target.names())):
         raise FileExistsError(f"{target.path} is not the output of an earlier run")
-    writer.save(target.path, mode="overwrite")
+
+
+def replace_output(writer: DataFrameWriter, target: Location) -> None:
+    """Save to ``target`` in place of a whole earlier output. Anything else there is left alone."""
+    require_replaceable(target)
+    writer.save(target.path, mode="overwrite", partitionOverwriteMode="static")
 
 
 def save_table(rows: DataFrame, target: Location) -> DataFrame:
@@ -124,3 +151,9 @@ def save_table(rows: DataFrame, target: Location) -> DataFrame:
 def load_table(source: Location, schema: StructType | str) -> DataFrame:
     """The Parquet table at ``source``. A missing one is an error."""
     return source.spark.read.schema(schema).parquet(source.path)
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select([F.lit(None).cast(it.dataType).alias(it.name) for it in fields])

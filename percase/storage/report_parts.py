@@ -30,7 +30,7 @@ def write_parts(
         rows.repartition(target.spark.sparkContext.defaultParallelism, *part_by)
         .sortWithinPartitions(*part_by, *order_by)
         .write.format(file_format)
-        .options(partitionOverwriteMode="static", **(WRITE_OPTIONS if file_format == "csv" else {}))
+        .options(**(WRITE_OPTIONS if file_format == "csv" else {}))
         .partitionBy(*part_by)
     )
     replace_output(writer, target)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from typing import Any
 
@@ -13,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from percase.operators.sizing import estimated_bytes
-from percase.storage.folders import Location
+from percase.storage.commits import CommitLog
+from percase.storage.folders import Location, empty_table
 
 # Up to this size, rewriting a whole table is quicker than finding out what a batch touches.
 REWRITE_WHOLE_BYTES = 4 * 2**20
@@ -21,7 +20,6 @@ REWRITE_WHOLE_BYTES = 4 * 2**20
 RETAINED_COMMITS = 10
 
 _SEGMENT = "segment"
-_LOG = "_commits"
 
 
 def by_quarter(day: str) -> Column:
@@ -37,7 +35,7 @@ def batch_folder(table: Location, batch: int) -> Location:
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the :class:`VersionedTable` in a folder, for those who only read it."""
     folder = Location(spark, path)
-    last = _last_commit(folder)
+    last = CommitLog(folder).last()
     if not last:
         raise FileNotFoundError(f"nothing has been committed to {folder.path}")
     return VersionedTable(folder, last["schema"]).read()
@@ -66,7 +64,10 @@ class VersionedTable:
         self.folder = folder
         self._schema = StructType.fromDDL(schema)
         self._segment = F.lit(0) if segment is None else segment
-        last = _last_commit(folder)
+        self._log = CommitLog(folder)
+        last = self._log.last()
+        if last and StructType.fromDDL(last["schema"]).names != self._schema.names:
+            raise ValueError(f"{folder.path} holds other columns; rebuild in a new folder")
         self.applied_batches = {batch for run in last.get("batches", []) for batch in range(*run)}
         self.bookmark = last.get("bookmark")
         self._segments: dict[str, str] = last.get("segments", {})
@@ -83,24 +84,27 @@ class VersionedTable:
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         bookmark: Any = None,
+        keep: Column | None = None,
     ) -> None:
         """Fold a batch into the table, unless it has been applied.
 
         ``combine`` reduces rows to one per key. It gets rows of the batch together with rows
-        that it has produced itself; a column that only one kind has is null in the other.
+        that it has produced itself; a column that only one kind has is null in the other. Merged
+        rows that fail ``keep`` leave the table.
         """
         if batch in self.applied_batches:
             return
-        stored = self.read()
+        stored, keep = self.read(), F.lit(True) if keep is None else keep
         if estimated_bytes(stored) <= REWRITE_WHOLE_BYTES:
             merged = combine(stored.unionByName(changes, allowMissingColumns=True))
-            self._commit(batch, self._write(merged), bookmark)
+            self._commit(batch, self._write(merged.where(keep)), bookmark)
             return
         changes = combine(stored.limit(0).unionByName(changes, allowMissingColumns=True)).persist()
         try:
             touched = [str(row[0]) for row in changes.select(self._segment).distinct().collect()]
             merged = combine(self._read_segments(touched).unionByName(changes))
-            self._commit(batch, self._segments | self._write(merged), bookmark)
+            others = {name: path for name, path in self._segments.items() if name not in touched}
+            self._commit(batch, others | self._write(merged.where(keep)), bookmark)
         finally:
             changes.unpersist()
 
@@ -114,9 +118,7 @@ class VersionedTable:
         paths = [(self.folder / self._segments[s]).path for s in segments if s in self._segments]
         if paths:
             return spark.read.schema(self._schema).parquet(*paths)
-        return spark.range(0).select(
-            [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-        )
+        return empty_table(spark, self._schema)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         version = f"version-{len(self.applied_batches):08d}-{uuid.uuid4().hex[:8]}"
@@ -139,7 +141,7 @@ class VersionedTable:
             "bookmark": bookmark,
             "segments": segments,
         }
-        (self.folder / _LOG).publish(_commit_name(number), json.dumps(commit))
+        self._log.append(commit)
         self.applied_batches.add(batch)
         self.bookmark, self._segments = bookmark, segments
 
@@ -157,25 +159,3 @@ def _runs(numbers: set[int]) -> list[tuple[int, int]]:
     starts = sorted(number for number in numbers if number - 1 not in numbers)
     ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
     return list(zip(starts, ends, strict=True))
-
-
-def _commit_name(number: int) -> str:
-    return f"{number:08d}.json"
-
-
-def _last_commit(folder: Location) -> dict:
-    """What the last commit says. Commits are numbered without gaps, so bisection finds it."""
-    log = folder / _LOG
-
-    def is_missing(number: int) -> bool:
-        return not (log / _commit_name(number)).exists()
-
-    if is_missing(0):
-        if any(name.endswith(".json") for name in log.names()):
-            raise ValueError(f"{log.path} lacks its first commit; rebuild in a new folder")
-        return {}
-    bound = 1
-    while not is_missing(bound):
-        bound *= 2
-    count = bisect_left(range(bound), True, bound // 2, key=is_missing)
-    return json.loads((log / _commit_name(count - 1)).read_text())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
@@ -99,6 +100,18 @@ def add_file(folder: str, table: str, rows: Iterable[tuple]) -> Path:
     return path
 
 
+def make_unreadable(path: Path) -> None:
+    """Made-up damage that no listing shows, so that a job fails only if it opens the file."""
+    before = path.stat()
+    path.write_bytes(bytes(before.st_size))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The Parquet files below a folder, each with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
 def stored_lines(folder: str | Path) -> list[str]:
     """The lines of the CSV files in a folder, in the order of the files' names."""
     files = sorted(Path(folder).glob("*.csv"))
