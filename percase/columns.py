@@ -12,6 +12,9 @@ COPY = "copy_no"
 # Site label of a row that sums over sites.
 TOTAL = "TOTAL"
 
+# The summed columns that count something. They stay integers, while all others are measures.
+COUNTS = {"line_count", "file_count", "entry_count", "on_time_lines", "late_lines"}
+
 PAYROLL_MEASURES = ["raw_labor_cost", "raw_labor_hours"]
 
 # Labor is priced at three levels. Each has a cost, a cost per case, a goal and a status.

@@ -9,13 +9,13 @@ from operator import and_
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+from percase.columns import COUNTS
+from percase.functions.fixed_point import FixedPoint
 from percase.functions.text import SPACE, as_column, strip
 
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 # The usual case, which has no padding and cannot overflow, and so needs only the cast.
 _SHORT_DECIMAL = r"^\d{1,15}+(?:\.\d++)?+\z"
-# Below the sixth decimal place, which is the last that any figure shows.
-_RESIDUE = 1e-7
 
 
 def finite(value: Column | str) -> Column:
@@ -52,37 +52,40 @@ def round_even(value: Column | str, places: int) -> Column:
     return F.rint(as_column(value) * scale) / scale + 0.0
 
 
-def without_residue(total: Column, largest: Column) -> Column:
-    """A sum, or 0 if it is only the rounding error of terms that cancel, such as 0.1 + 0.2 - 0.3.
+def exact_sum(value: Column | str, window: WindowSpec | None = None) -> Column:
+    """Aggregate, over a window if given: the sum in :class:`FixedPoint`; null without values.
 
-    As a divisor, such an error would give an absurd ratio instead of null. It must be negligible
-    both beside the ``largest`` absolute term and in itself, so no real amount is ever lost.
+    It is the same in any order of the rows, and terms that cancel leave exactly 0. As a divisor,
+    the rounding error of a plain sum would give an absurd ratio instead of null.
     """
-    return F.when(F.abs(total) < _RESIDUE * F.least(largest, F.lit(1)), 0).otherwise(total)
+    return FixedPoint.of(value).summed(window).value()
 
 
-def net_sum(value: Column | str, window: WindowSpec | None = None) -> Column:
-    """Aggregate, over a window if given: the sum :func:`without_residue`; null without values."""
-    parts = F.sum(value), F.max(F.abs(value))
-    return without_residue(*[part.over(window) if window else part for part in parts])
+def exact_add(one: Column | str, other: Column | str) -> Column:
+    """The :func:`exact_sum` of two values of one row; null if either is."""
+    return FixedPoint.of(one).plus(FixedPoint.of(other)).value()
 
 
 def sum_or_zero(value: Column | str) -> Column:
-    """Aggregate: the :func:`net_sum` of the non-null values, and 0 if there are none."""
-    return F.coalesce(net_sum(value), F.lit(0))
+    """Aggregate: the :func:`exact_sum` of the non-null values, and 0 if there are none."""
+    return F.coalesce(exact_sum(value), F.lit(0))
 
 
 def sums(*names: str) -> list[Column]:
-    """Aggregates: the :func:`net_sum` of each column under its own name; null without values."""
-    return [net_sum(name).alias(name) for name in names]
+    """Aggregates: the sum of each column under its own name; null without values."""
+    return [_sum_of(name).alias(name) for name in names]
 
 
 def sums_or_zero(*names: str) -> list[Column]:
     """Aggregates: the sum of each column under its own name; 0 without values."""
-    return [sum_or_zero(name).alias(name) for name in names]
+    return [F.coalesce(_sum_of(name), F.lit(0)).alias(name) for name in names]
 
 
 def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     """Aggregate: the weighted mean over the rows that have both; null if they weigh nothing."""
     value, weight = as_column(value), as_column(weight)
-    return ratio(F.sum(weight * value), net_sum(F.when(value.isNotNull(), weight)))
+    return ratio(exact_sum(weight * value), exact_sum(F.when(value.isNotNull(), weight)))
+
+
+def _sum_of(name: str) -> Column:
+    return F.sum(name) if name in COUNTS else exact_sum(name)

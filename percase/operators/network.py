@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from percase.columns import SITE
-from percase.functions.numbers import sum_or_zero
 from percase.operators.joins import hot_keys, salted_join
 from percase.operators.sizing import fits_broadcast
 from percase.storage.folders import output_folder, save_table
@@ -133,4 +132,4 @@ def _settle(state: DataFrame, waves: Sequence[str], before: float) -> tuple[Data
 
 
 def _absolute_sum(rows: DataFrame, amount: Column) -> float:
-    return rows.agg(sum_or_zero(F.abs(amount))).head()[0]
+    return rows.agg(F.sum(F.abs(amount))).head()[0] or 0.0

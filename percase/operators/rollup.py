@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from percase.columns import SITE, TOTAL
-from percase.functions.numbers import sum_or_zero, sums_or_zero, weighted_mean
+from percase.functions.numbers import exact_sum, sum_or_zero, sums_or_zero, weighted_mean
 from percase.functions.text import normalize_code
 
 
@@ -49,7 +49,7 @@ def add_total_rows(
 
 def sum_into_total_rows(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Set the measure of each existing total row to the sum over its group's few main sites."""
-    of_sites = F.sum(F.when(~is_total(), F.col(measure))).over(Window.partitionBy(*keys))
+    of_sites = exact_sum(F.when(~is_total(), F.col(measure)), Window.partitionBy(*keys))
     return rows.withColumn(
         measure, F.when(is_total(), F.zeroifnull(of_sites)).otherwise(F.col(measure))
     )

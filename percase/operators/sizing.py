@@ -7,8 +7,6 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from percase.functions.numbers import sum_or_zero
-
 _BYTES_PER_FIELD = 8
 
 
@@ -26,7 +24,7 @@ def measured_bytes(rows: DataFrame) -> int:
     """The size that flat rows take in memory, from one pass over them."""
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * (1 + len(rows.columns))))
-    return rows.agg(sum_or_zero(row_bytes)).head()[0]
+    return rows.agg(F.sum(row_bytes)).head()[0] or 0
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

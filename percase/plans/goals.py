@@ -66,12 +66,19 @@ def weekly_goals(spark: SparkSession, source: Source) -> DataFrame:
 def period_goals(
     tables: Tables, sites: Sequence[str] = (), *, strict_periods: bool = False
 ) -> DataFrame:
-    """The rows of :func:`goals_load`, checkpointed because a schedule reads them twice.
+    """:func:`site_period_goals`, checkpointed because a schedule reads them twice."""
+    return checkpoint(site_period_goals(tables, sites, strict_periods=strict_periods))
+
+
+def site_period_goals(
+    tables: Tables, sites: Sequence[str] = (), *, strict_periods: bool = False
+) -> DataFrame:
+    """The rows of :func:`goals_load`.
 
     Given ``sites``, all others shrink to one row per period, without a site, which marks its start.
     """
     parsed = goal_files.parse_goal_files(tables["labor_documents"], strict_periods=strict_periods)
-    return checkpoint(_latest_goals(parsed, sites))
+    return _latest_goals(parsed, sites)
 
 
 def goal_schedule(goals: DataFrame, within: Span | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from percase.columns import LABOR_MEASURES, PAYROLL_MEASURES, SITE, SITE_WEEK, WEEK, YEAR, doubles
 from percase.config import DEFAULT_CONFIG, ReportConfig
-from percase.functions.numbers import ratio, round_even, without_residue
+from percase.functions.numbers import exact_add, ratio, round_even
 from percase.functions.text import recode
 from percase.operators.joins import validated_join
 from percase.operators.kpi import KPI_PLACES, cost_with_pto, labor_rates, loaded_cost
@@ -18,12 +18,12 @@ from percase.operators.layout import conform, require_columns, round_measures
 from percase.operators.reshape import unpivot_sites
 from percase.operators.rollup import add_total_rows
 from percase.plans import extract
-from percase.plans.payroll import latest_payroll, main_site_payroll
+from percase.plans.payroll import PAYROLL_TABLE, latest_payroll, main_site_payroll
 from percase.plans.star import fiscal_weeks, network_week_sums
 from percase.session import side_by_side
 from percase.sources.tables import Source, Tables
 from percase.storage.csv_files import read_csv, read_edited_csv, write_csv
-from percase.storage.folders import Location, Output, checkpoint, output_folder
+from percase.storage.folders import Location, Output, checkpoint, output_folder, save_table
 
 KPI_FILE = "weekly_kpis.csv"
 KPI_MEASURES = ["all_cases", "cases", "sales", "sales_per_case", *LABOR_MEASURES]
@@ -40,8 +40,9 @@ def weekly_kpis(
 ) -> DataFrame:
     """Productivity and labor cost per case for each closed week and main site, with totals.
 
-    Runs the sales and fiscal week extracts, reads them back and writes ``weekly_kpis.csv``. With
-    ``include_transfers``, the transfer extract is run too and its cases count as work.
+    Stores the sales and fiscal week extracts and the main sites' ``payroll``, reads them back and
+    writes ``weekly_kpis.csv``. With ``include_transfers``, the transfer extract is run too and its
+    cases count as work.
     """
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
     extracts = [
@@ -50,9 +51,11 @@ def weekly_kpis(
     ]
     if include_transfers:
         extracts.append(partial(extract.weekly_transfers_extract, spark, tables, folder, config))
-    payroll, *_ = side_by_side(
-        spark, lambda: checkpoint(main_site_payroll(tables, config)), *extracts
-    )
+
+    def store_payroll() -> DataFrame:
+        return save_table(main_site_payroll(tables, config), folder / PAYROLL_TABLE)
+
+    payroll, *_ = side_by_side(spark, store_payroll, *extracts)
     return publish_kpis(folder, payroll, config, include_transfers=include_transfers)
 
 
@@ -168,7 +171,7 @@ def labor_kpis(
         sites = {config.label(site): site for site in config.sites}
         by_site = unpivot_sites(transfers, extract.TRANSFER_PREFIX, sites, "transfer_cases")
         panel = panel.join(by_site, SITE_WEEK, "left")
-        all_cases = without_residue(all_cases + F.zeroifnull("transfer_cases"), F.abs(all_cases))
+        all_cases = exact_add(all_cases, F.zeroifnull("transfer_cases"))
         sent = ["transfer_cases"]
 
     summed = ["sales", "cases", *sent, *PAYROLL_MEASURES, "labor_cost_with_pto"]

@@ -14,8 +14,8 @@ from percase.config import DEFAULT_CONFIG, ReportConfig
 from percase.functions.fiscal import period_number
 from percase.functions.numbers import (
     all_positive,
+    exact_sum,
     finite,
-    net_sum,
     ratio,
     round_even,
     sum_or_zero,
@@ -76,8 +76,8 @@ def running_ytd_labor(spark: SparkSession, source: Source, *, trailing_weeks: in
         .rangeBetween(-7 * (trailing_weeks - 1), Window.currentRow)
     )
     year_so_far = Window.partitionBy(SITE, YEAR).orderBy(WEEK)
-    cost, ytd_cases = F.sum(F.zeroifnull("raw_labor_cost")), net_sum("cases", year_so_far)
-    trailing_rate = ratio(cost.over(trailing), net_sum("cases", trailing))
+    cost, ytd_cases = F.sum(F.zeroifnull("raw_labor_cost")), exact_sum("cases", year_so_far)
+    trailing_rate = ratio(cost.over(trailing), exact_sum("cases", trailing))
     return (
         all_site_kpis(spark, tables)
         .withColumn("trailing_cost_per_case", trailing_rate)
@@ -103,7 +103,7 @@ def fiscal_period_kpis(spark: SparkSession, source: Source) -> DataFrame:
     tables, period = Tables.of(spark, source), period_number("acc_week_number")
     quarter = [YEAR, SITE, "quarter_no"]
     costed = F.when(F.col("raw_labor_cost").isNotNull(), F.col("cases"))
-    actual = ratio(F.sum("raw_labor_cost"), net_sum(costed))
+    actual = ratio(F.sum("raw_labor_cost"), exact_sum(costed))
     return (
         _panel_with_goal(tables)
         .join(F.broadcast(fiscal_weeks(tables)), WEEK)
@@ -111,7 +111,7 @@ def fiscal_period_kpis(spark: SparkSession, source: Source) -> DataFrame:
         .groupingSets([[*quarter, "period_no"], quarter], *quarter, "period_no")
         .agg(
             F.count("*").alias("week_count"),
-            net_sum("cases").alias("cases"),
+            exact_sum("cases").alias("cases"),
             sum_or_zero(costed).alias("costed_cases"),
             sum_or_zero("raw_labor_cost").alias("raw_labor_cost"),
             round_even(actual, KPI_PLACES).alias("raw_labor_cost_per_case"),

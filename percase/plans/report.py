@@ -21,12 +21,12 @@ from percase.operators.layout import (
 )
 from percase.operators.rollup import add_summary_rows
 from percase.plans.extract import weekly_transfers
-from percase.plans.goals import goal_schedule, period_goals
+from percase.plans.goals import GOALS_TABLE, goal_schedule, period_goals, site_period_goals
 from percase.plans.kpis import KPI_FILE, KPI_MEASURES, kpi_schema, main_site_kpis, weekly_kpis
 from percase.session import side_by_side
 from percase.sources.tables import Source, Tables
 from percase.storage.csv_files import read_edited_csv
-from percase.storage.folders import Location, Output, checkpoint, output_folder
+from percase.storage.folders import Location, Output, checkpoint, output_folder, save_table
 from percase.storage.report_parts import read_parts, write_parts
 
 REPORT_FOLDER = "annual_report"
@@ -72,14 +72,14 @@ def annual_report(
 ) -> DataFrame:
     """The published report: weekly KPIs with goals, status and a year-to-date row.
 
-    Writes the extracts, from them ``weekly_kpis.csv``, and from that ``annual_report`` in one part
-    per fiscal year and site. Each year's goals follow its policy in ``config``. With
-    ``include_transfers``, cases sent to other sites count as work, and are shown.
+    Writes the extracts and the main sites' payroll and goals, from them ``weekly_kpis.csv``, and
+    from that ``annual_report`` in one part per fiscal year and site. Each year's goals follow its
+    policy in ``config``. With ``include_transfers``, cases sent to other sites count as work.
     """
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
     goals, _ = side_by_side(
         spark,
-        lambda: period_goals(tables, config.sites),
+        lambda: save_table(site_period_goals(tables, config.sites), folder / GOALS_TABLE),
         lambda: weekly_kpis(spark, tables, folder, config, include_transfers=include_transfers),
     )
     return publish_report(folder / KPI_FILE, goals, folder, config).drop(COPY)
@@ -107,7 +107,7 @@ def report_readback_profile(
 ) -> DataFrame:
     """How complete each figure is in each part of the report, as read back from storage."""
     folder = output_folder(spark, output)
-    _write_report(_report_from_sources(Tables.of(spark, source), config), folder)
+    _write_report(report_from_sources(Tables.of(spark, source), config), folder)
     profile = profile_columns(
         read_report(spark, folder),
         [*KPI_MEASURES, *GOALS],
@@ -129,7 +129,7 @@ def report_display_export(
     Writes ``annual_report_display`` and returns what was written, one row per cell.
     """
     folder = output_folder(spark, output)
-    write_display_parts(_report_from_sources(Tables.of(spark, source), config), folder)
+    write_display_parts(report_from_sources(Tables.of(spark, source), config), folder)
     return _read_display_cells(folder / DISPLAY_FOLDER)
 
 
@@ -205,9 +205,13 @@ def read_report(
     spark: SparkSession, output: str | Location, year: int | None = None, site: str | None = None
 ) -> DataFrame:
     """The report published in ``output``: all parts, or only those of a year, a site or both."""
-    only = {name: value for name, value in {YEAR: year, SITE: site}.items() if value is not None}
-    parts = read_parts(output_folder(spark, output) / REPORT_FOLDER, REPORT_SCHEMA, only)
-    return parts.select(REPORT_COLUMNS)
+    folder = output_folder(spark, output) / REPORT_FOLDER
+    return read_parts(folder, REPORT_SCHEMA, part_selection(year, site)).select(REPORT_COLUMNS)
+
+
+def part_selection(year: int | None = None, site: str | None = None) -> dict[str, int | str]:
+    """What picks the parts of a year, a site or both; with neither, all parts."""
+    return {name: value for name, value in {YEAR: year, SITE: site}.items() if value is not None}
 
 
 def week_label() -> Column:
@@ -224,11 +228,13 @@ def write_display_parts(report: DataFrame, folder: Location) -> None:
     write_parts(shown, folder / DISPLAY_FOLDER, [YEAR, "site"], [DISPLAY_HEADERS[WEEK]], "csv")
 
 
-def _write_report(report: DataFrame, folder: Location) -> None:
-    write_parts(report, folder / REPORT_FOLDER, PART, ["row_type", F.asc_nulls_last(WEEK)])
+def part_order() -> list[Column]:
+    """The order of a part's rows: by week, with the year to date last."""
+    return [F.col("row_type"), F.asc_nulls_last(WEEK)]
 
 
-def _report_from_sources(tables: Tables, config: ReportConfig) -> DataFrame:
+def report_from_sources(tables: Tables, config: ReportConfig) -> DataFrame:
+    """The rows of :func:`annual_report`, with no files in between."""
     kpis, goals = side_by_side(
         tables.spark,
         lambda: checkpoint(main_site_kpis(tables, config)),
@@ -237,6 +243,10 @@ def _report_from_sources(tables: Tables, config: ReportConfig) -> DataFrame:
     return build_report(kpis, goals, config)
 
 
+def _write_report(report: DataFrame, folder: Location) -> None:
+    write_parts(report, folder / REPORT_FOLDER, PART, part_order())
+
+
 def _planned_years(tables: Tables, config: ReportConfig, *, with_transfers: bool) -> DataFrame:
     def plan_kpis() -> DataFrame:
         transfers = weekly_transfers(tables, config) if with_transfers else None

@@ -137,7 +137,7 @@ def stream_goal_status(
             rows.select(*SITE_WEEK, *FILE_ORDER, "raw_labor_cost", "line_count", "cases"),
             SITE_WEEK,
             FILE_ORDER,
-            line_count=sum_or_zero("line_count"),
+            line_count=F.zeroifnull(F.sum("line_count")),
             cases=sum_or_zero("cases"),
         )
         actual = round_even(ratio("raw_labor_cost", "cases"), KPI_PLACES)
