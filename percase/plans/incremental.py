@@ -1,8 +1,8 @@
 """Keeping stored tables current by merging batches into them, instead of recomputing them.
 
 Input is tracked by file. The first run splits what is there into batches at the ``cutoffs``. Each
-later run merges the files that have landed since as one more batch, whatever times their rows
-carry, and opens no other file. Running a job again, or after a stop, is always safe.
+later run merges the files that have landed or changed since as one more batch, whatever times their
+rows carry, and opens no other file. Running a job again, or after a stop, is always safe.
 """
 
 from __future__ import annotations
@@ -15,17 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from percase.columns import GOALS, RAW_GOAL, SITE_WEEK, WEEK, doubles
-from percase.functions.numbers import round_even, sums_or_zero
+from percase.functions.numbers import round_even
+from percase.operators.layout import conform
 from percase.operators.ordering import latest_per_key
 from percase.plans.goals import GOAL_KEY, GOALS_SCHEMA, REJECTED_GOALS, goal_schedule
 from percase.plans.payroll import PAYROLL_SCHEMA, REJECTED_PAYROLL
-from percase.plans.star import AMOUNTS, network_amounts
-from percase.sources.deliveries import Deliveries
+from percase.plans.star import network_amounts
+from percase.sources.deliveries import SOURCE_FILE, Deliveries
 from percase.sources.goal_files import parse_goal_files, with_goal_columns
 from percase.sources.parsed_files import FILE_ORDER, entries_of, set_aside_rejected
 from percase.sources.payroll_files import parse_payroll_files
 from percase.sources.tables import Source, Tables
-from percase.storage.folders import Output, checkpoint, output_folder, save_table
+from percase.storage.folders import Output, output_folder, save_table
+from percase.storage.partial_sums import PartialSums
 from percase.storage.versioned import VersionedTable, batch_folder, by_quarter
 
 DELIVERIES = "deliveries"
@@ -51,26 +53,50 @@ def weekly_sales_incremental(
     *,
     cutoffs: Sequence[date] = (date(2026, 12, 30), date(2027, 1, 13)),
 ) -> DataFrame:
-    """Weekly sums per site, kept current from newly loaded lines only.
+    """Weekly sums per site, kept current from the files of lines that have changed.
 
-    A late line increases its week however old that is. New lines must come in new files; one that
-    has changed since it was merged fails the job. Maintains the ``site_week_sums`` table.
+    A late line increases its week however old that is. What a rewritten or vanished file once added
+    is taken out again. ``first_batch`` and ``last_batch`` span the batches that changed a row.
+    Maintains the ``site_week_sums`` table.
     """
     tables, folder = Tables.of(spark, source), output_folder(spark, output) / "site_week_sums"
-    table = VersionedTable(folder, f"{SUMS_SCHEMA}, {BATCH_SPAN}", by_quarter(WEEK))
+    deliveries = Deliveries(folder / DELIVERIES, tables, "fact_sales")
+    cell = "week_start date, warehouse string, stretch int"
+    by_file = PartialSums(folder / "partial_sums", cell, ["sales", "cases"])
+    schema = f"{SUMS_SCHEMA}, {BATCH_SPAN}"
+    table = VersionedTable(folder, f"{schema}, {by_file.exact_schema}", by_quarter(WEEK))
 
     def combine(rows: DataFrame) -> DataFrame:
         span = [total.alias(name) for name, total in _batch_span().items()]
-        return rows.groupBy(SITE_WEEK).agg(*sums_or_zero(*AMOUNTS), *span)
+        return by_file.totals(rows, SITE_WEEK, *span)
 
-    def sum_once(lines: DataFrame, cuts: Sequence[str]) -> DataFrame:
-        amounts = network_amounts(tables.replacing(fact_sales=lines), _stretch("loaded_at", cuts))
-        return checkpoint(amounts.groupBy(*SITE_WEEK, "stretch").agg(*sums_or_zero(*AMOUNTS)))
+    def signed_sums(delivery: int, cuts: Sequence[str]) -> DataFrame:
+        if not table.bookmark or table.bookmark["delivery"] < delivery:
+            arrived = tables.replacing(fact_sales=deliveries.rows(delivery, with_file=True))
+            amounts = network_amounts(arrived, _stretch("loaded_at", cuts), SOURCE_FILE)
+            by_file.store(delivery, amounts)
+        if delivery == 1:
+            return by_file.of_delivery(delivery)
+        taken_back = by_file.taken_back(deliveries.withdrawn(delivery, delivery))
+        return by_file.of_delivery(delivery).unionByName(taken_back.withColumn("stretch", F.lit(0)))
 
-    deliveries = Deliveries(folder / DELIVERIES, tables, "fact_sales")
-    for batch in pending_batches(deliveries, cutoffs, table, sum_once):
-        table.merge(batch.number, _in_batch(batch.rows, batch.number), combine, batch.bookmark)
-    return table.read().withColumn("sales", round_even("sales", 2))
+    for number, rows, bookmark in pending_batches(deliveries, cutoffs, table, signed_sums):
+        table.merge(number, _in_batch(rows, number), combine, bookmark, F.col("line_count") > 0)
+    return conform(table.read(), schema).withColumn("sales", round_even("sales", 2))
+
+
+def sync_weekly_sales(
+    spark: SparkSession, source: Source, output: Output = None, *, sales_folder: str | None = None
+) -> DataFrame:
+    """Bring the stored weekly sums in line with sale files that were added, rewritten or removed.
+
+    ``sales_folder`` holds the files, if they are not the source's own. Only new and rewritten files
+    are read, and a compaction changes no sum. A stop leaves the table as it was. Maintains the
+    ``site_week_sums`` table, and returns it as this run left it.
+    """
+    tables = Tables.of(spark, source)
+    tables = tables.stored_at("fact_sales", sales_folder) if sales_folder else tables
+    return conform(weekly_sales_incremental(spark, tables, output, cutoffs=()), SUMS_SCHEMA)
 
 
 def payroll_history_upsert(
@@ -162,19 +188,17 @@ def pending_batches(
     deliveries: Deliveries,
     cutoffs: Sequence[date],
     table: VersionedTable,
-    prepare: Callable[[DataFrame, Sequence[str]], DataFrame],
-    *,
-    revisable: bool = False,
+    prepare: Callable[[int, Sequence[str]], DataFrame],
 ) -> Iterator[Batch]:
-    """The batches that ``table`` lacks: the rest of a stopped run's, then one of the new files.
+    """The batches that ``table`` lacks: the rest of a stopped run's, then one of the changes.
 
-    ``prepare`` gets a delivery's rows and cutoffs, and gives the rows to merge with the ``stretch``
-    that each falls into. The caller must merge each batch before taking the next.
+    ``prepare`` gets a delivery's number and cutoffs, and gives the rows to merge with the
+    ``stretch`` that each falls into. The caller must merge each batch before taking the next.
     """
 
     def batches(delivery: int, cuts: list[str], merged: int) -> Iterator[Batch]:
         stretches = range(merged, len(cuts) + 1)
-        rows = prepare(deliveries.rows(delivery), cuts) if stretches else None
+        rows = prepare(delivery, cuts) if stretches else None
         for stretch in stretches:
             bookmark = {"delivery": delivery, "cuts": cuts, "merged": stretch + 1}
             own = rows.where(F.col("stretch") == stretch).drop("stretch")
@@ -184,7 +208,7 @@ def pending_batches(
     if table.bookmark:
         yield from batches(**table.bookmark)
         delivery, cuts = table.bookmark["delivery"] + 1, []
-    if deliveries.record(delivery, revisable=revisable):
+    if deliveries.record(delivery, revisable=True):
         yield from batches(delivery, cuts, 0)
 
 
@@ -192,12 +216,12 @@ def _pending_documents(
     tables: Tables, cutoffs: Sequence[date], table: VersionedTable
 ) -> Iterator[Batch]:
     """Batches of payroll and goal files. The latest entry wins, so a file may come again."""
+    deliveries = Deliveries(table.folder / DELIVERIES, tables, "labor_documents")
 
-    def prepare(documents: DataFrame, cuts: Sequence[str]) -> DataFrame:
-        return documents.withColumn("stretch", _stretch("saved_at", cuts))
+    def prepare(delivery: int, cuts: Sequence[str]) -> DataFrame:
+        return deliveries.rows(delivery).withColumn("stretch", _stretch("saved_at", cuts))
 
-    deliveries = Deliveries(table.folder / DELIVERIES, tables, "labor_documents")
-    return pending_batches(deliveries, cutoffs, table, prepare, revisable=True)
+    return pending_batches(deliveries, cutoffs, table, prepare)
 
 
 def _stretch(arrived_at: str, cuts: Sequence[str]) -> Column:

@@ -1,68 +1,112 @@
-"""Telling which input of a source table is new since a job last ran: by file, never by time."""
+"""Telling how a source table has changed since a job last ran: by file, never by time."""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from percase.sources.tables import SCHEMAS, Tables
 from percase.storage.folders import Location, load_table, save_table
 
-_LISTING = "path string, version bigint"
+# The number of the delivery that brought a row, and a hash of the path of its file.
+DELIVERY = "delivery"
+SOURCE_FILE = "source_file"
+
+_FILE = ["path", "version"]
+_LISTING = f"path string, version bigint, {SOURCE_FILE} bigint, withdraws int"
 
 
 class Deliveries:
-    """Numbered lists, kept in ``folder``, of the files that each run found new.
+    """Numbered lists, kept in ``folder``, of the files that each run found new or gone.
 
-    A stored table is listed by its Parquet files, which are not opened for that. A table that is
-    given as a DataFrame is listed by ``file_id`` if it has one, and else counts as a single file.
+    A stored table is listed by its Parquet files, which are not opened for that: a file counts as
+    rewritten if its size or its modification time has changed. A table that is given as a DataFrame
+    is listed by ``file_id`` if it has one, and else counts as a single file.
     """
 
     def __init__(self, folder: Location, tables: Tables, name: str) -> None:
         self._folder, self._tables, self._name = folder, tables, name
 
     def record(self, number: int, *, revisable: bool = False) -> bool:
-        """Make the files that no earlier delivery has delivery ``number``; say if there are any.
+        """Make the changes since the earlier deliveries delivery ``number``; say if there are any.
 
         Numbers start at 1. Recording one again replaces it, so only do that while none of its rows
-        has taken effect. A file that has changed is new again if ``revisable``. Otherwise it is an
-        error, because what it once held has been counted.
+        has taken effect. If ``revisable``, a file that is gone is withdrawn, and one that was
+        rewritten is withdrawn and new again. Otherwise either is an error, because what the file
+        once held has been counted, and may now lie in a new file.
         """
-        new = self._listing()
+        listed = self._listing()
+        changes = listed.withColumn("withdraws", F.lit(None).cast("int"))
         if number > 1:
-            recorded = load_table(self._folder, f"{_LISTING}, delivery int")
-            known = recorded.where(F.col("delivery") < number)
-            new = new.join(known, ["path", "version"], "left_anti")
-            if not revisable and (changed := new.join(known, "path", "left_semi").head()):
+            known = self._known_before(number)
+            gone = known.join(listed, _FILE, "left_anti").withColumnRenamed(DELIVERY, "withdraws")
+            if not revisable and (changed := gone.head()):
                 raise ValueError(
-                    f"{changed.path} has changed since it was merged; deliver new rows in new"
-                    " files, or start again with a new output folder"
+                    f"{changed.path} is gone or has changed since it was merged; deliver new rows"
+                    " in new files, or start again with a new output folder"
                 )
-        return not save_table(new, self._list(number)).isEmpty()
+            changes = changes.join(known, _FILE, "left_anti").unionByName(gone)
+        return not save_table(changes, self._list(number)).isEmpty()
 
-    def rows(self, number: int) -> DataFrame:
-        """The rows of a delivery that has files. No other file is read."""
-        listed = load_table(self._list(number), _LISTING)
+    def rows(self, number: int, *, with_file: bool = False) -> DataFrame:
+        """The rows of a delivery's new files, with ``source_file`` if asked. No other is read."""
+        new = load_table(self._list(number), _LISTING).where(F.col("withdraws").isNull())
         if self._tables.path(self._name):
-            paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in listed.collect()]
-            return self._tables.spark.read.schema(SCHEMAS[self._name]).parquet(*paths)
-        rows = self._tables[self._name]
-        if "file_id" not in rows.columns:
-            return rows
-        return rows.join(listed, F.col("file_id").cast("string") == F.col("path"), "left_semi")
+            paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in new.collect()]
+            rows = self._tables.spark.read.schema(SCHEMAS[self._name]).parquet(*paths)
+            return rows.withColumn(SOURCE_FILE, _stored_file()) if with_file else rows
+        rows = self._tables[self._name].withColumn(SOURCE_FILE, F.xxhash64(self._given_path()))
+        rows = rows.join(new, SOURCE_FILE, "left_semi").select(rows.columns)
+        return rows if with_file else rows.drop(SOURCE_FILE)
+
+    def withdrawn(self, first: int, last: int) -> DataFrame:
+        """Each ``source_file`` that these deliveries withdrew, and the ``delivery`` it came in."""
+        lists = self._lists().where(F.col(DELIVERY).between(first, last))
+        return lists.select(SOURCE_FILE, F.col("withdraws").alias(DELIVERY)).dropna()
+
+    def _known_before(self, number: int) -> DataFrame:
+        is_new = F.col("withdraws").isNull()
+        return (
+            self._lists()
+            .where(F.col(DELIVERY) < number)
+            .groupBy(*_FILE, SOURCE_FILE)
+            .agg(F.max_by(F.when(is_new, F.col(DELIVERY)), DELIVERY).alias(DELIVERY))
+            .dropna(subset=DELIVERY)
+        )
 
     def _list(self, number: int) -> Location:
-        return self._folder / f"delivery={number}"
+        return delivery_folder(self._folder, number)
+
+    def _lists(self) -> DataFrame:
+        return load_table(self._folder, f"{_LISTING}, {DELIVERY} int")
+
+    def _given_path(self) -> Column:
+        by_id = "file_id" in self._tables[self._name].columns
+        return F.col("file_id").cast("string") if by_id else F.lit(self._name)
 
     def _listing(self) -> DataFrame:
         if path := self._tables.path(self._name):
             files = self._tables.spark.read.load(path, "binaryFile")
-            listing = files.select("path", F.xxhash64("length", "modificationTime"))
-        elif "file_id" in (rows := self._tables[self._name]).columns:
-            listing = rows.select(F.col("file_id").cast("string"), F.xxhash64("saved_at"))
+            version = F.xxhash64("length", "modificationTime")
+            # Spark would start a task for every 128 MB of files that it does not read.
+            few_tasks = files.select("path", version, _stored_file()).coalesce(
+                self._tables.spark.sparkContext.defaultParallelism
+            )
+            return few_tasks.toDF(*_FILE, SOURCE_FILE)
+        if "file_id" in (rows := self._tables[self._name]).columns:
+            listing = rows.select(self._given_path(), F.xxhash64("saved_at"))
         else:
             checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(28)"))
-            listing = rows.agg(F.lit(self._name), F.xxhash64(checksum))
-        return listing.toDF("path", "version")
+            listing = rows.agg(self._given_path(), F.xxhash64(checksum))
+        return listing.toDF(*_FILE).withColumn(SOURCE_FILE, F.xxhash64("path"))
+
+
+def delivery_folder(table: Location, number: int) -> Location:
+    """Where a table that is partitioned by delivery keeps one."""
+    return table / f"{DELIVERY}={number}"
+
+
+def _stored_file() -> Column:
+    return F.xxhash64("_metadata.file_path")

@@ -1,14 +1,14 @@
 """Running the incremental jobs again: with nothing new, with new input, and after a stop."""
 
-import os
 from datetime import date, datetime
 
 import pytest
 
 from percase.plans import incremental
+from percase.plans.kpis import site_week_sums
 from percase.sources.tables import SCHEMAS, Tables
 from percase.storage.versioned import VersionedTable
-from tests.building import add_file, document, goal_file, payroll_file, sale, week
+from tests.building import add_file, document, goal_file, make_unreadable, payroll_file, sale, week
 from tests.comparing import assert_rows
 
 CUTOFF = date(2025, 2, 1)
@@ -24,10 +24,7 @@ def merge_sales(spark, source, out):
         paths = [add_file(folder, "fact_sales", lines) for lines in files]
         rows = incremental.weekly_sales_incremental(spark, folder, out, cutoffs=cutoffs).collect()
         for path in paths:
-            # Made-up damage that no listing shows: a later run would fail if it opened the file.
-            before = path.stat()
-            path.write_bytes(bytes(before.st_size))
-            os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+            make_unreadable(path)
         return rows
 
     return run
@@ -64,11 +61,14 @@ def test_files_that_land_while_a_run_is_stopped_are_merged_after_its_own(merge_s
     assert merge_sales([early]) == [(week(0), "JA", 3, 3.0, 4.0, 1, 3)]
 
 
-def test_a_file_of_lines_that_was_rewritten_is_refused(spark, source, out):
-    line = sale(week(0), "JA", 1, 1)
-    incremental.weekly_sales_incremental(spark, source(fact_sales=[line]), out, cutoffs=[])
-    with pytest.raises(ValueError, match="has changed since it was merged"):
-        incremental.weekly_sales_incremental(spark, source(fact_sales=[line, line]), out)
+def test_a_table_that_is_overwritten_counts_as_it_then_is(spark, frame, source, out):
+    tables = Tables(spark, source()).stored_at("fact_sales", (out / "lines").path)
+    lines = [sale(week(0), "JA", 1, 1), sale(week(0), "JA", 2, 2, loaded=AFTER)]
+    for version in (lines, lines, [lines[0], sale(week(1), "ML", 3, None)]):
+        frame(SCHEMAS["fact_sales"], version).write.parquet((out / "lines").path, mode="overwrite")
+        merged = incremental.weekly_sales_incremental(spark, tables, out, cutoffs=[CUTOFF])
+        expected = site_week_sums(spark, tables.stored_at("fact_sales", (out / "lines").path))
+        assert_rows(merged.select(expected.columns), expected.collect())
 
 
 def test_a_loose_payroll_file_is_merged_again_only_once_it_is_saved_again(spark, frame, out):
