@@ -8,6 +8,8 @@ possessive, which keeps matching linear and off the stack however long a cell is
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,12 +23,23 @@ def split_records(text: Column, separator: str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"(?!\z)((?:{piece})*+)(?:\r\n?+|\n|\z)"), 1)
 
 
+def ends_in_quotes(text: Column, separator: str) -> Column:
+    """Whether text that begins with a record breaks off inside a quoted cell."""
+    plain_quote = rf'(?<=[^{separator}\r\n])"'
+    return ~text.rlike(rf'^(?:[^"]++|{plain_quote}|"{_INSIDE_QUOTES}")*+\z')
+
+
+def without_return(line: Column) -> Column:
+    """A record that was cut at a line feed, without the carriage return before that."""
+    return F.rtrim(line, F.lit("\r"))
+
+
 def split_cells(line: Column, separator: str) -> Column:
     """The cells of one record, with their quoting undone."""
-    cell = rf'{separator}((?:"{_INSIDE_QUOTES}"?+)?+[^{separator}]*+)'
+    cell = rf'{re.escape(separator)}((?:"{_INSIDE_QUOTES}"?+)?+[^{separator}]*+)'
     quoted_cells = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(cell), 1)
     return F.when(line.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(
-        F.split(line, separator)
+        F.split(line, re.escape(separator))
     )
 
 

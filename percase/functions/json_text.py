@@ -36,6 +36,16 @@ def document(text: Column) -> Column:
     return F.when(text.rlike(_OPENS_OBJECT_OR_ARRAY), guarded)
 
 
+def without_strings(text: Column) -> Column:
+    """JSON text without its strings. A quote that remains opens one that is not closed."""
+    return F.regexp_replace(text, r'(?s)\G([^"]*+)"(?:[^"\\]++|\\.)*+"', "$1")
+
+
+def open_brackets(structure: Column) -> Column:
+    """How many more brackets and braces open than close in JSON text that has no strings."""
+    return F.length(F.translate(structure, "]}", "")) - F.length(F.translate(structure, "[{", ""))
+
+
 def is_object(value: Column) -> Column:
     """Whether a document, member or element is a JSON object. Never null."""
     return value.startswith("{").eqNullSafe(True)

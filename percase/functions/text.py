@@ -28,6 +28,11 @@ def strip(text: Column | str) -> Column:
     return F.regexp_replace(text, rf"^{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The text with each run of white space made one space."""
+    return F.regexp_replace(text, f"{SPACE}++", " ")
+
+
 def is_blank(text: Column | str) -> Column:
     """Whether the text holds nothing but white space."""
     return as_column(text).rlike(rf"^{SPACE}*+\z")

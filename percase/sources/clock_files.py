@@ -63,6 +63,38 @@ def without_resent(exports: DataFrame) -> DataFrame:
     return exports.join(broadcast_if_small(resent), "file_id", "left_anti")
 
 
+def section_title(cells: Column) -> Column:
+    """The job title that a timecard's record announces; null for any other record."""
+    rest_is_empty = F.concat_ws("", F.get(cells, 2), F.get(cells, 3)) == ""
+    return F.when((F.get(cells, 1) != "") & rest_is_empty, strip(F.get(cells, 1)))
+
+
+def timecard_entry(cells: Column, job_title: Column) -> Column:
+    """A timecard's record as an entry, which it only is if it :func:`is_complete`."""
+    return record(
+        job_title=job_title,
+        work_date=parse_date(F.get(cells, 1)),
+        total_hours=parse_decimal(F.get(cells, 2)),
+        pay_amount=parse_decimal(F.get(cells, 3), thousands=True),
+    )
+
+
+def is_complete(entry: Column) -> Column:
+    """Whether an entry has its date, hours and pay."""
+    day, hours, pay = entry["work_date"], entry["total_hours"], entry["pay_amount"]
+    return day.isNotNull() & hours.isNotNull() & pay.isNotNull()
+
+
+def pay_entry(day: Column, hours: Column, pay: Column) -> Column:
+    """The cells of a daily pay record as an entry."""
+    return record(
+        job_title=F.lit(None).cast("string"),
+        work_date=parse_date(day),
+        total_hours=parse_decimal(hours, thousands=True),
+        pay_amount=parse_decimal(pay, thousands=True),
+    )
+
+
 @built_once
 def _verdict(encoding: str) -> Column:
     is_timecard = F.col("file_kind") == TIMECARD
@@ -89,34 +121,13 @@ def _rows(text: Column, separator: str) -> Column:
 
 
 def _timecard_entries(body: Column) -> Column:
-    def title(cells: Column) -> Column:
-        rest_is_empty = F.concat_ws("", F.get(cells, 2), F.get(cells, 3)) == ""
-        return F.when((F.get(cells, 1) != "") & rest_is_empty, strip(F.get(cells, 1)))
-
-    def entry(cells: Column, job_title: Column) -> Column:
-        return record(
-            job_title=job_title,
-            work_date=parse_date(F.get(cells, 1)),
-            total_hours=parse_decimal(F.get(cells, 2)),
-            pay_amount=parse_decimal(F.get(cells, 3), thousands=True),
-        )
-
-    def is_complete(it: Column) -> Column:
-        day, hours, pay = it["work_date"], it["total_hours"], it["pay_amount"]
-        return day.isNotNull() & hours.isNotNull() & pay.isNotNull()
-
-    return F.filter(F.zip_with(body, carry_forward(F.transform(body, title)), entry), is_complete)
+    titles = carry_forward(F.transform(body, section_title))
+    return F.filter(F.zip_with(body, titles, timecard_entry), is_complete)
 
 
 def _pay_entries(header: Column, body: Column) -> Column:
     def entry(cells: Column, places: Column) -> Column:
-        day, hours, pay = (F.get(cells, places[name]) for name in DAILY_PAY_HEADERS)
-        return record(
-            job_title=F.lit(None).cast("string"),
-            work_date=parse_date(day),
-            total_hours=parse_decimal(hours, thousands=True),
-            pay_amount=parse_decimal(pay, thousands=True),
-        )
+        return pay_entry(*[F.get(cells, places[name]) for name in DAILY_PAY_HEADERS])
 
     found = {name: (F.array_position(header, name) - 1).cast("int") for name in DAILY_PAY_HEADERS}
     return bind(record(**found), lambda places: F.transform(body, lambda row: entry(row, places)))

@@ -24,7 +24,7 @@ from percase.functions import json_text
 from percase.functions.arrays import bind, first_value, keep_last, record
 from percase.functions.dates import parse_date
 from percase.functions.numbers import parse_decimal
-from percase.functions.text import SPACE, is_blank, normalize_code, strip
+from percase.functions.text import is_blank, normalize_code, single_spaced, strip
 from percase.sources.parsed_files import built_once, parse_each, verdict
 
 LAYOUTS = ("nested", "records", "text")
@@ -76,6 +76,27 @@ def may_mention(sites: Collection[str]) -> Column:
     return bind(F.upper("file_text"), in_upper_case)
 
 
+def record_entries(json: Column) -> Column:
+    """Every entry of a JSON document of records, each with the ``reason`` to reject it, if any."""
+    flawed = F.array(_statement(flaw=F.lit("not a valid array of records")))
+    return _with_reasons(F.when(json.startswith("["), _record_statements(json)).otherwise(flawed))
+
+
+def text_entries(text: Column) -> Column:
+    """Every entry of free text, each with the ``reason`` to reject it, if any."""
+    return _with_reasons(_text_statements(text))
+
+
+def last_date_marker(text: Column) -> Column:
+    """The last date in free text, real or not, which governs the text that follows; else null."""
+    return F.try_element_at(F.regexp_extract_all(text, F.lit(_DATE_MARKER), 0), F.lit(-1))
+
+
+def _with_reasons(statements: Column) -> Column:
+    typed = F.transform(statements, _typed)
+    return F.transform(typed, lambda it: it["entry"].withField("reason", _problem(it)))
+
+
 @built_once
 def _verdict(*layouts: str) -> Column:
     text = F.col("file_text")
@@ -166,8 +187,7 @@ def _text_statements(text: Column) -> Column:
 
         return F.transform(F.regexp_extract_all(block, F.lit(_TEXT_ENTRY), 0), stated)
 
-    single_spaced = F.regexp_replace(F.coalesce(text, F.lit("")), f"{SPACE}++", " ")
-    pieces = F.split(single_spaced, f"(?={_DATE_MARKER})")
+    pieces = F.split(single_spaced(F.coalesce(text, F.lit(""))), f"(?={_DATE_MARKER})")
     blocks = F.filter(pieces, lambda piece: piece.rlike(f"^{_DATE_MARKER}"))
     return F.flatten(F.transform(blocks, of_block))
 

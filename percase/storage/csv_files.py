@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +18,17 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from percase.functions.csv_text import split_cells, without_return
 from percase.functions.dates import parse_date
 from percase.functions.numbers import parse_decimal
 from percase.functions.text import named
 from percase.operators.sizing import file_count
+from percase.sources.large_files import POSITION, delimited, read_records
 from percase.storage.folders import Location, replace_output
 
-# A file with line breaks in its cells cannot be split, so it must stay small enough for one task.
+# Spark's reader cannot split a file with line breaks in its cells, so files are kept to one task's.
 ROWS_PER_FILE = 1_000_000
+SEPARATORS = "\t,;|"
 
 # Standard quoting, white space kept. Null is an empty cell and empty text is "".
 WRITE_OPTIONS = {
@@ -70,7 +73,7 @@ def read_csv(source: Location, schema: str) -> DataFrame:
 def read_edited_csv(
     source: Location, schema: str, encoding: str = "UTF-8", *, position: str | None = None
 ) -> DataFrame:
-    """Read a comma- or tab-separated table that people may have edited.
+    """Read a table that people may have edited, separated by tabs, commas, semicolons or bars.
 
     The header decides the separator and which columns there are. Those that ``schema`` declares
     get its types, with null for a cell that does not parse; other columns stay text. ``position``
@@ -87,22 +90,55 @@ def read_edited_csv(
         multiLine=True,
         enforceSchema=False,
     )
-    declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    columns = [_typed(named(name), declared.get(name)).alias(name) for name in header]
-    if position:
-        # Such a file is never split, so its rows are numbered in order by one task.
-        place = F.struct("_metadata.file_path", F.monotonically_increasing_id())
-        columns.append(place.alias(position))
-    return cells.select(columns)
+    # Such a file is never split, so its rows are numbered in order by one task.
+    place = F.struct("_metadata.file_path", F.monotonically_increasing_id())
+    return cells.select(_typed_columns(header, map(named, header), schema, place, position))
+
+
+def read_large_csv(
+    source: Location,
+    schema: str | None = None,
+    encoding: str = "UTF-8",
+    *,
+    position: str | None = None,
+) -> DataFrame:
+    """Like :func:`read_edited_csv`, but many tasks read each file, line breaks in cells or not.
+
+    That costs a shuffle and a stored copy, so it pays only for files beyond a task's share.
+    """
+    separator, header = _read_header(source, encoding)
+    records = read_records(source, delimited(separator), encoding)
+    lines = records.withColumn("text", without_return(F.col("text"))).where(F.col("text") != "")
+    # Filters are not pushed through a generator, so a record is cut only once.
+    cut = lines.withColumn("cells", F.explode(F.array(split_cells(F.col("text"), separator))))
+    other_header = F.raise_error(F.format_string("%s has another header", "file"))
+    is_row = F.when(~F.col("is_first"), True).when(F.col("cells") != F.lit(header), other_header)
+    cells = [F.nullif(F.get("cells", number), F.lit("")) for number in range(len(header))]
+    columns = _typed_columns(header, cells, schema, F.struct(*POSITION), position)
+    return cut.where(is_row).select(columns)
 
 
 def _read_header(source: Location, encoding: str) -> tuple[str, list[str]]:
+    """The separator that cuts the first line into the most cells, and those cells."""
     first = source.spark.read.text(source.path).select(F.col("value").cast("binary")).head()
     if first is None:
         raise ValueError(f"{source.path} has no header")
     line = bytes(first[0]).decode(encoding).removeprefix("\N{BYTE ORDER MARK}")
-    separator = "\t" if "\t" in line else ","
-    return separator, next(csv.reader([line], delimiter=separator))
+    readings = [(it, next(csv.reader([line], delimiter=it))) for it in SEPARATORS]
+    return max(readings, key=lambda reading: len(reading[1]))
+
+
+def _typed_columns(
+    header: Sequence[str],
+    cells: Iterable[Column],
+    schema: str | None,
+    place: Column,
+    position: str | None,
+) -> list[Column]:
+    declared = {it.name: it.dataType for it in StructType.fromDDL(schema)} if schema else {}
+    named_cells = zip(header, cells, strict=True)
+    columns = [_typed(cell, declared.get(name)).alias(name) for name, cell in named_cells]
+    return [*columns, place.alias(position)] if position else columns
 
 
 def _typed(cell: Column, data_type: DataType | None) -> Column:

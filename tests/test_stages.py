@@ -102,3 +102,16 @@ def test_the_legacy_report_is_published_from_a_file_on_the_command_line(spark, e
     kpi_file = edited("old.csv", "week_start,warehouse,cases", f"{week(0)},SP,4", f"{week(1)},SP,6")
     main(["legacy_report_stage", "--output", out.path, "--kpi-file", kpi_file])
     assert stored_lines(Path(out.path, "all_period_report", "part=HA"))[-1] == "YTD,HA,10.0"
+
+
+def test_both_stages_run_again_on_the_folder_of_an_annual_report(spark, source, out):
+    published = report.annual_report(spark, source(**WORKED_CASE), out).collect()
+    stages.kpi_stage(spark, out)
+    assert_rows(stages.report_stage(spark, out).drop("copy_no"), published)
+
+
+def test_a_kpi_file_with_semicolons_is_published(spark, source, out, edited):
+    goals.goals_load(spark, source(**WORKED_CASE), out)
+    edited("weekly_kpis.csv", "acc_year;week_start;warehouse;cases", "2025;12/29/2024;JA;4.5")
+    weeks = stages.report_stage(spark, out).where("row_type = 'WEEK'")
+    assert_rows(weeks.select("warehouse", "cases", RAW_GOAL), [("JA", 4.5, 0.5)])
