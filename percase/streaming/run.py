@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from percase.operators.sizing import estimated_bytes, file_count
+from percase.operators.sizing import file_count
+from percase.session import session_settings
 from percase.sources.deliveries import Deliveries
 from percase.sources.tables import SCHEMAS, Source, Tables
 from percase.storage.folders import Location, Output, output_folder, replace_output
 
-# A micro-batch takes whole files. A table of up to this size is cut into pieces if it has too few.
-CUT_UP_TO_BYTES = 64 * 2**20
+PERIODS = ("week", "month", "quarter", "year")
 
 
 @dataclass(frozen=True)
@@ -65,23 +65,56 @@ class StreamRun:
         per_batch = math.ceil(new_files / feed.replay_batches) or feed.files_per_batch
         return self._read(name, path, min(per_batch, feed.files_per_batch))
 
-    def _replay(self, name: str) -> tuple[str, int]:
-        """Where a replay reads a table, and how many files are new there.
+    def open_by_period(self, name: str, arrived_at: str, period: str) -> Iterator[DataFrame]:
+        """Streams to be followed in turn, which replay a table in the order in which it arrived.
 
-        Every run takes in what has landed since the last. A stored table is read in place. One that
-        is not stored, or was small and in too few files at first, has each delivery copied.
+        Each holds one micro-batch, of any size: the rows that arrived in one calendar ``period``.
+        One that a run has followed to its end does not come again. An inbox is a single stream.
         """
-        path, notes = self.tables.path(name), self.folder / "deliveries" / name
-        deliveries = Deliveries(notes / "files", self.tables, name)
-        copies, number = self.folder / "replay" / name, 1
+        if period not in PERIODS:
+            raise ValueError(f"period must be one of {', '.join(PERIODS)}")
+        if self._feed.inbox:
+            yield self.open(name)
+            return
+        deliveries, notes, copies, number = self._deliveries(name)
+        if deliveries.record(number):
+            start = F.trunc(F.col(arrived_at).cast("date"), period)
+            dealt = deliveries.rows(number).withColumn("period", start).hint("rebalance", "period")
+            writer = dealt.write.format("parquet").partitionBy("period")
+            replace_output(writer, copies / f"delivery-{number}")
+            notes.publish(f"taken-{number}", "")
+            number += 1
+        for delivery in (f"delivery-{taken}" for taken in range(1, number)):
+            for part in (it for it in (copies / delivery).names() if it.startswith("period=")):
+                if not (notes / f"followed-{delivery}-{part}").exists():
+                    yield self._read(name, (copies / delivery / part / "*.parquet").path)
+                    notes.publish(f"followed-{delivery}-{part}", "")
+
+    def open_idle(self, name: str) -> DataFrame:
+        """A table's stream with nothing new in it, to let a query finish what it has taken in."""
+        return self._read(name, (self.folder / "idle-*").path)
+
+    def _deliveries(self, name: str) -> tuple[Deliveries, Location, Location, int]:
+        """A replayed table's deliveries, its folders of notes and copies, and the next number."""
+        notes, number = self.folder / "deliveries" / name, 1
         while (notes / f"taken-{number}").exists():
             number += 1
-        files = 0
+        deliveries = Deliveries(notes / "files", self.tables, name)
+        return deliveries, notes, self.folder / "replay" / name, number
+
+    def _replay(self, name: str) -> tuple[str, int]:
+        """Where a replay reads a table, and how many files are new there.
+
+        Every run takes in what has landed since the last. A stored table is read in place. But a
+        micro-batch takes whole files, so one that had too few at first, of whatever size, has each
+        delivery copied into more. So has one that is not stored.
+        """
+        deliveries, notes, copies, number = self._deliveries(name)
+        path, files = self.tables.path(name), 0
         if deliveries.record(number, revisable=not path and name == "labor_documents"):
             rows, batches = deliveries.rows(number), self._feed.replay_batches
             files = file_count(rows)
-            too_few = number == 1 and files < batches and estimated_bytes(rows) <= CUT_UP_TO_BYTES
-            if not path or too_few or copies.exists():
+            if not path or (number == 1 and files < batches) or copies.exists():
                 files = _copy(rows, copies / f"delivery-{number}", batches)
         if files or number == 1:
             notes.publish(f"taken-{number}", "")
@@ -106,23 +139,34 @@ class StreamRun:
             }
             apply_batch(self.tables.replacing(**arrived), number)
 
+        self.follow(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged), split)
+
+    def follow(
+        self,
+        stream: DataFrame,
+        take_batch: Callable[[DataFrame, int], None],
+        settings: Mapping[str, str] | None = None,
+    ) -> None:
+        """Run the job's one checkpointed query, in append mode and under its own ``settings``."""
         interval = self._feed.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        query = (
-            reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-            .writeStream.foreachBatch(split)
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .trigger(**trigger)
-            .start()
-        )
+        with session_settings(self.spark, settings or {}):
+            query = (
+                stream.writeStream.foreachBatch(take_batch)
+                .outputMode("append")
+                .option("checkpointLocation", (self.folder / "checkpoint").path)
+                .trigger(**trigger)
+                .start()
+            )
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def _read(self, name: str, path: str, files_per_batch: int) -> DataFrame:
+    def _read(self, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
         # By default Spark overlooks a file that lands with a date over a week before the newest.
-        options = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+        options = {"maxFileAge": "36500d"}
+        options |= {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 

@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -214,11 +216,40 @@ def test_a_rerun_takes_in_new_loose_files(spark, frame, out):
         assert sum(row.file_count for row in latest) == count
 
 
-def test_one_large_file_is_read_in_place(spark, source, out, monkeypatch):
-    monkeypatch.setattr("percase.streaming.run.CUT_UP_TO_BYTES", 0)
-    folder = source(fact_sales=[sale(week(0), "JA", 1, 1)] * 9)
-    assert sales.stream_weekly_sales(spark, folder, out).head().line_count == 9
-    assert not (out / "stream_weekly_sales" / "replay").exists()
+def test_one_large_file_comes_in_several_batches_and_a_stop_keeps_those_done(
+    spark, source, out, monkeypatch
+):
+    folder, lines, merge = source(), 3_000_000, VersionedTable.merge
+    table = arrow_table(SCHEMAS["fact_sales"], [sale(week(0), "JA", 1, 1)]).take([0] * lines)
+    for name in ("product_key", "net_sales", "case_ship_weight"):
+        noise = pa.array(np.random.default_rng(0).integers(2**50, size=lines), table[name].type)
+        table = table.set_column(table.column_names.index(name), name, noise)
+    pq.write_table(table, f"{folder}/fact_sales.parquet", compression="none")
+    assert Path(folder, "fact_sales.parquet").stat().st_size > 70e6
+
+    def merge_the_first_only(table, number, *arguments):
+        if number:
+            raise InterruptedError
+        merge(table, number, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(VersionedTable, "merge", merge_the_first_only)
+        sales.stream_weekly_sales(spark, folder, out)
+    assert 0 < read_current(spark, f"{out.path}/stream_weekly_sales/table").head().cases < lines
+    assert sales.stream_weekly_sales(spark, folder, out).head().line_count == lines
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_replayed_table_that_was_compacted_is_refused(spark, source, out, files):
+    folder, line = source(), sale(week(0), "JA", 1, 1)
+    paths = [add_file(folder, "fact_sales", [line]) for _ in range(files)]
+    sales.stream_weekly_sales(spark, folder, out)
+    add_file(folder, "fact_sales", [line] * files)
+    for path in paths:
+        path.unlink()
+    with pytest.raises(ValueError, match="is gone or has changed"):
+        sales.stream_weekly_sales(spark, folder, out)
+    assert read_current(spark, f"{out.path}/stream_weekly_sales/table").head().line_count == files
 
 
 def test_dimensions_are_sized_once_for_all_batches(spark, source, out, monkeypatch):
