@@ -14,7 +14,7 @@ from percase.plans.shipments import outbound_amounts, ship_days, ships_in_closed
 from percase.plans.star import fiscal_weeks, reported_amounts
 from percase.sources.tables import Source, Tables
 from percase.storage.csv_files import read_csv, write_csv
-from percase.storage.folders import Output, output_folder
+from percase.storage.folders import Location, Output, output_folder
 
 SALES_FILE = "weekly_sales.csv"
 SALES_SCHEMA = "week_start date, warehouse string, sales double, cases double"
@@ -59,9 +59,14 @@ def weekly_transfers_extract(
 
     A week in which nothing moved shows zeros. Writes ``weekly_transfers.csv``.
     """
-    target = output_folder(spark, output) / TRANSFERS_FILE
-    write_csv(weekly_transfers(Tables.of(spark, source), config), target, order_by=[WEEK])
-    return read_csv(target, transfers_schema(config))
+    weeks = weekly_transfers(Tables.of(spark, source), config)
+    return publish_transfers(weeks, output_folder(spark, output), config)
+
+
+def publish_transfers(weeks: DataFrame, folder: Location, config: ReportConfig) -> DataFrame:
+    """Replace the transfer extract in ``folder``, and return it as stored."""
+    write_csv(weeks, folder / TRANSFERS_FILE, order_by=[WEEK])
+    return read_csv(folder / TRANSFERS_FILE, transfers_schema(config))
 
 
 def weekly_sales(tables: Tables, config: ReportConfig) -> DataFrame:
@@ -71,9 +76,14 @@ def weekly_sales(tables: Tables, config: ReportConfig) -> DataFrame:
 
 def weekly_transfers(tables: Tables, config: ReportConfig) -> DataFrame:
     """The rows of :func:`weekly_transfers_extract`, from one pass over the transfer lines."""
+    return transfers_by_week(outbound_amounts(tables, config), tables, config)
+
+
+def transfers_by_week(outbound: DataFrame, tables: Tables, config: ReportConfig) -> DataFrame:
+    """Outbound amounts as one row for every closed week, with a column for each main site."""
     weeks = ship_days(tables).where(ships_in_closed_week(config)).select(WEEK).distinct()
     columns = transfer_columns(config)
-    sent = pivot_sites(outbound_amounts(tables, config), "transfer_cases", columns)
+    sent = pivot_sites(outbound, "transfer_cases", columns)
     filled = spine_fill(weeks, sent, list(columns.values()))
     return filled.join(F.broadcast(fiscal_weeks(tables)), WEEK, "left").select(YEAR, filled["*"])
 

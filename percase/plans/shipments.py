@@ -65,19 +65,19 @@ def counts_class(config: ReportConfig) -> Column:
 
 def outbound_amounts(tables: Tables, config: ReportConfig) -> DataFrame:
     """The transfer amounts that the report credits to the sending site, with their week."""
-    products = tables["product_master"].where(counts_commodity(config) & counts_class(config))
-    headers = tables["transfer_header"].where(
-        ships_in_closed_week(config) & leaves_main_site(config) & goes_elsewhere()
-    )
-    dimensions = [
-        Dimension(products.select("product"), "product"),
-        Dimension(headers.select(SHIPMENT, "ship_date", F.col(SENDER).alias(SITE)), SHIPMENT),
-        Dimension(ship_days(tables).select("ship_date", WEEK), "ship_date", bounded=True),
-    ]
+    headers = _outbound(tables["transfer_header"], config).select(SHIPMENT, "ship_date", SITE)
+    dimensions = [_products(tables, config), Dimension(headers, SHIPMENT), _ship_weeks(tables)]
     lines = transfer_amounts(tables["transfer_detail"], "product")
     return star_join(lines, dimensions, additive=TRANSFER_AMOUNTS)
 
 
+def outbound_of_matched(lines: DataFrame, tables: Tables, config: ReportConfig) -> DataFrame:
+    """:func:`outbound_amounts` of lines that already carry the columns of their headers."""
+    amounts = transfer_amounts(_outbound(lines, config), "product", "ship_date", SITE)
+    dimensions = [_ship_weeks(tables), _products(tables, config)]
+    return star_join(amounts.drop(SHIPMENT), dimensions, TRANSFER_AMOUNTS, few_values=[SITE])
+
+
 def network_shipments(tables: Tables) -> DataFrame:
     """One row per shipment between two different sites that has lines. Codes are normalized.
 
@@ -98,3 +98,17 @@ def lanes(tables: Tables) -> DataFrame:
         .groupBy(SENDER, RECEIVER)
         .agg(F.count("*").alias("shipment_count"), *sums_or_zero(*TRANSFER_AMOUNTS))
     )
+
+
+def _outbound(headers: DataFrame, config: ReportConfig) -> DataFrame:
+    is_work = ships_in_closed_week(config) & leaves_main_site(config) & goes_elsewhere()
+    return headers.where(is_work).withColumnRenamed(SENDER, SITE)
+
+
+def _products(tables: Tables, config: ReportConfig) -> Dimension:
+    products = tables["product_master"].where(counts_commodity(config) & counts_class(config))
+    return Dimension(products.select("product"), "product")
+
+
+def _ship_weeks(tables: Tables) -> Dimension:
+    return Dimension(ship_days(tables).select("ship_date", WEEK), "ship_date", bounded=True)
