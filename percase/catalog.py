@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from percase.plans import (
     audits,
+    backfill,
     close,
+    drilldown,
     estimates,
     extract,
     goals,
@@ -18,9 +20,11 @@ from percase.plans import (
     legacy,
     payroll,
     planning,
+    publishing,
     report,
     sale_lines,
     sales_analysis,
+    shipment_store,
     stages,
     time_clock,
     transfer_network,
@@ -28,6 +32,7 @@ from percase.plans import (
 from percase.streaming import labor as labor_streams
 from percase.streaming import sales as sales_streams
 from percase.streaming import transfers as transfer_streams
+from percase.streaming import week_close
 
 Job = Callable[..., DataFrame]
 
@@ -135,8 +140,13 @@ TOPICS: dict[str, list[Job]] = {
         incremental.payroll_history_upsert,
         incremental.goal_schedule_upsert,
     ],
+    "From lines stored for their readers": [
+        drilldown.worst_week_drilldown,
+        shipment_store.bucketed_transfers_extract,
+    ],
     "Streams": [
         sales_streams.stream_weekly_sales,
+        week_close.stream_week_close,
         sales_streams.stream_late_line_routing,
         sales_streams.stream_daily_sales_deduped,
         labor_streams.stream_payroll_latest,
@@ -157,3 +167,16 @@ STAGES: dict[str, Job] = {
         stages.republish,
     )
 }
+
+UPKEEP: dict[str, Job] = {
+    command.__name__: command
+    for command in (
+        incremental.sync_weekly_sales,
+        backfill.load_labor_archives,
+        publishing.publish_changed_parts,
+        publishing.published_report,
+        publishing.publication_record,
+    )
+}
+
+COMMANDS = JOBS | STAGES | UPKEEP

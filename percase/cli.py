@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from percase.catalog import JOBS, STAGES, TOPICS, Job
+from percase.catalog import COMMANDS, STAGES, TOPICS, UPKEEP, Job
 from percase.config import ReportConfig
 from percase.plans.database import DatabaseTable, snapshot_tables
 from percase.session import start_session
@@ -40,13 +40,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.command == "snapshot":
         _snapshot(start_session(options.master), options)
     else:
-        _run_job(start_session(options.master), (JOBS | STAGES)[options.command], options)
+        _run_job(start_session(options.master), COMMANDS[options.command], options)
 
 
 def job_list() -> str:
     """Every job with the first line of its description, by topic."""
-    width = max(map(len, JOBS))
-    topics = {**TOPICS, "One stage, on stored or edited files": list(STAGES.values())}
+    width = max(map(len, COMMANDS))
+    topics = TOPICS | {
+        "One stage, on stored or edited files": list(STAGES.values()),
+        "Corrections, backfills and publications": list(UPKEEP.values()),
+    }
     sections = [
         "\n".join([topic, *[f"  {job.__name__:{width}}  {_summary(job)}" for job in jobs]])
         for topic, jobs in topics.items()
@@ -70,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     snapshot.add_argument("--database", type=Path, required=True, help="a TOML file naming them")
     snapshot.add_argument("--output", required=True, help="the source folder to fill")
-    for name, job in (JOBS | STAGES).items():
+    for name, job in COMMANDS.items():
         command = commands.add_parser(
             name,
             parents=[session],
