@@ -1,7 +1,8 @@
 """Counting the tokens of whole texts. Only lengths leave the tokenizer, never ids.
 
-A tokenizer needs about a hundred bytes of memory for each byte that it encodes at once. Long texts
-are therefore cut where no token can cross, and the stretches are encoded in batches of equal bytes.
+A tokenizer needs about a hundred bytes of memory for each byte that it encodes at once. Texts are
+therefore cut wherever no token can cross, and the stretches are encoded in batches of equal bytes.
+Stretches recur, so each distinct one is encoded only once.
 """
 
 from __future__ import annotations
@@ -9,10 +10,10 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, repeat
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,24 +29,28 @@ from percase.llm.tasks import kept_by_worker, per_text
 from percase.llm.tokenizing import word_cuts
 from percase.operators.sizing import file_count
 
-STRETCH_BYTES = 8 << 10
-BATCH_BYTES = 128 << 10
+BATCH_BYTES = 4 << 10
 
+_MOST_REMEMBERED = 600_000
+_LONGEST_REMEMBERED = 32
 _PIECE_ACROSS_WORDS = re.compile("[^▁]▁")
 
 
-class Counter(NamedTuple):
+@dataclass(frozen=True)
+class Counter:
     """A tokenizer, as far as counting needs it.
 
     Attributes:
         lengths: The number of tokens in each of some texts.
         cuts: Marks the bytes before which a text may be cut. Without it, texts stay whole.
         implied: How many bytes after a cut to leave out, since the tokenizer puts them back itself.
+        remembered: The number of tokens in stretches that it has seen.
     """
 
     lengths: Callable[[list[str]], list[int]]
     cuts: Callable[[np.ndarray], np.ndarray] | None
     implied: int = 0
+    remembered: dict[str, int] = field(default_factory=dict)
 
 
 def count_tokens(docs: DataFrame, vocabulary_file: str, *, limit: int | None = None) -> DataFrame:
@@ -82,25 +87,18 @@ def token_count(text: Column, vocabulary_file: str) -> Column:
     return per_text(partial(_counts, vocabulary), pa.int64(), F.make_valid_utf8(text))
 
 
-def counts_of(
-    counter: Counter,
-    texts: pa.Array,
-    stretch_bytes: int = STRETCH_BYTES,
-    batch_bytes: int = BATCH_BYTES,
-) -> np.ndarray:
-    """The tokens of each text. Neither size changes a count. Equal stretches are encoded once."""
+def counts_of(counter: Counter, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
+    """The tokens of each text. The size of the batches changes no count."""
     data, offsets = arrays.flat_bytes(texts)
-    cuts = _cuts_in_long_texts(counter, data, offsets, stretch_bytes)
-    edges = np.union1d(offsets, np.append(cuts, cuts + counter.implied))
-    counted = np.flatnonzero(~np.isin(edges[:-1], cuts if counter.implied else []))
-    stretches = pc.dictionary_encode(arrays.binary_array(data, edges).take(counted))
-
-    distinct = stretches.dictionary.cast(pa.string())
-    lengths = np.zeros(len(distinct), np.int64)
-    for batch in balanced_batches(pc.binary_length(distinct).to_numpy(), batch_bytes):
-        lengths[batch] = counter.lengths(arrays.python_values(distinct[batch]))
-    so_far = arrays.offsets_of(lengths[stretches.indices.to_numpy()])
-    return np.diff(so_far[np.searchsorted(edges[counted], offsets)])
+    cuts = _cuts_within_texts(counter, data, offsets)
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[offsets] = is_edge[cuts] = is_edge[cuts + counter.implied] = True
+    edges = np.flatnonzero(is_edge)
+    stretches = pc.dictionary_encode(arrays.binary_array(data, edges))
+    lengths = _lengths(counter, stretches.dictionary, batch_bytes)[stretches.indices.to_numpy()]
+    if counter.implied:
+        lengths[np.searchsorted(edges, cuts)] = 0
+    return np.diff(arrays.offsets_of(lengths)[np.searchsorted(edges, offsets)])
 
 
 def balanced_batches(sizes: np.ndarray, batch_bytes: int) -> Iterator[slice]:
@@ -122,15 +120,24 @@ def _counts(vocabulary: Broadcast, texts: pa.Array) -> pa.Array:
     return pa.array(counts_of(counter_for(vocabulary.value), texts))
 
 
-def _cuts_in_long_texts(
-    counter: Counter, data: np.ndarray, offsets: np.ndarray, stretch_bytes: int
-) -> np.ndarray:
-    """The first safe place after every ``stretch_bytes`` of each text."""
-    found = [np.empty(0, np.int64)]
-    for text in np.flatnonzero(np.diff(offsets) > stretch_bytes) if counter.cuts else ():
-        safe = np.flatnonzero(counter.cuts(data[offsets[text] : offsets[text + 1]]))
-        found.append(offsets[text] + safe[np.diff(safe // stretch_bytes, prepend=0) > 0])
-    return np.concatenate(found)
+def _cuts_within_texts(counter: Counter, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    marks = np.append(counter.cuts(data) if counter.cuts else np.zeros(len(data), bool), False)
+    # A mark rests on the bytes on both sides, which at a text's ends belong to other texts.
+    marks[offsets] = marks[offsets - 1] = False
+    return np.flatnonzero(marks)
+
+
+def _lengths(counter: Counter, stretches: pa.Array, batch_bytes: int) -> np.ndarray:
+    """The tokens of distinct stretches. The counter remembers a bounded number of short ones."""
+    texts, known = stretches.cast(pa.string()).to_numpy(zero_copy_only=False), counter.remembered
+    lengths = np.fromiter(map(known.get, texts, repeat(-1)), np.int64, len(texts))
+    new = np.flatnonzero(lengths < 0)
+    sizes = pc.binary_length(stretches).to_numpy()[new]
+    for batch in balanced_batches(sizes, batch_bytes):
+        lengths[new[batch]] = counter.lengths(texts[new[batch]].tolist())
+    short = new[sizes <= _LONGEST_REMEMBERED][: _MOST_REMEMBERED - len(known)]
+    known.update(zip(texts[short], lengths[short].tolist(), strict=True))
+    return lengths
 
 
 def _tokenizers_counter(content: bytes) -> Counter:

@@ -1,5 +1,6 @@
 """Token counts against the tokenizer libraries, however texts are cut and batched."""
 
+from dataclasses import replace
 from functools import cache
 from pathlib import Path
 
@@ -41,7 +42,7 @@ def library_counts(vocabulary, texts):
 @settings(deadline=None, database=None, max_examples=200)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1), st.integers(1, 9))
 def test_no_cut_and_no_batch_changes_a_count(vocabulary, texts, size):
-    counts = token_counts.counts_of(counter(vocabulary), pa.array(texts), size, 2 * size)
+    counts = token_counts.counts_of(counter(vocabulary), pa.array(texts), size)
     assert counts.tolist() == library_counts(vocabulary, texts)
 
 
@@ -53,8 +54,8 @@ def test_a_long_text_reaches_the_tokenizer_in_small_batches_of_equal_bytes(vocab
         batches.append([len(stretch.encode()) for stretch in texts])
         return counter(vocabulary).lengths(texts)
 
-    watched = counter(vocabulary)._replace(lengths=lengths)
-    counts = token_counts.counts_of(watched, pa.array([text]), 500, 10_000)
+    watched = replace(counter(vocabulary), lengths=lengths, remembered={})
+    counts = token_counts.counts_of(watched, pa.array([text]), 10_000)
     assert counts.tolist() == library_counts(vocabulary, [text])
     assert max(map(max, batches)) < 600
     assert 8_500 < min(map(sum, batches)) <= max(map(sum, batches)) < 10_600
