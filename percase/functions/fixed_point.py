@@ -47,9 +47,9 @@ class FixedPoint(NamedTuple):
         return cls(blocks, *[part.try_cast("long") for part in small_parts])
 
     @classmethod
-    def from_stored(cls, name: str) -> FixedPoint:
+    def from_stored(cls, parts: Column | str) -> FixedPoint:
         """The number in a column that :meth:`stored` made."""
-        return cls(*[F.col(name)[part] for part in cls._fields])
+        return cls(*[as_column(parts)[part] for part in cls._fields])
 
     def stored(self) -> Column:
         """The parts as one value of ``STORED_TYPE``."""

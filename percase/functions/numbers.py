@@ -10,6 +10,8 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from percase.columns import COUNTS
+from percase.functions.arrays import bind
+from percase.functions.building import built_once
 from percase.functions.fixed_point import FixedPoint
 from percase.functions.text import SPACE, as_column, strip
 
@@ -58,7 +60,17 @@ def exact_sum(value: Column | str, window: WindowSpec | None = None) -> Column:
     It is the same in any order of the rows, and terms that cancel leave exactly 0. As a divisor,
     the rounding error of a plain sum would give an absurd ratio instead of null.
     """
-    return FixedPoint.of(value).summed(window).value()
+    total = FixedPoint.of(value).summed(window)
+    # Unlike an aggregate, a window function is computed anew wherever it is mentioned.
+    if window:
+        return bind(total.stored(), lambda parts: FixedPoint.from_stored(parts).value())
+    return total.value()
+
+
+def sum_of_few(value: Column, window: WindowSpec) -> Column:
+    """The plain sum over a window of few rows, added in ascending order so that it never varies."""
+    terms, none = F.sort_array(F.collect_list(value).over(window)), F.lit(None).cast("double")
+    return F.aggregate(terms, none, lambda total, term: F.coalesce(total + term, term))
 
 
 def exact_add(one: Column | str, other: Column | str) -> Column:
@@ -87,5 +99,6 @@ def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     return ratio(exact_sum(weight * value), exact_sum(F.when(value.isNotNull(), weight)))
 
 
+@built_once
 def _sum_of(name: str) -> Column:
     return F.sum(name) if name in COUNTS else exact_sum(name)

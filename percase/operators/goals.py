@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from percase.columns import COPY, COSTS_PER_CASE, GOALS, SITE, SITE_WEEK, STATUSES, WEEK, YEAR
 from percase.config import GoalPolicy, ReportConfig
 from percase.functions.fiscal import fiscal_year, week_number
-from percase.functions.numbers import exact_sum, ratio
+from percase.functions.numbers import ratio, sum_of_few
 from percase.functions.text import as_column, recode
 from percase.operators.rollup import is_total
 
@@ -83,7 +83,7 @@ def weight_total_goals(
     weight, week, on_total = as_column(weight), Window.partitionBy(WEEK), is_total()
 
     def weighted(goal: str) -> Column:
-        budget = exact_sum(F.when(~on_total, weight * F.col(goal)), week)
+        budget = sum_of_few(F.when(~on_total, weight * F.col(goal)), week)
         total_goal = ratio(F.coalesce(budget, F.lit(without_goals)), weight)
         return F.when(on_total, total_goal).otherwise(F.col(goal))
 

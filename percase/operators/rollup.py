@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from percase.columns import SITE, TOTAL
-from percase.functions.numbers import exact_sum, sum_or_zero, sums_or_zero, weighted_mean
+from percase.functions.numbers import sum_of_few, sums_or_zero, weighted_mean
 from percase.functions.text import normalize_code
 
 
@@ -33,12 +33,16 @@ def add_total_rows(
     """
     on_total = F.grouping(SITE) == 1
     has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    measures = [
+        F.when(on_total, total).otherwise(F.sum(name)).alias(name)
+        for name, total in zip(summed, sums_or_zero(*summed), strict=True)
+    ]
     return (
         rows.where(~is_total(label))
         .groupingSets([[*keys, SITE], [*keys]], *keys, SITE)
         .agg(
             on_total.alias("_total"),
-            *[F.when(on_total, sum_or_zero(it)).otherwise(F.sum(it)).alias(it) for it in summed],
+            *measures,
             *[F.avg(name).alias(name) for name in averaged],
         )
         .where(~(F.col("_total") & has_null_key))
@@ -49,7 +53,7 @@ def add_total_rows(
 
 def sum_into_total_rows(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Set the measure of each existing total row to the sum over its group's few main sites."""
-    of_sites = exact_sum(F.when(~is_total(), F.col(measure)), Window.partitionBy(*keys))
+    of_sites = sum_of_few(F.when(~is_total(), F.col(measure)), Window.partitionBy(*keys))
     return rows.withColumn(
         measure, F.when(is_total(), F.zeroifnull(of_sites)).otherwise(F.col(measure))
     )

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from percase.columns import SITE
 from percase.functions.arrays import bind, carry_forward, record
+from percase.functions.building import built_once
 from percase.functions.csv_text import split_cells, split_records
 from percase.functions.dates import parse_date
 from percase.functions.numbers import parse_decimal
 from percase.functions.text import normalize_code, strip
 from percase.operators.sizing import broadcast_if_small
-from percase.sources.parsed_files import built_once, parse_each, verdict
+from percase.sources.parsed_files import parse_each, verdict
 from percase.storage.folders import checkpoint
 
 TIMECARD = "timecard"

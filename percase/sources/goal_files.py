@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from percase.columns import GOALS, SITE
 from percase.functions import json_text
 from percase.functions.arrays import bind, first_value, keep_last, record
+from percase.functions.building import built_once
 from percase.functions.dates import parse_date
 from percase.functions.numbers import parse_decimal
 from percase.functions.text import normalize_code, strip
-from percase.sources.parsed_files import built_once, parse_each, verdict
+from percase.sources.parsed_files import parse_each, verdict
 
 # How the files name the three cost-per-case goals.
 GOAL_METRICS = [

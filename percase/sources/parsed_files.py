@@ -7,10 +7,6 @@ and works on streams too.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache, wraps
-
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +18,6 @@ from percase.storage.folders import Location, checkpoint, replace_output
 FILE_ORDER = ["saved_at", "file_id"]
 
 
-def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Keep a reader's expression, which takes thousands of calls into the JVM to build.
-
-    Jobs that work in batches would otherwise pay most of a second for it in every batch.
-    """
-    for_gateway = cache(lambda _gateway, *arguments: build(*arguments))
-    return wraps(build)(lambda *arguments: for_gateway(SparkContext._gateway, *arguments))
-
-
 def verdict(content: str, reason: Column, entries: Column, **details: Column) -> Column:
     """What a reader says of a file: if rejected, it keeps its ``content`` and has no entries."""
 
