@@ -38,6 +38,15 @@ class Sequences:
         """The splits of one sequence, in order, given one row for each."""
         return Window.partitionBy(self.sequence).orderBy(self.split)
 
+    def by_split(self, rows: DataFrame) -> DataFrame:
+        """The rows, dealt out for a window within splits.
+
+        Left to itself, Spark would size the tasks by bytes, and text that is still to be parsed
+        takes few of those.
+        """
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(tasks, *self.split_key)
+
     def forward_fill(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace each null by the last value before it, however far back. Leading nulls stay."""
         filled = self.with_last_before(rows, name, "_before")
@@ -45,7 +54,7 @@ class Sequences:
 
     def with_last_before(self, rows: DataFrame, name: str, added: str) -> DataFrame:
         """Add the last value that is not null among all the rows before each."""
-        scanned = rows.withColumn(added, _last_before(name, self.within_split))
+        scanned = self.by_split(rows).withColumn(added, _last_before(name, self.within_split))
         last = F.max_by(name, F.when(F.col(name).isNotNull(), F.col(self.place)))
         carried = _last_before(last, self.across_splits).alias("_carried")
         joined = scanned.join(rows.groupBy(self.split_key).agg(carried), self.split_key)
@@ -54,7 +63,7 @@ class Sequences:
     def with_preceding(self, rows: DataFrame, name: str, count: int, added: str) -> DataFrame:
         """Add the values of the ``count`` rows before each as an array. None may be null."""
         nearest = self.within_split.rowsBetween(-count, -1)
-        scanned = rows.withColumn(added, F.collect_list(name).over(nearest))
+        scanned = self.by_split(rows).withColumn(added, F.collect_list(name).over(nearest))
         ends = top_per_group(rows, self.split_key, [F.desc(self.place)], count, "_rank")
         placed = F.struct(self.place, F.col(name).alias("_value"))
         tail = F.sort_array(F.collect_list(placed))["_value"]

@@ -84,10 +84,10 @@ def read_timecard_archive(
 
     parsed = F.transform(F.array(split_cells(without_return(F.col("text")), ",")), entry)
     rows = stored(records.select(*POSITION, F.inline(parsed)))
-    titled = IN_FILE_ORDER.forward_fill(rows, "job_title")
-    entries = titled.where(clock_files.is_complete(F.struct("*")))
-    located = {SITE: _site_of(F.col("file")), "position": F.struct(*POSITION)}
-    return entries.withColumns(located).drop(*POSITION)
+    titled, split_key = IN_FILE_ORDER.forward_fill(rows, "job_title"), IN_FILE_ORDER.split_key
+    sites = stored(rows.select(split_key).distinct().withColumn(SITE, _site_of(F.col("file"))))
+    entries = titled.where(clock_files.is_complete(F.struct("*"))).join(sites, split_key)
+    return entries.withColumn("position", F.struct(*POSITION)).drop(*POSITION)
 
 
 def read_daily_pay_archive(source: Location, encoding: str = "UTF-8") -> DataFrame:

@@ -51,7 +51,10 @@ class Deliveries:
         return not save_table(changes, self._list(number)).isEmpty()
 
     def rows(self, number: int, *, with_file: bool = False) -> DataFrame:
-        """The rows of a delivery's new files, with ``source_file`` if asked. No other is read."""
+        """The rows of a delivery's new files, with ``source_file`` if asked. No other is read.
+
+        Their paths go to Spark's driver, which must know every file of a scan in any case.
+        """
         new = load_table(self._list(number), _LISTING).where(F.col("withdraws").isNull())
         if self._tables.path(self._name):
             paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in new.collect()]

@@ -123,8 +123,9 @@ def _with_borders(pieces: DataFrame, syntax: Syntax) -> DataFrame:
     """The pieces, each with whether it starts and ends a record and its file."""
     order, effect = IN_FILE_ORDER, F.col("effect")
     effects = F.array(*[syntax.effect(F.col("text"), quoted) for quoted in (False, True)])
+    pieces = order.by_split(pieces).withColumn("effect", effects)
     # Stored, also because reading the file again might cut it elsewhere.
-    pieces = stored(_with_earlier_effect(pieces.withColumn("effect", effects), order.within_split))
+    pieces = stored(_with_earlier_effect(pieces, order.within_split))
 
     so_far = F.transform("earlier_effect", lambda reached: _after(reached, effect))
     splits = pieces.groupBy(order.split_key).agg(
