@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from percase.functions.arrays import record
 from percase.llm import arrays
 from percase.llm.corpus import unique_documents
 from percase.llm.packing_plan import Plan, plan_sequences
@@ -29,49 +29,52 @@ def pack_documents(
     end_id: int,
     window: int = 1024,
     *,
-    convert_ids: Callable[[pa.Array], pa.Array] = lambda ids: ids,
+    max_padding: float = 0.005,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``window`` ids.
 
-    A document is its ids and then ``end_id``. It is cut only if it is longer than the window: into
-    full pieces and a rest. Non-negative least squares on the histogram of lengths decides which
-    lengths share a sequence, and what rounding leaves over is packed best fit first.
+    A document is its ids and then ``end_id``. One that is longer than the window becomes full
+    pieces and a rest. Non-negative least squares on the histogram of lengths decides which lengths
+    share a sequence, and what it leaves over is packed best fit first. Pieces that would still
+    leave more than ``max_padding`` of a sequence empty are laid end to end instead, and cut once
+    where a sequence is full. So only the last sequence can be emptier than that.
 
     The columns are ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens``, ``ids``,
-    ``sequence_id`` (gapless from 0) and ``offset`` in the sequence. ``convert_ids`` may turn the
-    Arrow lists of ids into what is to be stored in their place, such as a narrower type. Pieces of
-    equal length take their places in order of id and start. A null or empty text is just its end
-    id. Other columns are ignored. Rows without an id are dropped, and rows with the same id count
-    once, with their greatest text.
+    ``sequence_id`` (gapless from 0) and ``offset`` in the sequence. Pieces of equal length take
+    their places in order of id and start. A null or empty text is just its end id, and an empty
+    table gives no rows. Other columns are ignored. Rows without an id are dropped, and rows with
+    the same id count once, with their greatest text.
     """
-    if window < 1:
-        raise ValueError("a window holds at least one id")
+    if window < 1 or not 0 <= max_padding <= 1:
+        raise ValueError("a window holds at least one id, and padding is a share of it")
     spark = docs.sparkSession
     texts = unique_documents(docs).rows.select(
         F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")
     )
-    fields = dict.fromkeys(_PIECE, pa.int64()) | {"ids": convert_ids(pa.array([[0]], IDS)).type}
-    cut = partial(_cut, TextEncoder(spark, tokenizer_file, end_id), window, convert_ids)
+    fields = dict.fromkeys(_PIECE, pa.int64()) | {"ids": IDS}
+    cut = partial(_cut, TextEncoder(spark, tokenizer_file, end_id), window)
     pieces = stored(map_batches(texts, cut, from_arrow_schema(pa.schema(fields))))
 
     histogram = np.zeros(window + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
     # The slots are bounded by the window: each length is in a few combinations of the plan.
-    slots = F.broadcast(spark.createDataFrame(_slots(plan_sequences(histogram))))
+    slots = _slots(plan_sequences(histogram), window, (1 - max_padding) * window)
 
     keys = pieces.select("length", "doc_id", "start")
     order = ["doc_id", "start"]
     ranked = with_total_before(keys, "rank", F.lit(1), order, Scratch(spark), ["length"])
     turn = F.col("rank") - F.col("first_rank")
-    places = ranked.join(slots, "length").filter((turn >= 0) & (turn < F.col("pieces")))
-    places = places.withColumn("turn", turn).select(
-        *order,
-        (F.col("first_sequence") + F.expr("turn div per_sequence")).alias("sequence_id"),
-        (F.col("first_offset") + F.expr("turn % per_sequence * length")).alias("offset"),
+    position = F.expr(f"first_position + turn div per_run * {window:d} + turn % per_run * length")
+    places = (
+        ranked.join(F.broadcast(spark.createDataFrame(slots)), "length")
+        .filter((turn >= 0) & (turn < F.col("pieces")))
+        .withColumn("turn", turn)
+        .select(*order, position.alias("position"))
     )
     # The hash table is built from the narrow side, so the ids are neither sorted nor spilled.
-    return pieces.join(places.hint("shuffle_hash"), order)
+    placed = pieces.join(places.hint("shuffle_hash"), order)
+    return placed.select("doc_id", F.inline(_within_sequences(window)))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -89,27 +92,58 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cut(encode: TextEncoder, window: int, convert_ids: Callable, batches: Batches) -> Batches:
+def _cut(encode: TextEncoder, window: int, batches: Batches) -> Batches:
     for batch in text_portions(batches):
         ids, offsets = arrays.flat_lists(encode(batch["text"]))
         totals = np.diff(offsets)
         counts = -(-totals // window)
         doc, start = arrays.owners(counts), window * arrays.ranges(0, counts)
         length = np.minimum(totals[doc] - start, window)
-        content = convert_ids(arrays.list_array(ids, arrays.offsets_of(length)))
+        content = arrays.list_array(ids, arrays.offsets_of(length))
         columns = [batch["doc_id"].take(doc), start, length, totals[doc], content]
         yield pa.record_batch(columns, [*_PIECE, "ids"])
 
 
-def _slots(plan: Plan) -> pa.Table:
-    """For each range of ranks among the pieces of a length, the sequences that they go to."""
-    names = "length", "first_rank", "pieces", "per_sequence", "first_sequence", "first_offset"
-    slots, taken, sequence = [], {}, 0
+def _slots(plan: Plan, window: int, least_fill: float) -> pa.Table:
+    """For each range of ranks among the pieces of a length, where they go.
+
+    A position counts the ids of all sequences. The pieces of a slot lie in runs, one to a sequence.
+    """
+    names = "length", "first_rank", "pieces", "per_run", "first_position"
+    slots, taken, loose, position = [], Counter(), Counter(), 0
     for lengths, repeats in plan:
+        if sum(lengths) < least_fill:
+            loose.update({length: each * repeats for length, each in Counter(lengths).items()})
+            continue
         offset = 0
-        for length, run in groupby(lengths):
-            each, rank = len(list(run)), taken.get(length, 0)
-            slots.append((length, rank, each * repeats, each, sequence, offset))
-            taken[length], offset = rank + each * repeats, offset + each * length
-        sequence += repeats
+        for length, each in Counter(lengths).items():
+            slots.append((length, taken[length], each * repeats, each, position + offset))
+            taken[length] += each * repeats
+            offset += each * length
+        position += repeats * window
+    for length, count in sorted(loose.items(), reverse=True):
+        slots.append((length, taken[length], count, count, position))
+        position += count * length
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(names)).T), names)
+
+
+def _within_sequences(window: int) -> Column:
+    """A placed piece, or its two parts if it runs over the end of a sequence."""
+    start, length, ids = F.col("start"), F.col("length"), F.col("ids")
+    sequence, offset = F.expr(f"position div {window:d}"), F.col("position") % window
+    room = window - offset
+
+    def part(skipped: Column, size: Column, content: Column) -> Column:
+        return record(
+            start=start + skipped,
+            length=size,
+            doc_tokens=F.col("doc_tokens"),
+            ids=content,
+            sequence_id=sequence + (skipped > 0).cast("long"),
+            offset=(offset + skipped) % window,
+        )
+
+    whole = part(F.lit(0), length, ids)
+    head = part(F.lit(0), room, F.slice(ids, 1, room.cast("int")))
+    tail = part(room, length - room, F.slice(ids, room.cast("int") + 1, window))
+    return F.when(length > room, F.array(head, tail)).otherwise(F.array(whole))

@@ -13,10 +13,11 @@ import numpy as np
 Plan = list[tuple[tuple[int, ...], int]]
 
 _ENTERING_AT_ONCE = 64
-_MOST_STEPS = 400
 _GRADIENT_STEPS = 60
 # Repeat counts are rounded, so a slope of a fraction of a piece is not worth following.
 _TOLERANCE = 0.25
+# Nor is one of this share of the mean count of a length.
+_RELATIVE_TOLERANCE = 1e-4
 
 
 def plan_sequences(histogram: np.ndarray) -> Plan:
@@ -64,11 +65,12 @@ def non_negative_least_squares(combinations: np.ndarray, histogram: np.ndarray)
     """
     repeats = np.zeros(len(combinations))
     residual = histogram.astype(float)
-    for _ in range(_MOST_STEPS):
+    tolerance = max(_TOLERANCE, _RELATIVE_TOLERANCE * histogram[:-1].mean())
+    while True:
         slopes = sum(residual[lengths] for lengths in combinations.T)
-        if np.where(repeats > 0, np.abs(slopes), slopes).max(initial=0) <= _TOLERANCE:
+        if np.where(repeats > 0, np.abs(slopes), slopes).max(initial=0) <= tolerance:
             break
-        entering = _steepest_disjoint(combinations, np.where(repeats > 0, 0, slopes))
+        entering = _steepest_disjoint(combinations, np.where(repeats > 0, 0, slopes - tolerance))
         active = np.append(np.flatnonzero(repeats), entering)
         chosen, current = combinations[active], repeats[active]
         direction = _least_squares_step(chosen, residual)
@@ -91,7 +93,7 @@ def _use(combinations: np.ndarray, repeats: np.ndarray, size: int) -> np.ndarray
 
 
 def _steepest_disjoint(combinations: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-    steep = np.flatnonzero(slopes > _TOLERANCE)
+    steep = np.flatnonzero(slopes > 0)
     steep = steep[np.argsort(-slopes[steep])][: 64 * _ENTERING_AT_ONCE]
     taken, entering = set(), []
     for number, lengths in zip(steep.tolist(), combinations[steep].tolist(), strict=True):

@@ -25,7 +25,7 @@ from percase.llm.substring_dedup import remove_repeated_passages
 from percase.llm.suffix_dedup import remove_repeated_bytes
 from percase.llm.token_counts import count_tokens
 from percase.llm.token_store import write_token_store
-from percase.llm.tokenizing import checksums, ids_crc32, vocabulary_path
+from percase.llm.tokenizing import ids_crc32, vocabulary_path
 from percase.llm.toxicity import train_toxicity_model
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -66,6 +66,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "shard",
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
+        "split_group",
     )
 
 
@@ -100,11 +101,11 @@ def packed_pieces(spark: SparkSession, folder: str, vocabularies: str | None = N
     """Where each piece of each document lies in sequences of 1,024 byte-level ids."""
     docs = read_table(spark, folder, "documents")
     vocabulary = vocabulary_path(BYTE_VOCABULARY, vocabularies)
-    return pack_documents(docs, vocabulary, 0, 1024, convert_ids=checksums).select(
+    return pack_documents(docs, vocabulary, 0, 1024).select(
         "doc_id",
         "start",
         "length",
-        F.col("ids").alias("ids_crc32"),
+        ids_crc32(F.col("ids")).alias("ids_crc32"),
         "doc_tokens",
         "sequence_id",
         "offset",

@@ -12,9 +12,8 @@ from percase.llm.corpus import unique_rows
 from percase.llm.running_totals import with_total_before
 from percase.llm.scratch import Scratch
 
-# Equal texts move as one while they weigh no more than this share of a shard, or than the largest
-# document. A heavier group may be cut, so that it cannot unbalance the shards.
-_WHOLE_GROUP_SHARE = 0.01
+# Groups of equal texts up to this share of a shard, or up to the largest document, count as light.
+_LIGHT_SHARE = 0.01
 
 
 def kd_shards(
@@ -25,18 +24,23 @@ def kd_shards(
     shards: int | None = None,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """``doc_id``, ``size``, ``shard`` and ``slot`` of each document, and the ``carry`` columns.
+    """Each document's ``doc_id``, ``size``, ``shard``, ``slot``, ``split_group`` and ``carry``.
 
     Every node of the tree is split at the exact median, weighted by size, of its widest dimension,
     until a leaf's even share is at most ``target_bytes``, or there are ``shards`` leaves (a power
     of two). Width is the range of a number, or the count of distinct values of anything else,
-    relative to the whole corpus. Equal texts all stand at the metadata of the first of them. Ties
-    are broken by a hash of the text and then by id, so a hot value is cut like any other.
+    relative to the whole corpus. Ties are broken by a hash of the text and then by id, so a hot
+    value is cut like any other.
+
+    Equal texts move as one, and stand at the metadata of the first of them. Heavy groups are halved
+    at their own median, and the cut through the light ones shifts to even that out. Only a group
+    that outweighs a whole shard is split, which ``split_group`` marks.
 
     A size is the text's UTF-8 bytes plus 1, and a null text has none. No text is cut, so a shard
-    may miss its share by about the largest document, and is empty if documents are too few. Slots
-    count from 0 in id order. Null metadata sorts first. Other columns are ignored. Rows without an
-    id are dropped, and rows with the same id count once, with their greatest size.
+    may miss its share by about the largest document, or group if light ones run out, and is empty
+    if documents are too few. Slots count from 0 in id order. Null metadata sorts first. Other
+    columns are ignored. Rows without an id are dropped, and rows with the same id count once, with
+    their greatest size. An empty table gives no rows.
     """
     if (target_bytes is None) == (shards is None) or not dimensions:
         raise ValueError("give at least one dimension, and either target_bytes or shards")
@@ -53,8 +57,8 @@ def kd_shards(
         )
         rows, _, total = unique_rows(scratch.store(described), "doc_id", "size", F.col("size"))
         levels = ((shards or max(1, -(-total // target_bytes))) - 1).bit_length()
-        members = scratch.store(_in_units(rows, _WHOLE_GROUP_SHARE * total / 2**levels, scratch))
-        units = members.groupBy("text_hash", "unit").agg(
+        members = scratch.store(_in_units(rows, total / 2**levels, scratch))
+        units = members.groupBy("text_hash", "unit", "heavy").agg(
             F.sum("size").alias("size"), F.first("point").alias("point")
         )
         units = scratch.store(units.select("*", "point.*", F.lit(0).alias("shard")).drop("point"))
@@ -63,18 +67,21 @@ def kd_shards(
             units = _split_nodes(units, dict(zip(axes, full_widths, strict=True)), scratch)
 
         placed = members.join(units.select("unit", "shard"), "unit")
-        placed = placed.select("doc_id", "size", "shard", "carried")
+        placed = placed.select("doc_id", "size", "shard", "split_group", "carried")
         slots = with_total_before(placed, "slot", F.lit(1), ["doc_id"], Scratch(spark), ["shard"])
-    own = "doc_id", "size", "shard", "slot"
+    own = "doc_id", "size", "shard", "slot", "split_group"
     carried = [F.col("carried")[name].alias(name) for name in carry if name not in own]
     return slots.select(*own, *carried)
 
 
-def _in_units(rows: DataFrame, whole_bytes: float, scratch: Scratch) -> DataFrame:
+def _in_units(rows: DataFrame, share: float, scratch: Scratch) -> DataFrame:
     """Give each document the ``unit`` with which it moves, and its group's ``point``."""
-    limit = max(whole_bytes, rows.agg(F.max("size")).head()[0] or 0)
+    lightest_heavy = max(_LIGHT_SHARE * share, rows.agg(F.max("size")).head()[0] or 0)
+    fits = (F.sum("size") <= share) | (F.count("*") == 1)
     groups = rows.groupBy("text_hash").agg(
-        F.when(F.sum("size") <= limit, F.min("doc_id")).alias("unit"),
+        F.when(fits, F.min("doc_id")).alias("unit"),
+        (~fits).alias("split_group"),
+        (fits & (F.sum("size") > lightest_heavy)).alias("heavy"),
         F.min_by("point", "doc_id").alias("point"),
     )
     members = rows.drop("point").join(scratch.store(groups), "text_hash")
@@ -91,20 +98,28 @@ def _width(units: DataFrame, axis: str) -> Column:
 
 def _split_nodes(units: DataFrame, full_widths: dict[str, float], scratch: Scratch) -> DataFrame:
     """Halve every node of one level. The nodes, at most one per shard, are broadcast."""
+    heavy, twice_middle = F.col("heavy"), 2 * F.col("before") + F.col("size")
     widths = [
         F.struct((_width(units, axis) / (full or 1)).alias("width"), F.lit(-number).alias("rank"))
         for number, (axis, full) in enumerate(full_widths.items())
     ]
     nodes = units.groupBy("shard").agg(
-        F.sum("size").alias("node_size"), (-F.array_max(F.array(widths))["rank"]).alias("widest")
+        F.sum("size").alias("node_size"),
+        F.sum(F.when(heavy, F.col("size"))).alias("heavy_size"),
+        (-F.array_max(F.array(widths))["rank"]).alias("widest"),
     )
     along = {
         f"along_{axis}": F.when(F.col("widest") == number, F.col(axis))
         for number, axis in enumerate(full_widths)
     }
     lined_up = units.join(F.broadcast(nodes), "shard").withColumns(along)
-    order = [*along, "text_hash", "unit"]
-    weighed = with_total_before(lined_up, "before", F.col("size"), order, scratch, ["shard"])
-    upper = 2 * F.col("before") + F.col("size") > F.col("node_size")
-    halved = weighed.withColumn("shard", 2 * F.col("shard") + upper.cast("int"))
+    order, lines = [*along, "text_hash", "unit"], ["shard", "heavy"]
+    weighed = with_total_before(lined_up, "before", F.col("size"), order, scratch, lines)
+
+    heavy_upper = twice_middle > F.col("heavy_size")
+    lower = weighed.filter(heavy & ~heavy_upper).groupBy("shard").agg(F.sum("size").alias("taken"))
+    light_upper = twice_middle + 2 * F.zeroifnull("taken") > F.col("node_size")
+    upper = F.when(heavy, heavy_upper).otherwise(light_upper).cast("int")
+    evened = weighed.join(F.broadcast(lower), "shard", "left")
+    halved = evened.withColumn("shard", 2 * F.col("shard") + upper)
     return scratch.store(halved.select(units.columns))

@@ -1,6 +1,7 @@
 """The least-squares plan, and the pieces that follow it."""
 
 from collections import Counter, defaultdict
+from functools import cache, partial
 
 import numpy as np
 from hypothesis import given, settings
@@ -46,26 +47,63 @@ def test_a_plan_uses_every_piece_once_and_overfills_nothing(counts):
     assert [used[length + 1] for length in range(len(counts))] == counts
 
 
-def test_every_id_lies_in_one_piece_and_little_is_padding(documents, setting):
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    texts = {n: prose(n % 37, n) for n in range(600)} | {n: "a copy" for n in range(600, 900)}
-    texts[999] = prose(30_000, 0)
-    docs, expected = documents([*ODD_ROWS, *texts.items()]), defaultdict(list)
-    pieces = pack_documents(docs, vocabulary_path(BYTE_VOCABULARY), 0, 64)
-    rows, ids = pieces.collect(), library_ids(BYTE_VOCABULARY, ODD_TEXTS | texts, 0)
-
-    rebuilt = defaultdict(list)
+@cache
+def fewest_sequences(pieces, window, room=0):
+    """By trying every order of the pieces."""
+    return min(
+        (
+            (length > room)
+            + fewest_sequences(pieces[:n] + pieces[n + 1 :], window, left - length)
+            for n, length in enumerate(pieces)
+            for left in [window if length > room else room]
+        ),
+        default=0,
+    )
+
+
+def test_a_plan_is_nearly_always_as_short_as_the_best_of_all_packings():
+    chance, excess = np.random.default_rng(1), []
+    for _ in range(100):
+        pieces = tuple(sorted(chance.integers(1, 13, 10).tolist()))
+        plan = packing_plan.plan_sequences(np.bincount(pieces, minlength=13))
+        excess.append(sum(count for _, count in plan) - fewest_sequences(pieces, 12))
+    assert set(excess) <= {0, 1} and sum(excess) <= 5
+
+
+def sequence_fills(pieces, texts):
+    """The ids in each sequence, once every id is known to lie in one piece, without gaps."""
+    rows, ids = pieces.collect(), library_ids(BYTE_VOCABULARY, texts, 0)
+    rebuilt, expected = defaultdict(list), defaultdict(list)
     for row in sorted(rows):
         assert (row.start, row.length) == (len(rebuilt[row.doc_id]), len(row.ids))
-        assert row.doc_tokens == len(ids[row.doc_id])
+        assert row.length > 0 and row.doc_tokens == len(ids[row.doc_id])
         rebuilt[row.doc_id] += row.ids
     assert rebuilt == ids
     for row in sorted(rows, key=lambda row: row.offset):
         assert row.offset == len(expected[row.sequence_id])
         expected[row.sequence_id] += row.ids
-    fills = [len(expected[number]) for number in range(len(expected))]
-    assert 0 < min(fills) and max(fills) == 64 and np.mean(fills) > 0.99 * 64
     assert dict(assemble_sequences(pieces).select("sequence_id", "ids").collect()) == expected
+    return [len(expected[number]) for number in range(len(expected))]
+
+
+def test_every_id_lies_in_one_piece_and_little_is_padding(documents, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = {n: prose(n % 37, n) for n in range(600)} | {n: "a copy" for n in range(600, 900)}
+    texts[999] = prose(30_000, 0)
+    docs = documents([*ODD_ROWS, *texts.items()])
+    pieces = pack_documents(docs, vocabulary_path(BYTE_VOCABULARY), 0, 64)
+    *full, last = sequence_fills(pieces, ODD_TEXTS | texts)
+    assert set(full) == {64} and 0 < last <= 64
+
+
+def test_pieces_without_partners_are_cut_to_fill_sequences_unless_padding_is_allowed(documents):
+    texts = {n: " a" * (635 if n % 3 == 0 else 550 + n % 150) for n in range(300)}
+    texts |= {n: " b" * 387 for n in range(300, 340)}
+    packing = partial(pack_documents, documents(texts), vocabulary_path(BYTE_VOCABULARY), 0)
+    pieces = packing()
+    assert min(sequence_fills(pieces, texts)[:-1]) > 0.99 * 1024
+    assert pieces.filter("doc_id >= 300").count() == 40
+    assert packing(max_padding=1).count() == len(texts)
 
 
 def test_no_documents(documents):
