@@ -36,19 +36,19 @@ def exact_top_k(
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. A component x is the
     weight ``floor(scale * x)`` of a term, and a score is the exact inner product of the weights.
-    Each shard is cut, in id order, into blocks. A query visits them by falling upper bound and
-    stops when the bound is below its kth score.
+    Shards and their blocks are ranges of ids. A query visits a shard's blocks by falling upper
+    bound and stops when the bound is below its kth score.
 
     A query never finds its own id, and ties go to the smaller id. Vectors that are null, hold a
     null or non-finite component, or have no id take no part. Shorter and empty vectors are padded
     with zeros. A score beyond the range of a long counts as that range's end. Rows with the same id
-    count once, with their greatest vector.
+    count once, with their greatest vector. If either table is empty, there are no rows.
     """
     if block_rows < 1:
         raise ValueError("a block has at least one row")
     sides = finite_vectors(vectors), finite_vectors(queries)
     search = partial(_search, k, scale, block_rows)
-    return search_tiles(*sides, search, pa.int64(), k, shard_rows, query_rows)
+    return search_tiles(*sides, search, pa.int64(), k, shard_rows, query_rows, id_ranges=True)
 
 
 class BlockIndex:

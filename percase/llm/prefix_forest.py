@@ -48,7 +48,8 @@ def approximate_neighbours(
 
     A query never finds its own id, and ties go to the smaller id. Vectors that are null, empty or
     zero, hold a null or non-finite component, or have no id take no part. Shorter vectors are
-    padded with zeros. Rows with the same id count once, with their greatest vector.
+    padded with zeros. Rows with the same id count once, with their greatest vector. If either table
+    is empty, there are no rows.
     """
     if trees < 1 or calibration_queries < 1 or not 0 < target_recall <= 1:
         raise ValueError("expected a tree or more, a query or more, and a recall in (0, 1]")

@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from percase.llm import arrays
 from percase.llm.corpus import unique_rows
+from percase.llm.running_totals import with_total_before
+from percase.llm.scratch import Scratch
 from percase.llm.tasks import prepare_workers
 
 SHARD_ROWS = 16_384
@@ -44,10 +46,13 @@ def search_tiles(
     k: int,
     shard_rows: int,
     query_rows: int,
+    *,
+    id_ranges: bool = False,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best over all shards.
 
     Both sides are dealt by a hash of the id, so copies of one vector spread like any other rows.
+    With ``id_ranges``, a shard is instead ``shard_rows`` consecutive ids.
     """
     if min(k, shard_rows, query_rows) < 1:
         raise ValueError("k and the sizes of shards and query blocks must be positive")
@@ -66,7 +71,11 @@ def search_tiles(
     def search_tile(shard, block):
         return _search_tile(search, schema, shard, block)
 
-    left = stock.rows.select("*", own(shards).alias("shard"), every(blocks).alias("block"))
+    left, shard = stock.rows, own(shards)
+    if id_ranges and shards > 1:
+        left = with_total_before(left, "row", F.lit(1), ["vec_id"], Scratch(vectors.sparkSession))
+        shard = F.expr(f"row div {shard_rows:d}").cast("int")
+    left = left.select("vec_id", "embedding", shard.alias("shard"), every(blocks).alias("block"))
     right = asked.rows.select("*", every(shards).alias("shard"), own(blocks).alias("block"))
     tiles = [
         side.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block")

@@ -5,6 +5,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
+from percase.llm import block_search
 from percase.llm.block_search import BlockIndex, exact_top_k
 from percase.llm.prefix_forest import PrefixForest, approximate_neighbours
 from tests.comparing import assert_rows
@@ -59,6 +60,38 @@ def test_blocks_whose_bound_is_below_the_kth_score_are_not_scored():
     assert found.tolist() == scores[rows].tolist() and index.blocks_scored < 20
 
 
+def test_over_several_shards_few_blocks_of_clustered_vectors_are_scored(spark, table, monkeypatch):
+    scored, search = spark.sparkContext.accumulator(0), block_search._search
+    chance = np.random.default_rng(0)
+    matrix = np.repeat(chance.uniform(-1, 1, (250, 8)), 64, axis=0)
+    vectors = dict(enumerate((matrix + chance.uniform(-0.03, 0.03, matrix.shape)).tolist()))
+
+    def counting_search(k, scale, block_rows, stock, asked):
+        index = BlockIndex(np.floor(scale * stock.matrix), block_rows)
+        for query in np.floor(scale * asked.matrix):
+            index.top(query, k)
+        scored.add(index.blocks_scored)
+        return search(k, scale, block_rows, stock, asked)
+
+    monkeypatch.setattr(block_search, "_search", counting_search)
+    rows, asked = table(vectors.items()).repartition(5), range(0, 16_000, 2_000)
+    found = exact_top_k(rows, rows.filter(rows.vec_id.isin(*asked)), 10, shard_rows=4_096)
+    assert_rows(found, brute_force.top_scores(vectors, asked, 10, scale=64))
+    assert 0 < scored.value < 0.1 * len(asked) * len(vectors) / 16
+
+
+def test_the_forest_keeps_its_recall_on_queries_that_did_not_calibrate_it(table):
+    matrix = np.random.default_rng(1).standard_normal((6_000, 24))
+    rows = table(enumerate(matrix.tolist()))
+    found = approximate_neighbours(rows, rows.filter("vec_id < 1000"), shard_rows=3_000).collect()
+    scores = matrix[:1_000] @ matrix.T
+    np.fill_diagonal(scores, -inf)
+    least = np.sort(scores)[:, -20]
+    hits = sum(scores[row.query_id, row.vec_id] >= least[row.query_id] for row in found)
+    # Even if the 128 calibrating queries of each shard had found everything.
+    assert hits - 256 * 20 >= 0.9 * 744 * 20
+
+
 def test_the_forest_reaches_its_recall_with_exact_scores(table):
     vectors = cloud(2000, 24)
     rows = table(vectors.items())
