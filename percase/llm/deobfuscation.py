@@ -44,12 +44,13 @@ LEET = {
 SPACERS = " .-_*~/"
 
 # The channel's costs, in nats: of each disguise, and of taking a suspicious character as written.
-_SUBSTITUTED, _SPACED, _DOUBLED, _STRETCHED = 1.0, 1.0, 7.0, 1.0
+_SUBSTITUTED, _SPACED, _DOUBLED, _STRETCHED, _STRETCHED_FURTHER = 1.0, 1.0, 7.0, 1.0, 1e-4
 _SIGN_IN_WORD, _SPACER_IN_WORD = 7.0, 4.0
 # Blanks mostly do part words, so two tokens are suspicious if they are this much likelier as one.
 _SPLIT = 7.0
-# A path this far behind the best is given up.
-_BEAM = 10.0
+
+# A text, its symbol (None for nothing), and the channel's cost within a word and after a gap.
+Reading = tuple[str, int | None, float, float]
 
 # The model's symbols: the gap between words, a to z, and any other letter.
 _GAP, _OTHER_LETTER, _SYMBOLS = 0, 27, 28
@@ -155,12 +156,11 @@ class Restorer:
     def _viterbi(self, span: bytes) -> bytes:
         # Per context of the last three symbols: the least cost, and its readings as a linked list.
         paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
-        for readings in [*_lattice(span.decode()), [("", _GAP, 0.0)]]:
+        for readings in [*_lattice(span.decode()), [("", _GAP, 0.0, 0.0)]]:
             extended: dict[int, tuple[float, tuple]] = {}
-            limit = min(cost for cost, _ in paths.values()) + _BEAM
             for context, (cost, path) in paths.items():
-                for text, symbol, channel_cost in readings if cost <= limit else ():
-                    following, total = context, cost + channel_cost
+                for text, symbol, in_word, after_gap in readings:
+                    following, total = context, cost + (in_word if context else after_gap)
                     if symbol is not None and (symbol or context):
                         gram = context * _SYMBOLS + symbol
                         following, total = symbol and gram % _CONTEXTS, total + self._costs[gram]
@@ -174,26 +174,36 @@ class Restorer:
         return "".join(reversed(texts)).encode()
 
 
-def _lattice(span: str) -> list[list[tuple[str, int | None, float]]]:
-    """Per character, what it may stand for: a text, its symbol (None for nothing) and a cost."""
+def _lattice(span: str) -> list[list[Reading]]:
+    """What each character may stand for. A run of any length loops through one set of readings."""
     lattice = []
     for run in re.finditer(r"(.)\1*+", span, re.DOTALL):
         character, repeats = run[1], len(run[0]) - 1
-        readings = _readings(character)
-        repeated = [*readings, ("", None, _DOUBLED if repeats == 1 else _STRETCHED)]
-        lattice += [readings, *[repeated] * min(repeats, 2)]
+        lattice.append(_readings(character))
+        if repeats == 1:
+            lattice.append(_repeated_readings(character, _DOUBLED))
+        elif repeats:
+            lattice += [_repeated_readings(character, _STRETCHED)] * 2
+            lattice += [_repeated_readings(character, _STRETCHED_FURTHER)] * (repeats - 2)
     return lattice
 
 
 @lru_cache(1024)
-def _readings(character: str) -> list[tuple[str, int | None, float]]:
-    def symbol(text: str) -> int:
-        return int(_SYMBOL_OF[min(ord(text), 0xFF)])
+def _readings(character: str) -> list[Reading]:
+    def reading(text: str, cost: float) -> Reading:
+        return text, int(_SYMBOL_OF[min(ord(text), 0xFF)]) if text else None, cost, cost
 
     as_written = _SPACER_IN_WORD if character in SPACERS else _SIGN_IN_WORD * (character in LEET)
-    readings = [(character, symbol(character), 0.0 if character in " !*" else as_written)]
-    readings += [(letter, symbol(letter), _SUBSTITUTED) for letter in LEET.get(character, "")]
-    return readings + [("", None, _SPACED)] * (character in SPACERS)
+    readings = [reading(character, 0.0 if character in " !*" else as_written)]
+    readings += [reading(letter, _SUBSTITUTED) for letter in LEET.get(character, "")]
+    return readings + [reading("", _SPACED)] * (character in SPACERS)
+
+
+@lru_cache(1024)
+def _repeated_readings(character: str, dropping: float) -> list[Reading]:
+    """A repeat may be dropped. A sign that follows one taken as written is no longer suspicious."""
+    (text, symbol, cost, _), *others = _readings(character)
+    return [(text, symbol, cost, 0.0), *others, ("", None, dropping, dropping)]
 
 
 def _suspicious_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -27,8 +27,10 @@ from percase.llm.words import span_hashes, true_runs
 Counts = np.ndarray | Column
 
 _PREFIX_BYTES = (4, 5, 6)
-# In one document a feature counts this often at most, so that one rant cannot make a cue.
-_MOST_PER_DOCUMENT = 5
+# A document's uses of a feature are damped towards this many, so that one rant cannot make a cue.
+_USES_LEVEL = 5
+# The cues per thousand words are damped towards this many, so that a short text is not extreme.
+_DENSITY_LEVEL = 20
 # A cue needs this log-likelihood ratio against the overall share of toxic text.
 _LEAST_EVIDENCE = 6.0
 # A document's weight shrinks by this factor with each cue that already explains its label.
@@ -66,8 +68,8 @@ def train_toxicity_model(
     ``labels`` has ``doc_id`` and ``toxic``. The classifier sees at most ``max_labelled`` of them,
     chosen by a hash of the id. Null labels and ids are ignored. An id labelled both ways counts as
     toxic, and rows of ``docs`` with the same id count once. So does a group of exact or near copies
-    with the same label. Only texts make a score. Without toxic examples there are no cues, and
-    every text gets the same low score.
+    with the same label. Only texts make a score, whole however long, and other columns are ignored.
+    Without toxic examples, as with empty tables, every text gets the same low score.
     """
     restorer = Restorer(symbol_costs(count_character_grams(docs)))
     untrained = ToxicityModel(restorer, np.empty(0, np.int64), np.empty(0))
@@ -93,7 +95,7 @@ def train_toxicity_model(
         found = map_batches(
             examples.filter("toxic"),
             partial(_cues_per_text, candidates),
-            "weight double, cues array<int>",
+            "weight double, cues array<int>, uses array<double>",
         )
         cues = candidates[choose_cues(found.toArrow(), clean_counts, toxic_share)]
         summaries = map_batches(
@@ -138,7 +140,7 @@ def _candidate_cues(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray
     strong = (
         counts.groupBy("key")
         .agg(*sums)
-        .filter(toxic > _MOST_PER_DOCUMENT)
+        .filter(toxic > _USES_LEVEL)
         .filter(_evidence(toxic, clean, toxic_share) >= _LEAST_EVIDENCE)
         .toArrow()
         .sort_by("key")
@@ -147,25 +149,26 @@ def _candidate_cues(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray
 
 
 def choose_cues(examples: pa.Table, clean_counts: np.ndarray, toxic_share: float) -> np.ndarray:
-    """Which candidates to keep, given the ``weight`` and candidate ``cues`` of each toxic example.
+    """Which candidates to keep, given each toxic example's ``weight``, ``cues`` and their ``uses``.
 
     The strongest is taken first, and the examples that it explains then count less. So the
     ordinary words of a passage that many toxic texts share do not all become cues.
     """
     cue, offsets = arrays.flat_lists(examples["cues"].combine_chunks())
+    uses = arrays.flat_lists(examples["uses"].combine_chunks())[0]
     example = arrays.owners(np.diff(offsets))
     chosen, weights = np.zeros(len(clean_counts), bool), examples["weight"].to_numpy().copy()
     while len(cue):
-        toxic_counts = np.bincount(cue, weights[example], len(chosen))
+        toxic_counts = np.bincount(cue, weights[example] * uses, len(chosen))
         evidence = _evidence(toxic_counts, clean_counts, toxic_share)
         if evidence.max() < _LEAST_EVIDENCE:
             break
         strongest = evidence.round(6).argmax()
         chosen[strongest] = True
-        np.multiply.at(weights, example[cue == strongest], _EXPLAINED)
+        weights[example[cue == strongest]] *= _EXPLAINED ** uses[cue == strongest]
         # Evidence only falls, so a candidate that is below the bar cannot pass it later.
         undecided = (~chosen & (evidence >= _LEAST_EVIDENCE))[cue]
-        cue, example = cue[undecided], example[undecided]
+        cue, example, uses = cue[undecided], example[undecided], uses[undecided]
     return chosen
 
 
@@ -205,24 +208,30 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.stack(keys), np.diff(np.searchsorted(starts, offsets))
 
 
-def _capped_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The key and the text's number of each use of a feature that counts, ordered by key."""
+def _damped(amount: np.ndarray, level: float) -> np.ndarray:
+    """About the amount while it is small. It keeps rising, but only towards ``level``."""
+    return amount / np.hypot(1, amount / level)
+
+
+def _damped_uses(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per feature and text that has it: the key, the text's number and the uses. Sorted by key."""
     keys, words = _features(*arrays.flat_bytes(texts))
     present = keys != 0
     keys, text = keys[present], np.broadcast_to(arrays.owners(words), present.shape)[present]
     order = np.argsort(keys, kind="stable")
     keys, text = keys[order], text[order]
-    counted, lag = np.ones(len(keys), bool), _MOST_PER_DOCUMENT
-    counted[lag:] = (keys[lag:] != keys[:-lag]) | (text[lag:] != text[:-lag])
-    return keys[counted], text[counted]
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
+    uses = np.diff(np.flatnonzero(is_first), append=len(keys))
+    return keys[is_first], text[is_first], _damped(uses, _USES_LEVEL)
 
 
 def _feature_counts(batches: Batches) -> Batches:
     for batch in text_portions(batches):
-        keys, text = _capped_features(batch["text"])
+        keys, text, uses = _damped_uses(batch["text"])
         runs = arrays.run_offsets(keys)
         in_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
-        weights = batch["weight"].to_numpy()[text]
+        weights = batch["weight"].to_numpy()[text] * uses
         toxic = np.add.reduceat(weights * in_toxic, runs[:-1])
         clean = np.add.reduceat(weights * ~in_toxic, runs[:-1])
         yield pa.record_batch({"key": keys[runs[:-1]], "toxic": toxic, "clean": clean})
@@ -230,12 +239,18 @@ def _feature_counts(batches: Batches) -> Batches:
 
 def _cues_per_text(candidates: np.ndarray, batches: Batches) -> Batches:
     for batch in text_portions(batches):
-        keys, text = _capped_features(batch["text"])
+        keys, text, uses = _damped_uses(batch["text"])
         cue = arrays.find(candidates, keys)
-        cue, text = cue[cue >= 0], text[cue >= 0]
-        offsets = arrays.offsets_of(np.bincount(text, minlength=len(batch)))
-        cues = arrays.list_array(cue[np.argsort(text)].astype(np.int32), offsets)
-        yield pa.record_batch({"weight": batch["weight"], "cues": cues})
+        found = np.flatnonzero(cue >= 0)
+        found = found[np.argsort(text[found])]
+        offsets = arrays.offsets_of(np.bincount(text[found], minlength=len(batch)))
+        yield pa.record_batch(
+            {
+                "weight": batch["weight"],
+                "cues": arrays.list_array(cue[found].astype(np.int32), offsets),
+                "uses": arrays.list_array(uses[found], offsets),
+            }
+        )
 
 
 def _signals(cues: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -245,7 +260,7 @@ def _signals(cues: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndar
     text = arrays.owners(words)[marked]
     hits = np.bincount(text, minlength=len(words))
     variety = np.bincount(np.unique([text, keys[-1, marked]], axis=1)[0], minlength=len(words))
-    density = np.minimum(1000 * hits / np.maximum(words, 1), 20)
+    density = _damped(1000 * hits / np.maximum(words, 1), _DENSITY_LEVEL)
     return np.column_stack([np.ones(len(words)), *np.log1p([hits, variety, density])])
 
 

@@ -2,6 +2,7 @@
 
 import random
 import string
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from percase.llm import arrays, queries
+from percase.llm import arrays, deobfuscation, queries
 from percase.llm.deobfuscation import Restorer, gram_counts, symbol_costs
 from percase.llm.toxicity import train_toxicity_model
 from tests.llm.samples import ODD_ROWS, prose, words
@@ -93,6 +94,30 @@ def test_a_doubled_letter_of_several_bytes_is_undone():
     assert restorer.restore(pa.array(["töölpel"]))[0].tobytes().decode() == "tölpel\n"
 
 
+def test_a_run_of_any_length_is_undone_or_stays_as_written(restore):
+    stretched = ["di" + "m" * 500 + "wit", "bl" + "0" * 500 + "ckhead"]
+    assert restore([*stretched, "x1000000"]) == ["dimwit", "blockhead", "x1000000"]
+
+
+def test_the_decoder_finds_the_cheapest_of_all_paths_through_the_lattice():
+    def price(path):
+        total, context = 0.0, []
+        for _, symbol, in_word, after_gap in [*path, ("", 0, 0, 0)]:
+            total += in_word if context else after_gap
+            if symbol or (symbol == 0 and context):
+                total += float(costs.reshape([28] * 4)[(0, 0, 0, *context, symbol)[-4:]])
+                context = [*context, symbol] if symbol else []
+        return total
+
+    costs, chance = symbol_costs(gram_counts(pa.array(TEXTS.values()))), random.Random(1)
+    for _ in range(150):
+        span = "".join(sign * chance.choice([1, 1, 2, 4]) for sign in chance.sample("dm10*t. é", 4))
+        paths = list(product(*deobfuscation._lattice(span[:6])))
+        decoded = Restorer(costs)._viterbi(span[:6].encode()).decode()
+        spelling = [path for path in paths if "".join(step[0] for step in path) == decoded]
+        assert min(map(price, spelling)) == pytest.approx(min(map(price, paths)))
+
+
 def test_ordinary_text_is_only_lower_cased(restore):
     texts = [prose(200, 0), "Kalo, 2024: 3.14 mine!", "dimwit-buffoon", None, ""]
     assert restore(texts) == [(text or "").lower() for text in texts]
