@@ -8,8 +8,9 @@ such neighbours, and its best path is exactly what the ``sentencepiece`` library
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from percase.llm import arrays
+from percase.llm.piece_models import user_symbol_ids
 from percase.llm.tasks import kept_by_worker, per_text
 from percase.llm.tokenizing import IDS, WordwiseEncoder
 
@@ -31,15 +33,14 @@ _CELLS_AT_ONCE = 1 << 18
 _FEW_PAIRS = 48
 # Most piece lengths divide this, so a trial cut in a run of one piece holds.
 _TRIAL_LENGTH = 240
-# A model that normalizes, trims, or has no byte fallback encodes this differently.
-_PROBE = "  Internationalization\tof ﬁne  𓀀 words, 12 times "
 
 
 def piece_ids(text: Column, model_file: str) -> Column:
     """The ids of a whole text under a BPE model that has byte fallback and does not normalize.
 
-    A null text gives null, and an empty one no ids. Each row is encoded by itself, so repeated rows
-    give repeated results. Bytes that are not UTF-8 count as U+FFFD.
+    Any other kind of model is refused at once. User-defined symbols are matched whole. A null text
+    gives null, and an empty one no ids. Each row is encoded by itself, so repeated rows give
+    repeated results and an empty table none. Bytes that are not UTF-8 count as U+FFFD.
     """
     return per_text(partial(_encode, _shared(model_file)), IDS, F.make_valid_utf8(text))
 
@@ -152,7 +153,9 @@ class PieceCodec:
         self._starts_word = np.zeros(len(library) + 1, bool)
         self._starts_word[[ids[text] for text in ids if text.startswith(" ")]] = True
 
-        self._rules = MergeRules({text: library.get_score(ids[text]) for text in ids})
+        self._symbols = {surfaces[number].decode(): number for number in user_symbol_ids(model)}
+        merged = (text for text in ids if text not in self._symbols)
+        self._rules = MergeRules({text: library.get_score(ids[text]) for text in merged})
         texts = self._rules.texts
         self._ids = np.array([ids[text] for text in texts] + [-1])
         self._scores = np.array([library.get_score(ids[text]) for text in texts] + [0.0])
@@ -161,12 +164,12 @@ class PieceCodec:
         self._keys, self._key_pieces = np.sort(keys), np.append(np.argsort(keys), -1)
         self._joins = np.zeros((256, 256), bool)
         self._joins[:, 0x80:0xC0] = True
-        for before, after in {pair for text in texts for pair in pairwise(text.encode())}:
+        spellings = map(str.encode, [*texts, *self._symbols])
+        for before, after in set(chain.from_iterable(map(pairwise, spellings))):
             self._joins[before, after] = True
 
-        self._words = WordwiseEncoder(self._cuts, self._encode_words)
-        if self.encode(pa.array([_PROBE])).to_pylist() != [library.encode(_PROBE)]:
-            raise ValueError("expected a BPE model with byte fallback and without normalization")
+        encode_words = self._encode_with_symbols if self._symbols else self._encode_words
+        self._words = WordwiseEncoder(self._cuts, encode_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
@@ -193,6 +196,19 @@ class PieceCodec:
         marks[1:] = ~self._joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         return marks
 
+    def _encode_with_symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words are first cut around user-defined symbols, the leftmost and longest first."""
+        longest_first = map(re.escape, sorted(self._symbols, key=len, reverse=True))
+        symbol = re.compile(f"({'|'.join(longest_first)})")
+        split = [list(filter(None, symbol.split(word))) for word in words]
+        parts = list(chain.from_iterable(split))
+        whole = np.array([self._symbols.get(part, -1) for part in parts])
+        ids, counts = self._encode_words(parts)
+        starts, counts = arrays.offsets_of(counts)[:-1], np.where(whole < 0, counts, 1)
+        ids, whole = ids[arrays.ranges(starts, counts)], np.repeat(whole, counts)
+        ends = arrays.offsets_of(counts)[arrays.offsets_of(list(map(len, split)))]
+        return np.where(whole < 0, ids, whole), np.diff(ends)
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         text, lengths = "".join(words), np.fromiter(map(len, words), np.int64)
         points, offsets = np.frombuffer(text.encode("utf-32-le"), "<u4"), arrays.offsets_of(lengths)
@@ -271,7 +287,9 @@ def _key(text: str) -> int:
 
 
 def _shared(model_file: str) -> Broadcast:
-    return SparkSession.active().sparkContext.broadcast(Path(model_file).read_bytes())
+    model = Path(model_file).read_bytes()
+    user_symbol_ids(model)
+    return SparkSession.active().sparkContext.broadcast(model)
 
 
 @kept_by_worker

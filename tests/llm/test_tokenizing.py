@@ -87,3 +87,27 @@ def test_odd_ids_decode_to_defined_text(frame):
     lists = frame("ids array<int>", [([1, 264, 2],), ([None, 99_999],), ([258],), ([],), (None,)])
     texts = lists.select(piece_text(F.col("ids"), vocabulary_path(PIECE_VOCABULARY))).collect()
     assert [text for text, in texts] == ["a", " ⁇  ⁇ ", "\N{REPLACEMENT CHARACTER}", "", None]
+
+
+def test_user_defined_symbols_are_matched_whole():
+    symbols, chance = ["<sep>", "<sep>x", "ther_", "a▁b", "梦梦"], random.Random(1)
+    model = Path(vocabulary_path(PIECE_VOCABULARY)).read_bytes()
+    for symbol in symbols:
+        piece = b"\x0a" + bytes([len(symbol.encode())]) + symbol.encode() + b"\x18\x04"
+        model += b"\x0a" + bytes([len(piece)]) + piece
+    parts = [*symbols, *"_x <>梦", "one", "a b", "mother", " two"]
+    texts = ["one<sep>two", *["".join(chance.choices(parts, k=9)) for _ in range(500)]]
+    library, codec = SentencePieceProcessor(model_proto=model), codec_for(model)
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert codec.decode(ids).cast(pa.string()).to_pylist() == library.decode(ids.to_pylist())
+
+
+@pytest.mark.parametrize(
+    ("changed", "named"), [(b"\x12\x02\x18\x01", "bpe"), (b"\x1a\x02\x20\x01", "whitespaces")]
+)
+def test_another_kind_of_model_is_refused_before_any_task_runs(spark, tmp_path, changed, named):
+    model = tmp_path / "changed.model"
+    model.write_bytes(Path(vocabulary_path(PIECE_VOCABULARY)).read_bytes() + changed)
+    with pytest.raises(ValueError, match=named):
+        piece_ids(F.lit("text"), str(model))
