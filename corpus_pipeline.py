@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences, in four stages with stored hand-offs.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return the columns of ``documents``.
+input tables. All but the last return the columns of ``documents``, whatever their names. Every
+stage handles a text of any length whole, and gives no rows for none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from percase.llm.queries import BYTE_VOCABULARY, TOXIC_FROM, read_table
 from percase.llm.substring_dedup import remove_repeated_passages
 from percase.llm.tokenizing import vocabulary_path
 from percase.llm.toxicity import train_toxicity_model
+from percase.storage.commits import CommitLog
 from percase.storage.folders import Output, output_folder, save_table
 
 # The byte-level vocabulary's id of <|endoftext|>.
@@ -27,22 +31,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.filter(model.score(F.col("text")) < TOXIC_FROM)
 
 
-def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_one_per_group(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, **task_sizes: int
+) -> DataFrame:
     """Keep the first of documents linked by a Jaccard similarity of 0.8 on 5-word shingles.
 
     Texts without words link with nothing and stay. From here on there is one row per id, and none
     without an id.
     """
-    return drop_near_duplicates(docs, 5, 0.8).to(docs.schema)
+    return drop_near_duplicates(docs, 5, 0.8, **task_sizes).to(docs.schema)
 
 
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def cut_repeated_passages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, **task_sizes: int
+) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has, and restate ``n_chars``.
 
     A document that loses all its words goes. One that loses none, or never had any, is unchanged.
     """
     whole = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("original"))
-    cut = remove_repeated_passages(whole, 50)
+    cut = remove_repeated_passages(whole, 50, **task_sizes)
     changed = F.col("n_removed") > 0
     restated = {
         "text": F.col("text"),
@@ -68,9 +76,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: Output = None) -> DataFrame:
-    """Run all stages on ``documents``. Each one's result is stored under its name in ``output``."""
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output: Output = None,
+    *,
+    task_sizes: Mapping[str, Mapping[str, int]] | None = None,
+    recompute: bool = False,
+) -> DataFrame:
+    """Run all stages on ``documents``. Each one's result is stored under its name in ``output``.
+
+    A run on the same folder that stopped midway resumes at its unfinished stage, unless told to
+    ``recompute``. ``task_sizes`` gives a stage, by its name, keyword arguments that shape its work.
+    """
     docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, output)
+    progress = CommitLog(folder)
+    finished = progress.last().get("finished", [])
+    if recompute or progress.last().get("source") != str(sf_dir) or len(finished) == len(STAGES):
+        finished = []
+        progress.append({"source": str(sf_dir), "finished": finished})
     for name, stage in STAGES:
-        docs = save_table(stage(spark, docs, sf_dir), folder / name)
+        if name in finished:
+            docs = spark.read.parquet((folder / name).path)
+            continue
+        result = stage(spark, docs, sf_dir, **(task_sizes or {}).get(name, {}))
+        docs, finished = save_table(result, folder / name), [*finished, name]
+        progress.append({"source": str(sf_dir), "finished": finished})
     return docs

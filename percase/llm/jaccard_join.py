@@ -43,7 +43,8 @@ def similarity_components(
     Words end at ASCII white space, A to Z are lower-cased, and shingles are compared by their
     hashes. A text of fewer words is one shingle. A null or blank text has an empty set and links
     with nothing; a long one is handled whole. Other columns are ignored. Rows without an id are
-    dropped, and rows with the same id count once, with their greatest text.
+    dropped, and rows with the same id count once, with their greatest text. An empty table gives
+    no rows.
 
     The keyword arguments only shape the work; the result is the same for all their values.
     """
@@ -93,11 +94,11 @@ def similar_pairs(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, **task_sizes: int
 ) -> DataFrame:
     """The first document of each of :func:`similarity_components`, with all its columns."""
     rows = unique_documents(docs).rows
-    components = similarity_components(rows, shingle_words, threshold)
+    components = similarity_components(rows, shingle_words, threshold, **task_sizes)
     later = components.filter(F.col("doc_id") != F.col("component_id"))
     return rows.join(later, "doc_id", "left_anti").select(*map(named, rows.columns))
 

@@ -45,7 +45,8 @@ def remove_repeated_passages(
     removed ``intervals`` of word numbers (from 0, end excluded), which replace any columns of those
     names. An interval takes the white space after it along; all other bytes stay. Null and empty
     texts have no words and stay as they are. A long text is handled whole. Rows without an id are
-    dropped, and rows with the same id count once, with their greatest text.
+    dropped, and rows with the same id count once, with their greatest text. An empty table gives
+    no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -57,7 +57,8 @@ def remove_repeated_bytes(
     Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (from 0, end excluded) and the
     ``kept`` bytes, which are binary because a span may end inside a character. Other columns are
     ignored. A null text counts as empty, and a long one is handled whole. Rows without an id are
-    dropped, and rows with the same id count once, with their greatest text.
+    dropped, and rows with the same id count once, with their greatest text. An empty table gives
+    no rows.
     """
     if not GRAM <= length < _TAG_SHAPE[1]:
         raise ValueError(f"length must be from {GRAM} to {_TAG_SHAPE[1] - 1}")

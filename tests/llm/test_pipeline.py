@@ -54,3 +54,24 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, corpus,
 
 def test_no_documents(spark, corpus):
     assert corpus_pipeline.run(spark, corpus([], [])).collect() == []
+
+
+def test_a_stopped_run_resumes_at_its_stage_and_a_finished_one_starts_over(
+    spark, corpus, out, monkeypatch
+):
+    def stage(name):
+        def drop_one(spark, docs, sf_dir, stop=0):
+            started.append(name)
+            if stop:
+                raise InterruptedError
+            return docs.filter(docs.text != name)
+
+        return name, drop_one
+
+    started, folder = [], corpus(list(enumerate("abcd")), [])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abc")))
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, out, task_sizes={"b": {"stop": 1}})
+    for _ in range(2):
+        assert [row.text for row in corpus_pipeline.run(spark, folder, out).collect()] == ["d"]
+    assert "".join(started) == "ab" + "bc" + "abc"
