@@ -7,6 +7,7 @@ character language model of the corpus. Elsewhere the text has one reading and i
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from functools import lru_cache
@@ -44,8 +45,10 @@ LEET = {
 SPACERS = " .-_*~/"
 
 # The channel's costs, in nats: of each disguise, and of taking a suspicious character as written.
-_SUBSTITUTED, _SPACED, _DOUBLED, _STRETCHED, _STRETCHED_FURTHER = 1.0, 1.0, 7.0, 1.0, 1e-4
+_SUBSTITUTED, _SPACED, _DOUBLED = 1.0, 1.0, 7.0
 _SIGN_IN_WORD, _SPACER_IN_WORD = 7.0, 4.0
+# Stretching a character to three or more costs this times the logarithm of their number.
+_STRETCHED = 2.0
 # Blanks mostly do part words, so two tokens are suspicious if they are this much likelier as one.
 _SPLIT = 7.0
 
@@ -175,35 +178,30 @@ class Restorer:
 
 
 def _lattice(span: str) -> list[list[Reading]]:
-    """What each character may stand for. A run of any length loops through one set of readings."""
+    """What each character may stand for, however long a run it is part of."""
     lattice = []
     for run in re.finditer(r"(.)\1*+", span, re.DOTALL):
         character, repeats = run[1], len(run[0]) - 1
-        lattice.append(_readings(character))
-        if repeats == 1:
-            lattice.append(_repeated_readings(character, _DOUBLED))
-        elif repeats:
-            lattice += [_repeated_readings(character, _STRETCHED)] * 2
-            lattice += [_repeated_readings(character, _STRETCHED_FURTHER)] * (repeats - 2)
+        continues_number = run.start() > 0 and (span[run.start() - 1] + character).isdigit()
+        lattice.append(_readings(character, continues_number))
+        for repeat in range(1, repeats + 1):
+            dropping = _DOUBLED if repeats == 1 else _STRETCHED * math.log1p(1 / repeat)
+            lattice.append([*_readings(character, True), ("", None, dropping, dropping)])
     return lattice
 
 
 @lru_cache(1024)
-def _readings(character: str) -> list[Reading]:
-    def reading(text: str, cost: float) -> Reading:
-        return text, int(_SYMBOL_OF[min(ord(text), 0xFF)]) if text else None, cost, cost
-
-    as_written = _SPACER_IN_WORD if character in SPACERS else _SIGN_IN_WORD * (character in LEET)
-    readings = [reading(character, 0.0 if character in " !*" else as_written)]
-    readings += [reading(letter, _SUBSTITUTED) for letter in LEET.get(character, "")]
-    return readings + [reading("", _SPACED)] * (character in SPACERS)
+def _readings(character: str, continues: bool) -> list[Reading]:
+    """A sign that ``continues`` a number or a run is free once that is read as written."""
 
+    def symbol(text: str) -> int:
+        return int(_SYMBOL_OF[min(ord(text), 0xFF)])
 
-@lru_cache(1024)
-def _repeated_readings(character: str, dropping: float) -> list[Reading]:
-    """A repeat may be dropped. A sign that follows one taken as written is no longer suspicious."""
-    (text, symbol, cost, _), *others = _readings(character)
-    return [(text, symbol, cost, 0.0), *others, ("", None, dropping, dropping)]
+    as_written = _SPACER_IN_WORD if character in SPACERS else _SIGN_IN_WORD * (character in LEET)
+    as_written *= character not in " !*"
+    readings = [(character, symbol(character), as_written, 0.0 if continues else as_written)]
+    readings += [(it, symbol(it), _SUBSTITUTED, _SUBSTITUTED) for it in LEET.get(character, "")]
+    return readings + [("", None, _SPACED, _SPACED)] * (character in SPACERS)
 
 
 def _suspicious_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
