@@ -124,7 +124,8 @@ class VersionedTable:
         version = f"version-{len(self.applied_batches):08d}-{uuid.uuid4().hex[:8]}"
         self._own_versions[version] = len(self.applied_batches)
         target = self.folder / version
-        segmented = rows.select(*self._schema.names, self._segment.alias(_SEGMENT))
+        declared = [F.col(field.name).cast(field.dataType) for field in self._schema]
+        segmented = rows.select(*declared, self._segment.alias(_SEGMENT))
         # Otherwise every task would write a file to every segment. A large segment is still split.
         segmented.hint("rebalance", _SEGMENT).write.partitionBy(_SEGMENT).parquet(target.path)
         return {
