@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from percase.functions.arrays import record
 from percase.llm import arrays
 from percase.llm.corpus import unique_documents
 from percase.llm.packing_plan import Plan, plan_sequences
@@ -19,6 +20,7 @@ from percase.llm.running_totals import with_total_before
 from percase.llm.scratch import Scratch, stored
 from percase.llm.tasks import Batches, map_batches, text_portions
 from percase.llm.tokenizing import IDS, TextEncoder
+from percase.operators.sizing import broadcast_if_small
 
 _PIECE = ["doc_id", "start", "length", "doc_tokens"]
 
@@ -30,6 +32,7 @@ def pack_documents(
     window: int = 1024,
     *,
     max_padding: float = 0.005,
+    convert_ids: Callable[[pa.Array], pa.Array] = lambda ids: ids,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``window`` ids.
 
@@ -40,10 +43,11 @@ def pack_documents(
     where a sequence is full. So only the last sequence can be emptier than that.
 
     The columns are ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens``, ``ids``,
-    ``sequence_id`` (gapless from 0) and ``offset`` in the sequence. Pieces of equal length take
-    their places in order of id and start. A null or empty text is just its end id, and an empty
-    table gives no rows. Other columns are ignored. Rows without an id are dropped, and rows with
-    the same id count once, with their greatest text.
+    ``sequence_id`` (gapless from 0) and ``offset`` in the sequence. ``convert_ids`` may turn the
+    Arrow lists of ids into what is to be stored in their place, such as a narrower type. Pieces of
+    equal length take their places in order of id and start. A null or empty text is just its end
+    id, and an empty table gives no rows. Other columns are ignored. Rows without an id are dropped,
+    and rows with the same id count once, with their greatest text.
     """
     if window < 1 or not 0 <= max_padding <= 1:
         raise ValueError("a window holds at least one id, and padding is a share of it")
@@ -51,9 +55,9 @@ def pack_documents(
     texts = unique_documents(docs).rows.select(
         F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")
     )
-    fields = dict.fromkeys(_PIECE, pa.int64()) | {"ids": IDS}
-    cut = partial(_cut, TextEncoder(spark, tokenizer_file, end_id), window)
-    pieces = stored(map_batches(texts, cut, from_arrow_schema(pa.schema(fields))))
+    fields = dict.fromkeys(_PIECE, pa.int64()) | {"ids": convert_ids(pa.array([[0]], IDS)).type}
+    cutting = TextEncoder(spark, tokenizer_file, end_id), window, convert_ids
+    pieces = stored(map_batches(texts, partial(_cut, *cutting), _schema(fields)))
 
     histogram = np.zeros(window + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
@@ -66,15 +70,21 @@ def pack_documents(
     ranked = with_total_before(keys, "rank", F.lit(1), order, Scratch(spark), ["length"])
     turn = F.col("rank") - F.col("first_rank")
     position = F.expr(f"first_position + turn div per_run * {window:d} + turn % per_run * length")
-    places = (
+    places = stored(
         ranked.join(F.broadcast(spark.createDataFrame(slots)), "length")
         .filter((turn >= 0) & (turn < F.col("pieces")))
         .withColumn("turn", turn)
-        .select(*order, position.alias("position"))
+        .select(*order, "length", position.alias("position"))
     )
+    offset = F.col("position") % window
+    fits = offset + F.col("length") <= window
     # The hash table is built from the narrow side, so the ids are neither sorted nor spilled.
-    placed = pieces.join(places.hint("shuffle_hash"), order)
-    return placed.select("doc_id", F.inline(_within_sequences(window)))
+    whole = pieces.join(places.filter(fits).drop("length").hint("shuffle_hash"), order)
+    overlong = texts.join(broadcast_if_small(places.filter(~fits)), "doc_id")
+    placed = _schema(fields | {"position": pa.int64()})
+    parts = map_batches(overlong, partial(_cut_at_sequence_ends, *cutting), placed)
+    place = {"sequence_id": F.expr(f"position div {window:d}"), "offset": offset}
+    return whole.unionByName(parts).withColumns(place).drop("position")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -92,18 +102,39 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cut(encode: TextEncoder, window: int, batches: Batches) -> Batches:
+def _schema(fields: dict[str, pa.DataType]) -> StructType:
+    return from_arrow_schema(pa.schema(fields))
+
+
+def _cut(encode: TextEncoder, window: int, convert_ids: Callable, batches: Batches) -> Batches:
     for batch in text_portions(batches):
         ids, offsets = arrays.flat_lists(encode(batch["text"]))
         totals = np.diff(offsets)
         counts = -(-totals // window)
         doc, start = arrays.owners(counts), window * arrays.ranges(0, counts)
         length = np.minimum(totals[doc] - start, window)
-        content = arrays.list_array(ids, arrays.offsets_of(length))
+        content = convert_ids(arrays.list_array(ids, arrays.offsets_of(length)))
         columns = [batch["doc_id"].take(doc), start, length, totals[doc], content]
         yield pa.record_batch(columns, [*_PIECE, "ids"])
 
 
+def _cut_at_sequence_ends(
+    encode: TextEncoder, window: int, convert_ids: Callable, batches: Batches
+) -> Batches:
+    """The two parts of each placed piece. Its stored ids may be converted, so are made anew."""
+    for batch in text_portions(batches):
+        ids, offsets = arrays.flat_lists(encode(batch["text"]))
+        doc = np.repeat(np.arange(len(batch)), 2)
+        start, length, position = (batch[it].to_numpy()[doc] for it in [*_PIECE[1:3], "position"])
+        room, is_tail = window - position % window, np.arange(len(doc)) % 2
+        start, position = start + is_tail * room, position + is_tail * room
+        length = np.where(is_tail, length - room, room)
+        own = ids[arrays.ranges(offsets[doc] + start, length)]
+        content = convert_ids(arrays.list_array(own, arrays.offsets_of(length)))
+        columns = [batch["doc_id"].take(doc), start, length, np.diff(offsets)[doc], content]
+        yield pa.record_batch([*columns, position], [*_PIECE, "ids", "position"])
+
+
 def _slots(plan: Plan, window: int, least_fill: float) -> pa.Table:
     """For each range of ranks among the pieces of a length, where they go.
 
@@ -125,25 +156,3 @@ def _slots(plan: Plan, window: int, least_fill: float) -> pa.Table:
         slots.append((length, taken[length], count, count, position))
         position += count * length
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(names)).T), names)
-
-
-def _within_sequences(window: int) -> Column:
-    """A placed piece, or its two parts if it runs over the end of a sequence."""
-    start, length, ids = F.col("start"), F.col("length"), F.col("ids")
-    sequence, offset = F.expr(f"position div {window:d}"), F.col("position") % window
-    room = window - offset
-
-    def part(skipped: Column, size: Column, content: Column) -> Column:
-        return record(
-            start=start + skipped,
-            length=size,
-            doc_tokens=F.col("doc_tokens"),
-            ids=content,
-            sequence_id=sequence + (skipped > 0).cast("long"),
-            offset=(offset + skipped) % window,
-        )
-
-    whole = part(F.lit(0), length, ids)
-    head = part(F.lit(0), room, F.slice(ids, 1, room.cast("int")))
-    tail = part(room, length - room, F.slice(ids, room.cast("int") + 1, window))
-    return F.when(length > room, F.array(head, tail)).otherwise(F.array(whole))
