@@ -18,16 +18,13 @@ import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
-from percase.llm.arrays import mix, run_offsets
+from percase.llm.arrays import run_offsets
+from percase.llm.parcels import OCCURRENCE, PARCELS, Route, heaps, joined, opened
 from percase.llm.tasks import Batches, map_batches, text_portions
 
-# ``tag`` is the caller's own, for example a position, and must not be negative.
-OCCURRENCE = np.dtype([("hash", "u8"), ("doc_id", "i8"), ("tag", "i8")])
 OCCURRENCES_PER_TASK = 1_500_000
 
-_DEALT_AT_ONCE = 500_000
 _SATURATED = -1
-_PARCELS = "task int, settled boolean, parcel binary"
 
 Rule = Callable[[np.ndarray, bool], tuple[np.ndarray, np.ndarray]]
 Extractor = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
@@ -76,7 +73,7 @@ class Repeated:
         if self.count_to:
             settled["tag"] = counts[certain]
         markers = occurrences(distinct[totals >= ceiling], 0, _SATURATED)
-        return settled, _joined([records.compress(counts < ceiling), markers])
+        return settled, joined([records.compress(counts < ceiling), markers])
 
 
 def matching_occurrences(texts: DataFrame, extract: Extractor, rule: Rule, tasks: int) -> DataFrame:
@@ -98,10 +95,10 @@ def returned_parcels(
     or two of any document, so matches go back in parcels as well. The sizes go with them, which
     saves shuffling the matches again for a join.
     """
-    sent = _dealt(texts, extract, rule, tasks)
-    matches = map_batches(sent, partial(_send_back, rule, tasks), _PARCELS)
-    sized = map_batches(sizes.filter("size > 0"), partial(_send_sizes, tasks), _PARCELS)
-    return matches.union(sized).repartitionById(tasks, "task")
+    sent, back = _dealt(texts, extract, rule, tasks), Route.among(tasks, "doc_id")
+    matches = map_batches(sent, partial(_send_back, rule, back), PARCELS)
+    sized = map_batches(sizes.filter("size > 0"), partial(_send_sizes, back), PARCELS)
+    return back.deliver(matches.union(sized))
 
 
 def matches_by_document(parcels: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -110,7 +107,7 @@ def matches_by_document(parcels: Batches) -> Iterator[tuple[int, int, np.ndarray
     A match is the sum of an occurrence's hash and tag.
     """
     owners, matches, sizes = [], [], {}
-    for settled, records in _opened(parcels):
+    for settled, records in opened(parcels):
         if settled:
             owners.append(records["doc_id"].copy())
             matches.append(records["hash"].view(np.int64) + records["tag"])
@@ -127,68 +124,32 @@ def matches_by_document(parcels: Batches) -> Iterator[tuple[int, int, np.ndarray
 def _dealt(texts: DataFrame, extract: Extractor, rule: Rule, tasks: int) -> DataFrame:
     # What a rule settles early depends on the order of the texts, and a task that is run again
     # after a lost executor must send the same parcels.
-    ordered = texts.sortWithinPartitions("doc_id")
-    parcels = map_batches(ordered, partial(_deal, extract, rule, tasks), _PARCELS)
-    return parcels.repartitionById(tasks, "task")
+    ordered, route = texts.sortWithinPartitions("doc_id"), Route.among(tasks, "hash")
+    return route.deliver(map_batches(ordered, partial(_deal, extract, rule, route), PARCELS))
 
 
-def _deal(extract: Extractor, rule: Rule, tasks: int, batches: Batches) -> Batches:
+def _deal(extract: Extractor, rule: Rule, route: Route, batches: Batches) -> Batches:
     found = (records for portion in text_portions(batches) for records in extract(portion))
-    for records in _heaps(found):
+    for records in heaps(found):
         settled, pending = rule(records, False)
-        yield _parcels(settled, settled["doc_id"].view(np.uint64), tasks, settled=True)
-        yield _parcels(pending, pending["hash"], tasks, settled=False)
-
-
-def _heaps(found: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    heap, size = [], 0
-    for records in found:
-        heap.append(records)
-        size += len(records)
-        if size >= _DEALT_AT_ONCE:
-            yield _joined(heap)
-            heap, size = [], 0
-    if size:
-        yield _joined(heap)
-
-
-def _parcels(records: np.ndarray, keys: np.ndarray, tasks: int, *, settled: bool) -> pa.RecordBatch:
-    task = (mix(keys) % np.uint64(tasks)).astype(np.min_scalar_type(tasks))
-    order = np.argsort(task, kind="stable")
-    task, offsets = task[order], run_offsets(task[order])
-    # Stored byte plane by byte plane, the high bytes of ids and tags compress to nothing.
-    planes = records.take(order).view(np.uint8).reshape(-1, OCCURRENCE.itemsize).T
-    parcels = [planes[:, start:end].tobytes() for start, end in pairwise(offsets)]
-    return pa.record_batch(
-        {
-            "task": pa.array(task[offsets[:-1]], pa.int32()),
-            "settled": np.full(len(parcels), settled),
-            "parcel": pa.array(parcels, pa.binary()),
-        }
-    )
-
-
-def _opened(batches: Batches) -> Iterator[tuple[bool, np.ndarray]]:
-    for batch in batches:
-        for settled, parcel in zip(batch["settled"].to_pylist(), batch["parcel"], strict=True):
-            planes = np.frombuffer(parcel.as_buffer(), np.uint8).reshape(OCCURRENCE.itemsize, -1)
-            yield settled, planes.T.copy().view(OCCURRENCE).ravel()
+        yield route.pack(settled, settled=True)
+        yield route.pack(pending, settled=False)
 
 
 def _gather(rule: Rule, batches: Batches) -> Iterator[np.ndarray]:
     held, size, room = [], 0, 2 * OCCURRENCES_PER_TASK
-    for settled, records in _opened(batches):
+    for settled, records in opened(batches):
         if settled:
             yield records
             continue
         held.append(records)
         size += len(records)
         if size > room:
-            reported, pending = rule(_joined(held), False)
+            reported, pending = rule(joined(held), False)
             held, size, room = [pending], len(pending), max(room, 2 * len(pending))
             yield reported
     if held:
-        held = _joined(held)
+        held = joined(held)
         yield rule(held, True)[0]
 
 
@@ -197,17 +158,13 @@ def _report(rule: Rule, batches: Batches) -> Batches:
         yield pa.record_batch({name: records[name].astype(np.int64) for name in OCCURRENCE.names})
 
 
-def _send_back(rule: Rule, tasks: int, batches: Batches) -> Batches:
-    for records in _heaps(_gather(rule, batches)):
-        yield _parcels(records, records["doc_id"].view(np.uint64), tasks, settled=True)
+def _send_back(rule: Rule, route: Route, batches: Batches) -> Batches:
+    for records in heaps(_gather(rule, batches)):
+        yield route.pack(records, settled=True)
 
 
-def _send_sizes(tasks: int, batches: Batches) -> Batches:
+def _send_sizes(route: Route, batches: Batches) -> Batches:
     """Each size as the tag of a record. On the way back, only these parcels are not settled."""
     found = (occurrences(np.zeros(len(rows)), rows["doc_id"], rows["size"]) for rows in batches)
-    for records in _heaps(found):
-        yield _parcels(records, records["doc_id"].view(np.uint64), tasks, settled=False)
-
-
-def _joined(parts: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([part.view(np.uint64) for part in parts]).view(OCCURRENCE)
+    for records in heaps(found):
+        yield route.pack(records, settled=False)

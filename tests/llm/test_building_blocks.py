@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from percase.llm import arrays, occurrences, tasks
 from percase.llm.components import component_roots, spanning_links
 from percase.llm.corpus import unique_documents
+from percase.llm.parcels import Route
 from percase.llm.running_totals import with_total_before
 from percase.llm.scratch import Scratch
 from percase.llm.words import rabin_karp, split_words
@@ -42,10 +43,11 @@ def test_a_window_hash_depends_on_its_tokens_and_their_order_but_not_on_its_plac
 
 def through_the_exchange(rule, records, monkeypatch):
     """What the rule reports when the records come in many small heaps, and how many travel."""
-    monkeypatch.setattr(occurrences, "_DEALT_AT_ONCE", 50)
+    monkeypatch.setattr("percase.llm.parcels._DEALT_AT_ONCE", 50)
     monkeypatch.setattr(occurrences, "OCCURRENCES_PER_TASK", 20)
     texts = [pa.record_batch({"text": ["any"]})]
-    parcels = list(occurrences._deal(lambda _: np.array_split(records, 20), rule, 3, texts))
+    route = Route.among(3, "hash")
+    parcels = list(occurrences._deal(lambda _: np.array_split(records, 20), rule, route, texts))
     reported = pa.Table.from_batches(occurrences._report(rule, parcels))
     pending = pa.Table.from_batches(parcels).to_pylist()
     travelled = sum(len(row["parcel"]) for row in pending if not row["settled"]) // records.itemsize
