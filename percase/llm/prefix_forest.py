@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from percase.llm import arrays
 from percase.llm.vectors import (
-    QUERY_BLOCK_ROWS,
+    QUERIES_PER_TASK,
     SHARD_ROWS,
+    Search,
+    Shards,
     Vectors,
     best,
     finite_vectors,
-    search_tiles,
+    top_ranked,
+    unique_vectors,
 )
 
 _BITS = 32
@@ -35,16 +38,17 @@ def approximate_neighbours(
     target_recall: float = 0.95,
     calibration_queries: int = 128,
     shard_rows: int = SHARD_ROWS,
-    query_rows: int = QUERY_BLOCK_ROWS,
+    query_rows: int = QUERIES_PER_TASK,
     seed: int = 0,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the largest inner products found.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. Every vector is
-    indexed, in the forest of its shard. A query descends to its longest prefix match and ascends in
-    all trees at once until it has enough candidates, which are then scored exactly, as doubles. How
-    many are enough is measured: the fewest with which up to ``calibration_queries`` queries of a
-    block reach ``target_recall`` against brute force on the shard.
+    indexed, in the forest of its shard, which a task builds once for up to ``query_rows`` queries.
+    A query descends to its longest prefix match and ascends in all trees at once until it has
+    enough candidates, which are then scored exactly, as doubles. How many are enough is measured:
+    the fewest with which up to ``calibration_queries`` of the task's queries reach
+    ``target_recall`` against brute force on the shard.
 
     A query never finds its own id, and ties go to the smaller id. Vectors that are null, empty or
     zero, hold a null or non-finite component, or have no id take no part. Shorter vectors are
@@ -53,12 +57,15 @@ def approximate_neighbours(
     """
     if trees < 1 or calibration_queries < 1 or not 0 < target_recall <= 1:
         raise ValueError("expected a tree or more, a query or more, and a recall in (0, 1]")
+    if min(k, shard_rows, query_rows) < 1:
+        raise ValueError("k, the size of a shard and a task's share of queries must be positive")
     vectors, queries = (
         finite_vectors(side).filter(F.exists("embedding", lambda x: x != 0))
         for side in (vectors, queries)
     )
-    search = partial(_search, k, trees, target_recall, calibration_queries, seed)
-    return search_tiles(vectors, queries, search, pa.float64(), k, shard_rows, query_rows)
+    open_shard = partial(_ShardSearch, k, trees, target_recall, calibration_queries, seed)
+    shards, search = Shards.dealt(vectors, shard_rows), Search(open_shard, pa.float64(), query_rows)
+    return top_ranked(shards.ask_all(*unique_vectors(queries), search), k)
 
 
 class PrefixForest:
@@ -119,19 +126,34 @@ class PrefixForest:
         return _BITS - np.frexp(least)[1]
 
 
-def _search(
-    k: int, trees: int, recall: float, sample: int, seed: int, stock: Vectors, asked: Vectors
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    forest = PrefixForest(stock.matrix, trees, seed)
-    chosen = np.random.default_rng(seed).permutation(len(asked.ids))[:sample]
-    everything = np.arange(len(stock.ids))
-    truth = [_nearest(stock, everything, asked.ids[n], asked.matrix[n], k)[0] for n in chosen]
-    # With this many entries over all trees, some tree holds k rows besides the query's own.
-    entries = trees * (k + 1)
-    while (reached := _recall(forest.candidates(asked.matrix[chosen], entries), truth)) < recall:
-        entries += entries if reached < 0.8 * recall else entries // 4 + 1
-    for number, rows in enumerate(forest.candidates(asked.matrix, entries)):
-        yield _nearest(stock, rows, asked.ids[number], asked.matrix[number], k)
+class _ShardSearch:
+    """One shard's forest. The first block of queries, a fair sample of them all, calibrates it."""
+
+    def __init__(
+        self, k: int, trees: int, recall: float, sample: int, seed: int, stock: Vectors
+    ) -> None:
+        self._k, self._recall, self._sample, self._seed = k, recall, sample, seed
+        self._stock, self._forest = stock, PrefixForest(stock.matrix, trees, seed)
+        # With this many entries over all trees, some tree holds k rows besides the query's own.
+        self._entries, self._calibrated = trees * (k + 1), False
+
+    def __call__(self, asked: Vectors) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if not self._calibrated:
+            self._calibrate(asked)
+        for number, rows in enumerate(self._forest.candidates(asked.matrix, self._entries)):
+            yield _nearest(self._stock, rows, asked.ids[number], asked.matrix[number], self._k)
+
+    def _calibrate(self, asked: Vectors) -> None:
+        chosen = np.random.default_rng(self._seed).permutation(len(asked.ids))[: self._sample]
+        queries, everything = asked.matrix[chosen], np.arange(len(self._stock.ids))
+        truth = [
+            _nearest(self._stock, everything, query_id, query, self._k)[0]
+            for query_id, query in zip(asked.ids[chosen], queries, strict=True)
+        ]
+        entries = self._entries
+        while (reached := _recall(self._forest.candidates(queries, entries), truth)) < self._recall:
+            entries += entries if reached < 0.8 * self._recall else entries // 4 + 1
+        self._entries, self._calibrated = entries, True
 
 
 def _recall(candidates: Iterator[np.ndarray], truth: list[np.ndarray]) -> float:

@@ -5,7 +5,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from percase.llm import block_search
+from percase.llm import block_search, prefix_forest
 from percase.llm.block_search import BlockIndex, exact_top_k
 from percase.llm.prefix_forest import PrefixForest, approximate_neighbours
 from tests.comparing import assert_rows
@@ -80,6 +80,46 @@ def test_over_several_shards_few_blocks_of_clustered_vectors_are_scored(spark, t
     assert 0 < scored.value < 0.1 * len(asked) * len(vectors) / 16
 
 
+def test_a_query_goes_only_to_shards_whose_bound_reaches_its_kth_score(spark, table, monkeypatch):
+    visits, search = spark.sparkContext.accumulator(0), block_search._search
+    chance = np.random.default_rng(0)
+    topics = chance.standard_normal((60, 16))
+    matrix = np.repeat(topics / np.linalg.norm(topics, axis=1, keepdims=True), 64, axis=0)
+    vectors = dict(enumerate((matrix + chance.uniform(-0.02, 0.02, matrix.shape)).tolist()))
+
+    def counting_search(k, scale, block_rows, stock, asked):
+        visits.add(len(asked.ids))
+        return search(k, scale, block_rows, stock, asked)
+
+    monkeypatch.setattr(block_search, "_search", counting_search)
+    rows, asked = table(vectors.items()), range(0, 3_840, 100)
+    found = exact_top_k(rows, rows.filter("vec_id % 100 = 0"), 10, shard_rows=256)
+    assert_rows(found, brute_force.top_scores(vectors, asked, 10, scale=64))
+    assert len(asked) <= visits.value < 0.1 * 15 * len(asked)
+
+
+def test_exact_search_on_odd_vectors_in_shards_smaller_than_k(table):
+    usable = {-7: [0.0, 0.0], 2: [-0.01, 0.5, -2.0], 3: [0.3], 4: [], 5: [3e7, 1.0], 6: [-1.0]}
+    usable |= {7: [-1.0], 8: [3e7, 1.0], 9: [0.0, 0.0, 0.0, 4.0]}
+    rows = table([*UNUSABLE, *usable.items(), (2, usable[2])])
+    found = sorted(exact_top_k(rows, rows, 3, shard_rows=3, query_rows=4).collect())
+    assert found == brute_force.top_scores(usable, list(usable), 3, scale=64)
+
+
+def test_a_forest_is_built_once_for_all_blocks_of_queries(spark, table, monkeypatch):
+    built, shard_search = spark.sparkContext.accumulator(0), prefix_forest._ShardSearch
+
+    def counting_search(*arguments):
+        built.add(1)
+        return shard_search(*arguments)
+
+    monkeypatch.setattr(prefix_forest, "_ShardSearch", counting_search)
+    monkeypatch.setattr("percase.llm.vectors._QUERIES_AT_ONCE", 100)
+    rows = table(cloud(900, 8).items())
+    assert len(approximate_neighbours(rows, rows, 5, shard_rows=300).collect()) == 5 * 900
+    assert built.value == 3
+
+
 def test_the_forest_keeps_its_recall_on_queries_that_did_not_calibrate_it(table):
     matrix = np.random.default_rng(1).standard_normal((6_000, 24))
     rows = table(enumerate(matrix.tolist()))
@@ -125,3 +165,4 @@ def test_nothing_to_find(table, search):
     none, one = table([]), table([(1, [1.0])])
     for vectors, queries in [(none, one), (one, none), (one, one)]:
         assert search(vectors, queries).collect() == []
+    assert search(table([(1, [1.0]), (2, [1.0])]), none, shard_rows=1).collect() == []
