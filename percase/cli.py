@@ -100,6 +100,9 @@ def _add_shared_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument("--as-of", type=date.fromisoformat, help="default: today")
     if "feed" in accepted:
         command.add_argument("--inbox", help="where new files land; default: replay the source")
+        command.add_argument(
+            "--inbox-expires", action="store_true", help="allow old files to leave the inbox"
+        )
         command.add_argument("--interval", help="keep running, and look for files this often")
         command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
     command.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table")
@@ -135,7 +138,8 @@ def _run_job(spark: SparkSession, job: Job, options: argparse.Namespace) -> None
     if "config" in options:
         given["config"] = _config(options)
     if "inbox" in options:
-        given["feed"] = Feed(options.inbox, options.files_per_batch, options.interval)
+        arrival = options.inbox, options.files_per_batch, options.interval
+        given["feed"] = Feed(*arrival, inbox_expires=options.inbox_expires)
     result = job(spark, **given)
     if options.save:
         result.write.parquet(options.save)

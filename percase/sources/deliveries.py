@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from percase.sources.tables import SCHEMAS, Tables
@@ -42,11 +42,8 @@ class Deliveries:
         if number > 1:
             known = self._known_before(number)
             gone = known.join(listed, _FILE, "left_anti").withColumnRenamed(DELIVERY, "withdraws")
-            if not revisable and (changed := gone.head()):
-                raise ValueError(
-                    f"{changed.path} is gone or has changed since it was merged; deliver new rows"
-                    " in new files, or start again with a new output folder"
-                )
+            if not revisable:
+                _require_none_gone(gone)
             changes = changes.join(known, _FILE, "left_anti").unionByName(gone)
         return not save_table(changes, self._list(number)).isEmpty()
 
@@ -91,13 +88,7 @@ class Deliveries:
 
     def _listing(self) -> DataFrame:
         if path := self._tables.path(self._name):
-            files = self._tables.spark.read.load(path, "binaryFile")
-            version = F.xxhash64("length", "modificationTime")
-            # Spark would start a task for every 128 MB of files that it does not read.
-            few_tasks = files.select("path", version, _stored_file()).coalesce(
-                self._tables.spark.sparkContext.defaultParallelism
-            )
-            return few_tasks.toDF(*_FILE, SOURCE_FILE)
+            return _stored_files(self._tables.spark, path)
         if "file_id" in (rows := self._tables[self._name]).columns:
             listing = rows.select(self._given_path(), F.xxhash64("saved_at"))
         else:
@@ -106,10 +97,51 @@ class Deliveries:
         return listing.toDF(*_FILE).withColumn(SOURCE_FILE, F.xxhash64("path"))
 
 
+class FileWatch:
+    """Makes sure that files are only ever added to the folder at ``path``.
+
+    Just two listings are kept in ``notes``, however often it looks. A new one replaces the older,
+    so a stop while it is written leaves the other whole.
+    """
+
+    def __init__(self, notes: Location, path: str) -> None:
+        self._notes, self._path = notes, path
+
+    def look(self) -> None:
+        """Fail if a file that was there at an earlier look is gone or changed; note new ones."""
+        listed = _stored_files(self._notes.spark, self._path)
+
+        def files_in(slot: Location) -> int:
+            return load_table(slot, listed.schema).count() if (slot / "_SUCCESS").exists() else 0
+
+        slots = sorted((files_in(self._notes / name), name) for name in ("seen-a", "seen-b"))
+        (_, older), (known, newer) = slots
+        if known:
+            seen = load_table(self._notes / newer, listed.schema)
+            _require_none_gone(seen.join(listed, _FILE, "left_anti"))
+        if listed.count() > known:
+            save_table(listed, self._notes / older)
+
+
 def delivery_folder(table: Location, number: int) -> Location:
     """Where a table that is partitioned by delivery keeps one."""
     return table / f"{DELIVERY}={number}"
 
 
+def _require_none_gone(gone: DataFrame) -> None:
+    if changed := gone.head():
+        raise ValueError(
+            f"{changed.path} is gone or has changed since it was merged; deliver new rows"
+            " in new files, or start again with a new output folder"
+        )
+
+
+def _stored_files(spark: SparkSession, path: str) -> DataFrame:
+    version = F.xxhash64("length", "modificationTime")
+    files = spark.read.load(path, "binaryFile").select("path", version, _stored_file())
+    # Spark would start a task for every 128 MB of files that it does not read.
+    return files.coalesce(spark.sparkContext.defaultParallelism).toDF(*_FILE, SOURCE_FILE)
+
+
 def _stored_file() -> Column:
     return F.xxhash64("_metadata.file_path")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from percase.operators.sizing import file_count
 from percase.session import session_settings
-from percase.sources.deliveries import Deliveries
+from percase.sources.deliveries import Deliveries, FileWatch
 from percase.sources.tables import SCHEMAS, Source, Tables
 from percase.storage.folders import Location, Output, output_folder, replace_output
 
@@ -30,12 +30,16 @@ class Feed:
         interval: Keep running and look for files this often, for example ``"1 minute"``. Without
             one, the job stops when it has caught up.
         replay_batches: Into how many micro-batches a replay is cut, or more if it is large.
+        inbox_expires: Old files are cleared out of the inbox, and their rows never come again.
+            Otherwise the job fails, before its next batch, once a file has gone or changed,
+            because a compacted inbox would be counted twice.
     """
 
     inbox: str | None = None
     files_per_batch: int = 1_000
     interval: str | None = None
     replay_batches: int = 3
+    inbox_expires: bool = False
 
     def __post_init__(self) -> None:
         if self.interval and not self.inbox:
@@ -55,12 +59,17 @@ class StreamRun:
         self.tables = Tables.of(spark, source)
         self.folder = output_folder(spark, output) / job
         self._feed = feed
+        self._watches: dict[str, FileWatch] = {}
 
     def open(self, name: str) -> DataFrame:
         """A source table as a stream whose batches come in no particular order."""
         feed = self._feed
         if feed.inbox:
-            return self._read(name, f"{feed.inbox}/{name}.parquet", feed.files_per_batch)
+            path = f"{feed.inbox}/{name}.parquet"
+            if not feed.inbox_expires:
+                self._watches[name] = FileWatch(self.folder / "inbox" / name, path)
+                self._watches[name].look()
+            return self._read(name, path, feed.files_per_batch)
         path, new_files = self._replay(name)
         per_batch = math.ceil(new_files / feed.replay_batches) or feed.files_per_batch
         return self._read(name, path, min(per_batch, feed.files_per_batch))
@@ -150,9 +159,16 @@ class StreamRun:
         """Run the job's one checkpointed query, in append mode and under its own ``settings``."""
         interval = self._feed.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+
+        def take_if_intact(batch: DataFrame, number: int) -> None:
+            for watch in self._watches.values():
+                watch.look()
+            take_batch(batch, number)
+
         with session_settings(self.spark, settings or {}):
             query = (
-                stream.writeStream.foreachBatch(take_batch)
+                # A job that stops when it has caught up lists its inbox only once, at the start.
+                stream.writeStream.foreachBatch(take_if_intact if interval else take_batch)
                 .outputMode("append")
                 .option("checkpointLocation", (self.folder / "checkpoint").path)
                 .trigger(**trigger)

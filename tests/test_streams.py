@@ -14,9 +14,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from percase.operators import joins
+from percase.sources.deliveries import FileWatch
 from percase.sources.tables import SCHEMAS, Tables
 from percase.storage.versioned import VersionedTable, read_current
 from percase.streaming import Feed, labor, sales, transfers
+from percase.streaming.run import StreamRun
 from tests.building import (
     add_file,
     arrow_table,
@@ -257,3 +259,49 @@ def test_dimensions_are_sized_once_for_all_batches(spark, source, out, monkeypat
     monkeypatch.setattr(joins, "fits_broadcast", lambda rows: not sized.append(rows.columns[0]))
     sales.stream_weekly_sales(spark, source(fact_sales=[sale(week(0), "JA", 1, 1)] * 9), out)
     assert sized == ["warehouse_key", "customer_key"]
+
+
+def test_a_compacted_inbox_stops_the_job_unless_its_files_may_expire(spark, source, out, tmp_path):
+    folder, inbox, line = source(), tmp_path / "inbox", sale(week(0), "JA", 1, 1)
+    inbox.mkdir()
+
+    def lines_counted(**options):
+        feed = Feed(inbox=str(inbox), **options)
+        return sales.stream_weekly_sales(spark, folder, out, feed=feed).head().line_count
+
+    first = add_file(inbox, "fact_sales", [line])
+    assert lines_counted() == 1
+    add_file(inbox, "fact_sales", [line, line])
+    first.unlink()
+    for _ in range(2):
+        with pytest.raises(ValueError, match="0.parquet is gone or has changed"):
+            lines_counted()
+    assert lines_counted(inbox_expires=True) == 3
+
+
+def test_a_running_job_notices_a_vanished_file_before_its_next_batch(spark, source, out, tmp_path):
+    inbox, taken = tmp_path / "inbox", []
+    inbox.mkdir()
+    first = add_file(inbox, "fact_sales", [sale(week(0), "JA", 1, 1)])
+    run = StreamRun(spark, source(), out, "job", Feed(str(inbox), interval="100 milliseconds"))
+
+    def take_and_compact(batch, number):
+        taken.append(batch.count())
+        first.rename(first.with_name("compacted.parquet"))
+
+    with pytest.raises(StreamingQueryException, match="is gone or has changed"):
+        run.follow(run.open("fact_sales"), take_and_compact)
+    assert taken == [1]
+
+
+def test_a_watch_keeps_two_listings_and_sees_a_file_rewritten_in_place(out, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    watch = FileWatch(out / "notes", str(inbox))
+    for name in "abc":
+        (inbox / name).write_text("rows")
+        watch.look()
+    assert (out / "notes").names() == ["seen-a", "seen-b"]
+    (inbox / "c").write_text("more rows")
+    with pytest.raises(ValueError, match="/c is gone or has changed"):
+        watch.look()
