@@ -37,13 +37,18 @@ def forecast_cases(
 
     ``history`` has the ``cases`` of earlier weeks, one row per site and week. It is read twice and
     should be stored. Only the network's index, one number per calendar week, is collected.
+
+    ``damped_weeks`` lists the site's weeks that were cut down to the spike limit or raised to zero,
+    and ``seasonal`` is false if the history was too short for anything but a flat forecast.
     """
     site, age = Window.partitionBy(SITE), F.col("age")
     ceiling = spike_limit * F.median(F.when(F.col("cases") > 0, F.col("cases"))).over(site)
+    counted = F.greatest(F.least("cases", ceiling), F.lit(0.0))
     damped = history.select(
         SITE,
         F.ceil(F.datediff(F.lit(first_week), WEEK) / 7).alias("age"),
-        F.greatest(F.least("cases", ceiling), F.lit(0.0)).alias("cases"),
+        F.when(counted != F.col("cases"), F.col(WEEK)).alias("damped_week"),
+        counted.alias("cases"),
     )
     # Dividing by the usual cases of the sites present keeps openings and closings out of the index.
     by_age = (
@@ -53,24 +58,28 @@ def forecast_cases(
     )
     index = dict(sorted(by_age.dropna().collect()))
 
-    pattern = _continue_pattern(index, weeks, min_pattern_weeks)
+    seasonal = len(index) >= max(min_pattern_weeks, 1)
+    pattern = _continue_pattern(index, weeks, seasonal)
+    damped_weeks = F.sort_array(F.collect_list("damped_week")).alias("damped_weeks")
     weight = F.pow(0.5, age / LEVEL_HALF_LIFE_WEEKS)
     level = ratio(F.sum(weight * F.col("cases")), F.sum(weight * look_up(age, index)))
     return (
         damped.groupBy(SITE)
-        .agg(F.zeroifnull(level).alias("level"))
+        .agg(F.zeroifnull(level).alias("level"), damped_weeks)
         .select("*", F.posexplode(F.lit(pattern)).alias("ahead", "index"))
         .select(
             F.date_add(F.lit(first_week), 7 * F.col("ahead")).alias(WEEK),
             SITE,
             round_even(F.col("level") * F.col("index"), 2).alias("forecast_cases"),
+            "damped_weeks",
+            F.lit(seasonal).alias("seasonal"),
         )
     )
 
 
-def _continue_pattern(index_by_age: dict[int, float], weeks: int, min_weeks: int) -> np.ndarray:
-    """The network's index for the coming weeks; flat until ``min_weeks`` have been seen."""
-    if len(index_by_age) < max(min_weeks, 1):
+def _continue_pattern(index_by_age: dict[int, float], weeks: int, seasonal: bool) -> np.ndarray:
+    """The network's index for the coming weeks; flat unless ``seasonal``."""
+    if not seasonal:
         recent = list(index_by_age.values())[: WEEKS_PER_YEAR // 4]
         return np.full(weeks, np.mean(recent or [1.0]))
 

@@ -35,9 +35,12 @@ def project_labor(
     ``history`` is the weekly panel with each week's ``acc_week_number``. All weeks before
     ``year_start`` are used, each year back at half the weight for a site's level. Sites that worked
     in the year before it are projected. The fewer ``history_weeks`` a site has, the more its
-    seasons and its yearly ``wage_growth`` lean on the network's.
+    seasons and its yearly ``wage_growth`` lean on the network's. ``slipped_weeks`` lists the weeks
+    that were left out as keying slips.
     """
-    weeks = checkpoint(_usable_weeks(history, year_start, slip_factor))
+    judged = checkpoint(_judged_weeks(history, year_start, slip_factor))
+    weeks, slipped = judged.where("plausible"), F.when(~F.col("plausible"), F.col(WEEK))
+    slips = judged.groupBy(SITE).agg(F.sort_array(F.collect_list(slipped)).alias("slipped_weeks"))
     own_season = ratio(F.sum("raw_labor_hours"), F.sum("hours_at_usual_pace"))
     # One number for each of the twelve periods.
     network_seasons = dict(weeks.groupBy("period_no").agg(own_season).collect())
@@ -66,6 +69,7 @@ def project_labor(
             F.map_from_entries(F.collect_list(F.struct("period_no", "season"))).alias("seasons"),
         )
         .where(F.col("latest") >= -1)
+        .join(slips, SITE)
     )
 
     periods = [
@@ -82,6 +86,7 @@ def project_labor(
         F.expm1("trend").alias("wage_growth"),
         F.exp(F.col("log_wage") + F.col("trend") * middle).alias("hourly_cost"),
         (F.col("pace") / season).alias("cases_per_hr"),
+        F.array_join(F.col("slipped_weeks").cast("array<string>"), ", ").alias("slipped_weeks"),
     )
 
 
@@ -99,26 +104,28 @@ def _years_since(start: date, day: Column | str) -> Column:
     return F.datediff(day, F.lit(start)) / 364
 
 
-def _usable_weeks(history: DataFrame, year_start: date, slip_factor: float) -> DataFrame:
-    """The earlier weeks that are no slips, each measured against its site's usual figures."""
+def _judged_weeks(history: DataFrame, year_start: date, slip_factor: float) -> DataFrame:
+    """The earlier weeks, each measured against those of its site that are ``plausible``."""
     site = Window.partitionBy(SITE)
     wage, pace = ratio(*PAYROLL_MEASURES), ratio("cases", "raw_labor_hours")
 
     def plausible(value: Column) -> Column:
         return (value / F.median(value).over(site)).between(1 / slip_factor, slip_factor)
 
-    usual_hours_per_case = F.sum("raw_labor_hours").over(site) / F.sum("cases").over(site)
+    def usual(name: str) -> Column:
+        return F.avg(F.when(F.col("plausible"), F.col(name))).over(site)
+
+    usual_hours_per_case = usual("raw_labor_hours") / usual("cases")
     return (
         history.where(all_positive("cases", *PAYROLL_MEASURES))
         .withColumns({"years": _years_since(year_start, WEEK), "log_wage": F.log(wage)})
         .where(F.col("years") < 0)
         .withColumn("plausible", plausible(wage) & plausible(pace))
-        .where("plausible")
         .withColumns(
             {
                 "period_no": period_number("acc_week_number"),
-                "wage_deviation": F.col("log_wage") - F.avg("log_wage").over(site),
-                "time_deviation": F.col("years") - F.avg("years").over(site),
+                "wage_deviation": F.col("log_wage") - usual("log_wage"),
+                "time_deviation": F.col("years") - usual("years"),
                 "hours_at_usual_pace": F.col("cases") * usual_hours_per_case,
             }
         )

@@ -29,6 +29,8 @@ MIN_STAFFING_WEEKS = 8
 RISK_MODEL = "goal_miss_model"
 SEGMENT_MODEL = "customer_segment_model"
 
+_REMARKS = ["damped_weeks", "seasonal"]
+
 
 def labor_hours_model(
     spark: SparkSession,
@@ -110,7 +112,7 @@ def weekly_cases_forecast(
     actual cases and against the site's plain mean. A site needs ``min_history`` earlier weeks, one
     of them among the last four. A week counts for at most ``spike_limit`` times its site's median,
     and the network shows a season from ``min_pattern_weeks`` on. Writes the ``case_forecasts``
-    table.
+    table, which also names each site's ``damped_weeks`` and says if the forecast is ``seasonal``.
     """
     first_week = first_week or config.last_closed_week - timedelta(weeks=weeks - 1)
     sums = checkpoint(star.network_week_sums(Tables.of(spark, source)).select(*SITE_WEEK, "cases"))
@@ -125,9 +127,9 @@ def weekly_cases_forecast(
         .join(sites.where("qualifies"), SITE)
         .join(sums, SITE_WEEK, "left")
         .withColumn("actual_cases", F.zeroifnull("cases"))
-        .select(*SITE_WEEK, "forecast_cases", "actual_cases", "baseline_cases")
+        .select(*SITE_WEEK, "forecast_cases", "actual_cases", "baseline_cases", *_REMARKS)
     )
-    return save_table(forecasts, output_folder(spark, output) / "case_forecasts")
+    return save_table(forecasts, output_folder(spark, output) / "case_forecasts").drop(*_REMARKS)
 
 
 def goal_miss_risk(
@@ -202,7 +204,8 @@ def next_year_goal_proposal(
     ``year`` defaults to the last fiscal year with a configured start, and only weeks before it are
     used. ``stretch`` is the share by which the goals undercut the expected cost. A site without a
     paid-time-off factor gets only a raw goal. A week whose hourly cost or pace is ``slip_factor``
-    times off its site's median is taken for a keying slip. Writes the ``proposed_goals`` table.
+    times off its site's median is taken for a keying slip, and named in ``slipped_weeks``. Writes
+    the ``proposed_goals`` table.
     """
     tables, year = Tables.of(spark, source), year or max(config.year_starts)
     history = all_site_kpis(spark, tables).join(F.broadcast(star.fiscal_weeks(tables)), WEEK)

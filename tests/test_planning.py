@@ -13,7 +13,6 @@ from percase.definitions import sql_definition
 from percase.models import miss_risk
 from percase.models.demand import forecast_cases
 from percase.models.goal_setting import project_labor
-from percase.models.goal_setting import project_labor
 from percase.models.segments import SegmentModel
 from percase.models.staffing import fit_staffing_lines
 from percase.models.week_effects import fit_site_and_week_effects
@@ -82,7 +81,8 @@ def test_the_forecast_follows_trend_and_season_and_ignores_a_bulk_load(frame):
 
     forecasts = forecast_cases(history, week(104), 13).collect()
     assert len(forecasts) == 9 * 13
-    for day, site, cases in forecasts:
+    for day, site, cases, damped_weeks, seasonal in forecasts:
+        assert seasonal and damped_weeks == {"S0": [week(100)], "RETURNS": [week(103)]}.get(site, [])
         expected = levels.get(site, 0) * demand((day - week(0)).days // 7)
         assert cases == pytest.approx(expected, rel=0.08)
 
@@ -201,7 +201,7 @@ def test_a_projection_continues_the_wage_trend_and_ignores_slips_and_later_weeks
     )
     starts = [104 + 13 * quarter + n for quarter in range(4) for n in (0, 4, 8)]
     assert_rows(
-        project_labor(frame(schema, rows), week(104)),
+        project_labor(frame(schema, rows), week(104)).drop("slipped_weeks"),
         [(i + 1, week(n), "JA", 103, 0.05, wage(n + 2), 40) for i, n in enumerate(starts)],
     )
 
@@ -251,3 +251,25 @@ def test_a_week_three_years_old_changes_the_proposal(frame):
     flat, rising = projected(200), projected(150)
     assert flat.history_weeks == 21 and flat.hourly_cost == pytest.approx(20)
     assert rising.wage_growth > 0.05 and rising.hourly_cost > 20.2
+
+
+def test_stored_forecasts_name_the_weeks_that_were_damped(spark, source, out):
+    lines = [sale(week(n), "JA", 1, 500 if n == 7 else 10) for n in range(26)]
+    planning.weekly_cases_forecast(spark, source(fact_sales=lines), out, first_week=week(26))
+    stored = spark.read.parquet((out / "case_forecasts").path).head()
+    assert stored.damped_weeks == [week(7)] and not stored.seasonal
+
+
+def test_a_proposal_names_the_weeks_that_it_took_for_slips(frame):
+    costs = {-9: 2_000, -2: 20}
+    history = frame(
+        "week_start date, warehouse string, cases double, raw_labor_cost double, "
+        "raw_labor_hours double, acc_week_number int",
+        [(week(n), "JA", 100, costs.get(n, 200), 10, n % 52 + 1) for n in range(-20, 0)]
+        + [(week(-1), "ML", 100, 200, 10, 52)],
+    )
+    shown = "warehouse", "history_weeks", "hourly_cost", "slipped_weeks"
+    assert_rows(
+        project_labor(history, week(0)).where("period_no = 1").select(*shown),
+        [("JA", 18, 20.0, f"{week(-9)}, {week(-2)}"), ("ML", 1, 20.0, "")],
+    )
