@@ -3,37 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 # Field numbers and values of the file's protocol buffer.
 _PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
 _PIECE_TYPE, _NORMAL, _USER_DEFINED, _UNUSED = 3, 1, 4, 5
-# Settings with their message, field, default, and the value that encoding here relies on.
+_UNIGRAM, _BPE = 1, 2
+# Settings with their message, field and default.
 _SETTINGS = {
-    "model_type=bpe": (_TRAINER, 3, 1, 2),
-    "treat_whitespace_as_suffix=false": (_TRAINER, 24, 0, 0),
-    "byte_fallback=true": (_TRAINER, 35, 0, 1),
-    "normalization_rule_name=identity": (_NORMALIZER, 2, b"", b""),
-    "add_dummy_prefix=true": (_NORMALIZER, 3, 1, 1),
-    "remove_extra_whitespaces=false": (_NORMALIZER, 4, 1, 0),
-    "escape_whitespaces=true": (_NORMALIZER, 5, 1, 1),
+    "model_type": (_TRAINER, 3, _UNIGRAM),
+    "treat_whitespace_as_suffix": (_TRAINER, 24, False),
+    "precompiled_charsmap": (_NORMALIZER, 2, b""),
+    "add_dummy_prefix": (_NORMALIZER, 3, True),
+    "remove_extra_whitespaces": (_NORMALIZER, 4, True),
+    "escape_whitespaces": (_NORMALIZER, 5, True),
 }
 _NUMBER, _SIZED, _FIXED_SIZES = 0, 2, {1: 8, 5: 4}
 
 
-def user_symbol_ids(model: bytes) -> list[int]:
-    """The pieces that are always matched whole. Fails for a kind of model that is not supported."""
+class ModelTraits(NamedTuple):
+    """Whether a model is BPE and rewrites texts first, and the pieces that it matches whole."""
+
+    merges: bool
+    normalizes: bool
+    user_symbol_ids: list[int]
+
+
+def model_traits(model: bytes) -> ModelTraits:
+    """What encoding must know of a model file. Fails for a kind of model that is not supported."""
     messages = {_PIECE: [], _TRAINER: [], _NORMALIZER: []}
     for field, value in _fields(model):
         messages.get(field, []).append(value)
     types = [dict(_fields(piece)).get(_PIECE_TYPE, _NORMAL) for piece in messages[_PIECE]]
-    lacking = [
-        name
-        for name, (message, field, default, needed) in _SETTINGS.items()
-        if dict(_fields(b"".join(messages[message]))).get(field, default) != needed
-    ]
-    if lacking or _UNUSED in types:
-        raise ValueError(f"expected a model with {', '.join(lacking) or 'no unused pieces'}")
-    return [piece_id for piece_id, kind in enumerate(types) if kind == _USER_DEFINED]
+    settings = {
+        name: dict(_fields(b"".join(messages[message]))).get(field, default)
+        for name, (message, field, default) in _SETTINGS.items()
+    }
+    needs = {
+        "model_type=bpe or unigram": settings["model_type"] in (_UNIGRAM, _BPE),
+        "treat_whitespace_as_suffix=false": not settings["treat_whitespace_as_suffix"],
+        "add_dummy_prefix=true": settings["add_dummy_prefix"],
+        "escape_whitespaces=true": settings["escape_whitespaces"],
+        "no unused pieces": _UNUSED not in types,
+    }
+    if lacking := [need for need, is_met in needs.items() if not is_met]:
+        raise ValueError(f"expected a model with {', '.join(lacking)}")
+    return ModelTraits(
+        merges=settings["model_type"] == _BPE,
+        normalizes=bool(settings["precompiled_charsmap"] or settings["remove_extra_whitespaces"]),
+        user_symbol_ids=[number for number, kind in enumerate(types) if kind == _USER_DEFINED],
+    )
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -1,5 +1,7 @@
 """SentencePiece encoding by a Viterbi search over many words at once, and decoding.
 
+Under a unigram model, the best path is the one with the greatest sum of scores.
+
 A BPE model's scores are merge ranks, so the best sum of scores alone would not give the ids that a
 model was trained on. But BPE's result is the one segmentation in which every two neighbours would
 stay apart if they were encoded on their own. The lattice therefore has a transition only between
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from percase.llm import arrays
-from percase.llm.piece_models import user_symbol_ids
+from percase.llm.piece_models import model_traits
 from percase.llm.tasks import kept_by_worker, per_text
 from percase.llm.tokenizing import IDS, WordwiseEncoder
 
@@ -33,14 +35,19 @@ _CELLS_AT_ONCE = 1 << 18
 _FEW_PAIRS = 48
 # Most piece lengths divide this, so a trial cut in a run of one piece holds.
 _TRIAL_LENGTH = 240
+# Under a unigram model, a character without a piece scores this far below the rarest piece.
+_UNKNOWN_PENALTY = 10.0
 
 
 def piece_ids(text: Column, model_file: str) -> Column:
-    """The ids of a whole text under a BPE model that has byte fallback and does not normalize.
+    """The ids of a whole text under a BPE or unigram model that marks the starts of words.
+
+    Any other kind of model is refused at once. A text is normalized by the model's own rules, and
+    user-defined symbols are matched whole. Unigram scores are added as doubles, word by word, so
+    the ``sentencepiece`` library may choose otherwise between paths that tie within its rounding.
 
-    Any other kind of model is refused at once. User-defined symbols are matched whole. A null text
-    gives null, and an empty one no ids. Each row is encoded by itself, so repeated rows give
-    repeated results and an empty table none. Bytes that are not UTF-8 count as U+FFFD.
+    A null text gives null, and an empty one no ids. Each row is encoded by itself, so repeated rows
+    give repeated results and an empty table none. Bytes that are not UTF-8 count as U+FFFD.
     """
     return per_text(partial(_encode, _shared(model_file)), IDS, F.make_valid_utf8(text))
 
@@ -134,6 +141,17 @@ class MergeRules:
         return parts, last
 
 
+class FreeRules:
+    """The counterpart of :class:`MergeRules` for a unigram vocabulary: any pieces may meet."""
+
+    def __init__(self, scores: dict[str, float]) -> None:
+        self.texts, self.outside = list(scores), len(scores)
+
+    def allow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """True for each pair."""
+        return np.ones(len(left), bool)
+
+
 class PieceCodec:
     """Encodes and decodes Arrow arrays with the pieces of one model file."""
 
@@ -153,12 +171,14 @@ class PieceCodec:
         self._starts_word = np.zeros(len(library) + 1, bool)
         self._starts_word[[ids[text] for text in ids if text.startswith(" ")]] = True
 
-        self._symbols = {surfaces[number].decode(): number for number in user_symbol_ids(model)}
-        merged = (text for text in ids if text not in self._symbols)
-        self._rules = MergeRules({text: library.get_score(ids[text]) for text in merged})
+        self._traits, self._normalize = model_traits(model), library.normalize
+        self._symbols = {surfaces[it].decode(): it for it in self._traits.user_symbol_ids}
+        scores = {text: library.get_score(ids[text]) for text in ids if text not in self._symbols}
+        self._rules = MergeRules(scores) if self._traits.merges else FreeRules(scores)
+        unknown_score = 0.0 if self._traits.merges else min(scores.values()) - _UNKNOWN_PENALTY
         texts = self._rules.texts
         self._ids = np.array([ids[text] for text in texts] + [-1])
-        self._scores = np.array([library.get_score(ids[text]) for text in texts] + [0.0])
+        self._scores = np.array([scores[text] for text in texts] + [unknown_score])
         self._lengths = np.array([len(text) for text in texts] + [1])
         keys = np.array([_key(text) for text in texts], np.uint64)
         self._keys, self._key_pieces = np.sort(keys), np.append(np.argsort(keys), -1)
@@ -173,11 +193,23 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
-        spaced = pc.replace_substring(texts, _SPACE_MARK, " ")
-        prefixed = pc.binary_join_element_wise("", spaced, " ")
-        ids, offsets = self._words.encode(pc.if_else(pc.equal(spaced, ""), "", prefixed))
+        ids, offsets = self._words.encode(self._marked(texts))
+        if self._byte_ids[0] == self._unknown_id:
+            # Without byte fallback, a text's run of unknown characters is one id.
+            repeats = np.zeros(len(ids) + 1, bool)
+            repeats[1:-1] = (ids[1:] == self._unknown_id) & (ids[:-1] == self._unknown_id)
+            repeats[offsets] = False
+            ids, offsets = ids[~repeats[:-1]], arrays.offsets_of(~repeats[:-1])[offsets]
         return pc.if_else(texts.is_null(), None, arrays.list_array(ids, offsets))
 
+    def _marked(self, texts: pa.Array) -> pa.Array:
+        """The texts as the model sees them, with a blank for each mark of a word's start."""
+        if self._traits.normalizes:
+            rewritten = [self._normalize(text or "") for text in arrays.python_values(texts)]
+            return pc.replace_substring(pa.array(rewritten, pa.string()), _SPACE_MARK, " ")
+        spaced = pc.replace_substring(texts, _SPACE_MARK, " ")
+        return pc.if_else(pc.equal(spaced, ""), "", pc.binary_join_element_wise("", spaced, " "))
+
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes of the text for each list of ids."""
         ids, offsets = arrays.flat_lists(lists)
@@ -227,9 +259,10 @@ class PieceCodec:
         """The piece that ends at each character of consecutive words, or -1.
 
         A very long word would advance alone, so it is cut on trial. Where the pieces on both sides
-        of a cut may not be neighbours, the cut is taken back and that part is decoded again.
+        of a cut may not be neighbours, the cut is taken back and that part is decoded again. Only
+        merge rules can confirm a cut, so under a unigram model no word is cut.
         """
-        trials = (np.diff(offsets) - 1) // _TRIAL_LENGTH
+        trials = (np.diff(offsets) - 1) // _TRIAL_LENGTH * self._traits.merges
         cuts = np.repeat(offsets[:-1], trials) + _TRIAL_LENGTH * arrays.ranges(1, trials)
         ending, undecided, attempt = np.full(len(points), -1), np.append(offsets[:-1], cuts), 0
         while len(undecided):
@@ -268,7 +301,8 @@ class PieceCodec:
             allowed = self._rules.allow(back[row, start], piece)
             totals = np.full(pieces.shape, -np.inf)
             totals[row, column] = np.where(allowed, best[row, start] + self._scores[piece], -np.inf)
-            choice = totals.argmax(axis=1)
+            # Of paths with equal scores, the one that ends in the longest piece.
+            choice = reach - 1 - totals[:, ::-1].argmax(axis=1)
             best[:, end], back[:, end] = totals[rows, choice], pieces[rows, choice]
 
         ending, ends = np.full(words.shape, -1), np.full(count, length)
@@ -288,7 +322,7 @@ def _key(text: str) -> int:
 
 def _shared(model_file: str) -> Broadcast:
     model = Path(model_file).read_bytes()
-    user_symbol_ids(model)
+    model_traits(model)
     return SparkSession.active().sparkContext.broadcast(model)
 
 

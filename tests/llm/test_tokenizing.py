@@ -2,6 +2,7 @@
 
 import json
 import random
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from percase.llm import arrays
@@ -104,10 +105,43 @@ def test_user_defined_symbols_are_matched_whole():
 
 
 @pytest.mark.parametrize(
-    ("changed", "named"), [(b"\x12\x02\x18\x01", "bpe"), (b"\x1a\x02\x20\x01", "whitespaces")]
+    ("changed", "named"), [(b"\x12\x02\x18\x03", "bpe"), (b"\x1a\x02\x28\x00", "whitespaces")]
 )
 def test_another_kind_of_model_is_refused_before_any_task_runs(spark, tmp_path, changed, named):
     model = tmp_path / "changed.model"
     model.write_bytes(Path(vocabulary_path(PIECE_VOCABULARY)).read_bytes() + changed)
     with pytest.raises(ValueError, match=named):
         piece_ids(F.lit("text"), str(model))
+
+
+def unigram_model(pieces, *, byte_fallback, normalizing):
+    """A model file with made-up scores, which are often equal and add up without rounding."""
+    chance, model = random.Random(0), b""
+    typed = [("<unk>", 2), ("<s>", 3), ("</s>", 3), ("<sep>", 4), *((it, 1) for it in pieces)]
+    for text, kind in typed + [(f"<0x{byte:02X}>", 6) for byte in range(256)] * byte_fallback:
+        score = struct.pack("<f", -chance.randrange(8, 24) / 2 * (kind == 1))
+        piece = bytes([0x0A, len(text.encode()), *text.encode(), 0x15, *score, 0x18, kind])
+        model += bytes([0x0A, len(piece), *piece])
+    normalizer = SentencePieceNormalizer(
+        rule_name="nmt_nfkc" if normalizing else "identity",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=normalizing,
+    )
+    trainer = bytes([0x12, 5, 0x18, 1, 0x98, 0x02, byte_fallback])
+    return model + trainer + normalizer.serialized_model_proto()
+
+
+@pytest.mark.parametrize("byte_fallback", [False, True])
+@pytest.mark.parametrize("normalizing", [False, True])
+def test_unigram_models_give_the_ids_of_sentencepiece(codecs, byte_fallback, normalizing):
+    pieces = codecs[1].id_to_piece([*range(259, 4_000), *range(len(codecs[1]))[-3_400:-1_500]])
+    model = unigram_model(pieces, byte_fallback=byte_fallback, normalizing=normalizing)
+    chance, odd = random.Random(2), [*TRICKY, "ﬁ", "Ａ", "𓀀𓀀", "<sep>"]
+    texts = ["".join(chance.choices(parts, k=8)) for parts in (pieces, odd) for _ in range(700)]
+    texts += ["", " ", "𓀀", "𓀀", prose(2_000, 0), "".join(chance.choices("etaoin", k=2_000))]
+    library, codec = SentencePieceProcessor(model_proto=model), codec_for(model)
+    ids = codec.encode(pa.array([*texts, None]))
+    assert ids.to_pylist() == [*library.encode(texts), None]
+    decoded = codec.decode(ids[:-1]).cast(pa.string()).to_pylist()
+    assert decoded == [library.decode(own) for own in ids[:-1].to_pylist()]
