@@ -128,14 +128,14 @@ def symbol_costs(counts: np.ndarray) -> np.ndarray:
 
 
 class Restorer:
-    """Decodes the suspicious spans of texts under the :func:`symbol_costs` of a corpus."""
+    """Decodes the suspicious spans of texts under the :func:`gram_counts` of a corpus."""
 
-    def __init__(self, costs: np.ndarray) -> None:
-        self._costs = memoryview(costs)
-        self._decoded = lru_cache(1 << 16)(self._viterbi)
+    def __init__(self, counts: np.ndarray) -> None:
+        self._counts, self._costs = memoryview(counts), memoryview(symbol_costs(counts))
+        self._decoded = lru_cache(1 << 16)(self._read)
 
     def __reduce__(self) -> tuple:
-        return Restorer, (self._costs.obj,)
+        return Restorer, (self._counts.obj,)
 
     def restore(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The :func:`folded` texts with their disguised words restored."""
@@ -149,17 +149,34 @@ class Restorer:
     ) -> tuple[np.ndarray, np.ndarray]:
         text, parts, done = data.tobytes(), [], 0
         for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
-            decode = self._decoded if end - start <= 64 else self._viterbi
+            decode = self._decoded if end - start <= 64 else self._read
             parts += text[done:start], decode(text[start:end])
             done = end
         growth = arrays.offsets_of(np.fromiter(map(len, parts[1::2]), np.int64) - (ends - starts))
         restored = np.frombuffer(b"".join([*parts, text[done:]]), np.uint8)
         return restored, offsets + growth[np.searchsorted(starts, offsets)]
 
-    def _viterbi(self, span: bytes) -> bytes:
+    def _read(self, span: bytes) -> bytes:
+        """Double letters and blanks are mostly right, so they go only for an attested reading."""
+        reading = self._viterbi(span)
+        if reading == span or self._is_attested(reading):
+            return reading
+        return self._viterbi(span, cautious=True)
+
+    def _is_attested(self, text: bytes) -> bool:
+        """Whether the corpus has every gram of the text's words, their starts and ends included."""
+        context = 0
+        for symbol in [*map(_symbol, text.decode()), _GAP]:
+            gram = context * _SYMBOLS + symbol
+            if gram and not self._counts[gram]:
+                return False
+            context = symbol and gram % _CONTEXTS
+        return True
+
+    def _viterbi(self, span: bytes, *, cautious: bool = False) -> bytes:
         # Per context of the last three symbols: the least cost, and its readings as a linked list.
         paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
-        for readings in [*_lattice(span.decode()), [("", _GAP, 0.0, 0.0)]]:
+        for readings in [*_lattice(span.decode(), cautious=cautious), [("", _GAP, 0.0, 0.0)]]:
             extended: dict[int, tuple[float, tuple]] = {}
             for context, (cost, path) in paths.items():
                 for text, symbol, in_word, after_gap in readings:
@@ -177,11 +194,17 @@ class Restorer:
         return "".join(reversed(texts)).encode()
 
 
-def _lattice(span: str) -> list[list[Reading]]:
-    """What each character may stand for, however long a run it is part of."""
+def _lattice(span: str, *, cautious: bool = False) -> list[list[Reading]]:
+    """What each character may stand for, however long a run it is part of.
+
+    If ``cautious``, a double letter stays, and so do blanks beside a word of several letters.
+    """
     lattice = []
     for run in re.finditer(r"(.)\1*+", span, re.DOTALL):
         character, repeats = run[1], len(run[0]) - 1
+        if cautious and _is_ordinary(span, *run.span()):
+            lattice += [_readings(character, True)[:1]] * len(run[0])
+            continue
         continues_number = run.start() > 0 and (span[run.start() - 1] + character).isdigit()
         lattice.append(_readings(character, continues_number))
         for repeat in range(1, repeats + 1):
@@ -190,17 +213,24 @@ def _lattice(span: str) -> list[list[Reading]]:
     return lattice
 
 
+def _is_ordinary(span: str, start: int, end: int) -> bool:
+    if span[start] != " ":
+        return end - start == 2 and span[start].isalpha()
+    sides = span[max(start - 2, 0) : start], span[end : end + 2]
+    return any(len(side) == 2 and side.isalpha() for side in sides)
+
+
+def _symbol(character: str) -> int:
+    return int(_SYMBOL_OF[min(ord(character), 0xFF)])
+
+
 @lru_cache(1024)
 def _readings(character: str, continues: bool) -> list[Reading]:
     """A sign that ``continues`` a number or a run is free once that is read as written."""
-
-    def symbol(text: str) -> int:
-        return int(_SYMBOL_OF[min(ord(text), 0xFF)])
-
     as_written = _SPACER_IN_WORD if character in SPACERS else _SIGN_IN_WORD * (character in LEET)
     as_written *= character not in " !*"
-    readings = [(character, symbol(character), as_written, 0.0 if continues else as_written)]
-    readings += [(it, symbol(it), _SUBSTITUTED, _SUBSTITUTED) for it in LEET.get(character, "")]
+    readings = [(character, _symbol(character), as_written, 0.0 if continues else as_written)]
+    readings += [(it, _symbol(it), _SUBSTITUTED, _SUBSTITUTED) for it in LEET.get(character, "")]
     return readings + [("", None, _SPACED, _SPACED)] * (character in SPACERS)
 
 

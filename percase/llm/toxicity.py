@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from percase.llm import arrays
-from percase.llm.deobfuscation import Restorer, count_character_grams, is_letter, symbol_costs
+from percase.llm.deobfuscation import Restorer, count_character_grams, is_letter
 from percase.llm.jaccard_join import similarity_components
 from percase.llm.scratch import Scratch
 from percase.llm.tasks import Batches, map_batches, per_text, text_portions
@@ -36,6 +36,8 @@ _LEAST_EVIDENCE = 6.0
 # A document's weight shrinks by this factor with each cue that already explains its label.
 _EXPLAINED = 0.7
 _RIDGE = 0.1
+# The candidates, and their uses, that Spark's driver holds at a time. They change no choice.
+_CANDIDATES_AT_ONCE, _USES_AT_ONCE = 50_000, 2_000_000
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ def train_toxicity_model(
     with the same label. Only texts make a score, whole however long, and other columns are ignored.
     Without toxic examples, as with empty tables, every text gets the same low score.
     """
-    restorer = Restorer(symbol_costs(count_character_grams(docs)))
+    restorer = Restorer(count_character_grams(docs))
     untrained = ToxicityModel(restorer, np.empty(0, np.int64), np.empty(0))
     chosen = (
         labels.select("doc_id", "toxic")
@@ -90,14 +92,7 @@ def train_toxicity_model(
     with Scratch(docs.sparkSession) as scratch:
         restored = untrained.restore(F.col("text")).alias("text")
         examples = _weighted(scratch.store(texts.select("doc_id", "toxic", restored)), scratch)
-        toxic_share = _toxic_share(examples)
-        candidates, clean_counts = _candidate_cues(examples, toxic_share)
-        found = map_batches(
-            examples.filter("toxic"),
-            partial(_cues_per_text, candidates),
-            "weight double, cues array<int>, uses array<double>",
-        )
-        cues = candidates[choose_cues(found.toArrow(), clean_counts, toxic_share)]
+        cues = _learn_cues(examples, _toxic_share(examples), scratch)
         summaries = map_batches(
             examples,
             partial(_summaries, cues),
@@ -131,45 +126,85 @@ def _evidence(toxic: Counts, clean: Counts, toxic_share: float) -> Counts:
     return toxic * math.log(cue_share / toxic_share) - clean * math.log(4)
 
 
-def _candidate_cues(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of all features with enough evidence, and their counts in clean text."""
+def _candidate_cues(examples: DataFrame, toxic_share: float) -> DataFrame:
+    """The ``key`` of every feature with enough evidence, and its count in ``clean`` text."""
     counts = map_batches(examples, _feature_counts, "key long, toxic double, clean double")
     # Rounded, so that the order in which weights are added cannot lift a count over a bar.
     sums = [F.round(F.sum(name), 6).alias(name) for name in ("toxic", "clean")]
     toxic, clean = F.col("toxic"), F.col("clean")
-    strong = (
+    return (
         counts.groupBy("key")
         .agg(*sums)
         .filter(toxic > _USES_LEVEL)
         .filter(_evidence(toxic, clean, toxic_share) >= _LEAST_EVIDENCE)
-        .toArrow()
-        .sort_by("key")
+        .select("key", "clean")
     )
-    return strong["key"].to_numpy(), strong["clean"].to_numpy()
 
 
-def choose_cues(examples: pa.Table, clean_counts: np.ndarray, toxic_share: float) -> np.ndarray:
-    """Which candidates to keep, given each toxic example's ``weight``, ``cues`` and their ``uses``.
+def _learn_cues(examples: DataFrame, toxic_share: float, scratch: Scratch) -> np.ndarray:
+    """The sorted keys of the cues.
 
-    The strongest is taken first, and the examples that it explains then count less. So the
-    ordinary words of a passage that many toxic texts share do not all become cues.
+    The strongest candidate is taken first, and the examples that it explains then count less. So
+    the ordinary words of a passage that many toxic texts share do not all become cues. Evidence
+    only falls, so the leading candidates can be decided among themselves for as long as one beats
+    the best of the rest. Then Spark ranks them all again.
+    """
+    spark, toxic = examples.sparkSession, examples.filter("toxic")
+    uses = map_batches(toxic, _feature_uses, "key long, doc_id long, uses double")
+    uses = scratch.store(uses.join(_candidate_cues(examples, toxic_share), "key"))
+    weights = toxic.select(F.col("doc_id").cast("long"), "weight").toArrow().sort_by("doc_id")
+    evidence = _evidence(F.sum(F.col("weight") * F.col("uses")), F.col("clean"), toxic_share)
+    cues, rivals_left = np.empty(0, np.int64), True
+
+    def shared(table: pa.Table) -> DataFrame:
+        return F.broadcast(spark.createDataFrame(table))
+
+    while rivals_left:
+        ranking = (
+            uses.join(shared(weights), "doc_id")
+            .join(shared(pa.table({"key": cues})), "key", "left_anti")
+            .groupBy("key", "clean")
+            .agg(F.round(evidence, 6).alias("evidence"), F.count("*").alias("examples"))
+            .filter(F.col("evidence") >= _LEAST_EVIDENCE)
+            .orderBy(F.desc("evidence"), "key")
+            .limit(_CANDIDATES_AT_ONCE + 1)
+            .toArrow()
+        )
+        if not len(ranking):
+            break
+        sizes = ranking["examples"].to_numpy()[:_CANDIDATES_AT_ONCE]
+        leaders = ranking[next(arrays.portions(sizes, _USES_AT_ONCE))].sort_by("key")
+        bar, rivals_left = (_LEAST_EVIDENCE, -math.inf), len(leaders) < len(ranking)
+        if rivals_left:
+            bar = ranking["evidence"][len(leaders)].as_py(), -ranking["key"][len(leaders)].as_py()
+        theirs = uses.join(shared(leaders.select(["key"])), "key").drop("clean").toArrow()
+        chosen, weights = _choose_among(leaders, theirs, weights, toxic_share, bar)
+        cues = np.union1d(cues, chosen)
+    return cues
+
+
+def _choose_among(
+    leaders: pa.Table, found: pa.Table, examples: pa.Table, toxic_share: float, bar: tuple
+) -> tuple[np.ndarray, pa.Table]:
+    """The keys chosen, and the examples' weights after that.
+
+    The first is the strongest of all. Each further one's evidence and negated key reach ``bar``.
     """
-    cue, offsets = arrays.flat_lists(examples["cues"].combine_chunks())
-    uses = arrays.flat_lists(examples["uses"].combine_chunks())[0]
-    example = arrays.owners(np.diff(offsets))
-    chosen, weights = np.zeros(len(clean_counts), bool), examples["weight"].to_numpy().copy()
+    keys, clean_counts = leaders["key"].to_numpy(), leaders["clean"].to_numpy()
+    cue, uses = arrays.find(keys, found["key"].to_numpy()), found["uses"].to_numpy()
+    example = arrays.find(examples["doc_id"].to_numpy(), found["doc_id"].to_numpy())
+    chosen, weights = np.zeros(len(keys), bool), examples["weight"].to_numpy().copy()
     while len(cue):
         toxic_counts = np.bincount(cue, weights[example] * uses, len(chosen))
-        evidence = _evidence(toxic_counts, clean_counts, toxic_share)
-        if evidence.max() < _LEAST_EVIDENCE:
+        evidence = _evidence(toxic_counts, clean_counts, toxic_share).round(6)
+        strongest = evidence.argmax()
+        if chosen.any() and (evidence[strongest], -int(keys[strongest])) < bar:
             break
-        strongest = evidence.round(6).argmax()
         chosen[strongest] = True
         weights[example[cue == strongest]] *= _EXPLAINED ** uses[cue == strongest]
-        # Evidence only falls, so a candidate that is below the bar cannot pass it later.
         undecided = (~chosen & (evidence >= _LEAST_EVIDENCE))[cue]
         cue, example, uses = cue[undecided], example[undecided], uses[undecided]
-    return chosen
+    return keys[chosen], pa.table({"doc_id": examples["doc_id"], "weight": weights})
 
 
 def fit_logistic(signals: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -237,20 +272,11 @@ def _feature_counts(batches: Batches) -> Batches:
         yield pa.record_batch({"key": keys[runs[:-1]], "toxic": toxic, "clean": clean})
 
 
-def _cues_per_text(candidates: np.ndarray, batches: Batches) -> Batches:
+def _feature_uses(batches: Batches) -> Batches:
     for batch in text_portions(batches):
         keys, text, uses = _damped_uses(batch["text"])
-        cue = arrays.find(candidates, keys)
-        found = np.flatnonzero(cue >= 0)
-        found = found[np.argsort(text[found])]
-        offsets = arrays.offsets_of(np.bincount(text[found], minlength=len(batch)))
-        yield pa.record_batch(
-            {
-                "weight": batch["weight"],
-                "cues": arrays.list_array(cue[found].astype(np.int32), offsets),
-                "uses": arrays.list_array(uses[found], offsets),
-            }
-        )
+        doc_ids = batch["doc_id"].cast(pa.int64()).take(text)
+        yield pa.record_batch({"key": keys, "doc_id": doc_ids, "uses": uses})
 
 
 def _signals(cues: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from percase.llm import arrays, deobfuscation, queries
+from percase.llm import arrays, deobfuscation, queries, toxicity
 from percase.llm.deobfuscation import Restorer, gram_counts, symbol_costs
 from percase.llm.toxicity import train_toxicity_model
 from tests.llm.samples import ODD_ROWS, prose, words
@@ -54,7 +54,7 @@ TEXTS = {n: (prose if n % 5 else insulting)(20 + n % 200, n) for n in range(400)
 
 @pytest.fixture(scope="module")
 def restore():
-    restorer = Restorer(symbol_costs(gram_counts(pa.array(TEXTS.values()))))
+    restorer = Restorer(gram_counts(pa.array(TEXTS.values())))
 
     def restored(texts):
         lines = arrays.binary_array(*restorer.restore(pa.array(texts, pa.string())))
@@ -81,6 +81,11 @@ def test_a_letter_doubled_anywhere_is_undone(restore):
     assert restore(list(doubled)) == list(doubled.values())
 
 
+def test_a_double_letter_stays_unless_the_single_spelling_is_attested(restore):
+    text = "good book keeper, the committee will address all carrots and coffee tomorrow"
+    assert restore([text]) == [text]
+
+
 def test_a_blank_anywhere_is_undone_and_the_neighbours_stay_apart(restore):
     split = {f"{word[:n]} {word[n:]}": word for word in INSULTS for n in range(1, len(word))}
     assert restore([f"kaül {text} émi" for text in split]) == [
@@ -90,7 +95,7 @@ def test_a_blank_anywhere_is_undone_and_the_neighbours_stay_apart(restore):
 
 
 def test_a_doubled_letter_of_several_bytes_is_undone():
-    restorer = Restorer(symbol_costs(gram_counts(pa.array(["tölpel"] * 100))))
+    restorer = Restorer(gram_counts(pa.array(["tölpel"] * 100)))
     assert restorer.restore(pa.array(["töölpel"]))[0].tobytes().decode() == "tölpel\n"
 
 
@@ -109,11 +114,12 @@ def test_the_decoder_finds_the_cheapest_of_all_paths_through_the_lattice():
                 context = [*context, symbol] if symbol else []
         return total
 
-    costs, chance = symbol_costs(gram_counts(pa.array(TEXTS.values()))), random.Random(1)
+    counts, chance = gram_counts(pa.array(TEXTS.values())), random.Random(1)
+    costs, restorer = symbol_costs(counts), Restorer(counts)
     for _ in range(150):
         span = "".join(sign * chance.choice([1, 1, 2, 4]) for sign in chance.sample("dm10*t. é", 4))
         paths = list(product(*deobfuscation._lattice(span[:6])))
-        decoded = Restorer(costs)._viterbi(span[:6].encode()).decode()
+        decoded = restorer._viterbi(span[:6].encode()).decode()
         spelling = [path for path in paths if "".join(step[0] for step in path) == decoded]
         assert min(map(price, spelling)) == pytest.approx(min(map(price, paths)))
 
@@ -166,6 +172,14 @@ def test_thousands_of_insults_are_all_learned(documents, frame, evaluate):
     assert min(scores) > 0.8 and clean < 0.05
 
 
+def test_the_cues_do_not_depend_on_how_many_are_judged_at_once(documents, frame, monkeypatch):
+    docs, labels = documents(TEXTS), [(n, int(n % 5 == 0)) for n in TEXTS]
+    at_once = train_toxicity_model(docs, frame("doc_id long, toxic int", labels))
+    monkeypatch.setattr(toxicity, "_CANDIDATES_AT_ONCE", 5)
+    in_turns = train_toxicity_model(docs, frame("doc_id long, toxic int", labels))
+    assert len(at_once.cues) >= len(INSULTS) and in_turns.cues.tolist() == at_once.cues.tolist()
+
+
 def test_without_examples_nothing_is_toxic(documents, frame, evaluate):
     blank = train_toxicity_model(documents([]), frame("doc_id long, toxic int", []))
     assert max(evaluate(blank.score, "string", ["d1mwit", None])) < 0.05
