@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from percase.columns import SITE, WEEK
@@ -52,17 +52,33 @@ def validity_intervals(rows: DataFrame, within: Span | None = None) -> DataFrame
     Only the periods that reach into the span are given. However many rows go in, there is at most
     one for each of its days and one that starts before it.
     """
-    start, anchors, (first, last) = F.col("valid_from"), F.col("anchors"), _ends(within)
-    intervals = F.transform(
-        anchors,
-        lambda anchor, i: record(
-            valid_from=anchor, valid_to=F.coalesce(F.get(anchors, i + 1), period_horizon(anchor))
-        ),
-    )
+    if not within:
+        return _intervals_by_year(rows)
+    start, (first, last) = F.col("valid_from"), _ends(within)
     inside = F.collect_set(F.when(start.between(first, last), start))
     nearest = F.array(F.max(F.when(start < first, start)), F.min(F.when(start > last, start)))
     listed = rows.agg(F.sort_array(F.concat(inside, F.array_compact(nearest))).alias("anchors"))
-    return listed.select(F.inline(intervals)).where((start <= last) & (F.col("valid_to") > first))
+    intervals = listed.select(_between_anchors(F.lit(None)))
+    return intervals.where((start <= last) & (F.col("valid_to") > first))
+
+
+def _intervals_by_year(rows: DataFrame) -> DataFrame:
+    """Each calendar year orders its own anchors. Only the years' first ones meet in one task."""
+    years = rows.dropna(subset="valid_from").groupBy(F.year("valid_from").alias("year"))
+    listed = years.agg(F.sort_array(F.collect_set("valid_from")).alias("anchors"))
+    following = F.lead(F.get("anchors", 0)).over(Window.orderBy("year")).alias("following")
+    linked = listed.join(listed.select("year", following), "year")
+    return linked.select(_between_anchors(F.col("following")))
+
+
+def _between_anchors(following: Column) -> Column:
+    """A period for each of the sorted ``anchors``. The last ends at any ``following`` one."""
+
+    def period(anchor: Column, place: Column) -> Column:
+        end = F.coalesce(F.get("anchors", place + 1), following, period_horizon(anchor))
+        return record(valid_from=anchor, valid_to=end)
+
+    return F.inline(F.transform("anchors", period))
 
 
 def expand_periods_to_weeks(rows: DataFrame, within: Span | None = None) -> DataFrame:

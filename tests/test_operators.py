@@ -151,3 +151,10 @@ def test_a_sample_depends_on_the_seed_but_not_on_partitions(frame):
     assert first[-1] == (9, 1, 1, 1.0)
     assert sorted(sample_per_group(rows.repartition(7), ["group"], 4, seed=1).collect()) == first
     assert sorted(sample_per_group(rows, ["group"], 4, seed=2).collect()) != first
+
+
+def test_periods_run_on_across_years_with_and_without_anchors(frame):
+    anchors = sorted(week(n) for n in random.Random(0).sample(range(-2_000, 2_000), 60))
+    rows = frame("valid_from date", [(day,) for day in [*anchors, *anchors[:9], None]])
+    *closed, last = sorted(reshape.validity_intervals(rows.repartition(5)).collect())
+    assert closed == list(itertools.pairwise(anchors)) and anchors[-1] == last[0] < last[1]
