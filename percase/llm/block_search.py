@@ -132,7 +132,7 @@ def _outlines(shards: Shards, shard_rows: int) -> Shards:
     """All shards' outlines, in shards of their own. Their rows are numbered shard by shard."""
     prepare_workers(shards.rows.sparkSession)
     by_shard, together = shards.rows.groupBy("shard"), max(1, shard_rows // _OUTLINE_ROWS)
-    rows = by_shard.applyInArrow(lambda rows: _outline(rows), "vec_id long, embedding array<double>")
+    rows = by_shard.applyInArrow(lambda it: _outline(it), "vec_id long, embedding array<double>")
     shard = F.expr(f"vec_id div {together * _OUTLINE_ROWS:d}").cast("int")
     return Shards(stored(rows).withColumn("shard", shard), -(-shards.count // together))
 

@@ -113,7 +113,7 @@ class Shards:
     def _answers(
         self, stock: DataFrame, visits: DataFrame, search: Search, tasks: int
     ) -> DataFrame:
-        """A shard's ``visitors`` take turns. In each, its vectors come first and then the blocks."""
+        """A shard's ``visitors`` take turns. In each, its vectors come before the queries."""
         turns = _turns(search.query_rows)
         blocks = F.greatest(F.ceil(F.col("visitors") / turns / _QUERIES_AT_ONCE), F.lit(1))
         stock = stock.withColumn("turn", _every(turns))
