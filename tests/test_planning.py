@@ -82,7 +82,8 @@ def test_the_forecast_follows_trend_and_season_and_ignores_a_bulk_load(frame):
     forecasts = forecast_cases(history, week(104), 13).collect()
     assert len(forecasts) == 9 * 13
     for day, site, cases, damped_weeks, seasonal in forecasts:
-        assert seasonal and damped_weeks == {"S0": [week(100)], "RETURNS": [week(103)]}.get(site, [])
+        assert damped_weeks == {"S0": [week(100)], "RETURNS": [week(103)]}.get(site, [])
+        assert seasonal
         expected = levels.get(site, 0) * demand((day - week(0)).days // 7)
         assert cases == pytest.approx(expected, rel=0.08)
 
