@@ -1,6 +1,7 @@
 """Comparing shingle sets block against block, wherever their prefixes meet under every order.
 
-No candidate pair is ever a row. Alike sets form a block of bounded size, and a *tile* is one task's
+No candidate pair is ever a row. Only *contenders* take part: sets whose prefixes meet another
+component's under every order. Alike ones form a block of bounded size, and a *tile* is one task's
 work: a host block and a bounded share of the guest blocks that it has to meet.
 """
 
@@ -13,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,6 +27,8 @@ from percase.llm.tasks import Batches, map_batches
 _LINKS = pa.schema({"one": pa.int64(), "other": pa.int64(), "similarity": pa.float64()})
 # A set weighs its shingles, but at least this, which bounds the number of sets in a block.
 _LEAST_SET_WEIGHT = 512
+_WANTED_BLOCKS = 32
+_LIGHTEST_BLOCK = 16 * _LEAST_SET_WEIGHT
 _GUESTS_PER_TILE = 4
 _GUEST_WEIGHT_AT_ONCE = 1 << 19
 _MATRIX_COLUMNS = 2048
@@ -40,8 +43,14 @@ def deal_tiles(
     scratch: Scratch,
 ) -> DataFrame:
     """The sets, dealt so that any two meet which may link and differ in their ``first``."""
-    placed = _in_blocks(distinct, block_shingles, scratch)
-    visits = scratch.store(_block_visits(placed.join(sets, "doc_id"), bar, orders, scratch))
+    distinct = distinct.select("doc_id", F.col("first").alias("component"), "size", "landmarks")
+    contested = _contested_tokens(distinct.select("doc_id", "component"), sets, bar, scratch)
+    contenders = _under_every_order(contested, ["doc_id"], orders)
+    contenders = scratch.store(distinct.join(contenders, "doc_id", "left_semi"))
+    block_shingles = _block_weight(contenders, block_shingles)
+    placed = _in_blocks(contenders, block_shingles, scratch)
+    held = contested.join(placed.select("doc_id", "block"), "doc_id")
+    visits = scratch.store(_block_visits(held, orders, scratch))
     tiled = placed.join(_in_tiles(visits, block_shingles, scratch), "block").join(sets, "doc_id")
     return tiled.select(*_Set._fields).repartition("tile").sortWithinPartitions("tile", "guest")
 
@@ -56,36 +65,61 @@ def enough_links(tiles: DataFrame, bar: Threshold) -> DataFrame:
     return map_batches(tiles, partial(_spanning_links, bar), "one long, other long")
 
 
-def _in_blocks(distinct: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
+def _contested_tokens(
+    components: DataFrame, sets: DataFrame, bar: Threshold, scratch: Scratch
+) -> DataFrame:
+    """Each ``order`` and ``token`` at which a set's prefix meets that of another component."""
+    entries = components.join(sets, "doc_id")
+    entries = entries.select("*", F.posexplode("prefixes").alias("order", "prefix"))
+    entries = entries.withColumn("token", F.explode("prefix"))
+    least = F.when(_is_contested(), F.min("size")).alias("least")
+    tokens = entries.groupBy("order", "token").agg(least)
+    # A set with too much of its own to link even with a token's smallest holder is no rival there.
+    # That clears the many texts that fill in one template, each a little too differently.
+    may_link = bar.is_met(F.col("size") - F.col("unshared"), F.col("size"), F.col("least"))
+    contested = entries.join(scratch.store(tokens.dropna()), ["order", "token"]).filter(may_link)
+    return scratch.store(contested.select("order", "token", "doc_id", "component"))
+
+
+def _is_contested() -> Column:
+    return F.min("component") < F.max("component")
+
+
+def _under_every_order(rows: DataFrame, key: list[str], orders: int) -> DataFrame:
+    """The values of ``key`` that have a row for each ``order``."""
+    met = F.bit_count(F.bit_or(F.expr("shiftleft(1, order)"))).alias("orders")
+    return rows.groupBy(key).agg(met).filter(F.col("orders") == orders).drop("orders")
+
+
+def _weight() -> Column:
+    return F.sum(F.greatest("size", F.lit(_LEAST_SET_WEIGHT))).alias("weight")
+
+
+def _block_weight(contenders: DataFrame, most: int) -> int:
+    """How heavy a block may be: ``most``, or less if a few tiles would get all the work."""
+    total = contenders.agg(_weight()).first()["weight"] or 0
+    return min(most, max(total // _WANTED_BLOCKS, _LIGHTEST_BLOCK))
+
+
+def _in_blocks(contenders: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
     """Put sets with the same first landmark into blocks of bounded weight.
 
     A block's id begins with the weight at its landmark, so lighter blocks sort first.
     """
-    rows = distinct.withColumn("landmark", F.col("landmarks")[0])
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_SET_WEIGHT))).alias("weight")
-    weights = scratch.store(rows.groupBy("landmark").agg(weight))
+    rows = contenders.withColumn("landmark", F.col("landmarks")[0])
+    weights = scratch.store(rows.groupBy("landmark").agg(_weight()))
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / block_shingles))
     magnitude = F.shiftleft(F.floor(F.log2("weight")), 56)
     block = magnitude + F.shiftrightunsigned(F.xxhash64("landmark", part), 8)
-    columns = "doc_id", F.col("first").alias("component"), block.alias("block")
+    columns = "doc_id", "component", block.alias("block")
     return scratch.store(rows.join(weights, "landmark").select(*columns))
 
 
-def _block_visits(sets: DataFrame, bar: Threshold, orders: int, scratch: Scratch) -> DataFrame:
+def _block_visits(contested: DataFrame, orders: int, scratch: Scratch) -> DataFrame:
     """Each ``block`` and ``host`` whose prefixes meet, across components, under every order."""
-    entries = sets.select("*", F.posexplode("prefixes").alias("order", "prefix"))
-    entries = entries.withColumn("token", F.explode("prefix"))
-    is_contested = F.min("component") < F.max("component")
-    least = F.when(is_contested, F.min("size")).alias("least")
-    tokens = entries.groupBy("order", "token").agg(least)
-    # A set with too much of its own to link even with a token's smallest holder is no rival there.
-    # That clears the many texts that fill in one template, each a little too differently.
-    may_link = bar.is_met(F.col("size") - F.col("unshared"), F.col("size"), F.col("least"))
-    contested = entries.join(scratch.store(tokens.dropna()), ["order", "token"]).filter(may_link)
-    contested = scratch.store(contested.select("order", "token", "block", "component"))
     # A party is the one component that holds a token in a block, or null if several do.
-    party = F.array(F.when(~is_contested, F.min("component"))).alias("party")
-    holders = contested.groupBy("order", "token", "block").agg(party)
+    party = F.array(F.when(~_is_contested(), F.min("component"))).alias("party")
+    holders = scratch.store(contested.groupBy("order", "token", "block").agg(party))
 
     # Parties are paired before blocks, so the many blocks of one component never meet each other.
     parties = holders.drop("block").distinct()
@@ -95,9 +129,8 @@ def _block_visits(sets: DataFrame, bar: Threshold, orders: int, scratch: Scratch
     meetings = rivals.join(holders, ["order", "token", "party"]).join(
         hosts, ["order", "token", "rival"]
     )
-    met = F.bit_count(F.bit_or(F.expr("shiftleft(1, order)"))).alias("orders")
-    visits = meetings.filter(F.col("block") <= F.col("host")).groupBy("host", "block").agg(met)
-    return visits.filter(F.col("orders") == orders).drop("orders")
+    visits = meetings.filter(F.col("block") <= F.col("host"))
+    return _under_every_order(visits, ["host", "block"], orders)
 
 
 def _in_tiles(visits: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:

@@ -1,6 +1,7 @@
 """The similarity join, against all pairs."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,22 @@ def test_many_near_copies_or_near_misses_need_no_comparison_of_blocks(documents,
     assert planned == [0]
 
 
+def test_one_family_is_spread_over_tiles_and_sets_without_a_rival_stay_out(documents, monkeypatch):
+    links, tiled = jaccard_join.enough_links, []
+
+    def watched(tiles, bar):
+        tiled.extend(tiles.select("tile", "component").collect())
+        return links(tiles, bar)
+
+    monkeypatch.setattr(jaccard_join, "enough_links", watched)
+    family = dict(enumerate(variants(400, 60, 5, 3)))
+    texts = family | {n: f"{prose(100, 0)} copy {n}" for n in range(1000, 1300)}
+    result = similarity_components(documents(texts), 3, 0.9)
+    assert_rows(result, brute_force.similarity_components(texts, 3, "0.9"))
+    assert {row.component for row in tiled} <= set(family)
+    assert max(Counter(row.tile for row in tiled).values()) < len(family) / 3
+
+
 def test_the_visitors_of_a_hot_pivot_are_dealt_into_even_shares(spark, frame):
     sets = [(n, 100, n, [1, 2]) for n in range(1000)]
     sets += [(1000, 100, 0, [3, 4]), (1001, 100, 1, [3, 5]), (1002, 100, 0, [6, 7])]
