@@ -3,14 +3,13 @@
 The disguise is taken for a noisy channel. Each character of a suspicious span may stand for several
 things, at a cost, and the Viterbi algorithm finds the reading that is likeliest together with a
 character language model of the corpus. Elsewhere the text has one reading and is left as it is.
+A batch's distinct spans are decoded once each, and all of them advance together.
 """
 
 from __future__ import annotations
 
-import math
-import re
 import string
-from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +51,8 @@ _STRETCHED = 2.0
 # Blanks mostly do part words, so two tokens are suspicious if they are this much likelier as one.
 _SPLIT = 7.0
 
-# A text, its symbol (None for nothing), and the channel's cost within a word and after a gap.
-Reading = tuple[str, int | None, float, float]
+_SPAN_BYTES_AT_ONCE = 1 << 16
+_NOTHING, _LINE_END, _NOT_ASCII = -1, ord("\n"), 0x80
 
 # The model's symbols: the gap between words, a to z, and any other letter.
 _GAP, _OTHER_LETTER, _SYMBOLS = 0, 27, 28
@@ -69,6 +68,31 @@ _KIND = (_SYMBOL_OF > 0).astype(np.uint8)
 _KIND[list("".join(LEET).encode())] |= _SIGN
 _KIND[list(SPACERS.encode())] |= _SPACER
 
+# Per sign, the letters that it may stand for, and the cost of taking it as written.
+_LETTERS = np.full((256, max(map(len, LEET.values()))), _NOTHING, np.int32)
+_AS_WRITTEN = np.zeros(256)
+for _sign, _letters in LEET.items():
+    _LETTERS[ord(_sign), : len(_letters)] = list(_letters.encode())
+    _AS_WRITTEN[ord(_sign)] = _SIGN_IN_WORD
+_AS_WRITTEN[list(SPACERS.encode())] = _SPACER_IN_WORD
+_AS_WRITTEN[list(b" !*")] = 0
+
+
+class Lattice(NamedTuple):
+    """The readings of consecutive characters. A character's first reading is as it is written.
+
+    Attributes:
+        offsets: Where each character's readings begin.
+        point: A reading's code point, or -1 if it drops the character.
+        symbol: The model's symbol for that, or -1.
+        cost: The channel's cost, in two columns: after a gap, and within a word.
+    """
+
+    offsets: np.ndarray
+    point: np.ndarray
+    symbol: np.ndarray
+    cost: np.ndarray
+
 
 def folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts as lower-case bytes in which all that is not ASCII is a letter, with offsets.
@@ -97,16 +121,20 @@ def count_character_grams(docs: DataFrame) -> np.ndarray:
 
 def gram_counts(texts: pa.Array) -> np.ndarray:
     """The table of :func:`count_character_grams` for some texts. A gap resets the context."""
-    data = folded(texts)[0]
+    counts = np.bincount(_grams(folded(texts)[0]), minlength=_SYMBOLS**_ORDER)
+    counts[0] = 0
+    return counts
+
+
+def _grams(data: np.ndarray) -> np.ndarray:
+    """For each character of folded text, the gram that ends with it; 0 between words."""
     symbols = _SYMBOL_OF.take(np.append(np.zeros(_ORDER, np.uint8), data[data >> 6 != 2]))
     grams, in_word = symbols[_ORDER:].copy(), True
     for back in range(1, _ORDER):
         earlier = symbols[_ORDER - back : len(symbols) - back]
         in_word &= earlier != _GAP
         grams += earlier * in_word * _SYMBOLS**back
-    counts = np.bincount(grams, minlength=_SYMBOLS**_ORDER)
-    counts[0] = 0
-    return counts
+    return grams
 
 
 def _gram_counts(batches: Batches) -> Batches:
@@ -131,107 +159,170 @@ class Restorer:
     """Decodes the suspicious spans of texts under the :func:`gram_counts` of a corpus."""
 
     def __init__(self, counts: np.ndarray) -> None:
-        self._counts, self._costs = memoryview(counts), memoryview(symbol_costs(counts))
-        self._decoded = lru_cache(1 << 16)(self._read)
+        self._counts, self._costs = counts, symbol_costs(counts)
 
     def __reduce__(self) -> tuple:
-        return Restorer, (self._counts.obj,)
+        return Restorer, (self._counts,)
 
     def restore(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The :func:`folded` texts with their disguised words restored."""
         data, offsets = folded(texts)
         data, offsets = self._decode(data, offsets, *_suspicious_spans(data, offsets))
         # Split words come second, because the model can judge their parts only as plain letters.
-        return self._decode(data, offsets, *_split_words(self._costs.obj, data, offsets))
+        return self._decode(data, offsets, *_split_words(self._costs, data, offsets))
 
     def _decode(
         self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        text, parts, done = data.tobytes(), [], 0
-        for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
-            decode = self._decoded if end - start <= 64 else self._read
-            parts += text[done:start], decode(text[start:end])
-            done = end
-        growth = arrays.offsets_of(np.fromiter(map(len, parts[1::2]), np.int64) - (ends - starts))
-        restored = np.frombuffer(b"".join([*parts, text[done:]]), np.uint8)
+        if not len(starts):
+            return data, offsets
+        edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
+        parts, order = arrays.binary_array(data, edges), np.arange(len(edges) - 1)
+        spans = parts.take(order[1::2]).dictionary_encode()
+        distinct, number = spans.dictionary, spans.indices.to_numpy()
+        portions = arrays.portions(pc.binary_length(distinct).to_numpy(), _SPAN_BYTES_AT_ONCE)
+        readings = pa.concat_arrays([self._read(distinct[portion]) for portion in portions])
+        order[1::2] = len(parts) + number
+        restored = arrays.flat_bytes(pa.concat_arrays([parts, readings]).take(order))[0]
+        growth = arrays.offsets_of(pc.binary_length(readings).to_numpy()[number] - (ends - starts))
         return restored, offsets + growth[np.searchsorted(starts, offsets)]
 
-    def _read(self, span: bytes) -> bytes:
+    def _read(self, spans: pa.Array) -> pa.Array:
         """Double letters and blanks are mostly right, so they go only for an attested reading."""
-        reading = self._viterbi(span)
-        if reading == span or self._is_attested(reading):
-            return reading
-        return self._viterbi(span, cautious=True)
-
-    def _is_attested(self, text: bytes) -> bool:
-        """Whether the corpus has every gram of the text's words, their starts and ends included."""
-        context = 0
-        for symbol in [*map(_symbol, text.decode()), _GAP]:
-            gram = context * _SYMBOLS + symbol
-            if gram and not self._counts[gram]:
-                return False
-            context = symbol and gram % _CONTEXTS
-        return True
-
-    def _viterbi(self, span: bytes, *, cautious: bool = False) -> bytes:
-        # Per context of the last three symbols: the least cost, and its readings as a linked list.
-        paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
-        for readings in [*_lattice(span.decode(), cautious=cautious), [("", _GAP, 0.0, 0.0)]]:
-            extended: dict[int, tuple[float, tuple]] = {}
-            for context, (cost, path) in paths.items():
-                for text, symbol, in_word, after_gap in readings:
-                    following, total = context, cost + (in_word if context else after_gap)
-                    if symbol is not None and (symbol or context):
-                        gram = context * _SYMBOLS + symbol
-                        following, total = symbol and gram % _CONTEXTS, total + self._costs[gram]
-                    if following not in extended or total < extended[following][0]:
-                        extended[following] = total, (text, path)
-            paths = extended
-        texts, path = [], paths[0][1]
-        while path:
-            text, path = path
-            texts.append(text)
-        return "".join(reversed(texts)).encode()
-
-
-def _lattice(span: str, *, cautious: bool = False) -> list[list[Reading]]:
-    """What each character may stand for, however long a run it is part of.
+        readings = likeliest_readings(spans, self._costs)
+        changed = pc.not_equal(readings, spans).to_numpy(zero_copy_only=False)
+        doubtful = pa.array(changed & ~self._are_attested(readings))
+        cautious = likeliest_readings(spans.filter(doubtful), self._costs, cautious=True)
+        return pc.replace_with_mask(readings, doubtful, cautious)
 
-    If ``cautious``, a double letter stays, and so do blanks beside a word of several letters.
+    def _are_attested(self, texts: pa.Array) -> np.ndarray:
+        """Whether the corpus has every gram of a text's words, their starts and ends included."""
+        data = _lines(texts)
+        grams = _grams(data)
+        unseen = np.flatnonzero((grams != 0) & (self._counts[grams] == 0))
+        line_ends = np.flatnonzero(data[data >> 6 != 2] == _LINE_END)
+        return np.bincount(np.searchsorted(line_ends, unseen), minlength=len(texts)) == 0
+
+
+def likeliest_readings(spans: pa.Array, costs: np.ndarray, *, cautious: bool = False) -> pa.Array:
+    """The cheapest reading of each span, under the channel and the :func:`symbol_costs`.
+
+    Spans are binary, from folded text, and hold no line break.
     """
-    lattice = []
-    for run in re.finditer(r"(.)\1*+", span, re.DOTALL):
-        character, repeats = run[1], len(run[0]) - 1
-        if cautious and _is_ordinary(span, *run.span()):
-            lattice += [_readings(character, True)[:1]] * len(run[0])
-            continue
-        continues_number = run.start() > 0 and (span[run.start() - 1] + character).isdigit()
-        lattice.append(_readings(character, continues_number))
-        for repeat in range(1, repeats + 1):
-            dropping = _DOUBLED if repeats == 1 else _STRETCHED * math.log1p(1 / repeat)
-            lattice.append([*_readings(character, True), ("", None, dropping, dropping)])
-    return lattice
+    lattice = build_lattice(_lines(spans).tobytes().decode(), cautious=cautious)
+    points = lattice.point[_cheapest_path(lattice, costs)]
+    text = points[points != _NOTHING].astype("<u4").tobytes().decode("utf-32-le")
+    return pa.array(text.encode().split(b"\n")[:-1], pa.binary())
+
 
+def _lines(texts: pa.Array) -> np.ndarray:
+    return arrays.flat_bytes(pc.binary_join_element_wise(texts, b"", b"\n"))[0]
 
-def _is_ordinary(span: str, start: int, end: int) -> bool:
-    if span[start] != " ":
-        return end - start == 2 and span[start].isalpha()
-    sides = span[max(start - 2, 0) : start], span[end : end + 2]
-    return any(len(side) == 2 and side.isalpha() for side in sides)
 
+def build_lattice(text: str, *, cautious: bool = False) -> Lattice:
+    """What each character may stand for, however long a run it is part of.
 
-def _symbol(character: str) -> int:
-    return int(_SYMBOL_OF[min(ord(character), 0xFF)])
+    If ``cautious``, a double letter stays, and so do blanks beside a word of several letters.
+    """
+    points = np.frombuffer(text.encode("utf-32-le"), "<i4")
+    signs = np.minimum(points, _NOT_ASCII)
+    runs = arrays.run_offsets(points)
+    lengths = np.diff(runs)
+    repeat, length = arrays.ranges(0, lengths), np.repeat(lengths, lengths)
+    fixed = points == _LINE_END
+    if cautious:
+        fixed |= np.repeat(_ordinary_runs(signs, runs), lengths)
+
+    # A sign that continues a number or a run is free once that is read as written.
+    continues, is_digit = fixed | (repeat > 0), (points >= ord("0")) & (points <= ord("9"))
+    continues[1:] |= is_digit[1:] & is_digit[:-1]
+    as_written = _AS_WRITTEN[signs]
+    substituted, letter = np.nonzero((_LETTERS[signs] != _NOTHING) & ~fixed[:, None])
+    spaced = np.flatnonzero((_KIND[signs] & _SPACER > 0) & ~fixed)
+    repeated = np.flatnonzero((repeat > 0) & ~fixed)
+    stretching = _STRETCHED * np.log1p(1 / repeat[repeated])
+    readings = [
+        (np.arange(len(points)), points, as_written),
+        (substituted, _LETTERS[signs[substituted], letter], _SUBSTITUTED),
+        (spaced, _NOTHING, _SPACED),
+        (repeated, _NOTHING, np.where(length[repeated] == 2, _DOUBLED, stretching)),
+    ]
+    columns = zip(*(np.broadcast_arrays(*reading) for reading in readings), strict=True)
+    character, point, in_word = map(np.concatenate, columns)
+    after_gap = np.append(as_written * ~continues, in_word[len(points) :])
+
+    order = np.argsort(character, kind="stable")
+    point, cost = point[order], np.column_stack([after_gap, in_word])[order]
+    symbol = np.where(point == _NOTHING, _NOTHING, _SYMBOL_OF[np.minimum(point, _NOT_ASCII)])
+    return Lattice(arrays.offsets_of(np.bincount(character)), point, symbol, cost)
+
+
+def _ordinary_runs(signs: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Which runs are a double letter, or blanks beside a word of several letters."""
+    starts, ends = runs[:-1], runs[1:]
+    letters = np.pad(is_letter(signs), 2)
+    two_letters_before = letters[:-1] & letters[1:]
+    beside_word = two_letters_before[starts] | two_letters_before[ends + 2]
+    is_double = (ends - starts == 2) & two_letters_before[ends]
+    return np.where(signs[starts] == ord(" "), beside_word, is_double)
+
+
+def _cheapest_path(lattice: Lattice, costs: np.ndarray) -> np.ndarray:
+    """The Viterbi path through lines of text, as the number of each character's reading.
+
+    A state is a stretch and a context. Each step extends the states of all stretches by one
+    character, and notes for every new state its cheapest predecessor and reading.
+    """
+    path, choices = lattice.offsets[:-1].copy(), np.diff(lattice.offsets)
+    starts, lengths = _open_stretches(lattice)
+    stretch, cost, trail = np.arange(len(starts)), np.zeros(len(starts)), []
+    context = _context_before(np.pad(lattice.symbol[path], _ORDER), starts + _ORDER)
+    unfinished = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
+    width = choices.max(initial=1)
+    for step, count in enumerate(unfinished):
+        place = starts[stretch[: np.searchsorted(stretch, count)]] + step
+        earlier, choice = np.nonzero(choices[place, None] > np.arange(width))
+        reading = path[place][earlier] + choice
+        stretch, context, symbol = stretch[earlier], context[earlier], lattice.symbol[reading]
+        gram, is_dropped = context * _SYMBOLS + symbol, symbol == _NOTHING
+        cost = cost[earlier] + lattice.cost[reading, np.sign(context)]
+        cost += np.where(is_dropped | (gram == 0), 0, costs[gram])
+        context = np.where(is_dropped, context, gram % _CONTEXTS * (symbol != _GAP))
+        state = stretch * _CONTEXTS + context
+        order = np.lexsort((cost, state))
+        best = order[arrays.run_offsets(state[order])[:-1]]
+        stretch, context, cost = stretch[best], context[best], cost[best]
+        trail.append((earlier[best] * width + choice[best]).astype(np.int32))
+
+    # A stretch ends in a single state, and those that end at a step are its last states.
+    state = np.empty(0, np.int64)
+    for step in reversed(range(len(trail))):
+        ended = np.arange(len(state) - unfinished[step], 0)
+        state, choice = np.divmod(trail.pop()[np.append(state, ended)], width)
+        path[starts[: len(state)] + step] += choice
+    return path
+
+
+def _open_stretches(lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the stretches in which paths can differ, longest first.
+
+    All paths meet after three characters that have one reading each, or after one such gap.
+    """
+    is_open = np.diff(lattice.offsets) > 1
+    places = np.flatnonzero(is_open)
+    gaps = np.flatnonzero(~is_open & (lattice.symbol[lattice.offsets[:-1]] == _GAP))
+    reach = np.minimum(places + _ORDER - 1, gaps[np.searchsorted(gaps, places)])
+    starts, lasts = arrays.merge_intervals(places, reach)
+    order = np.argsort(starts - lasts, kind="stable")
+    return starts[order], (lasts + 1 - starts)[order]
 
 
-@lru_cache(1024)
-def _readings(character: str, continues: bool) -> list[Reading]:
-    """A sign that ``continues`` a number or a run is free once that is read as written."""
-    as_written = _SPACER_IN_WORD if character in SPACERS else _SIGN_IN_WORD * (character in LEET)
-    as_written *= character not in " !*"
-    readings = [(character, _symbol(character), as_written, 0.0 if continues else as_written)]
-    readings += [(it, _symbol(it), _SUBSTITUTED, _SUBSTITUTED) for it in LEET.get(character, "")]
-    return readings + [("", None, _SPACED, _SPACED)] * (character in SPACERS)
+def _context_before(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    context = 0
+    for back in range(_ORDER - 1, 0, -1):
+        symbol = symbols[places - back]
+        context = (context * _SYMBOLS + symbol) * (symbol != _GAP)
+    return context
 
 
 def _suspicious_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -281,8 +372,9 @@ def _split_words(
     starts, ends = true_runs(kinds & (_LETTER | _SIGN) > 0, offsets)
     leading = data >> 6 != 2
     symbols = _SYMBOL_OF.take(np.pad(data[leading], _ORDER))
-    places = arrays.offsets_of(leading)
-    gain = _joining_gain(costs, symbols, places[ends[:-1]] + _ORDER, places[starts[1:]] + _ORDER)
+    edges = np.stack([ends[:-1], starts[1:]])
+    places = edges - np.searchsorted(np.flatnonzero(~leading), edges) + _ORDER
+    gain = _joining_gain(costs, symbols, *places)
     tied = _spaced(data, kinds, starts, ends) & (gain > _SPLIT)
     tied &= kinds[ends[:-1] - 1] & kinds[starts[1:]] & _LETTER > 0
     return arrays.merge_intervals(starts[:-1][tied], ends[1:][tied])
@@ -292,10 +384,7 @@ def _joining_gain(
     costs: np.ndarray, symbols: np.ndarray, ends: np.ndarray, starts: np.ndarray
 ) -> np.ndarray:
     """The nats saved by closing each gap from the end of one word to the start of the next."""
-    joined, apart, in_word = 0, 0, True
-    for back in range(_ORDER - 1, 0, -1):
-        symbol = symbols[ends - back]
-        joined = (joined * _SYMBOLS + symbol) * (symbol != _GAP)
+    joined, apart, in_word = _context_before(symbols, ends), 0, True
     gain = costs[joined * _SYMBOLS + _GAP]
     for ahead in range(_ORDER - 1):
         symbol = symbols[starts + ahead]

@@ -2,8 +2,10 @@
 
 import random
 import string
-from itertools import product
+from functools import partial, reduce
+from itertools import pairwise, product
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -104,24 +106,52 @@ def test_a_run_of_any_length_is_undone_or_stays_as_written(restore):
     assert restore([*stretched, "x1000000"]) == ["dimwit", "blockhead", "x1000000"]
 
 
+def readings_of(span, cautious=False):
+    """Per character and for the line's end: text, symbol, cost after a gap and cost in a word."""
+    lattice = deobfuscation.build_lattice(f"{span}\n", cautious=cautious)
+    texts = [chr(point) if point >= 0 else "" for point in lattice.point]
+    readings = list(zip(texts, lattice.symbol.tolist(), *lattice.cost.T.tolist()))
+    return [readings[start:end] for start, end in pairwise(lattice.offsets)]
+
+
+def extended(costs, path, reading):
+    (total, text, context), (letter, symbol, after_gap, in_word) = path, reading
+    total += in_word if context else after_gap
+    if symbol > 0 or (symbol == 0 and context):
+        total += float(costs.reshape([28] * 4)[(0, 0, 0, *context, symbol)[-4:]])
+        context = (*context, symbol)[-3:] if symbol else ()
+    return total, text + letter, context
+
+
+def decoded(spans, costs, cautious=False):
+    spans = pa.array(spans).cast(pa.binary())
+    readings = deobfuscation.likeliest_readings(spans, costs, cautious=cautious)
+    return [f"{reading.decode()}\n" for reading in readings.to_pylist()]
+
+
 def test_the_decoder_finds_the_cheapest_of_all_paths_through_the_lattice():
-    def price(path):
-        total, context = 0.0, []
-        for _, symbol, in_word, after_gap in [*path, ("", 0, 0, 0)]:
-            total += in_word if context else after_gap
-            if symbol or (symbol == 0 and context):
-                total += float(costs.reshape([28] * 4)[(0, 0, 0, *context, symbol)[-4:]])
-                context = [*context, symbol] if symbol else []
-        return total
-
-    counts, chance = gram_counts(pa.array(TEXTS.values())), random.Random(1)
-    costs, restorer = symbol_costs(counts), Restorer(counts)
-    for _ in range(150):
-        span = "".join(sign * chance.choice([1, 1, 2, 4]) for sign in chance.sample("dm10*t. é", 4))
-        paths = list(product(*deobfuscation._lattice(span[:6])))
-        decoded = restorer._viterbi(span[:6].encode()).decode()
-        spelling = [path for path in paths if "".join(step[0] for step in path) == decoded]
-        assert min(map(price, spelling)) == pytest.approx(min(map(price, paths)))
+    costs, chance = symbol_costs(gram_counts(pa.array(TEXTS.values()))), random.Random(1)
+    spans = [
+        "".join(sign * chance.choice([1, 1, 2, 4]) for sign in chance.sample("dm10*t. é", 4))[:6]
+        for _ in range(150)
+    ]
+    for span, found in zip(spans, decoded(spans, costs), strict=True):
+        choices = product(*readings_of(span))
+        paths = [reduce(partial(extended, costs), choice, (0.0, "", ())) for choice in choices]
+        assert min(path for path in paths if path[1] == found)[0] == pytest.approx(min(paths)[0])
+
+
+@pytest.mark.parametrize("cautious", [False, True])
+def test_long_spans_read_in_stretches_are_read_as_in_one_pass(cautious):
+    # Random costs leave no two readings equally cheap.
+    costs, chance = np.random.default_rng(0).uniform(0, 6, 28**4), random.Random(2)
+    spans = ["".join(chance.choices("dimwitkaloé10*. ,", k=length)) for length in range(120)]
+    for span, found in zip(spans, decoded(spans, costs, cautious), strict=True):
+        paths = [(0.0, "", ())]
+        for readings in readings_of(span, cautious):
+            longer = [extended(costs, path, reading) for path in paths for reading in readings]
+            paths = {path[2]: path for path in sorted(longer, reverse=True)}.values()
+        assert found == min(paths)[1]
 
 
 def test_ordinary_text_is_only_lower_cased(restore):
