@@ -20,6 +20,7 @@ from percase.operators.goals import apply_goal_policies, follows
 from percase.operators.joins import Dimension, star_join
 from percase.operators.network import RECEIVER, SENDER
 from percase.operators.ordering import latest_per_key
+from percase.operators.repeats import repeated_rows
 from percase.operators.reshape import validity_intervals
 from percase.operators.rollup import is_total
 from percase.plans import shipments, star
@@ -129,12 +130,8 @@ def transfer_exclusion_audit(
 def repeated_sale_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Sale lines that were loaded more than once, and the cases that their copies add."""
     lines = star.with_finite_measures(Tables.of(spark, source)["fact_sales"])
-    return (
-        lines.groupBy(lines.columns)
-        .agg(F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .withColumn("extra_cases", F.col("shipped_cases") * (F.col("copies") - 1))
-    )
+    extra_cases = F.col("shipped_cases") * (F.col("copies") - 1)
+    return repeated_rows(lines, "copies").withColumn("extra_cases", extra_cases)
 
 
 def payroll_coverage_gaps(
