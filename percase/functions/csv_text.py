@@ -23,6 +23,12 @@ def split_records(text: Column, separator: str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"(?!\z)((?:{piece})*+)(?:\r\n?+|\n|\z)"), 1)
 
 
+def split_at_line_feeds(text: Column, separator: str) -> Column:
+    """The text between the line feeds that stand outside quotes. Joined by them, it is the text."""
+    piece = rf'[^"\n]++|(?<![^{separator}\r\n])"{_INSIDE_QUOTES}"?+|"'
+    return F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(rf"\n((?:{piece})*+)"), 1)
+
+
 def ends_in_quotes(text: Column, separator: str) -> Column:
     """Whether text that begins with a record breaks off inside a quoted cell."""
     plain_quote = rf'(?<=[^{separator}\r\n])"'

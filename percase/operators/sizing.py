@@ -15,6 +15,11 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's tasks per shuffle. Given to ``repartition``, they are not merged by size."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, from file sizes. It runs no job, but knows nothing of filters."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -13,7 +13,7 @@ from percase.functions.dates import week_start
 from percase.functions.numbers import sum_or_zero
 from percase.operators.layout import conform
 from percase.operators.ordering import latest_per_key
-from percase.session import side_by_side
+from percase.session import session_setting, side_by_side
 from percase.sources import archives
 from percase.storage.folders import Location, Output, output_folder, save_table, stored
 
@@ -24,6 +24,9 @@ WEEKS_SCHEMA = (
 )
 REJECTED_ENTRIES = "rejected_archive_entries"
 
+# Timecards have a folder per site, and by default Spark starts a task to list each one.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def load_labor_archives(
     spark: SparkSession,
@@ -61,7 +64,9 @@ def load_labor_archives(
     steps = [partial(weeks_of, kind) for kind, (paths, _) in kinds.items() if paths]
     if not steps:
         raise ValueError(f"name at least one archive of the kinds {', '.join(kinds)}")
-    return save_table(reduce(DataFrame.union, side_by_side(spark, *steps)), folder / WEEKS_TABLE)
+    with session_setting(spark, _LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism)):
+        weeks = side_by_side(spark, *steps)
+    return save_table(reduce(DataFrame.union, weeks), folder / WEEKS_TABLE)
 
 
 def _payroll_weeks(entries: DataFrame, quarantine: Location) -> DataFrame:

@@ -78,12 +78,11 @@ def read_timecard_archive(
     A file lies in a folder named after its site, as ``ML`` or as ``warehouse=ML``.
     """
     records = read_records(source, delimited(","), encoding).where(~F.col("is_first"))
-
-    def entry(cells: Column) -> Column:
-        return clock_files.timecard_entry(cells, clock_files.section_title(cells))
-
-    parsed = F.transform(F.array(split_cells(without_return(F.col("text")), ",")), entry)
-    rows = stored(records.select(*POSITION, F.inline(parsed)))
+    # A generator cuts each record once, and unlike a lambda it lets Spark compile the parsing.
+    cut = F.explode(F.array(split_cells(without_return(F.col("text")), ",")))
+    entry = clock_files.timecard_entry(F.col("cells"), clock_files.section_title(F.col("cells")))
+    parsed = records.withColumn("cells", cut).withColumn("entry", entry)
+    rows = stored(parsed.select(*POSITION, "entry.*"))
     titled, split_key = IN_FILE_ORDER.forward_fill(rows, "job_title"), IN_FILE_ORDER.split_key
     sites = stored(rows.select(split_key).distinct().withColumn(SITE, _site_of(F.col("file"))))
     entries = titled.where(clock_files.is_complete(F.struct("*"))).join(sites, split_key)

@@ -5,6 +5,9 @@ knowing whether a separator stands in quotes or brackets. That depends on all th
 each piece is given its *effect* on that state, for both cases of being entered outside and inside
 quotes. Effects compose, within each split and then across splits, which tells every piece whether
 a record ends after it. No row depends on where the splits fall.
+
+Short pieces such as lines go through this in *bundles* of neighbours, each as one long piece. Once
+a bundle knows the state in which it begins, it is cut into its records within its own row.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from percase.functions import csv_text, json_text
 from percase.functions.arrays import bind, record
 from percase.operators.scans import Sequences, before
-from percase.operators.sizing import broadcast_if_small
+from percase.operators.sizing import broadcast_if_small, shuffle_tasks
 from percase.storage.folders import Location, stored
 
 # Rows of a file sort by these columns as they stand in it, and files by their paths.
@@ -27,6 +30,7 @@ IN_FILE_ORDER = Sequences(*POSITION)
 
 # A quote or bracket that is never closed makes the rest of a file one record. That fails the job.
 MAX_RECORD_BYTES = 64 * 2**20
+PIECES_PER_BUNDLE = 256
 
 
 @dataclass(frozen=True)
@@ -38,11 +42,14 @@ class Syntax:
         effect: For a piece's text and whether it begins in quotes, the :func:`state` after the
             piece and its separator, with the depth counted from 0.
         depth: How many brackets are open between records.
+        cut: For a bundle's text and whether it begins inside a record, its parts between the
+            separators that end a record. Without it, pieces are not bundled.
     """
 
     separator: str
     effect: Callable[[Column, bool], Column]
     depth: int = 0
+    cut: Callable[[Column, Column], Column] | None = None
 
 
 def state(quoted: Column, depth: Column) -> Column:
@@ -58,7 +65,14 @@ def delimited(delimiter: str) -> Syntax:
         ends_quoted = F.when(line.contains('"'), csv_text.ends_in_quotes(reopened, delimiter))
         return state(ends_quoted.otherwise(quoted), F.lit(0))
 
-    return Syntax("\n", effect)
+    def cut(lines: Column, quoted: Column) -> Column:
+        def as_written(part: Column, index: Column) -> Column:
+            return F.when(quoted & (index == 0), F.substr(part, F.lit(2))).otherwise(part)
+
+        reopened = F.concat_ws("", F.when(quoted, '"'), lines)
+        return F.transform(csv_text.split_at_line_feeds(reopened, delimiter), as_written)
+
+    return Syntax("\n", effect, cut=cut)
 
 
 def json_array() -> Syntax:
@@ -91,15 +105,21 @@ def read_pieces(source: Location, separator: str, encoding: str = "UTF-8") -> Da
 
 
 def read_records(source: Location, syntax: Syntax, encoding: str = "UTF-8") -> DataFrame:
-    """The ``text`` of each record, without its last separator, at the position of its first piece.
+    """The ``text`` of each record, without its last separator, at a position in its first split.
 
-    ``is_first`` and ``is_last`` mark the ends of a file. Pieces that are a record by themselves are
-    shuffled once; only the others are then gathered.
+    ``is_first`` and ``is_last`` mark the ends of a file. Only records that run over the end of a
+    piece, or of a bundle, are gathered by a shuffle.
     """
-    pieces = _with_borders(read_pieces(source, syntax.separator, encoding), syntax)
-    is_whole = F.col("starts_record") & F.col("ends_record")
+    pieces = read_pieces(source, syntax.separator, encoding)
+    pieces = _with_borders(_bundled(pieces, syntax) if syntax.cut else pieces, syntax)
+    text = F.col("text")
+    too_long = (F.octet_length(text) >= MAX_RECORD_BYTES) & text.contains(syntax.separator)
+    is_whole = F.col("starts_record") & F.col("ends_record") & ~too_long
+    parts = pieces.where(~is_whole)
+    if syntax.cut:
+        pieces, parts = _unbundled(pieces, syntax), _unbundled(parts, syntax).where(~is_whole)
     start = F.when(F.col("starts_record"), F.struct("split", "place"))
-    parts = IN_FILE_ORDER.forward_fill(pieces.where(~is_whole).withColumn("start", start), "start")
+    parts = IN_FILE_ORDER.forward_fill(parts.withColumn("start", start), "start")
 
     size = F.sum(F.octet_length("text") + 1).over(Window.partitionBy("file", "start"))
     unclosed = F.format_string(
@@ -119,6 +139,39 @@ def read_records(source: Location, syntax: Syntax, encoding: str = "UTF-8") -> D
     return pieces.where(is_whole).select(gathered.columns).union(gathered)
 
 
+def _bundled(pieces: DataFrame, syntax: Syntax) -> DataFrame:
+    """Runs of a split's pieces as one piece each, at the position of the first."""
+    bundle = (F.col("place") - F.col("place") % PIECES_PER_BUNDLE).alias("bundle")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    return (
+        pieces.groupBy(bundle, *IN_FILE_ORDER.split_key)
+        .agg(F.min("place").alias("place"), F.array_join(in_order, syntax.separator).alias("text"))
+        .drop("bundle")
+    )
+
+
+def _unbundled(bundles: DataFrame, syntax: Syntax) -> DataFrame:
+    """The parts of bundles that know their borders. Only the outer two may be less than a record.
+
+    The bundles are dealt out singly, so that parsing keeps all cores busy however few the splits.
+    """
+    cut = bundles.repartition(shuffle_tasks(bundles), *POSITION).withColumn(
+        "parts", syntax.cut(F.col("text"), ~F.col("starts_record"))
+    )
+    # For a plain explode, Spark would cut each bundle once more to see that it has parts.
+    parts = cut.withColumn("count", F.size("parts")).select("*", F.posexplode_outer("parts"))
+    is_head, is_tail = F.col("pos") == 0, F.col("pos") == F.col("count") - 1
+    return parts.select(
+        *IN_FILE_ORDER.split_key,
+        (F.col("place") + F.col("pos")).alias("place"),
+        F.col("col").alias("text"),
+        (F.col("is_first") & is_head).alias("is_first"),
+        (F.col("is_last") & is_tail).alias("is_last"),
+        (F.col("starts_record") | ~is_head).alias("starts_record"),
+        (F.col("ends_record") | ~is_tail).alias("ends_record"),
+    )
+
+
 def _with_borders(pieces: DataFrame, syntax: Syntax) -> DataFrame:
     """The pieces, each with whether it starts and ends a record and its file."""
     order, effect = IN_FILE_ORDER, F.col("effect")

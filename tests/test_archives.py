@@ -151,3 +151,46 @@ def test_an_unclosed_quote_a_missing_column_and_another_header_fail_clearly(arch
     archive("both/1.csv", "a,b\n1,2\n", 1)
     with pytest.raises(Exception, match="has another header"):
         read_large_csv(archive("both/2.csv", "b,a\n1,2\n", 1) / "..").collect()
+
+
+@pytest.mark.parametrize("size", [2, 256])
+def test_lines_are_scanned_in_bundles_whose_ends_change_no_record(archive, monkeypatch, size):
+    chance, counts, stored = random.Random(size), [], large_files.stored
+    kinds = ["a,b", "", "a,b\r", '5" pipe,1', '"x\n""y""\n",2', '1,"\n\n\n"', '"a"b",\r"c\n"']
+    records = chance.choices(kinds, k=2_000) + ["last"]
+    text = "\n".join(records)
+
+    def counting(rows):
+        kept = stored(rows)
+        counts.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(large_files, "stored", counting)
+    monkeypatch.setattr(large_files, "PIECES_PER_BUNDLE", size)
+    found = large_files.read_records(archive("lines.csv", text, 5), large_files.delimited(","))
+    rows = found.orderBy(large_files.POSITION).select("text", "is_first", "is_last").collect()
+    assert rows == [(it, n == 0, n == len(records) - 1) for n, it in enumerate(records)]
+    assert max(counts) <= text.count("\n") / size + 10
+
+
+def test_a_record_is_too_long_even_within_one_bundle(archive, monkeypatch):
+    monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 100)
+    with pytest.raises(Exception, match="is not closed in"):
+        read_large_csv(archive("long.csv", 'a,b\n1,"' + "x\n" * 60 + '"\n2,y\n', 1)).collect()
+
+
+def test_many_site_folders_do_not_get_a_task_each(spark, tmp_path, out):
+    sites, context = [f"S{number}" for number in range(80)], spark.sparkContext
+    for site in sites:
+        (tmp_path / "cards" / site).mkdir(parents=True)
+        (tmp_path / "cards" / site / "1.csv").write_text("Cards\n,1/6/2025,5,6")
+    context.setLocalProperty("spark.jobGroup.id", "many sites")
+    try:
+        weeks = load_labor_archives(spark, out, timecard=[str(tmp_path / "cards")])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(weeks.select("warehouse", "hours"), [(site, 5) for site in sites])
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("many sites"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < len(sites) / 2
